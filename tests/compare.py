@@ -1,5 +1,6 @@
 """Comparing results without regard to row order or floating-point noise."""
 
+import importlib.util
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -7,6 +8,19 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from offerloom.jobs import JOBS
+
+
+def _sql_of(name: str) -> str | None:
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
+# The DuckDB statement of each job that has one.
+SQL = {name: sql for name in JOBS if (sql := _sql_of(name))}
+
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of the given columns or of all."""
@@ -35,8 +49,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(relation.columns), relation.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, empty_ok: bool = False) -> None:
     columns, rows = run_sql(sql, data_dir)
+    assert rows or empty_ok, "the input gives nothing to compare"
     assert result.columns == columns
     assert_same_rows(result, rows)
 
