@@ -45,12 +45,16 @@ _PROLOG = rf"(?:[^<]++|{_ASIDE}|<!)*+"
 _ROOT_TAG = r"""<([^\s/>]++)(?:"[^"]*+"|'[^']*+'|[^/>])*+"""
 _ROOT_CONTENT = rf"(?:[^<]++|<(?![!?]|/\1\s*>)|<!\[CDATA\[.*?\]\]>|{_ASIDE})*+"
 _ONE_ROOT = rf"(?s){_PROLOG}{_ROOT_TAG}(?:/>|>{_ROOT_CONTENT}</\1\s*>)(?:\s++|{_ASIDE})*+"
+# That takes half as long as parsing, so the usual body is let through by two quick searches.
+_USUAL_START = r"\A(?:<\?xml[^>]*>)?\s*<searchResponse>"
+_EARLY_END = r"</searchResponse(?!>\s*\z)"
 
 
 def parse_body(body: Column | str, with_items: bool = True) -> Column:
     """The body as a struct for :func:`is_well_formed`, :func:`total_entries` and :func:`items`."""
     schema = f"{_ITEMS}, {_ENVELOPE}" if with_items else _ENVELOPE
-    return F.when(matches(body, _ONE_ROOT), F.from_xml(body, schema, _OPTIONS))
+    is_usual = F.rlike(body, F.lit(_USUAL_START)) & ~F.rlike(body, F.lit(_EARLY_END))
+    return F.when(is_usual | matches(body, _ONE_ROOT), F.from_xml(body, schema, _OPTIONS))
 
 
 def is_well_formed(document: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.keyed import lookup, union_all, with_costly_column
+from offerloom.operators.keyed import lookup, split_by_size, union_all, with_costly_column
 from offerloom.operators.ordered import running_max, running_min, running_sum, with_earlier
 from offerloom.operators.responses import CALL_LIMIT, CALL_ORDER, FULL_PAGE, has_more_pages
 from offerloom.sources.scratch import materialize
@@ -40,7 +40,7 @@ def price_cursors(
     ``calls`` has one row per response, as from ``call_prices``. It is read several times, so it
     should be materialized. The two limits choose the method and never change the result.
     """
-    short, long = _split_by_size(calls, ["search_id"], max_calls)
+    short, long = split_by_size(calls, ["search_id"], max_calls)
     cursors = _folded_cursors(short)
     if long is not None:
         cursors = cursors.unionByName(_scanned_cursors(long, max_prices))
@@ -101,7 +101,7 @@ def cursor_steps(
     levels: DataFrame, keys: Sequence[str], max_prices: int = MAX_FOLDED_PRICES
 ) -> DataFrame:
     """The rows whose price moves the cursor when each group's distinct prices come in rising order."""
-    few, many = _split_by_size(levels.where(F.col("price") >= START_PRICE), keys, max_prices)
+    few, many = split_by_size(levels.where(F.col("price") >= START_PRICE), keys, max_prices)
     level = F.struct("price", *levels.drop("price", *keys).columns)
     grouped = few.groupBy(*keys).agg(F.sort_array(F.collect_list(level)).alias("levels"))
 
@@ -117,17 +117,6 @@ def cursor_steps(
     return steps
 
 
-def _split_by_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with up to ``limit`` rows, and those of larger groups if there are any."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    if large.isEmpty():
-        return rows, None
-    large = materialize(large)
-    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
-
-
 def _folded_cursors(calls: DataFrame) -> DataFrame:
     """Cursors for searches whose calls fit in one row."""
     searches = calls.groupBy("search_id").agg(

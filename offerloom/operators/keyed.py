@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerloom.sources.scratch import materialize
+
 Order = Sequence[Column | str]
 
 
@@ -40,9 +42,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     aliases = {key: f"_looked_up_{key}" for key in on}
     same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    if texts := _text_keys(rows, on):
+        same_key.insert(0, F.xxhash64(*texts) == F.xxhash64(*(aliases[key] for key in texts)))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with up to ``limit`` rows, and those of larger groups if there are any.
+
+    This is the check that comes before a group is gathered in one place. It reads ``rows`` now.
+    """
+    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    if large.isEmpty():
+        return rows, None
+    large = materialize(large)
+    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however many later expressions use it.
 
@@ -58,5 +76,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    texts = _text_keys(rows, keys)
+    group = [F.xxhash64(*texts), *keys] if texts else keys
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= count)
+
+
+def _text_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys that are worth leading with their hash.
+
+    Spark sorts fast by a key's first eight bytes, and those are the same for all urls.
+    """
+    types = dict(rows.dtypes)
+    return [key for key in keys if types[key] == "string"]

@@ -40,6 +40,12 @@ class LeadRule:
 DEFAULT_RULE = LeadRule()
 
 
+def lead_inputs(listings: DataFrame, *other_columns: str) -> DataFrame:
+    """The priced listings as a narrow scratch table, from which both means and leads are taken."""
+    columns = ("url", "upc", "price", "feedback", *other_columns)
+    return materialize(priced_listings(listings).select(*columns))
+
+
 def find_leads(
     listings: DataFrame,
     statistics: DataFrame,
@@ -55,7 +61,7 @@ def find_leads(
 def leads_by_condition(listings: DataFrame, rule: LeadRule = DEFAULT_RULE) -> DataFrame:
     """Leads against the mean of the same product in the same, known, condition."""
     group = ["upc", "condition_id"]
-    graded = priced_listings(listings).where(F.col("condition_id") != sentinels.UNFOUND)
+    graded = lead_inputs(listings.where(F.col("condition_id") != sentinels.UNFOUND), "condition_id")
     means = graded.groupBy(*group).agg(
         F.avg("price").alias("mean_price"), F.count("*").alias("n_listings")
     )
@@ -73,14 +79,12 @@ def price_drop_leads(
         .select("url", F.col("price").alias("new_price"), F.col("captured_at").alias("seen_at"))
     )
     is_newer = F.isnull("captured_at") | (F.col("seen_at") > F.col("captured_at"))
-    reduced = (
-        priced_listings(listings)
-        .withColumnRenamed("price", "old_price")
-        .join(seen, "url")
-        .where(is_newer & (F.col("new_price") < F.col("old_price")))
+    stored = lead_inputs(listings, "captured_at")
+    reduced = lookup(stored.withColumnRenamed("price", "old_price"), seen, ["url"]).where(
+        is_newer & (F.col("new_price") < F.col("old_price"))
     )
     return (
-        lookup(reduced, fair_prices(listings), ["upc"])
+        lookup(reduced, fair_prices(stored), ["upc"])
         .where(rule.is_low("new_price") & ~rule.is_low("old_price"))
         .select("url", "upc", "old_price", "new_price", "mean_price", "seen_at")
     )
@@ -102,19 +106,15 @@ def sighted_leads(
 def leads_as_of_capture(listings: DataFrame, rule: LeadRule = DEFAULT_RULE) -> DataFrame:
     """Leads against the prices captured strictly earlier, and whether they are leads today."""
     moment = ["upc", "captured_at"]
-    timed = materialize(
-        priced_listings(listings)
-        .where(F.isnotnull("captured_at"))
-        .select("url", *moment, "price", rule.is_trusted().alias("trusted"))
-    )
+    timed = lead_inputs(listings.where(F.isnotnull("captured_at")), "captured_at")
     moments = timed.groupBy(*moment).agg(F.count("*").alias("n"), F.sum("price").alias("total"))
     known = with_earlier(
         moments, ["upc"], ["captured_at"], n_earlier=running_sum("n"), paid=running_sum("total")
     ).select(*moment, "n_earlier", F.try_divide("paid", "n_earlier").alias("earlier_mean"))
-    leads = lookup(timed.where("trusted"), known, moment).where(rule.is_low(mean="earlier_mean"))
+    trusted = timed.where(rule.is_trusted()).select("url", *moment, "price")
+    leads = lookup(trusted, known, moment).where(rule.is_low(mean="earlier_mean"))
     final = timed.groupBy("upc").agg(F.avg("price").alias("final_mean"))
-    judged = lookup(leads.drop("trusted"), final, ["upc"])
-    return judged.withColumn("still_lead", rule.is_low(mean="final_mean"))
+    return lookup(leads, final, ["upc"]).withColumn("still_lead", rule.is_low(mean="final_mean"))
 
 
 def resale_margins(listings: DataFrame, rule: LeadRule = DEFAULT_RULE) -> DataFrame:
@@ -124,9 +124,7 @@ def resale_margins(listings: DataFrame, rule: LeadRule = DEFAULT_RULE) -> DataFr
     dearer offer and the cheapest one from any other seller than that one's, and a lead's rival is
     always one of these two.
     """
-    priced = materialize(
-        priced_listings(listings).select("url", "upc", "price", "feedback", "username")
-    )
+    priced = lead_inputs(listings, "username")
     leads = find_leads(priced, fair_prices(priced), rule).withColumn("owner", _owner())
     rival = F.when(F.col("above.owner") == F.col("owner"), F.col("other_above")).otherwise(
         F.col("above")

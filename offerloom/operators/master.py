@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.keyed import Order, first_per_key
-from offerloom.operators.ordered import number_rows
+from offerloom.operators.keyed import Order, first_per_key, lookup
 
 # What a newer sighting may change about a listing. Its codes are not among them.
 REFRESHED_COLUMNS = (
@@ -51,13 +50,16 @@ def latest_scrapes(scrape_results: DataFrame) -> DataFrame:
 def unseen_listings(candidates: DataFrame, order: Order, known: DataFrame) -> DataFrame:
     """The first candidate, in ``order``, for each url that ``known`` lacks."""
     firsts = first_per_key(candidates.where(F.isnotnull("url")), ["url"], order)
-    return firsts.join(known.select("url"), "url", "left_anti")
+    return lookup(firsts, known.select("url"), ["url"], "left_anti")
 
 
 def with_next_row_ids(rows: DataFrame, order: Order, master: DataFrame) -> DataFrame:
-    """Give ``rows`` the places after the master's last row, in ``order``."""
-    last_row_id = master.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
-    return number_rows(rows, "row_id", order).withColumn("row_id", F.col("row_id") + last_row_id)
+    """Give ``rows`` places after the master's last row, in ``order``, with gaps between tasks.
+
+    ``order`` must tell the rows apart, so that a task that is run again hands out the same ids.
+    """
+    first_free = master.agg(F.coalesce(F.max("row_id"), F.lit(0)) + 1).scalar()
+    return rows.orderBy(*order).withColumn("row_id", first_free + F.monotonically_increasing_id())
 
 
 def overwritten_rows(master: DataFrame, updates: DataFrame, where: Column | None = None) -> DataFrame:
@@ -66,7 +68,7 @@ def overwritten_rows(master: DataFrame, updates: DataFrame, where: Column | None
     ``where`` narrows them down; in it, the new values are the fields of the struct ``update``.
     """
     names = updates.drop("url").columns
-    paired = master.join(updates.select("url", F.struct(*names).alias("update")), "url")
+    paired = lookup(master, updates.select("url", F.struct(*names).alias("update")), ["url"])
     if where is not None:
         paired = paired.where(where)
     values = {name: F.coalesce(f"update.{name}", name) for name in names}

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_pending, is_valid_code
-from offerloom.functions.response_xml import item_field
 from offerloom.functions.text import has_content, words
 from offerloom.operators import responses as calls
-from offerloom.operators.keyed import first_per_key, lookup
+from offerloom.operators.keyed import lookup
+from offerloom.operators.master import unseen_listings
 from offerloom.operators.ordered import number_rows
 from offerloom.operators.pages import fetch_failed
 from offerloom.operators.pricing import ENOUGH_LISTINGS
@@ -136,9 +136,8 @@ def request_grid(terms: DataFrame, responses: DataFrame) -> DataFrame:
 
 def search_yield(responses: DataFrame, master: DataFrame) -> DataFrame:
     """What each search key cost in calls and what it brought in rows, urls and unknown urls."""
-    urls = F.transform(calls.lenient_items(), lambda item: F.lower(item_field(item, "url")))
-    answers = calls.unpack(responses).select(
-        *SEARCH_KEY, "response_id", "search_id", "total_entries", urls.alias("urls")
+    answers = calls.with_offers(calls.unpack(responses)).select(
+        *SEARCH_KEY, "response_id", "search_id", "total_entries", F.col("offers.url").alias("urls")
     )
     answers = materialize(calls.once_per_response(answers))
     effort = answers.groupBy(*SEARCH_KEY).agg(
@@ -152,9 +151,7 @@ def search_yield(responses: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy(*SEARCH_KEY, "url")
         .agg(F.min("response_id").alias("response_id"))
     )
-    gained = first_per_key(found, ["url"], ["response_id"]).join(
-        master.select("url").distinct(), "url", "left_anti"
-    )
+    gained = unseen_listings(found, ["response_id"], master.select("url").distinct())
     for name, rows in (("n_urls", found), ("n_new_urls", gained)):
         counts = rows.groupBy(*SEARCH_KEY).agg(F.count("*").alias(name))
         effort = effort.join(counts, list(SEARCH_KEY), "left").fillna({name: 0})

@@ -1,17 +1,14 @@
-"""What products cost: price statistics, their trend, and versions that outliers cannot move."""
+"""What products cost: price statistics, quartiles, samples and weekly trends."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_valid_code, product_code
 from offerloom.functions.prices import is_finite
 from offerloom.functions.times import week_start
-from offerloom.operators.keyed import lookup, top_per_key, union_all
+from offerloom.operators.keyed import lookup, top_per_key
 from offerloom.operators.ordered import running_sum, with_earlier
-from offerloom.schemas import DOUBLE, INT, LONG, STRING, schema_of
-from offerloom.sources.scratch import materialize
+from offerloom.schemas import DOUBLE, LONG, STRING, schema_of
 
 STATISTICS = schema_of(
     upc=STRING, mean_price=DOUBLE, std_price=DOUBLE, min_price=DOUBLE, n_listings=LONG
@@ -20,18 +17,6 @@ STATISTICS = schema_of(
 ENOUGH_LISTINGS = 50
 # Differences below this are rounding noise.
 PRICE_TOLERANCE = 1e-7
-# The most prices of one product that a single task holds while it removes outliers.
-MAX_CLIPPED_IN_TASK = 100_000
-
-_CLIPPED = schema_of(
-    upc=STRING,
-    mean_price=DOUBLE,
-    min_price=DOUBLE,
-    max_price=DOUBLE,
-    n_kept=LONG,
-    n_removed=LONG,
-    n_rounds=INT,
-)
 
 
 def priced_listings(listings: DataFrame, code: str = "upc") -> DataFrame:
@@ -169,63 +154,6 @@ def weekly_trend(listings: DataFrame, moving_weeks: int = 4) -> DataFrame:
     )
 
 
-def clipped_prices(
-    listings: DataFrame, deviations: float = 3.0, max_in_task: int = MAX_CLIPPED_IN_TASK
-) -> DataFrame:
-    """Each product's prices after removing outliers again and again until none is left.
-
-    One aggregation settles the products without outliers, which are nearly all. Of the others,
-    those with up to ``max_in_task`` prices are finished in memory, and larger ones lose their
-    outliers in a distributed pass and are looked at again.
-    """
-
-    def is_outlier(price: str) -> Column:
-        excess = F.abs(F.col(price) - F.col("mean_price")) - deviations * F.col("std_price")
-        return (F.col("min_price") < F.col("max_price")) & (excess > PRICE_TOLERANCE)
-
-    unsettled = (is_outlier("min_price") | is_outlier("max_price")) & is_finite("std_price")
-    fits_in_task = F.col("n_kept") <= max_in_task
-    prices = priced_listings(listings).select("upc", "price", F.lit(0).alias("n_at_start"))
-    results, n_passes = [], 0
-    while True:
-        prices = materialize(prices)
-        products = materialize(
-            prices.groupBy("upc").agg(
-                F.avg("price").alias("mean_price"),
-                F.coalesce(F.stddev_samp("price"), F.lit(0.0)).alias("std_price"),
-                F.min("price").alias("min_price"),
-                F.max("price").alias("max_price"),
-                F.count("*").alias("n_kept"),
-                F.greatest(F.max("n_at_start"), F.count("*")).alias("n_at_start"),
-                F.lit(n_passes).alias("n_rounds"),
-            )
-        )
-        n_removed = F.col("n_at_start") - F.col("n_kept")
-        results.append(products.where(~unsettled).withColumn("n_removed", n_removed))
-        still_open = lookup(prices.select("upc", "price"), products.where(unsettled), ["upc"])
-        results.append(_clip_in_memory(still_open.where(fits_in_task), deviations))
-        if products.where(unsettled & ~fits_in_task).isEmpty():
-            return union_all(result.select(*_CLIPPED.names) for result in results)
-        prices = still_open.where(~fits_in_task & ~is_outlier("price")).select(*prices.columns)
-        n_passes += 1
-
-
-def _clip_in_memory(prices: DataFrame, deviations: float) -> DataFrame:
-    def clip(product: pd.DataFrame) -> pd.DataFrame:
-        upc, _, n_at_start, n_passes = product.iloc[0]
-        kept = np.sort(product["price"].to_numpy())
-        while kept[0] < kept[-1]:
-            outliers = np.abs(kept - kept.mean()) - deviations * kept.std(ddof=1) > PRICE_TOLERANCE
-            if not outliers.any():
-                break
-            kept, n_passes = kept[~outliers], n_passes + 1
-        row = (upc, kept.mean(), kept[0], kept[-1], len(kept), n_at_start - len(kept), n_passes)
-        return pd.DataFrame([row])
-
-    products = prices.select("upc", "price", "n_at_start", "n_rounds").groupBy("upc")
-    return products.applyInPandas(clip, _CLIPPED)
-
-
 def _exact_if_constant(deviation: Column, lowest: Column, highest: Column) -> Column:
     """Merging partial results leaves a trace of rounding where equal prices should give 0."""
     return F.when(deviation.isNotNull() & (lowest == highest), 0.0).otherwise(deviation)

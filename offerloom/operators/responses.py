@@ -93,16 +93,30 @@ def listing_rows(unpacked: DataFrame, strict: bool | Column = False) -> DataFram
     )
 
 
-def lenient_items() -> Column:
-    """The items of an unpacked response that lenient reading keeps, in order."""
-    usable = F.filter("items", lambda item: xml.item_defect(item).isNull())
-    return F.when(F.isnotnull("total_entries"), usable).otherwise(F.array())
+def with_offers(unpacked: DataFrame) -> DataFrame:
+    """Replace ``items`` by ``offers``: a few facts about each item that lenient reading keeps."""
 
+    def offer(item: Column, index: Column) -> Column:
+        facts = F.struct(
+            (index + 1).alias("item_no"),
+            F.lower(xml.item_field(item, "url")).alias("url"),
+            xml.total_price(item).alias("price"),
+            xml.item_field(item, "listing_type").alias("listing_type"),
+        )
+        return F.when(F.isnotnull("total_entries") & xml.item_defect(item).isNull(), facts)
 
-def call_prices(unpacked: DataFrame) -> DataFrame:
-    """Each response's place in its search, its total and the ``prices`` of its listings."""
-    prices = F.transform(lenient_items(), xml.total_price).alias("prices")
-    return unpacked.select("response_id", "search_id", "page_no", "total_entries", prices)
+    return unpacked.withColumn("offers", F.array_compact(F.transform("items", offer))).drop("items")
+
+
+def call_prices(offered: DataFrame) -> DataFrame:
+    """Each response's place in its search, its total and the ``prices`` of its offers, in order."""
+    prices = F.col("offers.price").alias("prices")
+    return offered.select("response_id", "search_id", "page_no", "total_entries", prices)
+
+
+def cursor_calls(responses: DataFrame) -> DataFrame:
+    """:func:`call_prices` for the stored responses of cursor searches."""
+    return call_prices(with_offers(unpack(of_search(responses, mode=CURSOR))))
 
 
 def rejects(responses: DataFrame) -> DataFrame:

@@ -66,18 +66,16 @@ def cheapest_first_page(listings: DataFrame, page_size: int = RESULTS_PER_PAGE)
     return page.select("upc", "result_no", "url", "price", "username")
 
 
-def within_request_filters(items: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The items that are what their request asked for, with ``min_price``, its lower bound."""
+def within_request_filters(offered: DataFrame, cursors: DataFrame) -> DataFrame:
+    """One row per offer that is what its request asked for, with ``min_price``, its lower bound."""
     mode, price = F.col("search_mode"), F.col("price")
-    lower_bound = F.when(mode == CURSOR, F.col("cursor_before")).when(mode == PAGED, PAGED_MIN_PRICE)
-    eligible = items.where(
-        (F.col("listing_type") == FIXED_PRICE) & ((mode != CURSOR) | (price <= MAX_PRICE))
-    )
+    floor = F.when(mode == CURSOR, F.col("cursor_before")).when(mode == PAGED, PAGED_MIN_PRICE)
     return (
-        eligible.join(cursors.select("response_id", "cursor_before"), "response_id", "left")
-        .withColumn("min_price", lower_bound)
+        offered.join(cursors, "response_id", "left")
+        .select("response_id", "search_mode", floor.alias("min_price"), F.inline("offers"))
+        .where(F.col("listing_type") == FIXED_PRICE)
         .where(F.isnull("min_price") | (price >= F.col("min_price")))
-        .drop("cursor_before")
+        .where((mode != CURSOR) | (price <= MAX_PRICE))
     )
 
 

@@ -1,15 +1,16 @@
 """Finding, for each uncoded listing, a coded one with nearly the same title.
 
 Titles are similar if they share at least four fifths of all their words (Jaccard similarity 0.8):
-for every word that only one of them has, they must share four. No such listing is missed.
+for every word that only one of them has, they must share four. The search is exhaustive.
 
 * Two short titles are similar exactly if dropping a few words from each leaves the same words.
   That is an equality join against one coded title per remainder, so no pairs are formed.
 * Long titles have too many ways of dropping words. They are joined on their rarest words, of which
   similar titles must share one (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
-"""
 
-from itertools import combinations
+Below, a *query* is the word set of some uncoded listings and an *offer* that of some coded ones.
+Each is known by the ``row_id`` of its first listing.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,51 +21,54 @@ from offerloom.operators.keyed import first_per_key, lookup, union_all
 from offerloom.sources.scratch import materialize
 
 SHARED_PER_ODD_WORD = 4
-# A short title can drop at most two words. A long one can only be like one of this many or more.
+# A short title may drop two words at most. A long one is only like titles of this length or more.
 _MAX_SHORT = 3 * (SHARED_PER_ODD_WORD + 1) - 1
 _MIN_LIKE_LONG = 3 * SHARED_PER_ODD_WORD
 
 
 def similar_coded_listings(listings: DataFrame) -> DataFrame:
     """One similar coded listing for each uncoded listing that has any, with their similarity."""
-    titled = materialize(
-        listings.select("url", "upc", F.sort_array(words("title")).alias("words")).where(
-            F.array_size("words") > 0
-        )
+    titled = listings.select(
+        "row_id",
+        "url",
+        "upc",
+        is_valid_code("upc").alias("coded"),
+        F.array_join(F.sort_array(words("title")), " ").alias("word_set"),
     )
-    uncoded = titled.where(~is_valid_code("upc"))
-    # From here on, each distinct set of words stands for all listings that have it.
-    queries = uncoded.select("words").distinct()
-    offers = first_per_key(titled.where(is_valid_code("upc")), ["words"], ["url"])
-    offers = materialize(offers.select("words", F.struct("url", "upc", "words").alias("match")))
-
-    found = [_match_by_remainder(queries, offers)]
-    if not titled.where(F.size("words") > _MAX_SHORT).isEmpty():
-        found += _match_by_rare_words(queries, offers)
-    pairs = union_all(rows.select("words", "match") for rows in found)
+    titled = materialize(titled.where(F.col("word_set") != ""))
+    titles = first_per_key(titled, ["word_set", "coded"], ["row_id"])
+    titles = materialize(titles.withColumn("words", F.split("word_set", " ")))
+
+    candidates = [_match_by_remainder(titles.where(F.size("words") <= _MAX_SHORT))]
+    if not titles.where(F.size("words") > _MAX_SHORT).isEmpty():
+        candidates += _match_by_rare_words(titles.where(F.size("words") >= _MIN_LIKE_LONG))
+    pairs = union_all(rows.select("row_id", "match_row_id") for rows in candidates)
+    offers = _as_match(titles.where("coded").select("row_id", "url", "upc", "words"))
+    queries = titles.where("NOT coded").select("row_id", "word_set", "words")
+    similar = lookup(lookup(pairs, offers, ["match_row_id"]), queries, ["row_id"]).where(_alike())
     best = first_per_key(
-        pairs.withColumn("similarity", _n_shared() / _n_either()),
-        ["words"],
-        [F.desc("similarity"), "match.url"],
-    )
-    return lookup(uncoded, best, ["words"]).select(
-        "url",
-        F.col("match.url").alias("match_url"),
-        F.col("match.upc").alias("match_upc"),
-        "similarity",
+        similar.withColumn("similarity", _n_shared() / (_n_shared() + _n_odd())),
+        ["word_set"],
+        [F.desc("similarity"), "match_row_id"],
     )
+    found = lookup(titled.where("NOT coded").select("url", "word_set"), best, ["word_set"])
+    return found.select("url", "match_url", "match_upc", "similarity")
+
+
+def _as_match(offers: DataFrame, *keep: str) -> DataFrame:
+    return offers.toDF(*(name if name in keep else f"match_{name}" for name in offers.columns))
 
 
 def _n_shared() -> Column:
-    return F.size(F.array_intersect("words", "match.words"))
+    return F.size(F.array_intersect("words", "match_words"))
 
 
-def _n_either() -> Column:
-    return F.size("words") + F.size("match.words") - _n_shared()
+def _n_odd() -> Column:
+    return F.size("words") + F.size("match_words") - 2 * _n_shared()
 
 
-def _are_similar() -> Column:
-    return _n_shared() * (SHARED_PER_ODD_WORD + 1) >= _n_either() * SHARED_PER_ODD_WORD
+def _alike() -> Column:
+    return _n_shared() >= SHARED_PER_ODD_WORD * _n_odd()
 
 
 def _n_droppable() -> Column:
@@ -72,51 +76,63 @@ def _n_droppable() -> Column:
     return F.floor(F.size("words") / (SHARED_PER_ODD_WORD + 1)).cast("int")
 
 
-def _match_by_remainder(queries: DataFrame, offers: DataFrame) -> DataFrame:
-    """Matches among short titles. Of the offers with one remainder, the shortest is most similar."""
-    shortest = first_per_key(_remainders(offers), ["remainder"], [F.size("words"), "match.url"])
-    return lookup(_remainders(queries), shortest.drop("words"), ["remainder"]).where(_are_similar())
+def _match_by_remainder(titles: DataFrame) -> DataFrame:
+    """Matches among short titles. Of the offers with one remainder, the shortest is most alike."""
+    remainders = _remainders(titles)
+    shortest = first_per_key(remainders.where("coded"), ["remainder"], ["n_dropped", "row_id"])
+    n_odd = F.col("n_dropped") + F.col("match_n_dropped")
+    met = lookup(remainders.where("NOT coded"), _as_match(shortest, "remainder"), ["remainder"])
+    return met.where(F.col("n_kept") >= SHARED_PER_ODD_WORD * n_odd)
 
 
 def _remainders(titles: DataFrame) -> DataFrame:
-    """One row for each way of dropping an allowed number of words from a short title."""
-    ways = [
-        list(places)
-        for n_dropped in range(_MAX_SHORT // (SHARED_PER_ODD_WORD + 1) + 1)
-        for places in combinations(range(_MAX_SHORT), n_dropped)
-    ]
-    masks = F.array(*(F.lit(sum(1 << place for place in places)) for places in ways))
-    limit = F.expr("shiftleft(1, size(words))")
-    allowed = F.filter(masks, lambda mask: (mask < limit) & (F.bit_count(mask) <= _n_droppable()))
-    kept = F.filter("words", lambda _, place: F.bit_get("dropped", place) == 0)
+    """One row for each way of dropping up to two words, as far as a title may.
+
+    A remainder is the XOR of its words' 64-bit hashes. Place -1 stands for dropping nothing.
+    """
+    first, second = F.col("first"), F.col("second")
+
+    def places_below(end: Column, n_dropped: int) -> Column:
+        last = F.when((_n_droppable() >= n_dropped) & (end > 0), end - 1).otherwise(-1)
+        return F.explode(F.sequence(F.lit(-1), last))
+
+    def hash_at(place: Column) -> Column:
+        return F.when(place >= 0, F.xxhash64(F.get("words", place))).otherwise(0)
+
+    nothing = F.lit(0).cast("bigint")
+    whole = F.aggregate("words", nothing, lambda rest, word: rest.bitwiseXOR(F.xxhash64(word)))
+    n_dropped = (first >= 0).cast("int") + (second >= 0).cast("int")
     return (
-        titles.where(F.size("words") <= _MAX_SHORT)
-        .withColumn("dropped", F.explode(allowed))
-        .withColumn("remainder", F.array_join(kept, " "))
-        .drop("dropped")
+        titles.withColumn("whole", whole)
+        .withColumn("first", places_below(F.size("words"), 1))
+        .withColumn("second", places_below(first, 2))
+        .select(
+            "row_id",
+            "coded",
+            hash_at(first).bitwiseXOR(hash_at(second)).bitwiseXOR(F.col("whole")).alias("remainder"),
+            n_dropped.alias("n_dropped"),
+            (F.size("words") - n_dropped).alias("n_kept"),
+        )
     )
 
 
-def _match_by_rare_words(queries: DataFrame, offers: DataFrame) -> list[DataFrame]:
+def _match_by_rare_words(titles: DataFrame) -> list[DataFrame]:
     """Matches in which a long title takes part.
 
     Each query first tries one offer per rare word, which settles groups of near copies in linear
-    time. Only the queries that are still without a match meet all offers that have the word.
+    time. Only the queries that are still without a match meet the word's other offers.
     """
-    is_long_enough = F.size("words") >= _MIN_LIKE_LONG
-    titles = union_all([queries, offers]).where(is_long_enough)
-    entries = titles.withColumn("word", F.explode("words"))
+    entries = titles.select("row_id", "coded", F.explode("words").alias("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     rare = materialize(
         lookup(entries, entries.groupBy("word").count(), ["word"])
-        .groupBy("words", "match")
-        .agg(F.explode(F.slice(by_rarity, 1, _n_droppable() + 1)).alias("word"))
+        .groupBy("row_id", "coded")
+        .agg(by_rarity.alias("words"))
+        .withColumn("word", F.explode(F.slice("words", 1, _n_droppable() + 1)))
     )
-    asked = rare.where(F.isnull("match")).drop("match")
-    offered = rare.where(F.isnotnull("match")).drop("words")
-
-    samples = first_per_key(offered, ["word"], ["match.url"])
-    quick = materialize(lookup(asked, samples, ["word"]).where(_are_similar()))
-    unmatched = lookup(asked, quick.select("words"), ["words"], "left_anti")
-    has_long_title = F.greatest(F.size("words"), F.size("match.words")) > _MAX_SHORT
-    return [quick, lookup(unmatched, offered, ["word"]).where(has_long_title & _are_similar())]
+    queries, offers = rare.where("NOT coded"), _as_match(rare.where("coded"), "word")
+    samples = first_per_key(offers, ["word"], ["match_row_id"])
+    quick = materialize(lookup(queries, samples, ["word"]).where(_alike()))
+    unmatched = lookup(queries, quick.select("row_id"), ["row_id"], "left_anti")
+    has_long_title = F.greatest(F.size("words"), F.size("match_words")) > _MAX_SHORT
+    return [quick, lookup(unmatched, offers, ["word"]).where(has_long_title & _alike())]

@@ -22,7 +22,7 @@ def price_leads_job(
     ``min_feedback``. Saves the tables ``fair_prices`` and ``leads``, and returns the leads.
     """
     folder = CrawlFolder(spark, output_dir)
-    listings = read_listings(spark, data_dir)
+    listings = leads.lead_inputs(read_listings(spark, data_dir))
     statistics = folder.publish("fair_prices", fair_prices(listings))
     found = leads.find_leads(listings, statistics, LeadRule(margin, min_feedback))
     return folder.publish("leads", found.select(*LEAD_COLUMNS))

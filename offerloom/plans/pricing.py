@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.operators import history, pricing
+from offerloom.operators.clipping import clipped_prices
 from offerloom.operators.master import unseen_listings
 from offerloom.schemas import DOUBLE, LONG, STRING, schema_of
 from offerloom.sources.crawl_folder import CrawlFolder
@@ -33,7 +34,7 @@ def fair_prices_any_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_fair_prices(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """Compute fair prices without absurd offers, by removing outliers until none is left."""
-    return pricing.clipped_prices(read_listings(spark, data_dir), deviations)
+    return clipped_prices(read_listings(spark, data_dir), deviations)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,15 +44,16 @@ def more_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the minimum price of each cursor search before and after each of its calls."""
-    unpacked = responses.unpack(responses.of_search(RESPONSES.read(spark, data_dir), mode=CURSOR))
-    return price_cursors(materialize(responses.once_per_response(responses.call_prices(unpacked))))
+    calls = responses.cursor_calls(RESPONSES.read(spark, data_dir))
+    return price_cursors(materialize(responses.once_per_response(calls)))
 
 
 def listing_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the items that are what their request asked for: fixed-price offers in its range."""
-    unpacked = materialize(_unpacked(spark, data_dir))
-    cursors = price_cursors(responses.call_prices(responses.of_search(unpacked, mode=CURSOR)))
-    kept = within_request_filters(responses.listing_rows(unpacked), cursors)
+    offered = responses.with_offers(responses.unpack(RESPONSES.read(spark, data_dir)))
+    offered = materialize(responses.once_per_response(offered))
+    cursors = price_cursors(responses.call_prices(responses.of_search(offered, mode=CURSOR)))
+    kept = within_request_filters(offered, cursors)
     return kept.select(*ITEM_ORDER, "search_mode", "url", "price", "min_price")
 
 

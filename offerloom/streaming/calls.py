@@ -42,8 +42,7 @@ def cursor_state_stream(
         touched = responses.once_per_response(calls.read_matching(batch, ["search_id"]))
         states.upsert(search_states(materialize(touched)))
 
-    arriving = RESPONSES.read_stream(spark, data_dir, files_per_save)
-    rows = responses.call_prices(responses.unpack(responses.of_search(arriving, mode=responses.CURSOR)))
+    rows = responses.cursor_calls(RESPONSES.read_stream(spark, data_dir, files_per_save))
     run_stream(rows, save, folder, "cursor_state_stream", [calls, states], poll_interval)
     return states.read()
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from offerloom.operators import leads, pricing
+from offerloom.operators import clipping, leads, pricing
 from offerloom.plans import pricing as plans
 from offerloom.plans.leads import price_leads_job
 from offerloom.plans.shared_sql import PRICED
@@ -59,8 +59,8 @@ def test_rivals_are_found_behind_long_runs_of_the_same_seller(spark, many_partit
     assert_matches_sql(leads.resale_margins(listings_frame(spark, rows)), SQL["resale_margins"], data)
 
 
-@pytest.mark.parametrize("max_in_task", [0, 61, pricing.MAX_CLIPPED_IN_TASK])
-def test_clipping_matches_a_plain_loop(spark, max_in_task):
+@pytest.mark.parametrize("max_prices", [0, 61, clipping.MAX_PRICES_IN_MEMORY])
+def test_clipping_matches_a_plain_loop(spark, max_prices):
     rng = random.Random(8)
     prices = {
         UPC_A: [rng.uniform(20, 30) for _ in range(60)] + [-90.0, 1e3, 1e6],
@@ -80,7 +80,7 @@ def test_clipping_matches_a_plain_loop(spark, max_in_task):
         summary = statistics.mean(kept), min(kept), max(kept), len(kept)
         expected.append((upc, *summary, len(prices[upc]) - len(kept), n_passes))
     rows = frame(spark, [(upc, p) for upc in prices for p in prices[upc]], "upc string, price double")
-    assert_same_rows(pricing.clipped_prices(rows, max_in_task=max_in_task), expected)
+    assert_same_rows(clipping.clipped_prices(rows, max_prices=max_prices), expected)
 
 
 def assert_quartiles_are_close(row, prices: list[float]) -> None:
