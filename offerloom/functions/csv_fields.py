@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.text import matches
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
 
 
 def split_record(record: Column | str) -> Column:
@@ -19,6 +20,11 @@ def split_record(record: Column | str) -> Column:
     return F.when(matches(closed, f"(?:(?:{_FIELD}),)++"), fields)
 
 
+def ends_within_quotes(text: Column | str) -> Column:
+    """Whether the text is the sound beginning of a record, up to the middle of a quoted field."""
+    return matches(text, f'(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}')
+
+
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes, and with doubled quotes made single."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

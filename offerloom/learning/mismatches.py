@@ -7,7 +7,7 @@ across the whole catalogue goes with prices far above, or far below, a product's
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_valid_code
@@ -16,6 +16,8 @@ from offerloom.operators.keyed import lookup
 from offerloom.sources.scratch import materialize
 
 OTHER_PRODUCT, LOT, ACCESSORY = "other_product", "lot", "accessory"
+# What a listing is judged by.
+JUDGED_COLUMNS = ("row_id", "url", "upc", "title", "condition_id", "price")
 
 # Fewer listings than this cannot outvote an odd one.
 MIN_LISTINGS = 3
@@ -28,95 +30,86 @@ CUE_SHARE = 0.8
 
 
 def mismatched_listings(listings: DataFrame) -> DataFrame:
-    """Each coded listing with ``is_mismatched`` and, if so, the ``reason``.
+    """The coded listings, each with ``is_mismatched`` and, if so, the ``reason``.
 
     The evidence comes along: the product's ``usual_price`` in this condition, the title's
     ``agreement`` with the product's other titles (0 to 1), and the ``cue`` word.
     """
-    coded = materialize(
-        listings.where(is_valid_code("upc")).select(
-            "url",
-            "upc",
-            "title",
-            "price",
-            condition().alias("condition"),
-            log_price().alias("log_price"),
-        )
+    rows = materialize(_with_usual_price(materialize(listings.where(is_valid_code("upc")))))
+    words = rows.select(
+        "row_id",
+        "upc",
+        (log_price() - F.log("usual_price")).alias("excess"),
+        F.explode(title_tokens()).alias("word"),
     )
-    rows = materialize(_with_usual_price(coded).withColumn("tokens", title_tokens()))
-    words = materialize(_title_words(rows))
+    usage = _word_usage(words, rows)
+    # A cue counts unless the listing's own price lies on the other side.
+    is_borne_out = F.coalesce(F.col("excess") * F.col("cue.side") > 0, F.lit(True))
+    agreement = F.try_divide(F.sum("shared"), F.max("usual") - F.sum("rarity"))
     evidence = (
-        lookup(words, _cues(words), ["word", "is_added"], "left")
-        .groupBy("url")
-        .agg(
-            F.try_divide(F.sum("shared"), F.max("usual") - F.sum("rarity")).alias("agreement"),
-            F.max("n_titles").alias("n_titles"),
-            # A cue counts unless the listing's own price lies on the other side.
-            F.max(
-                F.when(F.coalesce(F.col("excess") * F.col("cue.side") > 0, F.lit(True)), F.col("cue"))
-            ).alias("cue"),
-        )
+        lookup(words, usage, ["upc", "word"])
+        .groupBy("row_id")
+        .agg(agreement.alias("agreement"), F.max(F.when(is_borne_out, F.col("cue"))).alias("cue"))
     )
-    agreement = F.when(F.col("n_titles") >= MIN_LISTINGS, F.col("agreement"))
     reason = (
-        F.when(agreement < MIN_AGREEMENT, OTHER_PRODUCT)
+        F.when(F.col("agreement") < MIN_AGREEMENT, OTHER_PRODUCT)
         .when(F.col("cue.side") > 0, LOT)
         .when(F.col("cue.side") < 0, ACCESSORY)
     )
-    return rows.drop("n_titles").join(evidence, "url", "left").select(
-        "url",
-        "upc",
-        "title",
-        "price",
-        F.exp("usual_log_price").alias("usual_price"),
-        agreement.alias("agreement"),
-        F.col("cue.word").alias("cue"),
-        reason.alias("reason"),
-        reason.isNotNull().alias("is_mismatched"),
+    return lookup(rows, evidence, ["row_id"], "left").withColumns(
+        {"cue": F.col("cue.word"), "reason": reason, "is_mismatched": reason.isNotNull()}
     )
 
 
 def _with_usual_price(coded: DataFrame) -> DataFrame:
-    """Add ``usual_log_price``: the product's median, adjusted for what the condition is worth."""
+    """Add ``usual_price``: the product's median, adjusted for what the condition is worth."""
 
-    def with_median(rows: DataFrame, key: str, value: str, name: str, least: int) -> DataFrame:
-        median = F.when(F.count(value) >= least, F.percentile_approx(value, 0.5, 1000))
-        return lookup(rows, rows.groupBy(key).agg(median.alias(name)), [key])
+    def median(value: Column) -> Column:
+        return F.percentile_approx(value, 0.5, 1000)
 
-    rows = with_median(coded, "condition", "log_price", "condition_level", 1)
-    rows = rows.withColumn("adjusted", F.col("log_price") - F.col("condition_level"))
-    rows = with_median(rows, "upc", "adjusted", "product_level", MIN_LISTINGS)
-    usual = F.col("product_level") + F.col("condition_level")
-    return rows.select(*coded.columns, usual.alias("usual_log_price"))
+    graded = coded.withColumn("grade", condition())
+    grades = materialize(graded.groupBy("grade").agg(median(log_price()).alias("grade_level")))
+    graded = lookup(graded, grades, ["grade"])
+    adjusted = log_price() - F.col("grade_level")
+    level = F.when(F.count(adjusted) >= MIN_LISTINGS, median(adjusted)).alias("product_level")
+    usual = F.exp(F.col("product_level") + F.col("grade_level")).alias("usual_price")
+    return lookup(graded, graded.groupBy("upc").agg(level), ["upc"]).select(*coded.columns, usual)
 
 
-def _title_words(rows: DataFrame) -> DataFrame:
-    """One row per listing and word, with what the word means for the listing's product.
+def _word_usage(words: DataFrame, rows: DataFrame) -> DataFrame:
+    """What each word means in the titles of each product, and its ``cue`` if it is an added one.
 
-    Rare words weigh more. ``shared`` is the word's weight in the product's other titles, and
-    ``usual`` that of all words in all its titles.
+    A word weighs its ``rarity``. ``shared`` is its weight in the titles besides any one that has
+    it, and ``usual`` that of all words in all the product's titles.
     """
-    excess = (F.col("log_price") - F.col("usual_log_price")).alias("excess")
-    words = rows.select("url", "upc", excess, F.explode("tokens").alias("word"))
-    usage = words.groupBy("upc", "word").count()
-    rarities = usage.groupBy("word").agg((1 / F.log1p(F.count("*") + 1)).alias("rarity"))
-    usage = materialize(lookup(usage, rarities, ["word"]))
-    weights = usage.groupBy("upc").agg(F.sum(F.col("count") * F.col("rarity")).alias("usual"))
-    sizes = rows.groupBy("upc").agg(F.count_if(F.array_size("tokens") > 0).alias("n_titles"))
-    usage = lookup(usage, weights.join(sizes, "upc"), ["upc"]).withColumns(
-        {
-            "shared": (F.col("count") - 1) * F.col("rarity"),
-            "is_added": (2 * F.col("count") <= F.col("n_titles")) | (F.col("n_titles") < MIN_LISTINGS),
-        }
+    far, count = math.log(FAR_FACTOR), F.col("count")
+    usage = words.groupBy("upc", "word").agg(
+        F.count("*").alias("count"),
+        F.count("excess").alias("n_priced"),
+        F.count_if(F.col("excess") > far).alias("n_above"),
+        F.count_if(F.col("excess") < -far).alias("n_below"),
+    )
+    sizes = rows.groupBy("upc").agg(F.count_if(F.col("title") != "").alias("n_titles"))
+    has_majority = F.col("n_titles") >= MIN_LISTINGS
+    is_added = (2 * count <= F.col("n_titles")) | ~has_majority
+    usage = materialize(lookup(usage, sizes, ["upc"]))
+
+    def where_added(tally: str) -> Column:
+        return F.sum(F.when(is_added, F.col(tally)))
+
+    above, below = where_added("n_above"), where_added("n_below")
+    share = F.greatest(above, below) / (where_added("n_priced") + 2)
+    cue = F.struct(share.alias("share"), F.length("word"), "word", F.sign(above - below).alias("side"))
+    meanings = usage.groupBy("word").agg(
+        (1 / F.log(F.count("*") + 2)).alias("rarity"), F.when(share >= CUE_SHARE, cue).alias("cue")
+    )
+    usage = lookup(usage, meanings, ["word"])
+    totals = usage.groupBy("upc").agg(F.sum(count * F.col("rarity")).alias("usual"))
+    return lookup(usage, totals, ["upc"]).select(
+        "upc",
+        "word",
+        "rarity",
+        "usual",
+        F.when(has_majority, (count - 1) * F.col("rarity")).alias("shared"),
+        F.when(is_added, F.col("cue")).alias("cue"),
     )
-    return lookup(words, usage, ["upc", "word"]).drop("upc", "count")
-
-
-def _cues(words: DataFrame) -> DataFrame:
-    """The words that, added to a title, mean a far higher (``side`` 1) or lower (-1) price."""
-    far = math.log(FAR_FACTOR)
-    above, below = F.count_if(F.col("excess") > far), F.count_if(F.col("excess") < -far)
-    share = F.greatest(above, below) / (F.count("excess") + 2)
-    cue = F.struct(share.alias("share"), "word", F.signum(above - below).alias("side"))
-    cues = words.where("is_added").groupBy("word", "is_added").agg(cue.alias("cue"))
-    return cues.where(F.col("cue.share") >= CUE_SHARE)

@@ -13,10 +13,12 @@ from offerloom.schemas import CSV_HEADERS, LISTING_COLUMNS
 from offerloom.sources.scratch import materialize
 
 FILE_KEY = ("folder", "file_name")
+MASTER_FILE = "master.csv"
 BACKUP_NAME = r"[0-9]{14}_backup\.csv"
 # How the files spell a missing value.
 MISSING_VALUES = ("", "NA", "nan")
 UPC_DIGITS = 12
+REPAIR_FLAGS = ("price_repaired", "swapped", "upc_repaired")
 
 _DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
 
@@ -53,9 +55,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The sound records, with the listing columns in their declared types. Nothing is mended."""
-    typed = {"price": _plain_price(), "captured_at": parse_minute_stamp("captured_at")}
-    rows = parsed.where(F.isnull("reason")).withColumns(typed)
-    return rows.select("record_id", *FILE_KEY, *LISTING_COLUMNS)
+    return _typed(parsed, {"price": _plain_price()})
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
@@ -79,17 +79,14 @@ def repaired_rows(parsed: DataFrame) -> DataFrame:
     whole = F.coalesce(captured("upc", r"([0-9]+)\.0"), "upc")
     upc = F.when(matches(whole, "[0-9]{9,11}"), F.lpad(whole, UPC_DIGITS, "0")).otherwise(whole)
     title, condition = F.col("title"), F.col("condition_id")
-    return parsed.where(F.isnull("reason")).select(
-        "record_id",
-        "url",
-        upc.alias("upc"),
-        F.coalesce(mended_price, _plain_price()).alias("price"),
-        F.when(swapped, condition).otherwise(title).alias("title"),
-        F.when(swapped, title).otherwise(condition).alias("condition_id"),
-        mended_price.isNotNull().alias("price_repaired"),
-        swapped.alias("swapped"),
-        (~F.equal_null(upc, "upc")).alias("upc_repaired"),
-    )
+    mended = {
+        "upc": upc,
+        "price": F.coalesce(mended_price, _plain_price()),
+        "title": F.when(swapped, condition).otherwise(title),
+        "condition_id": F.when(swapped, title).otherwise(condition),
+    }
+    flags = dict(zip(REPAIR_FLAGS, (mended_price.isNotNull(), swapped, ~F.equal_null(upc, "upc"))))
+    return _typed(parsed, mended | flags)
 
 
 def backup_records(records: DataFrame) -> DataFrame:
@@ -154,6 +151,14 @@ def backup_changes(records: DataFrame) -> DataFrame:
     )
 
 
+def _typed(parsed: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """The sound records' listing columns, with ``values`` in place of them or after them."""
+    columns = {name: F.col(name) for name in ("record_id", *FILE_KEY, *LISTING_COLUMNS)}
+    columns |= {"captured_at": parse_minute_stamp("captured_at"), **values}
+    named = (value.alias(name) for name, value in columns.items())
+    return parsed.where(F.isnull("reason")).select(*named)
+
+
 def _compared_values() -> list[Column]:
     """The listing columns, with negative zero made zero so that equal prices are spelled alike."""
     price = (F.col("price") + 0.0).alias("price")

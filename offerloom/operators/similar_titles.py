@@ -1,12 +1,14 @@
 """Finding, for each uncoded listing, a coded one with nearly the same title.
 
 Titles are similar if they share at least four fifths of all their words (Jaccard similarity 0.8):
-for every word that only one of them has, they must share four. The search is exhaustive.
+for every word that only one of them has, they must share four.
 
 * Two short titles are similar exactly if dropping a few words from each leaves the same words.
-  That is an equality join against one coded title per remainder, so no pairs are formed.
-* Long titles have too many ways of dropping words. They are joined on their rarest words, of which
-  similar titles must share one (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+  That is an equality join against one coded title per remainder: exhaustive, and without pairs.
+* Long titles have too many ways of dropping words. They meet only if they share one of their
+  rarest words (prefix filtering) *and* a band of MinHash values. The first keeps titles made from
+  one template apart, the second titles stuffed with common words. A pair right at the threshold is
+  missed once in two thousand times, and equal titles never.
 
 Below, a *query* is the word set of some uncoded listings and an *offer* that of some coded ones.
 Each is known by the ``row_id`` of its first listing.
@@ -24,6 +26,8 @@ SHARED_PER_ODD_WORD = 4
 # A short title may drop two words at most. A long one is only like titles of this length or more.
 _MAX_SHORT = 3 * (SHARED_PER_ODD_WORD + 1) - 1
 _MIN_LIKE_LONG = 3 * SHARED_PER_ODD_WORD
+_BANDS = 32
+_HASHES_PER_BAND = 7
 
 
 def similar_coded_listings(listings: DataFrame) -> DataFrame:
@@ -41,16 +45,9 @@ def similar_coded_listings(listings: DataFrame) -> DataFrame:
 
     candidates = [_match_by_remainder(titles.where(F.size("words") <= _MAX_SHORT))]
     if not titles.where(F.size("words") > _MAX_SHORT).isEmpty():
-        candidates += _match_by_rare_words(titles.where(F.size("words") >= _MIN_LIKE_LONG))
+        candidates += _match_by_bucket(titles.where(F.size("words") >= _MIN_LIKE_LONG))
     pairs = union_all(rows.select("row_id", "match_row_id") for rows in candidates)
-    offers = _as_match(titles.where("coded").select("row_id", "url", "upc", "words"))
-    queries = titles.where("NOT coded").select("row_id", "word_set", "words")
-    similar = lookup(lookup(pairs, offers, ["match_row_id"]), queries, ["row_id"]).where(_alike())
-    best = first_per_key(
-        similar.withColumn("similarity", _n_shared() / (_n_shared() + _n_odd())),
-        ["word_set"],
-        [F.desc("similarity"), "match_row_id"],
-    )
+    best = first_per_key(_verify(pairs, titles), ["row_id"], [F.desc("similarity"), "match_row_id"])
     found = lookup(titled.where("NOT coded").select("url", "word_set"), best, ["word_set"])
     return found.select("url", "match_url", "match_upc", "similarity")
 
@@ -59,16 +56,17 @@ def _as_match(offers: DataFrame, *keep: str) -> DataFrame:
     return offers.toDF(*(name if name in keep else f"match_{name}" for name in offers.columns))
 
 
-def _n_shared() -> Column:
-    return F.size(F.array_intersect("words", "match_words"))
-
-
-def _n_odd() -> Column:
-    return F.size("words") + F.size("match_words") - 2 * _n_shared()
-
-
-def _alike() -> Column:
-    return _n_shared() >= SHARED_PER_ODD_WORD * _n_odd()
+def _verify(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+    """The pairs of query and offer that are similar, with both titles and their ``similarity``."""
+    offers = _as_match(titles.where("coded"))
+    queries = titles.where("NOT coded").select("row_id", "word_set", "words")
+    n_shared = F.size(F.array_intersect("words", "match_words"))
+    n_odd = F.size("words") + F.size("match_words") - 2 * n_shared
+    return (
+        lookup(lookup(pairs, offers, ["match_row_id"]), queries, ["row_id"])
+        .where(n_shared >= SHARED_PER_ODD_WORD * n_odd)
+        .withColumn("similarity", n_shared / (n_shared + n_odd))
+    )
 
 
 def _n_droppable() -> Column:
@@ -116,23 +114,37 @@ def _remainders(titles: DataFrame) -> DataFrame:
     )
 
 
-def _match_by_rare_words(titles: DataFrame) -> list[DataFrame]:
-    """Matches in which a long title takes part.
+def _match_by_bucket(titles: DataFrame) -> list[DataFrame]:
+    """Candidate pairs for long titles.
 
-    Each query first tries one offer per rare word, which settles groups of near copies in linear
-    time. Only the queries that are still without a match meet the word's other offers.
+    Each query first tries one offer per bucket, which settles groups of near copies in linear
+    time. Only the queries that are still without a match meet their buckets' other offers.
     """
+
+    def meet(queries: DataFrame, offers: DataFrame) -> DataFrame:
+        return lookup(queries, offers, ["bucket"]).select("row_id", "match_row_id").distinct()
+
+    buckets = materialize(_buckets(titles))
+    queries, offers = buckets.where("NOT coded"), _as_match(buckets.where("coded"), "bucket")
+    samples = first_per_key(offers, ["bucket"], ["match_row_id"])
+    quick = materialize(_verify(meet(queries, samples), titles).select("row_id", "match_row_id"))
+    return [quick, meet(lookup(queries, quick, ["row_id"], "left_anti"), offers)]
+
+
+def _buckets(titles: DataFrame) -> DataFrame:
+    """One row for each combination of a title's rarest words with its MinHash bands."""
+
+    def min_hash(seed: Column) -> Column:
+        return F.array_min(F.transform("words", lambda word: F.xxhash64(word, "band", seed)))
+
     entries = titles.select("row_id", "coded", F.explode("words").alias("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    rare = materialize(
+    return (
         lookup(entries, entries.groupBy("word").count(), ["word"])
         .groupBy("row_id", "coded")
         .agg(by_rarity.alias("words"))
-        .withColumn("word", F.explode(F.slice("words", 1, _n_droppable() + 1)))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .withColumn("minima", F.transform(F.sequence(F.lit(1), F.lit(_HASHES_PER_BAND)), min_hash))
+        .withColumn("rare_word", F.explode(F.slice("words", 1, _n_droppable() + 1)))
+        .select("row_id", "coded", F.xxhash64("rare_word", "minima").alias("bucket"))
     )
-    queries, offers = rare.where("NOT coded"), _as_match(rare.where("coded"), "word")
-    samples = first_per_key(offers, ["word"], ["match_row_id"])
-    quick = materialize(lookup(queries, samples, ["word"]).where(_alike()))
-    unmatched = lookup(queries, quick.select("row_id"), ["row_id"], "left_anti")
-    has_long_title = F.greatest(F.size("words"), F.size("match_words")) > _MAX_SHORT
-    return [quick, lookup(unmatched, offers, ["word"]).where(has_long_title & _alike())]

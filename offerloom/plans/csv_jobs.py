@@ -1,14 +1,16 @@
 """The master to and from CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerloom.operators import legacy_csv
-from offerloom.operators.legacy_csv import FILE_KEY
+from offerloom.operators.keyed import first_per_key
+from offerloom.operators.legacy_csv import FILE_KEY, MASTER_FILE, REPAIR_FLAGS
 from offerloom.schemas import LISTING_COLUMNS
 from offerloom.sources.crawl_folder import MASTER_TABLE, CrawlFolder
 from offerloom.sources.master_csv import read_master_csv, write_master_csv
 from offerloom.sources.saved_table import FULL, next_save
-from offerloom.sources.tables import CSV_RECORDS, read_master
+from offerloom.sources.tables import read_csv_records, read_master
 
 
 def import_master_csv(
@@ -19,12 +21,30 @@ def import_master_csv(
     Saves and returns ``imported_listings``; broken records go to ``csv_quarantine``.
     """
     folder = CrawlFolder(spark, output_dir)
-    return folder.publish("imported_listings", _accept(folder, CSV_RECORDS.read(spark, data_dir)))
+    parsed = _parse(folder, read_csv_records(spark, data_dir))
+    return folder.publish("imported_listings", legacy_csv.accepted_rows(parsed))
 
 
 def repair_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend glued prices, swapped titles and conditions, and codes that were written as numbers."""
-    return legacy_csv.repaired_rows(legacy_csv.parse_records(CSV_RECORDS.read(spark, data_dir)))
+    rows = legacy_csv.repaired_rows(legacy_csv.parse_records(read_csv_records(spark, data_dir)))
+    return rows.select("record_id", "url", "upc", "price", "title", "condition_id", *REPAIR_FLAGS)
+
+
+def migrate_csv_masters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save one mended master made of all CSV files of older crawls, and return it.
+
+    A url comes from a ``master.csv`` if one has it, else from a staging file or backup, so that
+    listings which a crawl lost by overwriting its master come back. Broken records go to
+    ``csv_quarantine``.
+    """
+    folder = CrawlFolder(spark, output_dir)
+    rows = legacy_csv.repaired_rows(_parse(folder, read_csv_records(spark, data_dir)))
+    masters_first = [F.col("file_name") != MASTER_FILE, "record_id"]
+    merged = first_per_key(rows.where(F.isnotnull("url")), ["url"], masters_first)
+    return folder.publish(MASTER_TABLE, merged.withColumnRenamed("record_id", "row_id"))
 
 
 def restore_from_backups(
@@ -36,15 +56,15 @@ def restore_from_backups(
     ``csv_quarantine``.
     """
     folder = CrawlFolder(spark, output_dir)
-    records = legacy_csv.newest_backup_records(CSV_RECORDS.read(spark, data_dir))
-    merged = legacy_csv.merged_backups(_accept(folder, records))
+    records = legacy_csv.newest_backup_records(read_csv_records(spark, data_dir))
+    merged = legacy_csv.merged_backups(legacy_csv.accepted_rows(_parse(folder, records)))
     saved = folder.publish(MASTER_TABLE, merged.withColumnRenamed("record_id", "row_id"))
     return saved.select(*LISTING_COLUMNS, *FILE_KEY, "n_folders")
 
 
 def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each backup added, removed or changed since its crawl's previous backup."""
-    return legacy_csv.backup_changes(CSV_RECORDS.read(spark, data_dir))
+    return legacy_csv.backup_changes(read_csv_records(spark, data_dir))
 
 
 def export_master_backup(
@@ -63,7 +83,7 @@ def export_master_backup(
     return read_master_csv(spark, backup.path)
 
 
-def _accept(folder: CrawlFolder, records: DataFrame) -> DataFrame:
+def _parse(folder: CrawlFolder, records: DataFrame) -> DataFrame:
     parsed = legacy_csv.parse_records(records)
     folder.publish("csv_quarantine", legacy_csv.rejected_records(parsed))
-    return legacy_csv.accepted_rows(parsed)
+    return parsed

@@ -34,7 +34,7 @@ FROM texts
 
 IMPORT_MASTER_CSV = f"SELECT record_id, folder, file_name, {LISTING} FROM ({_ACCEPTED})"
 
-REPAIR_LEGACY_ROWS = rf"""
+_REPAIRED = rf"""
 WITH judged AS (
   SELECT *, string_split(price_text, '.') AS parts,
     CASE WHEN length(parts[2]) > 2 THEN 2 ELSE 1 END AS places,
@@ -46,13 +46,24 @@ WITH judged AS (
     CASE WHEN regexp_full_match(upc, '[0-9]+\.0') THEN upc[:-3] ELSE upc END AS whole,
     CASE WHEN regexp_full_match(whole, '[0-9]{{9,11}}') THEN lpad(whole, 12, '0') ELSE whole END AS code
   FROM ({_ACCEPTED}))
-SELECT record_id, url, code AS upc, coalesce(mended, j.price) AS price,
+SELECT record_id, folder, file_name, code AS upc, url, coalesce(mended, j.price) AS price,
   CASE WHEN swapped THEN j.condition_id ELSE j.title END AS title,
   CASE WHEN swapped THEN j.title ELSE j.condition_id END AS condition_id,
+  feedback, seller, username, ean, captured_at, url_check,
   mended IS NOT NULL AS price_repaired, swapped, code IS DISTINCT FROM j.upc AS upc_repaired
 FROM judged j
 """
 
+REPAIR_LEGACY_ROWS = f"""
+SELECT record_id, url, upc, price, title, condition_id, price_repaired, swapped, upc_repaired
+FROM ({_REPAIRED})
+"""
+
+MIGRATE_CSV_MASTERS = f"""
+SELECT record_id AS row_id, * EXCLUDE (record_id) FROM ({_REPAIRED}) WHERE url IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY file_name = 'master.csv' DESC, record_id) = 1
+"""
+
 RESTORE_FROM_BACKUPS = f"""
 SELECT {LISTING}, folder, file_name, count(DISTINCT folder) OVER (PARTITION BY url) AS n_folders
 FROM ({_ACCEPTED}) SEMI JOIN (

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.learning.categories import product_categories
 from offerloom.learning.conditions import predict_conditions
-from offerloom.learning.mismatches import mismatched_listings
+from offerloom.learning.mismatches import JUDGED_COLUMNS, mismatched_listings
 from offerloom.learning.prices import predict_prices
 from offerloom.learning.products import predict_upcs
 from offerloom.learning.scrape_success import predict_scrape_success
+from offerloom.operators.leads import leads_by_condition
 from offerloom.sources.tables import read_listings
 
 
@@ -42,4 +43,11 @@ def learn_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_mismatched_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the lots, accessories and wrong search hits that are filed under a product's UPC."""
-    return mismatched_listings(read_listings(spark, data_dir))
+    judged = mismatched_listings(read_listings(spark, data_dir).select(*JUDGED_COLUMNS))
+    return judged.drop("row_id")
+
+
+def vetted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find leads by condition, leaving lots, accessories and wrong hits out of means and leads."""
+    judged = mismatched_listings(read_listings(spark, data_dir).select(*JUDGED_COLUMNS, "feedback"))
+    return leads_by_condition(judged.where("NOT is_mismatched"))

@@ -23,11 +23,6 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def qualified(self) -> str:
-        """The absolute path with its scheme."""
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).toString()
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         file_system, path = self._resolve()

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from offerloom import schemas
 from offerloom.operators.master import first_per_url
 from offerloom.sources.crawl_folder import CrawlFolder
+from offerloom.sources.csv_files import read_csv_files
 from offerloom.sources.files import Location
 
 
@@ -58,6 +59,13 @@ SEARCH_TERMS = InputTable("search_terms", schemas.SEARCH_TERMS)
 CSV_RECORDS = InputTable("csv_records", schemas.CSV_RECORDS)
 
 
+def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``csv_records`` or, if there is none, the records of the files in ``csv``."""
+    if CSV_RECORDS.exists(spark, data_dir):
+        return CSV_RECORDS.read(spark, data_dir)
+    return read_csv_files(Location(spark, data_dir) / "csv")
+
+
 def read_master(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
     """Every row of the master, repeated urls included.
 

@@ -14,7 +14,7 @@ from offerloom.learning.products import predict_upcs
 from offerloom.learning.scrape_success import predict_scrape_success
 from offerloom.plans import learning
 from offerloom.plans.shared_sql import LISTINGS
-from tests.builders import NAN, UPC_A, UPC_C, listing, listings_frame
+from tests.builders import NAN, UPC_A, UPC_C, listing, listings_frame, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_crawl import odd_crawl
 
@@ -127,3 +127,10 @@ def test_lots_accessories_and_other_products_are_told_from_broken_items(spark, s
     result = mismatched_listings(listings_frame(spark, shop))
     expected = [(row["url"], row["defect"], row["defect"] is not None) for row in shop]
     assert_same_rows(result.select("url", "reason", "is_mismatched"), expected)
+
+
+def test_only_the_true_bargain_survives_vetting(spark, shop, tmp_path):
+    usual = max((row for row in shop[:-1] if not row["defect"]), key=lambda row: row["price"])
+    bargain = usual | {"url": "bargain", "price": usual["price"] / 2}
+    data = write_tables(tmp_path, master_listings=[*shop, bargain])
+    assert rows_of(learning.vetted_leads(spark, data), "url") == [("bargain",)]
