@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The named character references that are decoded, besides ``&amp;``.
-NAMED_CHARACTERS = {
+from offerloom.functions.text import captured
+
+# The named entities that are decoded.
+NAMED_ENTITIES = {
+    "amp": "&",
     "lt": "<",
     "gt": ">",
     "quot": '"',
@@ -20,13 +23,17 @@ _SCRIPT_OR_STYLE = rf"(script|style){_REST_OF_TAG}.*?(?:</\1{_REST_OF_TAG}|\z)"
 _OTHER_TAG = r"[a-z/!?][^>]*+>?"
 _MARKUP = rf"<(?is:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_OTHER_TAG})"
 
+_ENTITY_START = f"&(?=(?:{'|'.join(NAMED_ENTITIES)}|#0*[0-9]{{1,7}}|#[xX]0*[0-9a-fA-F]{{1,6}});)"
+# Eight hexadecimal digits up to 10FFFF, without the surrogates.
+_CHARACTER_NUMBER = "((?!0000D[89A-F])00(?:0.|10)....)"
+
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 _ESCAPE = "\x01"
 
 
 def html_to_text(html: Column) -> Column:
-    """The text of a page: no invalid bytes, no markup, character references decoded."""
-    return decode_characters(strip_markup(decode_leniently(html)))
+    """The text of a page: no invalid bytes, no markup, entities decoded."""
+    return decode_entities(strip_markup(decode_leniently(html)))
 
 
 def decode_leniently(raw: Column) -> Column:
@@ -48,32 +55,28 @@ def strip_markup(html: Column) -> Column:
     return F.regexp_replace(html, _MARKUP, "")
 
 
-def decode_characters(text: Column) -> Column:
-    """Decode character references exactly once, so that ``&amp;amp;`` gives ``&amp;``."""
-    # No named character but the ampersand can complete another reference. That one is handed to
-    # the numeric pass, which never looks at its own output.
-    named = {f"&{name};": character for name, character in NAMED_CHARACTERS.items()}
-    pieces = F.split(_replace_each(text, {**named, "&amp;": "&#38;"}), "&#")
-    decoded = F.transform(
-        pieces, lambda piece, index: F.when(index == 0, piece).otherwise(_decode_number(piece))
+def decode_entities(text: Column) -> Column:
+    """Decode named and numeric entities exactly once, so that ``&amp;amp;`` gives ``&amp;``."""
+    pieces = F.transform(
+        F.split(text, _ENTITY_START),
+        lambda piece, index: F.when(index == 0, piece).otherwise(_decode_leading_entity(piece)),
     )
-    return F.array_join(decoded, "")
+    return F.array_join(pieces, "")
 
 
-def _decode_number(piece: Column) -> Column:
-    """Decode what follows a ``&#``; text that names no Unicode character stays as written."""
-    number = F.substring_index(piece, ";", 1)
-    code_point = F.when(number.rlike(r"\A0*[0-9]{1,7}\z"), number.try_cast("int")).when(
-        number.rlike(r"\A[xX]0*[0-9a-fA-F]{1,6}\z"),
-        F.conv(F.substr(number, F.lit(2)), 16, 10).try_cast("int"),
-    )
-    is_character = (code_point <= 0x10FFFF) & ~code_point.between(0xD800, 0xDFFF)
+def _decode_leading_entity(piece: Column) -> Column:
+    """Decode the text after an ampersand. A number that names no character stays as written."""
+    name = F.substring_index(piece, ";", 1)
+    named = F.create_map(*(F.lit(text) for entry in NAMED_ENTITIES.items() for text in entry))
+    digits = F.btrim(name, F.lit("#xX"))
+    is_hex = name.startswith("#x") | name.startswith("#X")
+    in_hex = F.when(is_hex, F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16))
+    number = F.lpad(in_hex, 8, "0")
     # The leading byte order mark keeps the decoder from taking U+FEFF itself for one.
-    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code_point), 8, "0")))
-    decoded = F.concat(F.decode(utf32, "UTF-32"), F.substr(piece, F.length(number) + 2))
-    return F.when(piece.contains(";") & is_character, decoded).otherwise(
-        F.concat(F.lit("&#"), piece)
-    )
+    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), captured(number, _CHARACTER_NUMBER)))
+    character = F.coalesce(named[name], F.decode(utf32, "UTF-32"))
+    rest = F.substr(piece.cast("binary"), F.octet_length(name) + 2).cast("string")
+    return F.coalesce(F.concat(character, rest), F.concat(F.lit("&"), piece))
 
 
 def _replace_each(text: Column, replacements: dict[str, str]) -> Column:

@@ -62,7 +62,9 @@ def _head_words(coded: DataFrame) -> DataFrame:
     occurrences = coded.select("upc", "tokens", F.posexplode("tokens").alias("place", "word"))
     usage = (
         occurrences.groupBy("upc", "word", F.get("tokens", F.col("place") - 1).alias("modifier"))
-        .agg(F.count("*").alias("count"), F.sum(F.least("place", F.lit(_LAST_PLACE))).alias("places"))
+        .agg(
+            F.count("*").alias("count"), F.sum(F.least("place", F.lit(_LAST_PLACE))).alias("places")
+        )
         .groupBy("upc", "word")
         .agg(
             F.sum("count").alias("count"),

@@ -37,7 +37,8 @@ def predict_conditions(listings: DataFrame) -> DataFrame:
         )
     )
     counts = rows.where(in_training()).groupBy("condition_id").count()
-    labels = [row[0] for row in counts.orderBy(F.desc("count"), "condition_id").take(MAX_CONDITIONS)]
+    frequent = counts.orderBy(F.desc("count"), "condition_id").take(MAX_CONDITIONS)
+    labels = [row.condition_id for row in frequent]
     known = F.lit(labels).cast("array<string>")
 
     sets_prices = in_training() & F.isnotnull("value") & (F.xxhash64("url") < 0)

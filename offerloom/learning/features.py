@@ -64,7 +64,8 @@ def with_title_features(titles: DataFrame) -> DataFrame:
         pairs = F.transform(F.slice("tokens", place + 2, PAIR_REACH), lambda t: t.bitwiseXOR(token))
         return F.array_append(pairs, token)
 
-    hashed = with_costly_column(titles, "tokens", F.transform(title_tokens(), lambda t: F.xxhash64(t)))
+    hashes = F.transform(title_tokens(), lambda token: F.xxhash64(token))
+    hashed = with_costly_column(titles, "tokens", hashes)
     return (
         hashed.withColumn("title_id", title_id())
         .withColumn("feature", F.explode(F.flatten(F.transform("tokens", with_neighbours))))

@@ -99,7 +99,8 @@ def _word_usage(words: DataFrame, rows: DataFrame) -> DataFrame:
 
     above, below = where_added("n_above"), where_added("n_below")
     share = F.greatest(above, below) / (where_added("n_priced") + 2)
-    cue = F.struct(share.alias("share"), F.length("word"), "word", F.sign(above - below).alias("side"))
+    side = F.sign(above - below).alias("side")
+    cue = F.struct(share.alias("share"), F.length("word").alias("length"), "word", side)
     meanings = usage.groupBy("word").agg(
         (1 / F.log(F.count("*") + 2)).alias("rarity"), F.when(share >= CUE_SHARE, cue).alias("cue")
     )

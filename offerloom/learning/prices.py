@@ -44,7 +44,8 @@ def predict_prices(listings: DataFrame) -> DataFrame:
         return rows.select("url", "price", "fold", F.lit(1.0).alias("predicted_price"))
 
     vectors = vectorizer.transform(rows)
-    regression = LinearRegression(solver="normal", regParam=_RIDGE).fit(vectors.where(in_training()))
+    ridge = LinearRegression(solver="normal", regParam=_RIDGE)
+    regression = ridge.fit(vectors.where(in_training()))
     rough = regression.transform(vectors).withColumn("value", F.col("label") - F.col("prediction"))
     refined = with_title_estimate(rough, rough.where(in_training()))
     estimate = F.col("prediction") + F.coalesce("estimate", F.lit(0.0))
@@ -60,7 +61,9 @@ def with_title_estimate(rows: DataFrame, examples: DataFrame) -> DataFrame:
     """
     value, count = F.col("value"), F.col("count")
     per_title = examples.groupBy("title").agg(
-        F.count("*").alias("count"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
+        F.count("*").alias("count"), F.sum(value).alias("sum"), F.sum(value * value).alias(
+            "squares"
+        )
     )
     moments = (F.sum(name).alias(name) for name in ("count", "sum", "squares"))
     mean = F.col("sum") / count

@@ -106,6 +106,7 @@ def _clip_once(levels: DataFrame, deviations: float) -> tuple[DataFrame, DataFra
         F.sum(n).alias("n_kept"),
         F.sum(F.when(outlying, n)).alias("n_outliers"),
     )
-    reduced = lookup(levels.where(~outlying), products.select("upc", "n_outliers").dropna(), ["upc"])
+    unsettled = products.select("upc", "n_outliers").dropna()
+    reduced = lookup(levels.where(~outlying), unsettled, ["upc"])
     n_removed = (F.col("n_removed") + F.col("n_outliers")).alias("n_removed")
     return products.where(F.isnull("n_outliers")), reduced.select("upc", price, n, n_removed)

@@ -49,7 +49,8 @@ def price_cursors(
 
 def search_states(calls: DataFrame) -> DataFrame:
     """Each search's cursor, number of calls and whether it has ended; see :func:`price_cursors`."""
-    cursors = price_cursors(calls).groupBy("search_id").agg(F.max("cursor_after").alias("min_price"))
+    final = F.max("cursor_after").alias("min_price")
+    cursors = price_cursors(calls).groupBy("search_id").agg(final)
     progress = calls.groupBy("search_id").agg(
         F.count("*").alias("n_calls"),
         F.max_by("total_entries", F.struct(*CALL_ORDER)).alias("last_total"),
@@ -100,7 +101,7 @@ def cursor_pages(
 def cursor_steps(
     levels: DataFrame, keys: Sequence[str], max_prices: int = MAX_FOLDED_PRICES
 ) -> DataFrame:
-    """The rows whose price moves the cursor when each group's distinct prices come in rising order."""
+    """The rows that move the cursor when each group's distinct prices come in rising order."""
     few, many = split_by_size(levels.where(F.col("price") >= START_PRICE), keys, max_prices)
     level = F.struct("price", *levels.drop("price", *keys).columns)
     grouped = few.groupBy(*keys).agg(F.sort_array(F.collect_list(level)).alias("levels"))
@@ -207,7 +208,7 @@ def _next_steps(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _pages(steps: Column, page_size: int) -> Column:
-    """Lay pages over a search's steps, each of which knows how many matches cost as much or more."""
+    """Lay pages over a search's steps; each knows how many matches cost as much or more."""
 
     def page(min_price: Column, next_min_price: Column, total: Column) -> Column:
         return F.struct(

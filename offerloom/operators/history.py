@@ -90,7 +90,9 @@ def fetch_outages(pages: DataFrame) -> DataFrame:
     missed = (
         attempts.where(failed)
         .groupBy("resumed", "url")
-        .agg(F.min(place).alias("first"), F.max("fetched_at").alias("last"), F.count("*").alias("n"))
+        .agg(
+            F.min(place).alias("first"), F.max("fetched_at").alias("last"), F.count("*").alias("n")
+        )
     )
     return (
         lookup(missed, successes, ["url"], "left")

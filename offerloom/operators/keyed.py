@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerloom.sources.scratch import materialize
@@ -75,10 +75,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def _ranked(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
+def window_by(rows: DataFrame, keys: Sequence[str], order: Order) -> WindowSpec:
+    """A window over each key's rows. It is up to the caller to keep those few."""
     texts = _text_keys(rows, keys)
-    group = [F.xxhash64(*texts), *keys] if texts else keys
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return Window.partitionBy(*([F.xxhash64(*texts)] if texts else []), *keys).orderBy(*order)
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
+    rank = F.row_number().over(window_by(rows, keys, order))
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 
 
@@ -88,4 +92,4 @@ def _text_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     Spark sorts fast by a key's first eight bytes, and those are the same for all urls.
     """
     types = dict(rows.dtypes)
-    return [key for key in keys if types[key] == "string"]
+    return [key for key in keys if types.get(key) == "string"]

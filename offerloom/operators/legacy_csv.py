@@ -60,7 +60,8 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """The broken records, with their file and what is wrong with them."""
-    return parsed.where(F.isnotnull("reason")).select("record_id", *FILE_KEY, "reason", "record_text")
+    broken = parsed.where(F.isnotnull("reason"))
+    return broken.select("record_id", *FILE_KEY, "reason", "record_text")
 
 
 def repaired_rows(parsed: DataFrame) -> DataFrame:

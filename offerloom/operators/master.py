@@ -62,7 +62,9 @@ def with_next_row_ids(rows: DataFrame, order: Order, master: DataFrame) -> DataF
     return rows.orderBy(*order).withColumn("row_id", first_free + F.monotonically_increasing_id())
 
 
-def overwritten_rows(master: DataFrame, updates: DataFrame, where: Column | None = None) -> DataFrame:
+def overwritten_rows(
+    master: DataFrame, updates: DataFrame, where: Column | None = None
+) -> DataFrame:
     """The master rows that ``updates`` (one row per url) names, with its non-null values put in.
 
     ``where`` narrows them down; in it, the new values are the fields of the struct ``update``.

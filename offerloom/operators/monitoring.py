@@ -15,7 +15,7 @@ from offerloom.sources.scratch import materialize
 # 2^15 registers give a standard error of about 0.6%.
 SKETCH_BITS = 15
 # A value floods the results if at least this share of all sightings has it.
-FLOOD_SHARE = 0.001
+FLOOD_SHARE = 0.0015
 
 # The url filter is a split-block Bloom filter: a url sets one bit in each word of one block.
 # With 40 urls to a block of 512 bits, about 0.3% of new urls pass for known.

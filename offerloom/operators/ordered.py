@@ -9,10 +9,10 @@ each block is then told what the blocks before it add up to.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerloom.operators.keyed import Order, lookup
+from offerloom.operators.keyed import Order, lookup, window_by
 from offerloom.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -57,11 +57,13 @@ def with_earlier(
         one_group = rows.withColumn("_everything", F.lit(0))
         return with_earlier(one_group, ["_everything"], order, **totals).drop("_everything")
 
-    in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
+    n_blocks = _shuffle_partitions(rows.sparkSession)
+    in_block = window_by(rows, [*keys, _BLOCK], order)
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     blocks = materialize(
         rows.repartitionByRange(*keys, *order)
         .withColumn(_BLOCK, F.spark_partition_id())
+        .repartitionById(n_blocks, _BLOCK)
         .select(
             "*",
             F.lead(_BLOCK).over(in_block).isNull().alias(_ENDS_GROUP),
@@ -82,6 +84,11 @@ def number_rows(rows: DataFrame, name: str, order: Order, keys: Sequence[str] =
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _carried_into_blocks(
     blocks: DataFrame, keys: Sequence[str], totals: dict[str, Running]
 ) -> DataFrame:

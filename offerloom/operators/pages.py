@@ -43,7 +43,7 @@ def latest_page_codes(pages: DataFrame) -> DataFrame:
 
 
 def missed_codes(pages: DataFrame) -> DataFrame:
-    """Codes on each url's latest page that a tolerant search reads differently from the usual rule."""
+    """The codes on each url's latest page that a tolerant search reads unlike the usual rule."""
     readings = F.array(
         *(
             F.struct(

@@ -77,7 +77,7 @@ def pending_urls(listings: DataFrame) -> DataFrame:
 
 
 def scrape_queue(listings: DataFrame, pages: DataFrame, scrape_results: DataFrame) -> DataFrame:
-    """The pending urls for which neither a page nor a code has come in, with their failed fetches."""
+    """The pending urls for which no page or code has come in, with their failed fetches."""
     attempts = pages.groupBy("url").agg(
         F.bool_or(~fetch_failed()).alias("fetched"),
         F.count_distinct("page_id").alias("n_attempts"),
@@ -89,7 +89,9 @@ def scrape_queue(listings: DataFrame, pages: DataFrame, scrape_results: DataFram
         .join(handed_in, "url", "left_anti")
         .join(attempts, "url", "left")
         .where(~F.col("fetched").eqNullSafe(True))
-        .select("url", F.coalesce("n_attempts", F.lit(0)).alias("failed_fetches"), "last_attempt_at")
+        .select(
+            "url", F.coalesce("n_attempts", F.lit(0)).alias("failed_fetches"), "last_attempt_at"
+        )
     )
 
 

@@ -29,9 +29,10 @@ def priced_listings(listings: DataFrame, code: str = "upc") -> DataFrame:
 
 def price_statistics() -> list[Column]:
     """The aggregates that describe a group's prices."""
+    deviation = _exact_if_constant(F.stddev_samp("price"), F.min("price"), F.max("price"))
     return [
         F.avg("price").alias("mean_price"),
-        _exact_if_constant(F.stddev_samp("price"), F.min("price"), F.max("price")).alias("std_price"),
+        deviation.alias("std_price"),
         F.min("price").alias("min_price"),
         F.count("*").alias("n_listings"),
     ]
@@ -93,7 +94,9 @@ def price_quartiles(listings: DataFrame, rank_error: float = 0.001) -> DataFrame
     return priced_listings(listings).groupBy("upc").agg(F.count("*").alias("n_listings"), *named)
 
 
-def sample_per_product(listings: DataFrame, size: int = ENOUGH_LISTINGS, seed: int = 0) -> DataFrame:
+def sample_per_product(
+    listings: DataFrame, size: int = ENOUGH_LISTINGS, seed: int = 0
+) -> DataFrame:
     """A uniform sample of up to ``size`` listings per product, each with the number it stands for.
 
     The listings whose urls have the lowest hashes are drawn, so partitioning plays no role.

@@ -105,7 +105,8 @@ def _keyword_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
 def _rarest_words(keywords: DataFrame, listings: DataFrame) -> DataFrame:
     """The ``word`` and ``second`` word of each keyword that the fewest titles have."""
     frequencies = listings.select(F.explode("words").alias("word")).groupBy("word").count()
-    counted = lookup(keywords.withColumn("word", F.explode("wanted")), frequencies, ["word"], "left")
+    wanted_words = keywords.withColumn("word", F.explode("wanted"))
+    counted = lookup(wanted_words, frequencies, ["word"], "left")
     rarest = top_per_key(counted, ["wanted"], [F.asc_nulls_first("count"), "word"], 2, "rarity")
     return rarest.groupBy("wanted").agg(
         F.min_by("word", "rarity").alias("word"), F.max_by("word", "rarity").alias("second")

@@ -99,6 +99,7 @@ def _remainders(titles: DataFrame) -> DataFrame:
 
     nothing = F.lit(0).cast("bigint")
     whole = F.aggregate("words", nothing, lambda rest, word: rest.bitwiseXOR(F.xxhash64(word)))
+    remainder = F.col("whole").bitwiseXOR(hash_at(first)).bitwiseXOR(hash_at(second))
     n_dropped = (first >= 0).cast("int") + (second >= 0).cast("int")
     return (
         titles.withColumn("whole", whole)
@@ -107,7 +108,7 @@ def _remainders(titles: DataFrame) -> DataFrame:
         .select(
             "row_id",
             "coded",
-            hash_at(first).bitwiseXOR(hash_at(second)).bitwiseXOR(F.col("whole")).alias("remainder"),
+            remainder.alias("remainder"),
             n_dropped.alias("n_dropped"),
             (F.size("words") - n_dropped).alias("n_kept"),
         )

@@ -23,7 +23,7 @@ def product_catalog(
     output_dir: str | None = None,
     min_listings: int = MIN_LISTINGS,
 ) -> DataFrame:
-    """Save and return ``products``: each UPC with several listings, with its usual title and EAN."""
+    """Save and return ``products``: each UPC with several listings, its usual title and EAN."""
     products = catalog.product_catalog(read_listings(spark, data_dir), min_listings)
     return CrawlFolder(spark, output_dir).publish("products", products)
 

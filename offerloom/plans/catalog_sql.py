@@ -55,7 +55,8 @@ SELECT *, CASE WHEN code IN {_CODE_SENTINELS} THEN 'sentinel'
   CASE WHEN verdict = 'ok' THEN lpad(code, 14, '0') END AS gtin
 FROM (
   SELECT code_label, code, count(*) AS n_rows
-  FROM (SELECT unnest(['UPC', 'EAN']) AS code_label, unnest([upc, ean]) AS code FROM master_listings)
+  FROM (SELECT unnest(['UPC', 'EAN']) AS code_label, unnest([upc, ean]) AS code
+    FROM master_listings)
   WHERE code IS NOT NULL GROUP BY ALL)
 """
 
@@ -85,7 +86,8 @@ SELECT code, min(other) AS family_code, count(*) AS family_size FROM reach GROUP
 RELISTED_DUPLICATES = f"""
 SELECT url, price, first_value(url) OVER offer AS original_url,
   first_value(price) OVER offer AS original_price, count(*) OVER offer AS n_listings
-FROM (SELECT *, trim(regexp_replace(lower(title), '{SPACE}+', ' ', 'g'), ' ') AS plain FROM ({LISTINGS}))
+FROM (SELECT *, trim(regexp_replace(lower(title), '{SPACE}+', ' ', 'g'), ' ') AS plain
+  FROM ({LISTINGS}))
 WHERE plain <> '' AND username <> 'unfound'
 WINDOW offer AS (PARTITION BY username, plain, condition_id ORDER BY row_id
   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
@@ -99,7 +101,9 @@ MASTER_QUALITY_PROFILE = "UNION ALL".join(
         _profile("price", sound="isfinite(price)"),
         _profile("title"),
         _profile("condition_id", "(condition_id = 'unfound')"),
-        _profile("feedback", "(feedback = 'unfound')", "regexp_full_match(feedback, '-?[0-9]{1,18}')"),
+        _profile(
+            "feedback", "(feedback = 'unfound')", "regexp_full_match(feedback, '-?[0-9]{1,18}')"
+        ),
         _profile("seller", "(seller = 'no store')"),
         _profile("username", "(username = 'unfound')"),
         _profile("ean", f"(ean IN {_CODE_SENTINELS})", valid("ean")),

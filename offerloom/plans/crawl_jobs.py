@@ -82,12 +82,14 @@ def upc_topup_job(
 def keyword_sample_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the listings on result pages 1 to 99 of each wanted keyword, and return them with codes."""
+    """Add the listings on pages 1 to 99 of each wanted keyword; return them with their codes."""
     return _sample_job(CrawlFolder(spark, output_dir), data_dir, KEYWORD)
 
 
-def store_sample_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the listings on result pages 1 to 100 of each wanted store, and return them with codes."""
+def store_sample_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the listings on pages 1 to 100 of each wanted store; return them with their codes."""
     return _sample_job(CrawlFolder(spark, output_dir), data_dir, STORE)
 
 

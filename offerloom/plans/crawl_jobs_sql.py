@@ -25,7 +25,8 @@ def _coded(rows: str) -> str:
     return f"""
     SELECT m.* REPLACE (coalesce(c.upc, m.upc) AS upc, coalesce(c.ean, m.ean) AS ean,
       coalesce(c.url_check, m.url_check) AS url_check), c.url IS NOT NULL AS just_coded
-    FROM ({rows}) m LEFT JOIN ({EXTRACT_CODES}) c ON c.url = CASE WHEN m.upc = 'no upc' THEN m.url END
+    FROM ({rows}) m LEFT JOIN ({EXTRACT_CODES}) c
+      ON c.url = CASE WHEN m.upc = 'no upc' THEN m.url END
     """
 
 

@@ -70,7 +70,7 @@ def backup_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_master_backup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the master as CSV: as the new ``csv_export`` and, named by the time, to ``csv_backups``.
+    """Write the master as CSV, as the new ``csv_export`` and as one more of the ``csv_backups``.
 
     Returns the backup as read back from its files.
     """

@@ -12,9 +12,9 @@ def _value(header: str) -> str:
 
 _ACCEPTED = rf"""
 WITH split AS (
-  SELECT *, CASE WHEN regexp_full_match(record_text, '({_FIELD})(,({_FIELD}))*') THEN list_transform(
-    regexp_extract_all(record_text || ',', '({_FIELD}),', 1),
-    lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) END AS fields
+  SELECT *, CASE WHEN regexp_full_match(record_text, '({_FIELD})(,({_FIELD}))*')
+    THEN list_transform(regexp_extract_all(record_text || ',', '({_FIELD}),', 1),
+      lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) END AS fields
   FROM csv_records),
 headed AS (
   SELECT *, first_value(fields) OVER in_file AS names FROM split
@@ -22,13 +22,16 @@ headed AS (
   QUALIFY row_number() OVER in_file > 1),
 texts AS (
   SELECT record_id, folder, file_name, {_value("UPC")} AS upc, {_value("URL")} AS url,
-    {_value("Price")} AS price_text, {_value("Title")} AS title, {_value("Condition")} AS condition_id,
-    {_value("Feedback")} AS feedback, {_value("Seller")} AS seller, {_value("Username")} AS username,
+    {_value("Price")} AS price_text, {_value("Title")} AS title,
+    {_value("Condition")} AS condition_id, {_value("Feedback")} AS feedback,
+    {_value("Seller")} AS seller, {_value("Username")} AS username,
     {_value("EAN")} AS ean, {_value("Timestamp")} AS stamp, {_value("URLcheck")} AS url_check
   FROM headed WHERE len(fields) = len(names))
 SELECT *,
-  CASE WHEN regexp_full_match(price_text, '-?[0-9]+(\.[0-9]+)?') THEN price_text::DOUBLE END AS price,
-  CASE WHEN regexp_full_match(stamp, '[0-9]{{12}}') THEN try_strptime(stamp, '%Y%m%d%H%M') END AS captured_at
+  CASE WHEN regexp_full_match(price_text, '-?[0-9]+(\.[0-9]+)?')
+    THEN price_text::DOUBLE END AS price,
+  CASE WHEN regexp_full_match(stamp, '[0-9]{{12}}')
+    THEN try_strptime(stamp, '%Y%m%d%H%M') END AS captured_at
 FROM texts
 """
 
@@ -40,11 +43,13 @@ WITH judged AS (
     CASE WHEN length(parts[2]) > 2 THEN 2 ELSE 1 END AS places,
     CASE WHEN regexp_full_match(price_text, '[0-9]+(\.[0-9]+)?unfound') THEN price_text[:-8]::DOUBLE
       WHEN regexp_full_match(price_text, '[0-9]+\.[0-9][0-9]+\.[0-9]+')
-      THEN (parts[1] || '.' || parts[2][:places])::DOUBLE + (parts[2][places + 1:] || '.' || parts[3])::DOUBLE
+      THEN (parts[1] || '.' || parts[2][:places])::DOUBLE
+        + (parts[2][places + 1:] || '.' || parts[3])::DOUBLE
     END AS mended,
     coalesce(url_check = 'no' AND regexp_full_match(title, '[0-9]+|unfound'), false) AS swapped,
     CASE WHEN regexp_full_match(upc, '[0-9]+\.0') THEN upc[:-3] ELSE upc END AS whole,
-    CASE WHEN regexp_full_match(whole, '[0-9]{{9,11}}') THEN lpad(whole, 12, '0') ELSE whole END AS code
+    CASE WHEN regexp_full_match(whole, '[0-9]{{9,11}}') THEN lpad(whole, 12, '0')
+      ELSE whole END AS code
   FROM ({_ACCEPTED}))
 SELECT record_id, folder, file_name, code AS upc, url, coalesce(mended, j.price) AS price,
   CASE WHEN swapped THEN j.condition_id ELSE j.title END AS title,
@@ -86,7 +91,8 @@ earlier AS (
   SELECT c.* REPLACE (f.file_name AS file_name)
   FROM contents c JOIN files f ON f.folder = c.folder AND f.previous = c.file_name)
 SELECT folder, file_name, url,
-  CASE WHEN earlier.url IS NULL THEN 'added' WHEN later.url IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+  CASE WHEN earlier.url IS NULL THEN 'added'
+    WHEN later.url IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
   earlier.upc AS old_upc, later.upc AS new_upc, earlier.price AS old_price, later.price AS new_price
 FROM later FULL JOIN earlier USING (folder, file_name, url)
 WHERE later.listing IS DISTINCT FROM earlier.listing

@@ -5,7 +5,9 @@ from offerloom.plans.shared_sql import LISTINGS, PRICED, low, trusted, valid
 
 _WITH_MEAN = f"SELECT *, avg(price) OVER (PARTITION BY upc) AS mean_price FROM ({PRICED})"
 
-_LEADS = f"SELECT * FROM ({_WITH_MEAN}) WHERE {low('price', 'mean_price')} AND {trusted('feedback')}"
+_LEADS = f"""
+SELECT * FROM ({_WITH_MEAN}) WHERE {low("price", "mean_price")} AND {trusted("feedback")}
+"""
 
 PRICE_LEADS_JOB = f"""
 SELECT url, upc, price, mean_price, try_cast(feedback AS BIGINT) AS feedback_score FROM ({_LEADS})
@@ -42,7 +44,8 @@ HAVING {low("l.price", "avg(e.price)")}
 """
 
 RESALE_MARGINS = f"""
-SELECT l.url, l.upc, l.price, r.url AS rival_url, r.price AS rival_price, r.price - l.price AS margin
+SELECT l.url, l.upc, l.price, r.url AS rival_url, r.price AS rival_price,
+  r.price - l.price AS margin
 FROM ({_LEADS}) l LEFT JOIN ({PRICED}) r ON r.upc = l.upc AND r.price > l.price
   AND NOT coalesce(r.username = l.username AND l.username <> 'unfound', false)
 QUALIFY row_number() OVER (PARTITION BY l.url ORDER BY r.price, r.url) = 1

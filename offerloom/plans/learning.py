@@ -37,7 +37,7 @@ def learn_missing_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group products into named categories by their titles, with each category's size and prices."""
+    """Group products into named categories by their titles, with sizes and price levels."""
     return product_categories(read_listings(spark, data_dir))
 
 

@@ -13,8 +13,10 @@ from offerloom.sources.tables import SCRAPE_RESULTS, SIGHTINGS, read_master
 _ARRIVAL_ORDER = ("sighting_id",)
 
 
-def first_run_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Start a crawl folder with an empty master, unless it has one, and add the crawl's listings."""
+def first_run_master(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Start a crawl folder with an empty master, unless it has one, and add the crawl's rows."""
     folder = CrawlFolder(spark, output_dir)
     master = folder.master
     with folder.run("first_run") as run:

@@ -13,19 +13,20 @@ from offerloom.operators.keyed import Order
 from offerloom.operators.pages import latest_page_codes
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.saved_table import SavedTable
-from offerloom.sources.tables import read_master
+from offerloom.sources.tables import has_master, read_master
 
 
 def starting_rows(folder: CrawlFolder, data_dir: str) -> DataFrame:
-    """The master that a job starts from: the folder's own, else the given one, else none."""
-    source = folder.location.path if folder.master.exists() else data_dir
-    return read_master(folder.spark, source, missing_ok=True)
+    """The master that a job starts from: the folder's own, else the given one, else no rows."""
+    if _starts_from_given(folder, data_dir):
+        return read_master(folder.spark, data_dir)
+    return folder.master.read()
 
 
 def open_master(folder: CrawlFolder, data_dir: str) -> SavedTable:
-    """The folder's master. If it has none, the given one is copied with one row per url."""
-    if not folder.master.exists():
-        folder.master.replace(merging.first_per_url(starting_rows(folder, data_dir)))
+    """The folder's master. If it has none, a given one is copied, with one row per url."""
+    if _starts_from_given(folder, data_dir):
+        folder.master.replace(merging.first_per_url(read_master(folder.spark, data_dir)))
     return folder.master
 
 
@@ -44,3 +45,7 @@ def add_page_codes(master: SavedTable, pages: DataFrame, run: str) -> None:
     """Give each pending listing the codes, or sentinels, of its latest fetched page."""
     coded = merging.overwritten_rows(master.read().where(is_pending()), latest_page_codes(pages))
     master.upsert(coded.withColumn("coded_by", F.lit(run)))
+
+
+def _starts_from_given(folder: CrawlFolder, data_dir: str) -> bool:
+    return not folder.master.exists() and has_master(folder.spark, data_dir)

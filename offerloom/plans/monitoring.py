@@ -23,7 +23,7 @@ def frequent_sightings(
 
 
 def seen_url_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save a compact filter of the master's urls as ``url_filter``, and judge the crawl's urls by it.
+    """Save a compact summary of the master's urls, ``url_filter``, and judge the crawl's by it.
 
     ``maybe_known`` is true for every known url and for very few new ones.
     """

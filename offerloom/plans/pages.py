@@ -14,7 +14,7 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each listing's UPC and EAN from the 20 characters after their labels on its latest page."""
+    """Read each url's UPC and EAN from the 20 characters after their labels on its latest page."""
     return pages.latest_page_codes(PAGES.read(spark, data_dir))
 
 
@@ -29,5 +29,5 @@ def weekly_scrape_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spells in which every fetch failed, and how many of their urls were fetched later."""
+    """Find the spells in which every fetch failed, and how many of their urls came in later."""
     return history.fetch_outages(PAGES.read(spark, data_dir))

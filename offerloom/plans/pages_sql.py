@@ -19,13 +19,15 @@ _MARKUP = "|".join(
 
 
 def decoded(text: str) -> str:
-    """An expression for ``text`` with its character references decoded once."""
+    """An expression for ``text`` with its entities decoded once."""
     return f"""coalesce(array_to_string(list_transform(
       regexp_extract_all({text}, '&#?[0-9A-Za-z]+;|&|[^&]+'), lambda piece: CASE
         WHEN regexp_full_match(piece, '&#[0-9]+;') THEN chr(try_cast(piece[3:-2] AS INT))
-        WHEN regexp_full_match(piece, '(?i)&#x[0-9a-f]+;') THEN chr(try_cast('0x' || piece[4:-2] AS INT))
+        WHEN regexp_full_match(piece, '(?i)&#x[0-9a-f]+;')
+          THEN chr(try_cast('0x' || piece[4:-2] AS INT))
         WHEN piece = '&amp;' THEN '&' WHEN piece = '&lt;' THEN '<' WHEN piece = '&gt;' THEN '>'
-        WHEN piece = '&quot;' THEN '"' WHEN piece = '&apos;' THEN '''' WHEN piece = '&nbsp;' THEN chr(160)
+        WHEN piece = '&quot;' THEN '"' WHEN piece = '&apos;' THEN ''''
+        WHEN piece = '&nbsp;' THEN chr(160)
         WHEN piece = '&copy;' THEN chr(169) WHEN piece = '&middot;' THEN chr(183)
         ELSE piece END), ''), '')"""
 
@@ -34,7 +36,8 @@ def _code(label: str) -> str:
     window = f"substring(plain_text, instr(plain_text, '{label}') + 3, 20)"
     cleaned = f"replace(replace({window}, chr(10), ''), ':', '')"
     return f"""CASE WHEN instr(plain_text, '{label}') = 0 THEN 'not in text'
-      WHEN regexp_full_match({cleaned}, '{SPACE}*[0-9]+{SPACE}*') THEN regexp_extract({cleaned}, '[0-9]+')
+      WHEN regexp_full_match({cleaned}, '{SPACE}*[0-9]+{SPACE}*')
+        THEN regexp_extract({cleaned}, '[0-9]+')
       ELSE 'not a number' END"""
 
 
@@ -42,7 +45,8 @@ _TEXTS = f"""
 SELECT page_id, url, fetched_at, {decoded("stripped")} AS plain_text
 FROM (
   SELECT *, regexp_replace(decode(unhex(coalesce(array_to_string(
-    regexp_extract_all(hex(html), '((?:{_UTF8})+)|..', 1), ''), ''))), '{_MARKUP}', '', 'g') AS stripped
+    regexp_extract_all(hex(html), '((?:{_UTF8})+)|..', 1), ''), ''))), '{_MARKUP}', '', 'g')
+      AS stripped
   FROM (SELECT DISTINCT * FROM listing_pages WHERE html IS NOT NULL))
 """
 
@@ -84,7 +88,8 @@ WITH ordered AS (
   FROM (SELECT DISTINCT * FROM listing_pages) WINDOW everything AS (ORDER BY fetched_at, page_id)),
 failures AS (
   SELECT *, EXISTS (
-    SELECT 1 FROM ordered later WHERE later.url = o.url AND later.place > o.place AND later.html IS NOT NULL
+    SELECT 1 FROM ordered later
+    WHERE later.url = o.url AND later.place > o.place AND later.html IS NOT NULL
   ) AS recovered
   FROM ordered o WHERE html IS NULL)
 SELECT first(page_id ORDER BY place) AS first_page_id, min(fetched_at) AS started_at,

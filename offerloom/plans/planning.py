@@ -39,7 +39,7 @@ def collection_plan_job(
 
 
 def upc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the values of the master's ``upc`` column by their number of rows, sentinels included."""
+    """Rank the values of the master's ``upc`` by their number of rows, sentinels included."""
     return planning.ranked_by_count(planning.upc_counts(read_master(spark, data_dir)), "rank_no")
 
 
@@ -74,11 +74,12 @@ def scrape_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out every keyword and store page to request, marking those that need no further call."""
-    return planning.request_grid(SEARCH_TERMS.read(spark, data_dir), RESPONSES.read(spark, data_dir))
+    terms = SEARCH_TERMS.read(spark, data_dir)
+    return planning.request_grid(terms, RESPONSES.read(spark, data_dir))
 
 
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which search keys are worth their calls. A new url counts for the first key to find it."""
+    """Show which search keys are worth their calls. A new url counts for its first finder."""
     return planning.search_yield(RESPONSES.read(spark, data_dir), read_master(spark, data_dir))
 
 

@@ -5,7 +5,9 @@ from offerloom.plans.shared_sql import LISTINGS, NOT_SPACE, valid, words
 
 _COUNTS = "SELECT upc, count(*) AS n_listings FROM master_listings WHERE upc IS NOT NULL GROUP BY 1"
 
-UPC_COUNTS = f"SELECT *, row_number() OVER (ORDER BY n_listings DESC, upc) AS rank_no FROM ({_COUNTS})"
+UPC_COUNTS = f"""
+SELECT *, row_number() OVER (ORDER BY n_listings DESC, upc) AS rank_no FROM ({_COUNTS})
+"""
 
 COLLECTION_PLAN_JOB = f"""
 SELECT *, CASE WHEN queue_no <= 5001 THEN 1 ELSE 2 END AS account_no

@@ -9,7 +9,7 @@ from offerloom.operators.clipping import clipped_prices
 from offerloom.operators.master import unseen_listings
 from offerloom.schemas import DOUBLE, LONG, STRING, schema_of
 from offerloom.sources.crawl_folder import CrawlFolder
-from offerloom.sources.tables import SIGHTINGS, read_listings, read_master
+from offerloom.sources.tables import SIGHTINGS, read_listings
 
 _RUNNING_STATISTICS = StructType(
     pricing.STATISTICS.fields + schema_of(max_price=DOUBLE, n_added=LONG, update_no=LONG).fields
@@ -64,21 +64,22 @@ def incremental_fair_prices(
 ) -> DataFrame:
     """Fold a crawl's new listings into saved price statistics, without reading old prices again.
 
-    The first run saves the master's statistics as ``running_prices``. New listings are entered in
-    ``counted_listings`` under an update number before they are folded in, and the statistics carry
-    the last number that they include, so each counts once even if a run is repeated or stopped.
+    The first run saves the master's statistics as ``running_prices`` and its urls as
+    ``counted_listings``. New listings are entered there under an update number before they are
+    folded in, and the statistics carry the last number that they include, so each counts once even
+    if a run is repeated or stopped.
     Returns the statistics; ``n_added`` counts the listings folded in so far.
     """
     folder = CrawlFolder(spark, output_dir)
     statistics = folder.table("running_prices", _RUNNING_STATISTICS, key=["upc"])
     counted = folder.table("counted_listings", _COUNTED_LISTINGS)
     if not statistics.exists():
-        start = pricing.mergeable_statistics(read_listings(spark, data_dir))
+        counted.replace(read_listings(spark, data_dir))
+        start = pricing.mergeable_statistics(counted.read())
         statistics.replace(start.withColumns({"n_added": F.lit(0), "update_no": F.lit(0)}))
 
     update_no = (statistics.read().agg(F.max("update_no")).first()[0] or 0) + 1
-    known = read_master(spark, data_dir).select("url").union(counted.read().select("url"))
-    unseen = unseen_listings(SIGHTINGS.read(spark, data_dir), ["sighting_id"], known.distinct())
+    unseen = unseen_listings(SIGHTINGS.read(spark, data_dir), ["sighting_id"], counted.read())
     counted.append(unseen.withColumn("update_no", F.lit(update_no)))
 
     added = pricing.mergeable_statistics(counted.read().where(F.col("update_no") == update_no))

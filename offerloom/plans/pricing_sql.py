@@ -10,7 +10,8 @@ SELECT ean, {STATISTICS} FROM ({LISTINGS}) WHERE {valid("ean")} AND isfinite(pri
 """
 
 FAIR_PRICES_ANY_CODE = f"""
-SELECT ltrim(CASE WHEN {valid("upc")} THEN upc WHEN {valid("ean")} THEN ean END, '0') AS product_code,
+SELECT ltrim(CASE WHEN {valid("upc")} THEN upc WHEN {valid("ean")} THEN ean END, '0')
+  AS product_code,
   {STATISTICS}, count(*) FILTER (NOT {valid("upc")}) AS n_by_ean
 FROM ({LISTINGS}) WHERE isfinite(price) AND product_code <> '' GROUP BY 1
 """
@@ -23,7 +24,8 @@ GROUP BY upc
 
 CLIPPED_FAIR_PRICES = f"""
 WITH RECURSIVE clipping AS (
-  SELECT upc, list(price) AS kept, count(*) AS n_listings, 0 AS n_rounds FROM ({PRICED}) GROUP BY upc
+  SELECT upc, list(price) AS kept, count(*) AS n_listings, 0 AS n_rounds
+  FROM ({PRICED}) GROUP BY upc
   UNION ALL
   SELECT upc, inside, n_listings, n_rounds + 1
   FROM (
@@ -46,7 +48,8 @@ weeks AS (
     median(price) AS median_price, min(price) AS min_price
   FROM dated GROUP BY ALL)
 SELECT *,
-  (SELECT avg(price) FROM dated d WHERE d.upc = w.upc AND d.week_start = w.week_start - 7) AS previous_mean,
+  (SELECT avg(price) FROM dated d WHERE d.upc = w.upc AND d.week_start = w.week_start - 7)
+    AS previous_mean,
   (SELECT avg(price) FROM dated d
    WHERE d.upc = w.upc AND d.week_start BETWEEN w.week_start - 21 AND w.week_start) AS moving_mean
 FROM weeks w
@@ -54,10 +57,12 @@ FROM weeks w
 
 LISTING_PRICE_HISTORY = """
 WITH marked AS (
-  SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY url ORDER BY captured_at, sighting_id) AS starts
+  SELECT *, price IS DISTINCT FROM lag(price)
+    OVER (PARTITION BY url ORDER BY captured_at, sighting_id) AS starts
   FROM (SELECT DISTINCT * FROM crawl_listings WHERE isfinite(price))),
 numbered AS (
-  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY url ORDER BY captured_at, sighting_id) AS period_no
+  SELECT *, count(*) FILTER (starts)
+    OVER (PARTITION BY url ORDER BY captured_at, sighting_id) AS period_no
   FROM marked),
 periods AS (
   SELECT url, period_no, price, min(captured_at) AS valid_from, count(*) AS n_sightings

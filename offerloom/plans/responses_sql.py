@@ -18,7 +18,8 @@ def _leaf(element: str) -> str:
 def _number(text: str) -> str:
     pattern = rf"{SPACE}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{SPACE}*"
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 CALLS = rf"""
@@ -26,7 +27,8 @@ SELECT *, CASE WHEN well_formed THEN try_cast(regexp_extract(
     body, '(?i)<totalEntries>{SPACE}*([0-9]{{1,18}}){SPACE}*</totalEntries>', 1) AS BIGINT)
   END AS total
 FROM (
-  SELECT DISTINCT *, coalesce(regexp_matches(body, '(?i)</searchResponse>\s*$'), false) AS well_formed
+  SELECT DISTINCT *,
+    coalesce(regexp_matches(body, '(?i)</searchResponse>\s*$'), false) AS well_formed
   FROM search_responses)
 """
 
@@ -49,7 +51,8 @@ FROM (
 
 def _listing_rows(condition: str) -> str:
     return f"""
-    SELECT response_id, item_no, search_id, query_kind, query_key, search_mode, page_no, listing_type,
+    SELECT response_id, item_no, search_id, query_kind, query_key, search_mode, page_no,
+      listing_type,
       CASE WHEN query_kind = 'upc' THEN query_key ELSE 'no upc' END AS upc,
       lower(url) AS url, item_price + coalesce(shipping, 0) AS price, lower(title) AS title,
       coalesce(condition_id, 'unfound') AS condition_id, coalesce(feedback, 'unfound') AS feedback,
@@ -102,17 +105,20 @@ FROM (
 """
 
 PRICE_CURSOR = f"""
-WITH pages AS (SELECT response_id, list(price ORDER BY item_no) AS prices FROM ({LENIENT_ROWS}) GROUP BY 1),
+WITH pages AS (
+  SELECT response_id, list(price ORDER BY item_no) AS prices FROM ({LENIENT_ROWS}) GROUP BY 1),
 seen AS (
   SELECT response_id, search_id, page_no,
-    flatten(list(coalesce(prices, [])) OVER (PARTITION BY search_id ORDER BY page_no, response_id)) AS so_far
+    flatten(list(coalesce(prices, [])) OVER (PARTITION BY search_id ORDER BY page_no, response_id))
+      AS so_far
   FROM ({CALLS}) LEFT JOIN pages USING (response_id) WHERE search_mode = 'cursor'),
 folded AS (
   SELECT *, list_reduce(list_prepend(1.0::DOUBLE, so_far),
     lambda c, p: CASE WHEN p >= c THEN p + 0.5 ELSE c END) AS cursor_after
   FROM seen)
 SELECT response_id, search_id, page_no,
-  lag(cursor_after, 1, 1.0) OVER (PARTITION BY search_id ORDER BY page_no, response_id) AS cursor_before,
+  lag(cursor_after, 1, 1.0)
+    OVER (PARTITION BY search_id ORDER BY page_no, response_id) AS cursor_before,
   cursor_after
 FROM folded
 """

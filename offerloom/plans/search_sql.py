@@ -4,33 +4,38 @@ from offerloom.plans.shared_sql import LISTINGS, NOT_SPACE, PRICED, words
 
 SEARCH_LISTINGS = f"""
 WITH searches AS (
-  SELECT DISTINCT query_kind, query_key FROM search_terms WHERE regexp_matches(query_key, '{NOT_SPACE}')),
+  SELECT DISTINCT query_kind, query_key FROM search_terms
+  WHERE regexp_matches(query_key, '{NOT_SPACE}')),
 listings AS ({LISTINGS})
 SELECT query_kind, query_key, url, price
 FROM (SELECT *, unnest({words("query_key")}) AS word FROM searches WHERE query_kind = 'keyword')
 JOIN (SELECT url, price, unnest({words("title")}) AS word FROM listings) USING (word)
 GROUP BY query_kind, query_key, url, price HAVING count(*) = len({words("query_key")})
 UNION ALL
-SELECT searches.*, url, price FROM searches JOIN listings ON seller = query_key WHERE query_kind = 'store'
+SELECT searches.*, url, price FROM searches JOIN listings ON seller = query_key
+WHERE query_kind = 'store'
 UNION ALL
-SELECT searches.*, url, price FROM searches JOIN listings ON upc = query_key WHERE query_kind = 'upc'
+SELECT searches.*, url, price FROM searches JOIN listings ON upc = query_key
+WHERE query_kind = 'upc'
 """
 
 SEARCH_RESULT_PAGES = f"""
 SELECT *, row_number() OVER (PARTITION BY query_kind, query_key ORDER BY price, url) AS result_no,
-  (result_no + 99) // 100 AS page_no, count(*) OVER (PARTITION BY query_kind, query_key) AS total_entries
+  (result_no + 99) // 100 AS page_no,
+  count(*) OVER (PARTITION BY query_kind, query_key) AS total_entries
 FROM ({SEARCH_LISTINGS}) WHERE query_kind <> 'upc' AND isfinite(price) AND price >= 25
 """
 
 CHEAPEST_FIRST_PAGE = f"""
-SELECT upc, (row_number() OVER (PARTITION BY upc ORDER BY price, url))::INT AS result_no, url, price,
-  username
+SELECT upc, (row_number() OVER (PARTITION BY upc ORDER BY price, url))::INT AS result_no,
+  url, price, username
 FROM ({PRICED}) WHERE price BETWEEN 1 AND 150 QUALIFY result_no <= 100
 """
 
 PRICE_CURSOR_PAGING = f"""
 WITH RECURSIVE pages AS (
-  SELECT query_kind, query_key, 0 AS page_no, 1.0::DOUBLE AS min_price, 1.0::DOUBLE AS next_min_price,
+  SELECT query_kind, query_key, 0 AS page_no, 1.0::DOUBLE AS min_price,
+    1.0::DOUBLE AS next_min_price,
     200::BIGINT AS total_entries, list(price ORDER BY price) AS prices
   FROM ({SEARCH_LISTINGS}) WHERE price BETWEEN 1 AND 150 GROUP BY query_kind, query_key
   UNION ALL

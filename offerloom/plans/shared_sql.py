@@ -17,7 +17,8 @@ def words(text: str) -> str:
 
 
 def trusted(feedback: str) -> str:
-    return f"(regexp_full_match({feedback}, '[0-9]{{1,18}}') AND try_cast({feedback} AS BIGINT) > 5000)"
+    is_number = f"regexp_full_match({feedback}, '[0-9]{{1,18}}')"
+    return f"({is_number} AND try_cast({feedback} AS BIGINT) > 5000)"
 
 
 def low(price: str, mean: str) -> str:

@@ -1,4 +1,4 @@
-"""Declared schemas. Nothing is inferred, so product codes stay text and keep their leading zeros."""
+"""Declared schemas. Nothing is inferred, so product codes stay text and keep leading zeros."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T

@@ -23,6 +23,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def size(self) -> int:
+        """The number of bytes in the file, or in all files under the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         file_system, path = self._resolve()

@@ -16,6 +16,9 @@ from offerloom.sources.files import Location
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 COMPLETE_MARK = "_COMPLETE"
+# A table is fragmented beyond so many saves, or so large a share of changes to merge.
+MAX_SAVES = 500
+MAX_CHANGED_SHARE = 0.25
 
 _SAVE_NAME = re.compile(rf"v([0-9]{{10}})-({FULL}|{APPEND}|{UPSERT})")
 _CHANGE_FIELDS = schema_of(_save_no=LONG, _deleted=BOOLEAN).fields
@@ -58,6 +61,10 @@ def _all_saves(table: Location) -> list[Save]:
     return [Save(int(name[1]), name[2], table / name[0]) for name in names]
 
 
+def _size(saves: list[Save]) -> int:
+    return sum(save.location.size() for save in saves)
+
+
 @dataclass(frozen=True)
 class SavedTable:
     """A table made of its last full save and the changes saved since.
@@ -75,18 +82,17 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         """The rows as saved right now, none before the first save. Later saves do not show."""
-        saves = current_saves(self.location)
-        settled = list(takewhile(lambda save: save.kind != UPSERT, saves))
-        rows = self._scan(settled, self.schema)
-        if len(settled) == len(saves):
+        plain, merged = self._layers()
+        rows = self._scan(plain, self.schema)
+        if not merged:
             return rows
-        changes = self._scan(saves[len(settled) :], StructType(self.schema.fields + _CHANGE_FIELDS))
+        changes = self._scan(merged, StructType(self.schema.fields + _CHANGE_FIELDS))
         newest = first_per_key(changes, self.key, [F.desc("_save_no")]).where(~F.col("_deleted"))
         untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(newest.select(*self.schema.names))
 
     def read_matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The saved rows that share the columns ``on`` (by default the key) with some of ``rows``."""
+        """The saved rows that agree with some of ``rows`` in ``on``, by default the key."""
         on = on or self.key
         return lookup(self.read(), rows.select(*on).distinct(), on, "left_semi")
 
@@ -101,16 +107,30 @@ class SavedTable:
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Save one row per key in place of the stored one; ``delete_where`` removes keys."""
-        self._save_changes(UPSERT, rows, F.lit(False) if delete_where is None else delete_where)
-
-    def compact(self, above_saves: int = 1) -> None:
-        """Rewrite the table as one full save if reading it takes more than ``above_saves``."""
-        if len(current_saves(self.location)) > above_saves:
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        if self.exists():
+            self._save_changes(UPSERT, rows, deleted)
+        else:
+            self.replace(rows.where(~deleted))
+
+    def compact_if_fragmented(self) -> None:
+        """Rewrite the table as one save once it has very many, or much to merge on every read.
+
+        The changes must be in proportion to the table, so a large table is seldom rewritten.
+        """
+        plain, merged = self._layers()
+        if len(plain) + len(merged) > MAX_SAVES or _size(merged) > MAX_CHANGED_SHARE * _size(plain):
             self.replace(self.read())
 
+    def _layers(self) -> tuple[list[Save], list[Save]]:
+        """The saves whose rows simply add up, and those from the first upsert on."""
+        saves = current_saves(self.location)
+        plain = list(takewhile(lambda save: save.kind != UPSERT, saves))
+        return plain, saves[len(plain) :]
+
     def _save_changes(self, kind: str, rows: DataFrame, deleted: Column) -> None:
         with next_save(self.location, kind) as save:
-            marks = {"_save_no": F.lit(save.number).cast(LONG), "_deleted": deleted.eqNullSafe(True)}
+            marks = {"_save_no": F.lit(save.number).cast(LONG), "_deleted": deleted}
             conform(rows, self.schema).withColumns(marks).write.parquet(save.location.path)
 
     def _scan(self, saves: list[Save], schema: StructType) -> DataFrame:

@@ -15,7 +15,7 @@ from offerloom.sources.files import Location
 
 @dataclass(frozen=True)
 class InputTable:
-    """An input table with its declared schema. ``has_documents`` marks rows that are slow to parse."""
+    """An input table and its schema. ``has_documents`` marks rows that are slow to parse."""
 
     name: str
     schema: StructType
@@ -66,14 +66,18 @@ def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_files(Location(spark, data_dir) / "csv")
 
 
-def read_master(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
+def has_master(spark: SparkSession, data_dir: str) -> bool:
+    """Whether :func:`read_master` has anything to read."""
+    return CrawlFolder(spark, data_dir).master.exists() or MASTER_LISTINGS.exists(spark, data_dir)
+
+
+def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the master, repeated urls included.
 
-    A master that jobs have saved in ``data_dir`` goes before its ``master_listings`` table. With
-    ``missing_ok``, a folder that holds neither gives an empty master.
+    A master that jobs have saved in ``data_dir`` goes before its ``master_listings`` table.
     """
     saved = CrawlFolder(spark, data_dir).master
-    if saved.exists() or (missing_ok and not MASTER_LISTINGS.exists(spark, data_dir)):
+    if saved.exists():
         return saved.read().select(*schemas.MASTER.names)
     return MASTER_LISTINGS.read(spark, data_dir)
 

@@ -3,8 +3,10 @@
 from offerloom.plans.responses_sql import CALLS, PRICE_CURSOR
 
 CURSOR_STATE_STREAM = f"""
-SELECT search_id, last(cursor_after ORDER BY page_no, response_id) AS min_price, count(*) AS n_calls,
-  NOT (last(coalesce(total, 0) ORDER BY page_no, response_id) >= 200 AND count(*) <= 5000) AS is_done
+SELECT search_id, last(cursor_after ORDER BY page_no, response_id) AS min_price,
+  count(*) AS n_calls,
+  NOT (last(coalesce(total, 0) ORDER BY page_no, response_id) >= 200 AND count(*) <= 5000)
+    AS is_done
 FROM ({PRICE_CURSOR}) JOIN ({CALLS}) USING (search_id, page_no, response_id) GROUP BY search_id
 """
 

@@ -1,11 +1,11 @@
-"""Streams that keep the master current. They share its one writer's seat with the batch jobs."""
+"""Streams that keep the master current. Only one job or stream may write to it at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_pending
 from offerloom.operators import master as merging
-from offerloom.operators.keyed import first_per_key, union_all
+from offerloom.operators.keyed import first_per_key, lookup
 from offerloom.operators.pages import page_codes
 from offerloom.operators.responses import CURSOR, ITEM_ORDER, listing_rows, of_search, unpack
 from offerloom.plans.master_steps import open_master
@@ -36,17 +36,21 @@ def autosave_ingest_stream(
     is_ours = F.col("added_by") == AUTOSAVE
 
     def save(found: DataFrame) -> None:
-        source = F.when(is_ours, F.struct(*ITEM_ORDER)).alias("source")
+        # A row that another job has since coded or refreshed is no longer this stream's to replace.
+        is_untouched = is_ours & F.coalesce("coded_by", "updated_by").isNull()
+        source = F.when(is_untouched, F.struct(*ITEM_ORDER)).alias("source")
+        stored = master.read()
         known = materialize(master.read_matching(found).select("url", "row_id", source))
+        is_earlier = F.struct(*ITEM_ORDER) < F.col("source")
+        earlier = lookup(found, known.dropna(), ["url"]).where(is_earlier)
+        if not earlier.isEmpty():
+            master.upsert(first_per_key(earlier, ["url"], ITEM_ORDER))
         unseen = merging.unseen_listings(found, ITEM_ORDER, known)
-        added = merging.with_next_row_ids(unseen, ITEM_ORDER, master.read())
-        firsts = first_per_key(found, ["url"], ITEM_ORDER)
-        earlier = firsts.join(known, "url").where(F.struct(*ITEM_ORDER) < F.col("source"))
-        master.upsert(union_all([added, earlier]).withColumn("added_by", F.lit(AUTOSAVE)))
+        master.append(merging.with_next_row_ids(unseen, ITEM_ORDER, stored))
 
     responses = of_search(RESPONSES.read_stream(spark, data_dir, files_per_save), mode=CURSOR)
     found = listing_rows(unpack(responses)).select(
-        *LISTING_COLUMNS, *ITEM_ORDER, "query_key", "page_no"
+        *LISTING_COLUMNS, *ITEM_ORDER, "query_key", "page_no", F.lit(AUTOSAVE).alias("added_by")
     )
     run_stream(found, save, folder, AUTOSAVE, [master], poll_interval)
     source = F.when(is_ours, F.col("response_id"))
@@ -78,4 +82,5 @@ def enrich_codes_stream(
 
     codes = page_codes(PAGES.read_stream(spark, data_dir, files_per_save)).drop("fetched_at")
     run_stream(codes, save, folder, ENRICH, [master], poll_interval)
-    return master.read().select(*LISTING_COLUMNS, F.when(is_ours, F.col("page_id")).alias("page_id"))
+    source = F.when(is_ours, F.col("page_id"))
+    return master.read().select(*LISTING_COLUMNS, source.alias("page_id"))

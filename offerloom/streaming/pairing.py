@@ -24,8 +24,10 @@ _PAIRS = schema_of(
     upc=STRING,
     ean=STRING,
     delay_seconds=LONG,
+    seen_at=TIMESTAMP,
 )
 _PAIR_KEY = ("sighting_id", "page_id")
+_MAX_DELAY = "INTERVAL 24 HOURS"
 
 
 def sighting_codes_stream(
@@ -46,11 +48,14 @@ def sighting_codes_stream(
     pairs = folder.table("sighting_codes", _PAIRS, key=_PAIR_KEY)
 
     def save(batch: DataFrame) -> None:
-        earlier = materialize(events.read_matching(batch, ["url"]))
+        # The bound lets the scans skip the files that are too old to matter.
+        since = batch.agg(F.min("at") - F.expr(_MAX_DELAY)).scalar()
+        earlier = materialize(events.read_matching(batch, ["url"]).where(F.col("at") >= since))
         fresh = materialize(batch.subtract(earlier))
         found = _pairs(fresh, fresh.union(earlier)).union(_pairs(earlier, fresh))
         # Pairs are saved before their events. A replay finds them again, and leaves them out.
-        pairs.append(lookup(found, pairs.read_matching(batch, ["url"]), _PAIR_KEY, "left_anti"))
+        written = pairs.read_matching(batch, ["url"]).where(F.col("seen_at") >= since)
+        pairs.append(lookup(found, written, _PAIR_KEY, "left_anti"))
         events.append(fresh)
 
     sightings = SIGHTINGS.read_stream(spark, data_dir, files_per_save).where(is_pending())
@@ -62,7 +67,7 @@ def sighting_codes_stream(
         ]
     ).select(*_EVENTS.names)
     run_stream(arriving, save, folder, "sighting_codes_stream", [events, pairs], poll_interval)
-    return pairs.read()
+    return pairs.read().drop("seen_at")
 
 
 def _pairs(with_sightings: DataFrame, with_pages: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def _pairs(with_sightings: DataFrame, with_pages: DataFrame) -> DataFrame:
     delay = F.col("at") - F.col("seen_at")
     return (
         lookup(sightings, pages, ["url", "day"])
-        .where(delay.between(F.expr("INTERVAL 0 HOURS"), F.expr("INTERVAL 24 HOURS")))
+        .where(delay.between(F.expr("INTERVAL 0 HOURS"), F.expr(_MAX_DELAY)))
         .withColumn("delay_seconds", delay.cast("bigint"))
         .select(*_PAIRS.names)
     )

@@ -11,8 +11,6 @@ from offerloom.sources.saved_table import SavedTable
 from offerloom.sources.scratch import materialize, scratch_scope
 
 FILES_PER_SAVE = 500
-# A table is rewritten as one version when reading it would take more saves than this.
-COMPACT_ABOVE_SAVES = 200
 
 
 def run_stream(
@@ -35,7 +33,7 @@ def run_stream(
         with scratch_scope():
             save(materialize(batch, folder.spark))
         for table in tables:
-            table.compact(COMPACT_ABOVE_SAVES)
+            table.compact_if_fragmented()
 
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     query = (

@@ -16,7 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             # Tests are many short queries, which the quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving time, since no result may depend on the zone.
@@ -53,7 +53,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 def many_partitions(configure) -> None:
     """Keep even a few rows spread over several partitions, as they would be on a cluster."""
     configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "5",
+        }
     )
 
 

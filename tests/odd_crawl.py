@@ -10,7 +10,8 @@ from offerloom.schemas import CSV_HEADERS
 from tests.builders import INFINITY, NAN, UPC_A, UPC_B, UPC_C, body, item
 
 _CODES = [UPC_A] * 8 + [UPC_B] * 3 + [UPC_C, UPC_A[1:], "0" + UPC_B, "0" * 12, "3" * 20]
-_NON_CODES = ["no upc"] * 5 + ["not a number", "not in text", " ", "", UPC_A + "\n", "1234567", None]
+_SENTINELS = ["no upc"] * 5 + ["not a number", "not in text", " "]
+_NON_CODES = [*_SENTINELS, "", UPC_A + "\n", "1234567", None]
 _PRICES = [1.0, 1.4, 1.5, 10.0, 10.0, 10.3, 25.0, 25.0, 60.0, 60.0, 90.0, 150.0, 150.01, 900.0]
 _ODD_PRICES = [0.0, -0.0, -5.0, NAN, INFINITY, None]
 _WORDS = ["acme", "kettle", "Kettle", "red", "größe", 'tall, 12"', "a\\b", "x\N{NO-BREAK SPACE}y"]
@@ -125,13 +126,15 @@ class _Maker(random.Random):
 
     def scrape_result(self) -> dict:
         row = self.sighting()
-        return {**{name: row[name] for name in ("url", "upc", "ean", "url_check")}, "scraped_at": self.moment()}
+        codes = {name: row[name] for name in ("url", "upc", "ean", "url_check")}
+        return {**codes, "scraped_at": self.moment()}
 
     def csv_records(self) -> list[dict]:
-        names = ["master.csv", "2024_backup.csv", *(f"2024030100000{n}_backup.csv" for n in range(3))]
+        backups = [f"2024030100000{second}_backup.csv" for second in range(3)]
+        names = ["master.csv", "2024_backup.csv", *backups]
         rows = [
             dict(folder=folder, file_name=name, record_text=text)
-            for folder in ("a", "b", "c", "d")
+            for folder in "abcdefghij"
             for name in self.sample(names, 4)
             for text in self.csv_file()
         ]

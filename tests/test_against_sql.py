@@ -1,5 +1,8 @@
 """Every job with a fixed result agrees with its SQL, and every job copes with empty tables."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from offerloom.jobs import JOBS
@@ -18,20 +21,47 @@ def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def outcomes() -> dict[tuple[str, str], Future]:
+    return {}
+
+
+@pytest.fixture
+def check(spark, request, outcomes) -> Callable[..., None]:
+    """Check a job on a folder.
+
+    A small job keeps only one core busy, so the first case of a test runs all its selected cases
+    side by side, and the others pick up their outcome.
+    """
+
+    def run(name: str, data: str, empty_ok: bool) -> None:
+        result = JOBS[name](spark, data)
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], data, empty_ok)
+        else:
+            assert result.collect() == []
+
+    def check(name: str, data: str, empty_ok: bool = False) -> None:
+        if (name, data) not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for job in (case.callspec.params["name"] for case in cases):
+                    outcomes[job, data] = pool.submit(run, job, data, empty_ok)
+        outcomes[name, data].result()
+
+    return check
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_on_a_realistic_crawl(spark, crawl_data, name):
-    assert_matches_sql(JOBS[name](spark, crawl_data), SQL[name], crawl_data)
+def test_on_a_realistic_crawl(check, crawl_data, name):
+    check(name, crawl_data)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows(spark, many_partitions, odd_data, name):
-    assert_matches_sql(JOBS[name](spark, odd_data), SQL[name], odd_data)
+def test_on_odd_rows(check, many_partitions, odd_data, name):
+    check(name, odd_data)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], empty_data, empty_ok=True)
-    else:
-        assert result.collect() == []
+def test_on_empty_tables(check, empty_data, name):
+    check(name, empty_data, empty_ok=True)

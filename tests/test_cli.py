@@ -19,7 +19,8 @@ def test_every_job_is_a_command():
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     plan = parse("collection_plan_job in --output-dir out --below 9 --account-limits 1 2".split())
-    assert (plan.data_dir, plan.output_dir, plan.below, plan.account_limits) == ("in", "out", 9, [1, 2])
+    assert (plan.data_dir, plan.output_dir) == ("in", "out")
+    assert (plan.below, plan.account_limits) == (9, [1, 2])
     enrich = parse("enrich_codes_job in --fetched-before 2024-04-02T10:00".split())
     assert enrich.fetched_before == datetime(2024, 4, 2, 10)
 

@@ -12,7 +12,9 @@ from tests.builders import UPC_A
 from tests.compare import assert_same_rows
 
 
-def test_records_come_back_whole_from_files_read_in_pieces(spark, tmp_path, many_partitions, configure):
+def test_records_come_back_whole_from_files_read_in_pieces(
+    spark, tmp_path, many_partitions, configure
+):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     rng = random.Random(17)
 

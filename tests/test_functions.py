@@ -12,7 +12,16 @@ from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
-from offerloom.functions import codes, csv_fields, markup, prices, response_xml, sellers, text, times
+from offerloom.functions import (
+    codes,
+    csv_fields,
+    markup,
+    prices,
+    response_xml,
+    sellers,
+    text,
+    times,
+)
 from tests.builders import INFINITY, NAN, UPC_A, body, evaluate, item
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -87,14 +96,18 @@ def test_feedback_scores(spark):
 
 def test_words_split_on_ascii_white_space_only(spark):
     title = f" Größe\tA{NBSP}b,\vgröße ΟΔΟΣ İ "
-    check(spark, text.words, {title: ["größe", f"a{NBSP}b,", "οδος", "İ".lower()], "": [], None: None})
+    check(
+        spark, text.words, {title: ["größe", f"a{NBSP}b,", "οδος", "İ".lower()], "": [], None: None}
+    )
     check(spark, text.plain_form, {"  A \n b a ": "a b a"})
 
 
 def test_times_ignore_the_session_time_zone(spark):
     skipped_hour = datetime(2024, 3, 10, 2, 30)
     impossible = ["202402300000", "202403102400", "000001010000", "20240310023", "2024031002300"]
-    check(spark, times.parse_minute_stamp, {"202403100230": skipped_hour, **dict.fromkeys(impossible)})
+    check(
+        spark, times.parse_minute_stamp, {"202403100230": skipped_hour, **dict.fromkeys(impossible)}
+    )
     check(spark, times.to_minute, {skipped_hour.replace(second=59): skipped_hour}, "timestamp_ntz")
     weeks = {skipped_hour: date(2024, 3, 4), datetime(2024, 3, 11): date(2024, 3, 11)}
     check(spark, times.week_start, weeks, "timestamp_ntz")
@@ -124,7 +137,8 @@ def test_page_text(spark):
 
 def test_lenient_decoding_agrees_with_python(spark):
     rng = random.Random(1)
-    pieces = [b"a", b"0", b"1", b"\x01", b"\xef\xbf\xbd", *(bytes([n]) for n in b"\x80\x90\xa0\xbd\xbf")]
+    pieces = [b"a", b"0", b"1", b"\x01", b"\xef\xbf\xbd"]
+    pieces += [bytes([tail]) for tail in b"\x80\x90\xa0\xbd\xbf"]
     pieces += [bytes([lead]) for lead in b"\xc0\xc3\xe0\xed\xef\xf0\xf4\xf5\xff"]
     raw = (b"".join(rng.choices(pieces, k=8)) for _ in range(5000))
     check(spark, markup.decode_leniently, {b: b.decode("utf-8", "ignore") for b in raw}, "binary")
@@ -163,15 +177,20 @@ def test_bodies_are_read_as_an_xml_parser_reads_them(spark):
         "<!-- </searchResponse> -->",
         "<ack/> loose text",
     ]
-    documents = ["", " ", "Bad gateway", "<a/>", "<html><hr></html>", "<a>&nbsp;</a>", "<a>\x01</a>"]
+    documents = ["", " ", "Bad gateway", "<a/>", "<html><hr></html>"]
+    documents += ["<a>&nbsp;</a>", "<a>\x01</a>"]
     for _ in range(600):
-        whole = body(*rng.choices(parts, k=rng.randrange(5)), total=rng.choice([7, " 8\n", "x", None]))
+        whole = body(
+            *rng.choices(parts, k=rng.randrange(5)), total=rng.choice([7, " 8\n", "x", None])
+        )
         prolog = rng.choice(["", "\n", '<?xml version="1.0"?>', "<!DOCTYPE a><!-- <a> -->"])
         ending = rng.choice(["", "", "", " \n<!-- end -->", "junk", whole])
         documents += [prolog + whole + ending, whole[: rng.randrange(len(whole))]]
 
     def fields(element):
-        return F.array(*(response_xml.item_field(element, name) for name in response_xml.ITEM_FIELDS))
+        return F.array(
+            *(response_xml.item_field(element, name) for name in response_xml.ITEM_FIELDS)
+        )
 
     parsed = response_xml.parse_body("value")
     reading = F.struct(
@@ -182,7 +201,8 @@ def test_bodies_are_read_as_an_xml_parser_reads_them(spark):
     for document, result in zip(documents, evaluate(spark, reading, documents)):
         assert tuple(result) == _read_with_element_tree(document), document
     total_only = response_xml.total_entries(response_xml.parse_body("value", with_items=False))
-    assert evaluate(spark, total_only, documents) == [_read_with_element_tree(d)[1] for d in documents]
+    totals = [_read_with_element_tree(document)[1] for document in documents]
+    assert evaluate(spark, total_only, documents) == totals
 
 
 def test_a_very_long_body_is_read_whole(spark):
@@ -199,4 +219,6 @@ def test_csv_fields_read_back_what_a_csv_writer_wrote(spark):
         csv.writer(line).writerow(fields)
         cases[line.getvalue().removesuffix("\r\n")] = fields
     cases['"' + 'a""' * 50_000 + '"'] = ['a"' * 50_000]
-    check(spark, lambda value: F.transform(csv_fields.split_record(value), csv_fields.unquote), cases)
+    check(
+        spark, lambda value: F.transform(csv_fields.split_record(value), csv_fields.unquote), cases
+    )

@@ -65,7 +65,9 @@ def test_a_restart_gives_the_result_of_an_unbroken_run(spark, data, output, stop
     assert_matches_sql(JOBS[name](spark, data, output), SQL[name], data)
 
 
-@pytest.mark.parametrize("name, copy", [("keyword_crawl_job", "staging/*"), ("keyword_sample_job", "backups/*")])
+@pytest.mark.parametrize(
+    "name, copy", [("keyword_crawl_job", "staging/*"), ("keyword_sample_job", "backups/*")]
+)
 def test_new_rows_are_kept_before_codes_are_merged(spark, tmp_path, output, name, copy):
     data = write_tables(
         tmp_path / "in",
@@ -80,7 +82,9 @@ def test_new_rows_are_kept_before_codes_are_merged(spark, tmp_path, output, name
 
 def test_a_crawl_folder_grows_from_nothing_and_feeds_the_reports(spark, tmp_path, output):
     first, second = tmp_path / "first", tmp_path / "second"
-    write_tables(first, fill=False, search_responses=[response(item("b"), item("a"))], listing_pages=[])
+    write_tables(
+        first, fill=False, search_responses=[response(item("b"), item("a"))], listing_pages=[]
+    )
     found = [response(item("a", "1"), item("c", "40"))]
     write_tables(second, fill=False, search_responses=found, listing_pages=[page("a"), page("c")])
 
@@ -94,7 +98,9 @@ def test_a_crawl_folder_grows_from_nothing_and_feeds_the_reports(spark, tmp_path
 
 
 def test_a_stored_master_is_not_replaced_by_an_empty_one(spark, tmp_path, output):
-    master_jobs.first_run_master(spark, write_tables(tmp_path / "a", crawl_listings=[listing("u")]), output)
+    master_jobs.first_run_master(
+        spark, write_tables(tmp_path / "a", crawl_listings=[listing("u")]), output
+    )
     result = master_jobs.first_run_master(spark, write_tables(tmp_path / "b"), output)
     assert rows_of(result, "url") == [("u",)]
 
@@ -106,13 +112,15 @@ def test_what_the_first_run_settled_stays_settled(spark, tmp_path):
     rows = [listing(url, upc="no upc") for url in ("early", "retried", "never")]
     data = write_tables(tmp_path, master_listings=rows, listing_pages=pages)
     result = rows_of(crawl_jobs.resume_enrichment_job(spark, data), "url", "upc", "settled_in_run")
-    assert result == [("early", "not a number", 1), ("never", "no upc", None), ("retried", UPC_A, 2)]
+    settled = [("early", "not a number", 1), ("retried", UPC_A, 2)]
+    assert_same_rows(result, [*settled, ("never", "no upc", None)])
 
 
 def test_statistics_take_in_crawl_after_crawl_and_each_only_once(spark, tmp_path, output):
     stored = [listing("a", price=10.0), listing("b", price=20.0), listing("c", upc=UPC_C)]
     first = [listing("a", price=99.0), listing("d", price=30.0), listing("e", upc="no upc")]
-    second = [listing("d", price=99.0), listing("e"), listing("f", price=40.0), listing("g", upc=UPC_B)]
+    second = [listing("d", price=99.0), listing("e")]
+    second += [listing("f", price=40.0), listing("g", upc=UPC_B)]
     for number, crawl in enumerate([first, second, second]):
         data = write_tables(tmp_path / str(number), master_listings=stored, crawl_listings=crawl)
         result = pricing.incremental_fair_prices(spark, data, output)
@@ -123,10 +131,15 @@ def test_statistics_take_in_crawl_after_crawl_and_each_only_once(spark, tmp_path
 def test_broken_csv_records_are_quarantined_with_their_reason(spark, tmp_path, output):
     # Made-up records, broken on purpose.
     files = {"a.csv": ["URL,Price", "u,1", 'u",1', "u"], "b.csv": ['"URL', "u"]}
-    records = [dict(folder="f", file_name=name, record_text=t) for name in files for t in files[name]]
-    result = csv_jobs.import_master_csv(spark, write_tables(tmp_path / "in", csv_records=records), output)
+    records = [
+        dict(folder="f", file_name=name, record_text=t) for name in files for t in files[name]
+    ]
+    result = csv_jobs.import_master_csv(
+        spark, write_tables(tmp_path / "in", csv_records=records), output
+    )
     assert rows_of(result, "record_id", "url", "price", "title") == [(2, "u", 1.0, None)]
-    assert rows_of(saved(spark, tmp_path, "csv_quarantine/*"), "file_name", "reason", "record_text") == [
+    quarantine = saved(spark, tmp_path, "csv_quarantine/*")
+    assert rows_of(quarantine, "file_name", "reason", "record_text") == [
         ("a.csv", "broken_quotes", 'u",1'),
         ("a.csv", "wrong_field_count", "u"),
         ("b.csv", "broken_header", "u"),

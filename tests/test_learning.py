@@ -67,7 +67,9 @@ def test_promising_pages_are_ranked_first(spark, crawl_data):
         (predict_scrape_success, {"upc": UPC_C}, ("url",)),
     ],
 )
-def test_odd_rows_get_predictions_that_held_out_labels_cannot_change(spark, model, other_label, inputs):
+def test_odd_rows_get_predictions_that_held_out_labels_cannot_change(
+    spark, model, other_label, inputs
+):
     rows = {row["url"]: row for row in odd_crawl(seed=5)["master_listings"] if row["url"]}
     result = model(listings_frame(spark, list(rows.values()))).collect()
     by_input = {}
@@ -93,7 +95,8 @@ def test_odd_rows_get_predictions_that_held_out_labels_cannot_change(spark, mode
 )
 def test_a_training_fold_with_only_one_label(spark, model, expected):
     rows = [listing(f"u{n}", url_check="yes") for n in range(1, 6)]
-    assert model(listings_frame(spark, rows)).where("url = 'u5'").first()[-1] == pytest.approx(expected)
+    fifth = model(listings_frame(spark, rows)).where("url = 'u5'").first()
+    assert fifth[-1] == pytest.approx(expected)
 
 
 @pytest.fixture(scope="module")
@@ -101,17 +104,22 @@ def shop() -> list[dict]:
     """Made-up listings of 48 products, each with its product's ``kind`` and its own ``defect``."""
     rng = random.Random(16)
     kinds = ["kettle", "tent", "rice cooker", "lamp"]
-    products = [(f"{n + 1:012d}", f"brand{n // 4}", kinds[n % 4], rng.uniform(20, 90)) for n in range(48)]
+    products = [
+        (f"{n + 1:012d}", f"brand{n // 4}", kinds[n % 4], rng.uniform(20, 90)) for n in range(48)
+    ]
     rows = []
     for index, (upc, _, filed_kind, _) in enumerate(products):
         for defect in [None] * 9 + [rng.choice(["lot", "accessory", "other_product"])]:
             code, brand, kind, price = products[index - 5 * (defect == "other_product")]
-            prefix, factor = {"lot": ("bundle", 3), "accessory": ("strap", 0.2)}.get(defect, ("", 1))
+            variants = {"lot": ("bundle", 3), "accessory": ("strap", 0.2)}
+            prefix, factor = variants.get(defect, ("", 1))
             condition, worth = rng.choice([("1000", 1), ("1000", 1), ("7000", 0.3)])
             remarks = rng.sample([f"m-{code[-2:]}", f"m-{code[-2:]}", "red", "rare", "boxed"], 2)
             title = " ".join([prefix, brand, kind, *remarks, "broken" * (condition == "7000")])
             price *= factor * worth * rng.uniform(0.9, 1.1)
-            row = listing(f"u{len(rows)}", upc=upc, title=title, price=price, condition_id=condition)
+            row = listing(
+                f"u{len(rows)}", upc=upc, title=title, price=price, condition_id=condition
+            )
             rows.append(row | {"kind": filed_kind, "defect": defect})
     untitled = listing("untitled", upc=UPC_C, title=None, price=NAN)
     return [*rows, untitled | {"kind": "uncategorised", "defect": None}]

@@ -52,7 +52,9 @@ def voted(rows: list[dict]) -> list[tuple]:
         voters = [(row, codes[row["url"]]) for row in rows if row["url"] in codes]
         for row in [row for row in rows if row["url"] not in codes]:
             links = ["title"] * bool(row["title"]) + ["ean"] * is_code(row["ean"])
-            votes = Counter(upc for link in links for voter, upc in voters if voter[link] == row[link])
+            votes = Counter(
+                upc for link in links for voter, upc in voters if voter[link] == row[link]
+            )
             if votes:
                 codes[row["url"]] = min(votes, key=lambda upc: (-votes[upc], upc))
                 results.append((row["url"], codes[row["url"]], pass_no, max(votes.values())))
@@ -88,7 +90,9 @@ def test_a_code_that_leads_nowhere_can_win_on_title_and_ean_together(spark):
 
 
 def assert_finds_every_similar_title(result, rows: list[dict]) -> None:
-    words = {row["url"]: frozenset(re.findall(r"\S+", (row["title"] or "").lower(), re.A)) for row in rows}
+    words = {
+        row["url"]: frozenset(re.findall(r"\S+", (row["title"] or "").lower(), re.A)) for row in rows
+    }
     codes = {row["url"]: row["upc"] for row in rows if is_code(row["upc"])}
     offered = {words[url] for url in codes}
     expected = [
@@ -111,12 +115,15 @@ def test_similar_titles_on_a_realistic_crawl(spark, crawl_data, crawl_listings):
 def test_similar_titles_of_every_length_around_the_threshold(spark, many_partitions):
     rng = random.Random(12)
     vocabulary = [f"w{n}" for n in range(150)]
-    rows = [listing("none", upc=None, title=None), listing("a", title=" "), listing("b", upc="", title=" ")]
+    rows = [listing("none", upc=None, title=None)]
+    rows += [listing("blank", upc="", title=" "), listing("blank, coded", title=" ")]
     for family in range(500):
         shared = rng.sample(vocabulary, rng.randint(1, 26))
         for member, upc in enumerate([UPC_A, UPC_B, "no upc"]):
             title = " ".join(shared + rng.sample(vocabulary, rng.randrange(5)))
-            rows.append(listing(f"{family}/{member}", upc=upc, title=rng.choice([title, title.upper()])))
+            rows.append(
+                listing(f"{family}/{member}", upc=upc, title=rng.choice([title, title.upper()]))
+            )
     assert_finds_every_similar_title(similar_coded_listings(listings_frame(spark, rows)), rows)
 
 
@@ -124,7 +131,9 @@ def test_many_keywords_with_the_same_rarest_word(spark, tmp_path):
     rng = random.Random(13)
     vocabulary = list("abcdefgh")
     rows = [listing(f"u{n}", title=" ".join(rng.sample(vocabulary, n % 6))) for n in range(120)]
-    keys = [" ".join(words) for size in (1, 2, 3) for words in combinations([*vocabulary, "z"], size)]
+    keys = [
+        " ".join(words) for size in (1, 2, 3) for words in combinations([*vocabulary, "z"], size)
+    ]
     terms = [{"query_kind": "keyword", "query_key": key} for key in [*keys, " B  a\tb"]]
     data = write_tables(tmp_path, master_listings=rows, search_terms=terms)
     assert_matches_sql(search_listings(spark, data), SQL["search_listings"], data)

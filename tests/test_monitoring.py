@@ -45,12 +45,13 @@ def test_growth_counts_nothing_as_zero_and_an_empty_url_as_one(spark):
 
 def test_frequent_values_are_counted_exactly(spark, data):
     sql = f"""
-    SELECT url, nullif(username, 'unfound') AS username, CASE WHEN {valid("upc")} THEN upc END AS upc
+    SELECT url, nullif(username, 'unfound') AS username,
+      CASE WHEN {valid("upc")} THEN upc END AS upc
     FROM (SELECT DISTINCT * FROM crawl_listings)
     """
     facets, rows = run_sql(sql, data)
     counts = Counter(pair for row in rows for pair in zip(facets, row) if pair[1] is not None)
-    expected = [(*pair, count) for pair, count in counts.items() if count >= 0.001 * len(rows)]
+    expected = [(*pair, count) for pair, count in counts.items() if count >= 0.0015 * len(rows)]
     assert_same_rows(monitoring.frequent_sightings(spark, data), expected)
 
 

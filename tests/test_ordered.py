@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerloom.operators.keyed import lookup, top_per_key
-from offerloom.operators.ordered import number_rows, running_max, running_min, running_sum, with_earlier
+from offerloom.operators.ordered import (
+    number_rows,
+    running_max,
+    running_min,
+    running_sum,
+    with_earlier,
+)
 from tests.builders import frame
 from tests.compare import assert_same_rows
 

@@ -10,7 +10,9 @@ from tests.compare import assert_same_rows, rows_of
 
 
 def test_thresholds_for_thin_codes(spark, tmp_path):
-    rows = [listing("same url", upc=f"code {size}") for size in (29, 30, 49, 50) for _ in range(size)]
+    rows = [
+        listing("same url", upc=f"code {size}") for size in (29, 30, 49, 50) for _ in range(size)
+    ]
     data = write_tables(tmp_path, master_listings=rows)
     assert rows_of(collection_plan_job(spark, data)) == [("code 29", 29, 1, 1)]
     expected = [("code 29", 29, 21), ("code 30", 30, 20), ("code 49", 49, 1)]
@@ -29,7 +31,9 @@ def test_accounts_and_batches_change_at_their_limits(spark, many_partitions):
 
 
 def test_each_account_gets_its_own_work_list(spark, tmp_path):
-    data = write_tables(tmp_path / "in", master_listings=[listing("u", upc=upc) for upc in "abcdee"])
+    data = write_tables(
+        tmp_path / "in", master_listings=[listing("u", upc=upc) for upc in "abcdee"]
+    )
     collection_plan_job(spark, data, str(tmp_path / "out"), account_limits=(1, 3, 4))
     lists = sorted((tmp_path / "out" / "work_lists").glob("*/account_no=*"))
     contents = [rows_of(spark.read.parquet(str(path)), "upc") for path in lists]

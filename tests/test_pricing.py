@@ -56,7 +56,9 @@ def test_rivals_are_found_behind_long_runs_of_the_same_seller(spark, many_partit
     ]
     rows += [listing("alone", upc=UPC_C), listing("own", upc=UPC_C, price=99.0)]
     data = write_tables(tmp_path, master_listings=rows)
-    assert_matches_sql(leads.resale_margins(listings_frame(spark, rows)), SQL["resale_margins"], data)
+    assert_matches_sql(
+        leads.resale_margins(listings_frame(spark, rows)), SQL["resale_margins"], data
+    )
 
 
 @pytest.mark.parametrize("max_prices", [0, 61, clipping.MAX_PRICES_IN_MEMORY])
@@ -79,7 +81,9 @@ def test_clipping_matches_a_plain_loop(spark, max_prices):
             kept, n_passes = inside, n_passes + 1
         summary = statistics.mean(kept), min(kept), max(kept), len(kept)
         expected.append((upc, *summary, len(prices[upc]) - len(kept), n_passes))
-    rows = frame(spark, [(upc, p) for upc in prices for p in prices[upc]], "upc string, price double")
+    rows = frame(
+        spark, [(upc, p) for upc in prices for p in prices[upc]], "upc string, price double"
+    )
     assert_same_rows(clipping.clipped_prices(rows, max_prices=max_prices), expected)
 
 

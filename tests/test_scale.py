@@ -66,7 +66,9 @@ def test_an_ordered_group_is_cut_into_even_blocks(skewed, monkeypatch):
     assert largest_share(written[0], "_block") < 0.1
 
 
-@pytest.mark.parametrize("name", ["fair_prices", "cheapest_first_page", "sample_per_upc", "page_text"])
+@pytest.mark.parametrize(
+    "name", ["fair_prices", "cheapest_first_page", "sample_per_upc", "page_text"]
+)
 def test_every_window_by_key_is_thinned_before_its_shuffle(spark, data, capsys, name):
     plan = plan_of(JOBS[name](spark, data), capsys, "simple")
     assert len(re.findall("WindowGroupLimit .*Partial", plan)) == plan.count("Window [") > 0
@@ -89,10 +91,13 @@ def test_documents_are_parsed_once_and_never_shuffled(spark, data, capsys, name,
     assert document not in shuffled
 
 
-def test_a_saved_master_is_read_without_a_shuffle_and_grows_without_a_rewrite(spark, data, tmp_path, capsys):
+def test_a_saved_master_is_read_without_a_shuffle_and_grows_without_a_rewrite(
+    spark, data, tmp_path, capsys
+):
     output = tmp_path / "out"
     JOBS["compact_master"](spark, data, str(output))
     crawl = write_tables(tmp_path / "in", crawl_listings=[listing("u"), listing("new")])
     JOBS["append_new_listings"](spark, crawl, str(output))
-    assert [spark.read.parquet(str(save)).count() for save in (output / "master").iterdir()] == [1, 1]
+    saves = (output / "master").iterdir()
+    assert [spark.read.parquet(str(save)).count() for save in saves] == [1, 1]
     assert "Exchange" not in plan_of(read_listings(spark, str(output)), capsys)

@@ -30,13 +30,15 @@ def test_changes_are_read_in_the_order_they_were_saved(spark, table):
     table.replace(frame(spark, [("a", 1), ("b", 1), ("c", 1), (None, 1)], SCHEMA))
     first_version = table.read()
     table.append(frame(spark, [("x", "d")], "other string, key string"))
-    table.upsert(frame(spark, [("a", 2), ("b", 0), ("c", 0), ("e", None)], SCHEMA), F.col("value") == 0)
+    table.upsert(
+        frame(spark, [("a", 2), ("b", 0), ("c", 0), ("e", None)], SCHEMA), F.col("value") == 0
+    )
     table.upsert(frame(spark, [("a", 3)], SCHEMA))
     table.append(frame(spark, [("c", 4)], SCHEMA))
 
     expected = [("a", 3), ("c", 4), ("d", None), ("e", None), (None, 1)]
     assert_same_rows(table.read(), expected)
-    table.compact()
+    table.compact_if_fragmented()
     assert len(current_saves(table.location)) == 1
     assert_same_rows(table.read(), expected)
     assert_same_rows(first_version, [("a", 1), ("b", 1), ("c", 1), (None, 1)])
@@ -76,7 +78,10 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
     rng = random.Random(14)
     pieces = [*' \t\r\n",\\#\0é🔥', "NA", "null", '""', "\r\n"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2000)]
-    rows = [listing(t, title=t, url_check=t, price=rng.uniform(-1, 1) * 10 ** (n % 20 - 9)) for n, t in enumerate(texts)]
+    rows = [
+        listing(text, title=text, url_check=text, price=rng.uniform(-1, 1) * 10 ** (n % 20 - 9))
+        for n, text in enumerate(texts)
+    ]
     result = export_master_backup(spark, write_tables(tmp_path, master_listings=rows))
     expected = [(n, *(row[name] for name in LISTING_COLUMNS)) for n, row in enumerate(rows, 1)]
     assert sorted(map(tuple, result.collect())) == expected
@@ -85,7 +90,9 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
 def test_a_new_export_replaces_the_last_and_leaves_backups_alone(spark, tmp_path):
     output = tmp_path / "out"
     for url in ("first", "second"):
-        data = write_tables(tmp_path / url, master_listings=[listing(url, title='a, "b"', seller="")])
+        data = write_tables(
+            tmp_path / url, master_listings=[listing(url, title='a, "b"', seller="")]
+        )
         export_master_backup(spark, data, str(output))
 
     def text(folder: Path) -> str:

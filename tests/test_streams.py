@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from offerloom.jobs import JOBS
-from offerloom.sources.tables import read_master
+from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.streaming.master import autosave_ingest_stream
 from offerloom.streaming.pairing import sighting_codes_stream
 from offerloom.streaming.prices import fair_prices_stream, lead_alerts_stream
@@ -18,7 +18,7 @@ from tests.odd_crawl import odd_crawl
 
 # Each stream with the table that it saves last in a batch.
 LAST_SAVES = {
-    "autosave_ingest_stream": "-upsert/",
+    "autosave_ingest_stream": "-append/",
     "enrich_codes_stream": "-upsert/",
     "fair_prices_stream": "/latest_prices/",
     "lead_alerts_stream": "/lead_alerts/",
@@ -48,9 +48,9 @@ def test_shuffled_batches_and_a_stop_in_the_middle_of_a_save(spark, tmp_path, st
     assert_matches_sql(JOBS[name](spark, data, output, files_per_save=1), SQL[name], data)
 
 
-def test_a_product_goes_when_its_last_listing_moves(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("offerloom.streaming.runner.COMPACT_ABOVE_SAVES", 1)
-    for number, (upc, hours, live) in enumerate([(UPC_A, 1, UPC_A), (UPC_B, 2, UPC_B), (UPC_A, 0, UPC_B)]):
+def test_a_product_goes_when_its_last_listing_moves(spark, tmp_path):
+    arrivals = [(UPC_A, 1, UPC_A), (UPC_B, 2, UPC_B), (UPC_A, 0, UPC_B)]
+    for number, (upc, hours, live) in enumerate(arrivals):
         sighting = listing("u", sighting_id=number, upc=upc, captured_at=at(hours))
         data = write_tables(tmp_path / "in", crawl_listings=[sighting])
         assert rows_of(fair_prices_stream(spark, data, str(tmp_path / "out")), "upc") == [(live,)]
@@ -76,13 +76,17 @@ def test_pairing_includes_both_ends_of_the_day(spark, tmp_path):
 def test_a_polling_stream_takes_up_files_while_it_runs(spark, tmp_path):
     data, output = write_tables(tmp_path / "in"), str(tmp_path / "out")
     options = {"poll_interval": "1 second"}
-    stream = threading.Thread(target=autosave_ingest_stream, args=(spark, data, output), kwargs=options)
+    stream = threading.Thread(
+        target=autosave_ingest_stream, args=(spark, data, output), kwargs=options
+    )
     stream.start()
     try:
         for n_urls, url in enumerate("ab", 1):
-            write_tables(tmp_path / "in", search_responses=[response(item(url), response_id=n_urls)])
+            write_tables(
+                tmp_path / "in", search_responses=[response(item(url), response_id=n_urls)]
+            )
             deadline = time.monotonic() + 120
-            while read_master(spark, output, missing_ok=True).count() < n_urls:
+            while CrawlFolder(spark, output).master.read().count() < n_urls:
                 assert stream.is_alive() and time.monotonic() < deadline
                 time.sleep(0.5)
     finally:
