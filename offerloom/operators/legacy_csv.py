@@ -38,7 +38,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.array_size("names").alias("width"),
         F.struct(*places).alias("place"),
     )
-    data = lookup(records, layouts, FILE_KEY).where(F.col("record_id") != F.col("header_id"))
+    # As a table the layouts have a known size, and if that is small the records are not shuffled.
+    headed = lookup(records, materialize(layouts), FILE_KEY)
+    data = headed.where(F.col("record_id") != F.col("header_id"))
     fields = F.transform(split_record("record_text"), _field_value)
     reason = (
         F.when(F.isnull("width"), "broken_header")
@@ -99,7 +101,7 @@ def newest_backup_records(records: DataFrame) -> DataFrame:
     """The records of each folder's newest backup."""
     backups = backup_records(records)
     newest = backups.groupBy("folder").agg(F.max("file_name").alias("file_name"))
-    return lookup(backups, newest, FILE_KEY, "left_semi")
+    return lookup(backups, materialize(newest), FILE_KEY, "left_semi")
 
 
 def merged_backups(accepted: DataFrame) -> DataFrame:

@@ -47,10 +47,14 @@ def latest_scrapes(scrape_results: DataFrame) -> DataFrame:
     return first_per_key(scrape_results, ["url"], [F.desc("scraped_at"), F.desc("scrape_id")])
 
 
-def unseen_listings(candidates: DataFrame, order: Order, known: DataFrame) -> DataFrame:
-    """The first candidate, in ``order``, for each url that ``known`` lacks."""
-    firsts = first_per_key(candidates.where(F.isnotnull("url")), ["url"], order)
-    return lookup(firsts, known.select("url"), ["url"], "left_anti")
+def first_candidates(candidates: DataFrame, order: Order) -> DataFrame:
+    """The first of the rows that offer themselves for each url. A row without one is no listing."""
+    return first_per_key(candidates.where(F.isnotnull("url")), ["url"], order)
+
+
+def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose url is not in ``known``, which has each url once."""
+    return lookup(rows, known.select("url"), ["url"], "left_anti")
 
 
 def with_next_row_ids(rows: DataFrame, order: Order, master: DataFrame) -> DataFrame:

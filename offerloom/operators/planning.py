@@ -9,7 +9,7 @@ from offerloom.functions.codes import is_pending, is_valid_code
 from offerloom.functions.text import has_content, words
 from offerloom.operators import responses as calls
 from offerloom.operators.keyed import lookup
-from offerloom.operators.master import unseen_listings
+from offerloom.operators.master import first_candidates, unseen
 from offerloom.operators.ordered import number_rows
 from offerloom.operators.pages import fetch_failed
 from offerloom.operators.pricing import ENOUGH_LISTINGS
@@ -153,7 +153,7 @@ def search_yield(responses: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy(*SEARCH_KEY, "url")
         .agg(F.min("response_id").alias("response_id"))
     )
-    gained = unseen_listings(found, ["response_id"], master.select("url").distinct())
+    gained = unseen(first_candidates(found, ["response_id"]), master.select("url").distinct())
     for name, rows in (("n_urls", found), ("n_new_urls", gained)):
         counts = rows.groupBy(*SEARCH_KEY).agg(F.count("*").alias(name))
         effort = effort.join(counts, list(SEARCH_KEY), "left").fillna({name: 0})

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_pending
 from offerloom.operators import planning
-from offerloom.operators.keyed import first_per_key, lookup
+from offerloom.operators.keyed import lookup
 from offerloom.operators.leads import LEAD_COLUMNS, find_leads
+from offerloom.operators.master import first_candidates
 from offerloom.operators.pricing import fair_prices
 from offerloom.operators.responses import (
     CURSOR,
@@ -25,7 +26,13 @@ from offerloom.operators.responses import (
     of_search,
     unpack,
 )
-from offerloom.plans.master_steps import add_listings, add_page_codes, open_master, starting_rows
+from offerloom.plans.master_steps import (
+    add_listings,
+    add_page_codes,
+    new_rows,
+    open_master,
+    starting_rows,
+)
 from offerloom.schemas import CODE_COLUMNS, LISTING_COLUMNS, LONG, STRING, TIMESTAMP, schema_of
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.tables import PAGES, RESPONSES, SEARCH_TERMS
@@ -46,8 +53,8 @@ def keyword_crawl_job(
     with folder.run("keyword_crawl") as run:
         master = open_master(folder, data_dir)
         found = _found(of_search(RESPONSES.read(spark, data_dir), KEYWORD, CURSOR))
-        staged = folder.publish("staging", first_per_key(found, ["url"], ITEM_ORDER))
-        add_listings(master, staged, ITEM_ORDER, run)
+        staged = folder.publish("staging", first_candidates(found, ITEM_ORDER))
+        master.append(new_rows(master.read(), staged, ITEM_ORDER, run))
         add_page_codes(master, PAGES.read(spark, data_dir), run)
     return master.read().select(*LISTING_COLUMNS, _done_by("added_by", run).alias("is_new"))
 

@@ -8,6 +8,7 @@ from offerloom.operators.keyed import union_all
 from offerloom.plans.master_steps import add_listings, new_rows, open_master
 from offerloom.schemas import CODE_COLUMNS, LISTING_COLUMNS
 from offerloom.sources.crawl_folder import MASTER_TABLE, CrawlFolder
+from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import SCRAPE_RESULTS, SIGHTINGS, read_master
 
 _ARRIVAL_ORDER = ("sighting_id",)
@@ -66,7 +67,8 @@ def refresh_master_latest(
     folder = CrawlFolder(spark, output_dir)
     with folder.run("refresh_master") as run:
         master = open_master(folder, data_dir)
-        stored, latest = master.read(), merging.latest_sightings(SIGHTINGS.read(spark, data_dir))
+        stored = master.read()
+        latest = materialize(merging.latest_sightings(SIGHTINGS.read(spark, data_dir)))
         updates = merging.refreshed_rows(stored, latest).withColumn("updated_by", F.lit(run))
         master.upsert(union_all([updates, new_rows(stored, latest, _ARRIVAL_ORDER, run)]))
     outcome = (

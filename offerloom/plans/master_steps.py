@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.codes import is_pending
 from offerloom.operators import master as merging
 from offerloom.operators.keyed import Order
-from offerloom.operators.pages import latest_page_codes
+from offerloom.operators.pages import latest_page_codes, worth_reading
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.saved_table import SavedTable
 from offerloom.sources.tables import has_master, read_master
@@ -30,20 +30,21 @@ def open_master(folder: CrawlFolder, data_dir: str) -> SavedTable:
     return folder.master
 
 
-def new_rows(stored: DataFrame, candidates: DataFrame, order: Order, run: str) -> DataFrame:
-    """The first candidate for each url that is not stored, ready to be saved by ``run``."""
-    unseen = merging.unseen_listings(candidates, order, stored)
+def new_rows(stored: DataFrame, listings: DataFrame, order: Order, run: str) -> DataFrame:
+    """Those of ``listings`` (one per url) that are not stored, ready to be saved by ``run``."""
+    unseen = merging.unseen(listings, stored)
     return merging.with_next_row_ids(unseen, order, stored).withColumn("added_by", F.lit(run))
 
 
 def add_listings(master: SavedTable, candidates: DataFrame, order: Order, run: str) -> None:
     """Append the first candidate, in ``order``, for each url that the master lacks."""
-    master.append(new_rows(master.read(), candidates, order, run))
+    master.append(new_rows(master.read(), merging.first_candidates(candidates, order), order, run))
 
 
 def add_page_codes(master: SavedTable, pages: DataFrame, run: str) -> None:
     """Give each pending listing the codes, or sentinels, of its latest fetched page."""
-    coded = merging.overwritten_rows(master.read().where(is_pending()), latest_page_codes(pages))
+    pending = master.read().where(is_pending())
+    coded = merging.overwritten_rows(pending, latest_page_codes(worth_reading(pages, pending)))
     master.upsert(coded.withColumn("coded_by", F.lit(run)))
 
 

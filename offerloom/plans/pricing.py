@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from offerloom.operators import history, pricing
 from offerloom.operators.clipping import clipped_prices
-from offerloom.operators.master import unseen_listings
+from offerloom.operators.master import first_candidates, unseen
 from offerloom.schemas import DOUBLE, LONG, STRING, schema_of
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.tables import SIGHTINGS, read_listings
@@ -79,8 +79,8 @@ def incremental_fair_prices(
         statistics.replace(start.withColumns({"n_added": F.lit(0), "update_no": F.lit(0)}))
 
     update_no = (statistics.read().agg(F.max("update_no")).first()[0] or 0) + 1
-    unseen = unseen_listings(SIGHTINGS.read(spark, data_dir), ["sighting_id"], counted.read())
-    counted.append(unseen.withColumn("update_no", F.lit(update_no)))
+    firsts = first_candidates(SIGHTINGS.read(spark, data_dir), ["sighting_id"])
+    counted.append(unseen(firsts, counted.read()).withColumn("update_no", F.lit(update_no)))
 
     added = pricing.mergeable_statistics(counted.read().where(F.col("update_no") == update_no))
     statistics.upsert(_fold_in(added, statistics.read()).withColumn("update_no", F.lit(update_no)))

@@ -12,6 +12,9 @@ from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.csv_files import read_csv_files
 from offerloom.sources.files import Location
 
+# The usual size of a Parquet row group, the least that one task reads.
+_ROW_GROUP = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -41,12 +44,13 @@ class InputTable:
         return Location(spark, data_dir) / f"{self.name}.parquet"
 
     def _spread(self, rows: DataFrame, location: Location) -> DataFrame:
-        """Deal the documents of a lone file out to all cores: it may be a single row group.
+        """Deal out the documents of a lone file that has too few row groups to occupy all cores.
 
-        Folders of files are parsed where they are read, so their documents are never shuffled.
+        Larger tables are parsed where they are read, so their documents are never shuffled.
         """
-        if self.has_documents and location.is_file():
-            return rows.repartition(location.spark.sparkContext.defaultParallelism)
+        n_cores = location.spark.sparkContext.defaultParallelism
+        if self.has_documents and location.is_file() and location.size() < n_cores * _ROW_GROUP:
+            return rows.repartition(n_cores)
         return rows
 
 

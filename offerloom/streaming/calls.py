@@ -38,7 +38,7 @@ def cursor_state_stream(
     states = folder.table("search_states", _STATES, key=["search_id"])
 
     def save(batch: DataFrame) -> None:
-        calls.append(batch)
+        calls.append(responses.once_per_response(batch))
         touched = responses.once_per_response(calls.read_matching(batch, ["search_id"]))
         states.upsert(search_states(materialize(touched)))
 

@@ -44,8 +44,8 @@ def autosave_ingest_stream(
         is_earlier = F.struct(*ITEM_ORDER) < F.col("source")
         earlier = lookup(found, known.dropna(), ["url"]).where(is_earlier)
         if not earlier.isEmpty():
-            master.upsert(first_per_key(earlier, ["url"], ITEM_ORDER))
-        unseen = merging.unseen_listings(found, ITEM_ORDER, known)
+            master.upsert(merging.first_candidates(earlier, ITEM_ORDER))
+        unseen = merging.unseen(merging.first_candidates(found, ITEM_ORDER), known)
         master.append(merging.with_next_row_ids(unseen, ITEM_ORDER, stored))
 
     responses = of_search(RESPONSES.read_stream(spark, data_dir, files_per_save), mode=CURSOR)

@@ -26,7 +26,7 @@ _PAIRS = schema_of(
     delay_seconds=LONG,
     seen_at=TIMESTAMP,
 )
-_PAIR_KEY = ("sighting_id", "page_id")
+_IDS = ("sighting_id", "page_id")
 _MAX_DELAY = "INTERVAL 24 HOURS"
 
 
@@ -45,17 +45,17 @@ def sighting_codes_stream(
     """
     folder = CrawlFolder(spark, output_dir)
     events = folder.table("pairing_events", _EVENTS)
-    pairs = folder.table("sighting_codes", _PAIRS, key=_PAIR_KEY)
+    pairs = folder.table("sighting_codes", _PAIRS, key=_IDS)
 
     def save(batch: DataFrame) -> None:
         # The bound lets the scans skip the files that are too old to matter.
         since = batch.agg(F.min("at") - F.expr(_MAX_DELAY)).scalar()
         earlier = materialize(events.read_matching(batch, ["url"]).where(F.col("at") >= since))
-        fresh = materialize(batch.subtract(earlier))
+        fresh = materialize(lookup(batch.distinct(), earlier, _IDS, "left_anti"))
         found = _pairs(fresh, fresh.union(earlier)).union(_pairs(earlier, fresh))
         # Pairs are saved before their events. A replay finds them again, and leaves them out.
         written = pairs.read_matching(batch, ["url"]).where(F.col("seen_at") >= since)
-        pairs.append(lookup(found, written, _PAIR_KEY, "left_anti"))
+        pairs.append(lookup(found, written, _IDS, "left_anti"))
         events.append(fresh)
 
     sightings = SIGHTINGS.read_stream(spark, data_dir, files_per_save).where(is_pending())

@@ -91,7 +91,8 @@ def test_a_code_that_leads_nowhere_can_win_on_title_and_ean_together(spark):
 
 def assert_finds_every_similar_title(result, rows: list[dict]) -> None:
     words = {
-        row["url"]: frozenset(re.findall(r"\S+", (row["title"] or "").lower(), re.A)) for row in rows
+        row["url"]: frozenset(re.findall(r"\S+", (row["title"] or "").lower(), re.A))
+        for row in rows
     }
     codes = {row["url"]: row["upc"] for row in rows if is_code(row["upc"])}
     offered = {words[url] for url in codes}

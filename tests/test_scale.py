@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from offerloom.jobs import JOBS
 from offerloom.operators import ordered
 from offerloom.operators.keyed import lookup
+from offerloom.operators.pages import worth_reading
 from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import read_listings
-from tests.builders import listing, write_tables
+from tests.builders import frame, listing, write_tables
+from tests.compare import rows_of
 
 N_ROWS = 120_000
 
@@ -74,6 +76,13 @@ def test_every_window_by_key_is_thinned_before_its_shuffle(spark, data, capsys,
     assert len(re.findall("WindowGroupLimit .*Partial", plan)) == plan.count("Window [") > 0
 
 
+def test_pages_are_thinned_by_a_broadcast_only_while_the_listings_are_few(spark):
+    pages = frame(spark, [("a",), ("b",), ("c",)], "url string")
+    pending = frame(spark, [("a",), (None,)], "url string")
+    assert rows_of(worth_reading(pages, pending, max_urls=2)) == [("a",)]
+    assert worth_reading(pages, pending, max_urls=1) is pages
+
+
 def test_only_the_needed_columns_and_rows_are_read(spark, data, capsys):
     prices = plan_of(JOBS["fair_prices"](spark, data), capsys)
     assert "ReadSchema: struct<row_id:bigint,upc:string,url:string,price:double>" in prices
