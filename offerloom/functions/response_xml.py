@@ -41,7 +41,7 @@ _OPTIONS = {
 # ``from_xml`` stops reading where the root element ends, so it would accept a body with junk or a
 # second document after it. This pattern finds that end and lets nothing of substance follow.
 _ASIDE = r"<!--.*?-->|<\?.*?\?>"
-_PROLOG = rf"(?:[^<]++|{_ASIDE}|<!)*+"
+_PROLOG = rf"(?:[^<]++|{_ASIDE}|<!(?!--))*+"
 _ROOT_TAG = r"""<([^\s/>]++)(?:"[^"]*+"|'[^']*+'|[^/>])*+"""
 _ROOT_CONTENT = rf"(?:[^<]++|<(?![!?]|/\1\s*>)|<!\[CDATA\[.*?\]\]>|{_ASIDE})*+"
 _ONE_ROOT = rf"(?s){_PROLOG}{_ROOT_TAG}(?:/>|>{_ROOT_CONTENT}</\1\s*>)(?:\s++|{_ASIDE})*+"

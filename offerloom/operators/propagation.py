@@ -31,11 +31,13 @@ def propagate_codes(listings: DataFrame) -> DataFrame:
     voters = linked.where(has_code).withColumn("count", F.lit(1))
     waiting = linked.where(~has_code).groupBy(*_GROUP).count()
     decided = []
+    tally = _tally(voters, waiting)
     for pass_no in count(1):
-        outcome = materialize(_elect(waiting, voters))
+        outcome = materialize(_elect(waiting, tally))
         voters, waiting = outcome.where(has_code), outcome.where(~has_code).select(*_GROUP, "count")
         decided.append(voters.withColumn("round_no", F.lit(pass_no)))
-        if not _can_reach(voters, waiting):
+        tally = _tally(voters, waiting)
+        if tally.isEmpty():
             break
     return lookup(linked.where(~has_code).drop("upc"), union_all(decided), _GROUP).select(
         "url", F.col("upc").alias("inferred_upc"), "round_no", "n_votes"
@@ -46,9 +48,11 @@ def _per_link(groups: DataFrame) -> DataFrame:
     return groups.withColumn("link", F.explode(F.array_compact(F.array(*_GROUP))))
 
 
-def _can_reach(voters: DataFrame, waiting: DataFrame) -> bool:
-    voted_links = _per_link(voters).select("link").distinct()
-    return not lookup(_per_link(waiting), voted_links, ["link"], "left_semi").isEmpty()
+def _tally(voters: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The ``votes`` for each code under each link that some waiting group has."""
+    votes = _per_link(voters).groupBy("link", "upc").agg(F.sum("count").alias("votes"))
+    awaited = _per_link(waiting).select("link").distinct()
+    return materialize(lookup(votes, awaited, ["link"], "left_semi"))
 
 
 def _candidate(votes: Column) -> Column:
@@ -56,15 +60,13 @@ def _candidate(votes: Column) -> Column:
     return F.struct((-votes).alias("deficit"), "upc")
 
 
-def _elect(waiting: DataFrame, voters: DataFrame) -> DataFrame:
+def _elect(waiting: DataFrame, tally: DataFrame) -> DataFrame:
     """Each waiting group with its winning ``upc`` and ``n_votes``, both null without votes.
 
     The winner leads under the title, leads under the EAN, or has votes under both. Only the last
     case needs a list of codes, and the shorter of the two is taken, so a title or an EAN that is
     shared by very many products is not spelled out for each group.
     """
-    tally = _per_link(voters).groupBy("link", "upc").agg(F.sum("count").alias("votes"))
-    tally = materialize(tally)
     polls = tally.groupBy("link").agg(
         F.struct(
             F.count("*").alias("n_codes"), "link", F.min(_candidate(F.col("votes"))).alias("leader")

@@ -1,6 +1,7 @@
 """The properties of plans that keep jobs fast when tables are huge and one key is hot."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from offerloom.operators.pages import worth_reading
 from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import read_listings
 from tests.builders import frame, listing, write_tables
-from tests.compare import rows_of
+from tests.compare import SQL, assert_matches_sql, rows_of
 
 N_ROWS = 120_000
 
@@ -76,6 +77,20 @@ def test_every_window_by_key_is_thinned_before_its_shuffle(spark, data, capsys,
     assert len(re.findall("WindowGroupLimit .*Partial", plan)) == plan.count("Window [") > 0
 
 
+@pytest.mark.parametrize("name", ["append_new_listings", "listing_price_history"])
+def test_results_survive_the_loss_of_shuffle_output(spark, many_partitions, crawl_data, name):
+    environment = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            lambda: assert_matches_sql(JOBS[name](spark, crawl_data), SQL[name], crawl_data)
+        )
+        # What the scheduler does when an executor dies, one time fewer than a stage may fail.
+        for _ in range(3):
+            wait([job], timeout=0.7)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        job.result()
+
+
 def test_pages_are_thinned_by_a_broadcast_only_while_the_listings_are_few(spark):
     pages = frame(spark, [("a",), ("b",), ("c",)], "url string")
     pending = frame(spark, [("a",), (None,)], "url string")
