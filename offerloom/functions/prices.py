@@ -5,9 +5,9 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerloom.functions.text import captured
+from offerloom.functions.text import matches
 
-_AMOUNT = r"\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+"
+_AMOUNT = r"\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+"
 
 
 def is_finite(price: Column | str) -> Column:
@@ -16,10 +16,10 @@ def is_finite(price: Column | str) -> Column:
     return price.between(-sys.float_info.max, sys.float_info.max)
 
 
-def parse_amount(text: Column | str) -> Column:
+def parse_amount(text: Column) -> Column:
     """The finite number that the text spells in decimal notation, or null.
 
     A bare cast would also accept ``10d``, ``NaN`` and ``Infinity``.
     """
-    amount = captured(text, _AMOUNT).cast("double")
-    return F.when(is_finite(amount), amount)
+    amount = text.try_cast("double")
+    return F.when(matches(text, _AMOUNT) & (F.abs(amount) <= sys.float_info.max), amount)

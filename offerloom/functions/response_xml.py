@@ -1,6 +1,7 @@
 """The XML body of a search response: its items, their fields and the reported total."""
 
 from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,29 +70,36 @@ def total_entries(document: Column) -> Column:
 
 
 def items(document: Column) -> Column:
-    """The item elements directly under the root; none if the body was not well-formed."""
-    return F.coalesce(F.when(is_well_formed(document), document["item"]), F.array())
+    """The items directly under the root; none if the body was not well-formed.
 
+    Each is a struct of its ``item_no`` and the ``ITEM_FIELDS`` as written, null if absent or blank.
+    """
 
-def item_field(item: Column, name: str) -> Column:
-    """The text of one of ``ITEM_FIELDS`` as written; null if it is absent or blank."""
-    leaf = reduce(lambda parent, child: parent[child], ITEM_FIELDS[name].split("/"), item)
-    return F.when(has_content(leaf), leaf)
+    def field(element: Column, path: str) -> Column:
+        leaf = reduce(getitem, path.split("/"), element)
+        return F.when(has_content(leaf), leaf)
+
+    def flatten(element: Column, index: Column) -> Column:
+        fields = (field(element, path).alias(name) for name, path in ITEM_FIELDS.items())
+        return F.struct((index + 1).alias("item_no"), *fields)
+
+    elements = F.when(is_well_formed(document), document["item"])
+    return F.coalesce(F.transform(elements, flatten), F.array())
 
 
 def total_price(item: Column) -> Column:
     """Price plus shipping, which is free if not stated; null if either is no number."""
-    shipping = F.coalesce(item_field(item, "shipping_text"), F.lit("0"))
-    return parse_amount(item_field(item, "price_text")) + parse_amount(shipping)
+    shipping = F.coalesce(item["shipping_text"], F.lit("0"))
+    return parse_amount(item["price_text"]) + parse_amount(shipping)
 
 
 def item_defect(item: Column) -> Column:
     """The first reason why an item cannot become a listing, or null if it can."""
-    price, shipping = item_field(item, "price_text"), item_field(item, "shipping_text")
+    price, shipping = item["price_text"], item["shipping_text"]
     return (
         F.when(price.isNull(), "no_price")
-        .when(item_field(item, "title").isNull(), "no_title")
-        .when(item_field(item, "url").isNull(), "no_url")
+        .when(item["title"].isNull(), "no_title")
+        .when(item["url"].isNull(), "no_url")
         .when(parse_amount(price).isNull(), "bad_price")
         .when(shipping.isNotNull() & parse_amount(shipping).isNull(), "bad_shipping")
     )

@@ -14,9 +14,9 @@ def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(rf"\A(?:{pattern})\z"), group), 0)
 
 
-def has_content(text: Column | str) -> Column:
-    """Whether the text holds more than white space."""
-    return F.rlike(text, F.lit(r"\S"))
+def has_content(text: Column) -> Column:
+    """Whether the text holds more than white space. Mostly its first byte settles that."""
+    return (text >= "!") | text.rlike(r"\S")
 
 
 def words(text: Column | str) -> Column:

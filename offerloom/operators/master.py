@@ -53,7 +53,7 @@ def first_candidates(candidates: DataFrame, order: Order) -> DataFrame:
 
 
 def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows whose url is not in ``known``, which has each url once."""
+    """The rows whose url is not in ``known``, which may have a url a few times at most."""
     return lookup(rows, known.select("url"), ["url"], "left_anti")
 
 

@@ -97,7 +97,7 @@ def scrape_queue(listings: DataFrame, pages: DataFrame, scrape_results: DataFram
 
 def distinct_searches(terms: DataFrame) -> DataFrame:
     """Each wanted search once, as written, without those that have a blank key."""
-    return terms.where(has_content("query_key")).select(*SEARCH_KEY).distinct()
+    return terms.where(has_content(F.col("query_key"))).select(*SEARCH_KEY).distinct()
 
 
 def last_page() -> Column:

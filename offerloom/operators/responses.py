@@ -56,12 +56,11 @@ def once_per_response(rows: DataFrame) -> DataFrame:
 
 def raw_items(unpacked: DataFrame) -> DataFrame:
     """One row per item, with its fields as written."""
-    fields = (xml.item_field(F.col("item"), name).alias(name) for name in xml.ITEM_FIELDS)
-    return _one_row_per_item(unpacked).select(*ITEM_ORDER, *fields)
+    return unpacked.select("response_id", F.inline("items"))
 
 
 def listing_rows(unpacked: DataFrame, strict: bool | Column = False) -> DataFrame:
-    """One row per usable item, with the listing columns and ``listing_type`` added.
+    """One row per usable item, with the listing columns and ``item_no`` added.
 
     Lenient reading needs a response with a total and fills in missing seller details and
     conditions. Strict reading needs no total but drops the items that lack such a detail.
@@ -69,39 +68,39 @@ def listing_rows(unpacked: DataFrame, strict: bool | Column = False) -> DataFram
     """
     item = F.col("item")
     strict = F.lit(strict)
-    field = {name: xml.item_field(item, name) for name in xml.ITEM_FIELDS}
-    has_details = F.concat(*(field[name] for name in _DETAILS)).isNotNull()
+    has_details = F.concat(*(item[name] for name in _DETAILS)).isNotNull()
     searched_code = F.when(F.col("query_kind") == UPC, F.col("query_key"))
     looked_up = F.when(F.col("search_mode") == LOOKUP, sentinels.LOOKED_UP)
     listing = {
         "upc": searched_code.otherwise(sentinels.NO_UPC),
-        "url": F.lower(field["url"]),
+        "url": F.lower(item["url"]),
         "price": xml.total_price(item),
-        "title": F.lower(field["title"]),
-        **{name: F.coalesce(field[name], F.lit(sentinels.UNFOUND)) for name in _DETAILS},
-        "seller": F.coalesce(field["seller"], F.lit(sentinels.NO_STORE)),
+        "title": F.lower(item["title"]),
+        **{name: F.coalesce(item[name], F.lit(sentinels.UNFOUND)) for name in _DETAILS},
+        "seller": F.coalesce(item["seller"], F.lit(sentinels.NO_STORE)),
         "ean": F.lit(sentinels.BLANK),
         "url_check": looked_up.otherwise(sentinels.BLANK),
-        "listing_type": field["listing_type"],
+        "item_no": item["item_no"],
     }
     answered = unpacked.where(strict | F.isnotnull("total_entries"))
     return (
-        _one_row_per_item(answered.withColumn("captured_at", to_minute("captured_at")))
+        answered.withColumn("captured_at", to_minute("captured_at"))
+        .withColumn("item", F.explode("items"))
         .where(xml.item_defect(item).isNull() & (~strict | has_details))
         .withColumns(listing)
-        .drop("item")
+        .drop("items", "item")
     )
 
 
 def with_offers(unpacked: DataFrame) -> DataFrame:
     """Replace ``items`` by ``offers``: a few facts about each item that lenient reading keeps."""
 
-    def offer(item: Column, index: Column) -> Column:
+    def offer(item: Column) -> Column:
         facts = F.struct(
-            (index + 1).alias("item_no"),
-            F.lower(xml.item_field(item, "url")).alias("url"),
+            item["item_no"].alias("item_no"),
+            F.lower(item["url"]).alias("url"),
             xml.total_price(item).alias("price"),
-            xml.item_field(item, "listing_type").alias("listing_type"),
+            item["listing_type"].alias("listing_type"),
         )
         return F.when(F.isnotnull("total_entries") & xml.item_defect(item).isNull(), facts)
 
@@ -129,21 +128,20 @@ def rejects(responses: DataFrame) -> DataFrame:
         .when(~xml.is_well_formed(F.col("document")), "malformed")
         .when(F.isnull("total_entries"), "no_total")
     )
-    judged = _parsed(responses).select(
+    entries = _parsed(responses).select(
         "response_id",
         *SEARCH_KEY,
         failure.alias("failure"),
-        F.when(failure.isNotNull(), F.col("body")).alias("body"),
-        F.when(failure.isNull(), F.col("items")).alias("items"),
+        "body",
+        F.explode_outer(F.when(F.isnotnull("total_entries"), F.col("items"))).alias("item"),
     )
-    rows = judged.select("*", F.posexplode_outer("items").alias("position", "item")).select(
+    is_item = F.isnotnull("item")
+    rows = entries.select(
         "response_id",
-        F.coalesce(F.col("position") + 1, F.lit(0)).alias("item_no"),
+        F.coalesce("item.item_no", F.lit(0)).alias("item_no"),
         *SEARCH_KEY,
-        F.when(F.isnull("position"), F.col("failure"))
-        .otherwise(xml.item_defect(F.col("item")))
-        .alias("reason"),
-        F.coalesce("body", F.to_json("item")).alias("raw"),
+        F.when(is_item, xml.item_defect(F.col("item"))).otherwise(F.col("failure")).alias("reason"),
+        F.when(is_item, F.to_json("item")).otherwise(F.col("body")).alias("raw"),
     )
     return rows.where(F.isnotnull("reason")).dropDuplicates(list(ITEM_ORDER))
 
@@ -178,8 +176,3 @@ def _parsed(responses: DataFrame) -> DataFrame:
     return with_costly_column(responses, "document", xml.parse_body("body")).withColumns(
         {"total_entries": xml.total_entries(document), "items": xml.items(document)}
     )
-
-
-def _one_row_per_item(unpacked: DataFrame) -> DataFrame:
-    rows = unpacked.select("*", F.posexplode("items").alias("item_no", "item")).drop("items")
-    return rows.withColumn("item_no", F.col("item_no") + 1)

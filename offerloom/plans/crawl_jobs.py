@@ -37,6 +37,9 @@ from offerloom.schemas import CODE_COLUMNS, LISTING_COLUMNS, LONG, STRING, TIMES
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.tables import PAGES, RESPONSES, SEARCH_TERMS
 
+# Where the first of two runs ends unless another time is given.
+DEFAULT_STOP = datetime(2024, 4, 15)
+
 # What is kept of a listing that a search has found.
 _FOUND_COLUMNS = (*LISTING_COLUMNS, *ITEM_ORDER, "query_key", "page_no")
 
@@ -54,7 +57,7 @@ def keyword_crawl_job(
         master = open_master(folder, data_dir)
         found = _found(of_search(RESPONSES.read(spark, data_dir), KEYWORD, CURSOR))
         staged = folder.publish("staging", first_candidates(found, ITEM_ORDER))
-        master.append(new_rows(master.read(), staged, ITEM_ORDER, run))
+        master.append(new_rows(master, staged, ITEM_ORDER, run))
         add_page_codes(master, PAGES.read(spark, data_dir), run)
     return master.read().select(*LISTING_COLUMNS, _done_by("added_by", run).alias("is_new"))
 
@@ -142,7 +145,7 @@ def resume_enrichment_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stopped_at: datetime = datetime(2024, 4, 15),
+    stopped_at: datetime = DEFAULT_STOP,
 ) -> DataFrame:
     """Add codes in two runs, up to a stop and after it, and tell which run settled each listing.
 

@@ -67,10 +67,9 @@ def refresh_master_latest(
     folder = CrawlFolder(spark, output_dir)
     with folder.run("refresh_master") as run:
         master = open_master(folder, data_dir)
-        stored = master.read()
         latest = materialize(merging.latest_sightings(SIGHTINGS.read(spark, data_dir)))
-        updates = merging.refreshed_rows(stored, latest).withColumn("updated_by", F.lit(run))
-        master.upsert(union_all([updates, new_rows(stored, latest, _ARRIVAL_ORDER, run)]))
+        updates = merging.refreshed_rows(master.read(), latest).withColumn("updated_by", F.lit(run))
+        master.upsert(union_all([updates, new_rows(master, latest, _ARRIVAL_ORDER, run)]))
     outcome = (
         F.when(F.col("added_by") == run, "inserted")
         .when(F.col("updated_by") == run, "updated")

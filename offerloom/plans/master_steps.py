@@ -30,15 +30,16 @@ def open_master(folder: CrawlFolder, data_dir: str) -> SavedTable:
     return folder.master
 
 
-def new_rows(stored: DataFrame, listings: DataFrame, order: Order, run: str) -> DataFrame:
+def new_rows(master: SavedTable, listings: DataFrame, order: Order, run: str) -> DataFrame:
     """Those of ``listings`` (one per url) that are not stored, ready to be saved by ``run``."""
+    stored = master.read_unmerged()
     unseen = merging.unseen(listings, stored)
     return merging.with_next_row_ids(unseen, order, stored).withColumn("added_by", F.lit(run))
 
 
 def add_listings(master: SavedTable, candidates: DataFrame, order: Order, run: str) -> None:
     """Append the first candidate, in ``order``, for each url that the master lacks."""
-    master.append(new_rows(master.read(), merging.first_candidates(candidates, order), order, run))
+    master.append(new_rows(master, merging.first_candidates(candidates, order), order, run))
 
 
 def add_page_codes(master: SavedTable, pages: DataFrame, run: str) -> None:

@@ -91,6 +91,10 @@ class SavedTable:
         untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(newest.select(*self.schema.names))
 
+    def read_unmerged(self) -> DataFrame:
+        """Like :meth:`read`, but superseded and deleted rows may be there too. Never shuffles."""
+        return self._scan(current_saves(self.location), self.schema)
+
     def read_matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The saved rows that agree with some of ``rows`` in ``on``, by default the key."""
         on = on or self.key

@@ -28,8 +28,10 @@ def autosave_ingest_stream(
 ) -> DataFrame:
     """Add the listings of cursor searches to the master as their responses arrive.
 
-    A url gets the row of its lowest ``response_id``, even if that arrives after another. Returns
-    the saved master, with the ``response_id`` of the rows that this stream added.
+    It saves after every ``files_per_save`` files, which is every 500 responses for a crawler that
+    stores one per file, and once more for the remainder. A url gets the row of its lowest
+    ``response_id``, even if that arrives after another. Returns the saved master, with the
+    ``response_id`` of the rows that this stream added.
     """
     folder = CrawlFolder(spark, output_dir)
     master = open_master(folder, data_dir)
@@ -39,14 +41,13 @@ def autosave_ingest_stream(
         # A row that another job has since coded or refreshed is no longer this stream's to replace.
         is_untouched = is_ours & F.coalesce("coded_by", "updated_by").isNull()
         source = F.when(is_untouched, F.struct(*ITEM_ORDER)).alias("source")
-        stored = master.read()
         known = materialize(master.read_matching(found).select("url", "row_id", source))
         is_earlier = F.struct(*ITEM_ORDER) < F.col("source")
         earlier = lookup(found, known.dropna(), ["url"]).where(is_earlier)
         if not earlier.isEmpty():
             master.upsert(merging.first_candidates(earlier, ITEM_ORDER))
         unseen = merging.unseen(merging.first_candidates(found, ITEM_ORDER), known)
-        master.append(merging.with_next_row_ids(unseen, ITEM_ORDER, stored))
+        master.append(merging.with_next_row_ids(unseen, ITEM_ORDER, master.read_unmerged()))
 
     responses = of_search(RESPONSES.read_stream(spark, data_dir, files_per_save), mode=CURSOR)
     found = listing_rows(unpack(responses)).select(

@@ -135,6 +135,38 @@ def test_page_text(spark):
     check(spark, markup.html_to_text, cases, "binary")
 
 
+def _strip_by_hand(html: str) -> str:
+    """Remove markup by walking through the page."""
+    lower, kept, place = html.lower(), "", 0
+
+    def after(end: str, start: int) -> int:
+        return lower.index(end, start) + len(end) if end in lower[start:] else len(html)
+
+    def is_tag(name: str, start: int) -> bool:
+        end = start + len(name)
+        return lower.startswith(name, start) and lower[end : end + 1] in " \n/>"
+
+    while place < len(html):
+        element = next((name for name in ("script", "style") if is_tag(f"<{name}", place)), None)
+        if lower.startswith("<!--", place):
+            place = after("-->", place + 4)
+        elif element:
+            inside = range(after(">", place), len(html))
+            place = after(">", next((n for n in inside if is_tag(f"</{element}", n)), len(html)))
+        elif re.match("<[a-z/!?]", lower[place:]):
+            place = after(">", place)
+        else:
+            kept, place = kept + html[place], place + 1
+    return kept
+
+
+def test_markup_is_stripped_from_left_to_right(spark):
+    rng = random.Random(18)
+    pieces = [*"<<>> \n/!?aé1", "<!--", "-->", "<script", "</SCRIPT", "<Style>", "</style>", "<p>"]
+    pages = ("".join(rng.choices(pieces, k=14)) for _ in range(5000))
+    check(spark, markup.strip_markup, {page: _strip_by_hand(page) for page in pages})
+
+
 def test_lenient_decoding_agrees_with_python(spark):
     rng = random.Random(1)
     pieces = [b"a", b"0", b"1", b"\x01", b"\xef\xbf\xbd"]
@@ -188,9 +220,7 @@ def test_bodies_are_read_as_an_xml_parser_reads_them(spark):
         documents += [prolog + whole + ending, whole[: rng.randrange(len(whole))]]
 
     def fields(element):
-        return F.array(
-            *(response_xml.item_field(element, name) for name in response_xml.ITEM_FIELDS)
-        )
+        return F.array(*(element[name] for name in response_xml.ITEM_FIELDS))
 
     parsed = response_xml.parse_body("value")
     reading = F.struct(
