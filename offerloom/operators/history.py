@@ -7,7 +7,7 @@ from offerloom import sentinels
 from offerloom.functions.prices import is_finite
 from offerloom.functions.text import matches
 from offerloom.functions.times import week_start
-from offerloom.operators.keyed import lookup, union_all
+from offerloom.operators.keyed import lookup
 from offerloom.operators.ordered import running_max, running_min, running_sum, with_earlier
 from offerloom.operators.pages import FETCH_ORDER, fetch_failed, with_codes
 
@@ -19,10 +19,10 @@ def price_periods(sightings: DataFrame) -> DataFrame:
     Each such boundary looks back at the one before it to describe the period between them.
     """
     url = ["url"]
-    seen = sightings.where(is_finite("price")).select("url", "captured_at", "sighting_id", "price")
-    points = union_all([seen, seen.select("url")]).distinct()
+    sighting_and_mark = F.array(F.struct("captured_at", "sighting_id", "price"), F.lit(None))
+    points = sightings.where(is_finite("price")).select("url", F.inline(sighting_and_mark))
     points = with_earlier(
-        points,
+        points.distinct(),
         url,
         [F.asc_nulls_last("captured_at"), "sighting_id"],
         position=running_sum(F.lit(1)),

@@ -109,8 +109,8 @@ def leads_as_of_capture(listings: DataFrame, rule: LeadRule = DEFAULT_RULE) -> D
     timed = lead_inputs(listings.where(F.isnotnull("captured_at")), "captured_at")
     moments = timed.groupBy(*moment).agg(F.count("*").alias("n"), F.sum("price").alias("total"))
     known = with_earlier(
-        moments, ["upc"], ["captured_at"], n_earlier=running_sum("n"), paid=running_sum("total")
-    ).select(*moment, "n_earlier", F.try_divide("paid", "n_earlier").alias("earlier_mean"))
+        moments, ["upc"], ["captured_at"], n_earlier=running_sum("n"), asked=running_sum("total")
+    ).select(*moment, "n_earlier", F.try_divide("asked", "n_earlier").alias("earlier_mean"))
     trusted = timed.where(rule.is_trusted()).select("url", *moment, "price")
     leads = lookup(trusted, known, moment).where(rule.is_low(mean="earlier_mean"))
     final = timed.groupBy("upc").agg(F.avg("price").alias("final_mean"))

@@ -82,8 +82,8 @@ def within_request_filters(offered: DataFrame, cursors: DataFrame) -> DataFrame:
 def _keyword_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """Join each keyword to the titles that have its rarest word, and check its other words there.
 
-    So a common word costs nothing unless it is all that a keyword has, when every title with it
-    is a match. Where many keywords share their rarest word, the join is on their two rarest.
+    Where many keywords share their rarest word, the join is on their two rarest, so that a title
+    does not meet them all. Keywords with the same words are answered once.
     """
     keywords = searches.withColumn("wanted", F.sort_array(words("query_key")))
     anchors = materialize(_rarest_words(keywords.select("wanted").distinct(), listings))

@@ -5,10 +5,10 @@ for every word that only one of them has, they must share four.
 
 * Two short titles are similar exactly if dropping a few words from each leaves the same words.
   That is an equality join against one coded title per remainder: exhaustive, and without pairs.
-* Long titles have too many ways of dropping words. They meet only if they share one of their
-  rarest words (prefix filtering) *and* a band of MinHash values. The first keeps titles made from
-  one template apart, the second titles stuffed with common words. A pair right at the threshold is
-  missed once in two thousand times, and equal titles never.
+* Long titles have too many ways of dropping words. They meet only if they share a rare word with
+  enough commoner words after it (prefix and positional filtering) *and* a MinHash sketch. The first
+  keeps titles made from one template apart, the second titles stuffed with common words. A pair
+  right at the threshold is missed less than once in a thousand times, and equal titles never.
 
 Below, a *query* is the word set of some uncoded listings and an *offer* that of some coded ones.
 Each is known by the ``row_id`` of its first listing.
@@ -23,11 +23,14 @@ from offerloom.operators.keyed import first_per_key, lookup, union_all
 from offerloom.sources.scratch import materialize
 
 SHARED_PER_ODD_WORD = 4
-# A short title may drop two words at most. A long one is only like titles of this length or more.
-_MAX_SHORT = 3 * (SHARED_PER_ODD_WORD + 1) - 1
-_MIN_LIKE_LONG = 3 * SHARED_PER_ODD_WORD
-_BANDS = 32
-_HASHES_PER_BAND = 7
+# A title is short if it may drop no more than so many words, which makes it 19 words at most.
+_MAX_DROPPED = 3
+_MAX_SHORT = (_MAX_DROPPED + 1) * (SHARED_PER_ODD_WORD + 1) - 1
+# No title with fewer words is like a long one.
+_MIN_LIKE_LONG = (_MAX_DROPPED + 1) * SHARED_PER_ODD_WORD
+# Each sketch holds the lowest hashes of a title's words under one seed.
+_SKETCHES = 32
+_HASHES_PER_SKETCH = 6
 
 
 def similar_coded_listings(listings: DataFrame) -> DataFrame:
@@ -41,11 +44,12 @@ def similar_coded_listings(listings: DataFrame) -> DataFrame:
     )
     titled = materialize(titled.where(F.col("word_set") != ""))
     titles = first_per_key(titled, ["word_set", "coded"], ["row_id"])
-    titles = materialize(titles.withColumn("words", F.split("word_set", " ")))
+    word_list = F.split("word_set", " ")
+    titles = materialize(titles.withColumns({"words": word_list, "size": F.size(word_list)}))
 
-    candidates = [_match_by_remainder(titles.where(F.size("words") <= _MAX_SHORT))]
-    if not titles.where(F.size("words") > _MAX_SHORT).isEmpty():
-        candidates += _match_by_bucket(titles.where(F.size("words") >= _MIN_LIKE_LONG))
+    candidates = [_match_by_remainder(titles.where(F.col("size") <= _MAX_SHORT))]
+    if not titles.where(F.col("size") > _MAX_SHORT).isEmpty():
+        candidates += _match_by_bucket(titles.where(F.col("size") >= _MIN_LIKE_LONG))
     pairs = union_all(rows.select("row_id", "match_row_id") for rows in candidates)
     best = first_per_key(_verify(pairs, titles), ["row_id"], [F.desc("similarity"), "match_row_id"])
     found = lookup(titled.where("NOT coded").select("url", "word_set"), best, ["word_set"])
@@ -59,93 +63,90 @@ def _as_match(offers: DataFrame, *keep: str) -> DataFrame:
 def _verify(pairs: DataFrame, titles: DataFrame) -> DataFrame:
     """The pairs of query and offer that are similar, with both titles and their ``similarity``."""
     offers = _as_match(titles.where("coded"))
-    queries = titles.where("NOT coded").select("row_id", "word_set", "words")
+    queries = titles.where("NOT coded").select("row_id", "word_set", "words", "size")
     n_shared = F.size(F.array_intersect("words", "match_words"))
-    n_odd = F.size("words") + F.size("match_words") - 2 * n_shared
     return (
         lookup(lookup(pairs, offers, ["match_row_id"]), queries, ["row_id"])
-        .where(n_shared >= SHARED_PER_ODD_WORD * n_odd)
-        .withColumn("similarity", n_shared / (n_shared + n_odd))
+        .where(_is_enough(n_shared))
+        .withColumn("similarity", n_shared / (F.col("size") + F.col("match_size") - n_shared))
     )
 
 
+def _is_enough(n_shared: Column) -> Column:
+    """Whether a query and an offer are similar if they share so many words."""
+    return n_shared >= SHARED_PER_ODD_WORD * (F.col("size") + F.col("match_size") - 2 * n_shared)
+
+
 def _n_droppable() -> Column:
     """How many of a title's words a similar title may lack."""
-    return F.floor(F.size("words") / (SHARED_PER_ODD_WORD + 1)).cast("int")
+    return F.floor(F.col("size") / (SHARED_PER_ODD_WORD + 1)).cast("int")
 
 
 def _match_by_remainder(titles: DataFrame) -> DataFrame:
     """Matches among short titles. Of the offers with one remainder, the shortest is most alike."""
     remainders = _remainders(titles)
-    shortest = first_per_key(remainders.where("coded"), ["remainder"], ["n_dropped", "row_id"])
-    n_odd = F.col("n_dropped") + F.col("match_n_dropped")
+    shortest = first_per_key(remainders.where("coded"), ["remainder"], ["size", "row_id"])
     met = lookup(remainders.where("NOT coded"), _as_match(shortest, "remainder"), ["remainder"])
-    return met.where(F.col("n_kept") >= SHARED_PER_ODD_WORD * n_odd)
+    return met.where(_is_enough(F.col("n_kept")))
 
 
 def _remainders(titles: DataFrame) -> DataFrame:
-    """One row for each way of dropping up to two words, as far as a title may.
+    """One row for each way of dropping as many words as a title may, or fewer.
 
-    A remainder is the XOR of its words' 64-bit hashes. Place -1 stands for dropping nothing.
+    A remainder is the XOR of its words' 64-bit hashes. Words are dropped from right to left, and
+    ``place`` -1 stands for dropping no more.
     """
-    first, second = F.col("first"), F.col("second")
-
-    def places_below(end: Column, n_dropped: int) -> Column:
-        last = F.when((_n_droppable() >= n_dropped) & (end > 0), end - 1).otherwise(-1)
-        return F.explode(F.sequence(F.lit(-1), last))
-
-    def hash_at(place: Column) -> Column:
-        return F.when(place >= 0, F.xxhash64(F.get("words", place))).otherwise(0)
-
-    nothing = F.lit(0).cast("bigint")
+    nothing, place = F.lit(0).cast("bigint"), F.col("place")
     whole = F.aggregate("words", nothing, lambda rest, word: rest.bitwiseXOR(F.xxhash64(word)))
-    remainder = F.col("whole").bitwiseXOR(hash_at(first)).bitwiseXOR(hash_at(second))
-    n_dropped = (first >= 0).cast("int") + (second >= 0).cast("int")
-    return (
-        titles.withColumn("whole", whole)
-        .withColumn("first", places_below(F.size("words"), 1))
-        .withColumn("second", places_below(first, 2))
-        .select(
-            "row_id",
-            "coded",
-            remainder.alias("remainder"),
-            n_dropped.alias("n_dropped"),
-            (F.size("words") - n_dropped).alias("n_kept"),
-        )
-    )
+    dropped = F.when(place >= 0, F.xxhash64(F.get("words", place))).otherwise(nothing)
+    after_drop = {
+        "remainder": F.col("remainder").bitwiseXOR(dropped),
+        "n_kept": F.col("n_kept") - (place >= 0).cast("int"),
+    }
+    rows = titles.withColumns({"remainder": whole, "n_kept": F.col("size"), "place": F.col("size")})
+    for n_dropped in range(_MAX_DROPPED):
+        last = F.when((n_dropped < _n_droppable()) & (place > 0), place - 1).otherwise(-1)
+        rows = rows.withColumn("place", F.explode(F.sequence(F.lit(-1), last)))
+        rows = rows.withColumns(after_drop)
+    return rows.select("row_id", "coded", "size", "remainder", "n_kept")
 
 
 def _match_by_bucket(titles: DataFrame) -> list[DataFrame]:
     """Candidate pairs for long titles.
 
-    Each query first tries one offer per bucket, which settles groups of near copies in linear
-    time. Only the queries that are still without a match meet their buckets' other offers.
+    A bucket's offers are shelved by their size and by how many words they have from the rare one
+    on. Titles share no more than that, so a query rules out whole shelves. It then tries one offer
+    of each other shelf, which settles groups of near copies in linear time. Only the queries that
+    are still without a match meet the rest of their shelves.
     """
-
-    def meet(queries: DataFrame, offers: DataFrame) -> DataFrame:
-        return lookup(queries, offers, ["bucket"]).select("row_id", "match_row_id").distinct()
-
     buckets = materialize(_buckets(titles))
     queries, offers = buckets.where("NOT coded"), _as_match(buckets.where("coded"), "bucket")
-    samples = first_per_key(offers, ["bucket"], ["match_row_id"])
-    quick = materialize(_verify(meet(queries, samples), titles).select("row_id", "match_row_id"))
-    return [quick, meet(lookup(queries, quick, ["row_id"], "left_anti"), offers)]
+    shelf, pair = ["bucket", "match_size", "match_n_left"], ["row_id", "match_row_id"]
+    samples = first_per_key(offers, shelf, ["match_row_id"])
+    may_match = _is_enough(F.least("n_left", "match_n_left"))
+    visits = materialize(lookup(queries, samples, ["bucket"]).where(may_match))
+    quick = materialize(_verify(visits.select(*pair).distinct(), titles).select(*pair))
+    unmatched = lookup(visits.select("row_id", *shelf), quick, ["row_id"], "left_anti")
+    return [quick, lookup(unmatched, offers, shelf).select(*pair).distinct()]
 
 
 def _buckets(titles: DataFrame) -> DataFrame:
-    """One row for each combination of a title's rarest words with its MinHash bands."""
-
-    def min_hash(seed: Column) -> Column:
-        return F.array_min(F.transform("words", lambda word: F.xxhash64(word, "band", seed)))
-
-    entries = titles.select("row_id", "coded", F.explode("words").alias("word"))
+    """One row for each combination of a title's rarest words with its sketches."""
+    entries = titles.select("row_id", "coded", "size", F.explode("words").alias("word"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    hashes = F.transform("words", lambda word: F.xxhash64("seed", word))
     return (
         lookup(entries, entries.groupBy("word").count(), ["word"])
-        .groupBy("row_id", "coded")
+        .groupBy("row_id", "coded", "size")
         .agg(by_rarity.alias("words"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .withColumn("minima", F.transform(F.sequence(F.lit(1), F.lit(_HASHES_PER_BAND)), min_hash))
-        .withColumn("rare_word", F.explode(F.slice("words", 1, _n_droppable() + 1)))
-        .select("row_id", "coded", F.xxhash64("rare_word", "minima").alias("bucket"))
+        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_SKETCHES))))
+        .withColumn("sketch", F.slice(F.sort_array(hashes), 1, _HASHES_PER_SKETCH))
+        .select("*", F.posexplode(F.slice("words", 1, _n_droppable() + 1)).alias("place", "word"))
+        .select(
+            "row_id",
+            "coded",
+            "size",
+            (F.col("size") - F.col("place")).alias("n_left"),
+            F.xxhash64("word", "sketch").alias("bucket"),
+        )
     )

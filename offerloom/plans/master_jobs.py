@@ -22,6 +22,7 @@ def first_run_master(
     master = folder.master
     with folder.run("first_run") as run:
         if not master.exists():
+            # Before its first save a table reads as empty, with all its columns.
             master.replace(master.read())
         add_listings(master, SIGHTINGS.read(spark, data_dir), _ARRIVAL_ORDER, run)
     return master.read().select(*LISTING_COLUMNS)

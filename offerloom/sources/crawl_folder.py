@@ -44,6 +44,7 @@ class CrawlFolder:
         finished = self.location / "runs" / job
         name = f"{job}-{len(finished.names()) + 1}"
         yield name
+        self.master.compact_if_fragmented()
         (finished / name).touch()
 
     @contextmanager

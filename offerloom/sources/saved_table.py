@@ -140,5 +140,5 @@ class SavedTable:
     def _scan(self, saves: list[Save], schema: StructType) -> DataFrame:
         spark = self.location.spark
         if not saves:
-            return conform(spark.range(0).select(), schema).limit(0)
+            return conform(spark.range(0).select(), schema).where(F.lit(False))
         return spark.read.schema(schema).parquet(*(save.location.path for save in saves))

@@ -119,7 +119,7 @@ def test_similar_titles_of_every_length_around_the_threshold(spark, many_partiti
     rows = [listing("none", upc=None, title=None)]
     rows += [listing("blank", upc="", title=" "), listing("blank, coded", title=" ")]
     for family in range(500):
-        shared = rng.sample(vocabulary, rng.randint(1, 26))
+        shared = rng.sample(vocabulary, rng.randint(1, 32))
         for member, upc in enumerate([UPC_A, UPC_B, "no upc"]):
             title = " ".join(shared + rng.sample(vocabulary, rng.randrange(5)))
             rows.append(

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.jobs import JOBS
-from offerloom.operators import ordered
+from offerloom.operators import ordered, similar_titles
 from offerloom.operators.keyed import lookup
 from offerloom.operators.pages import worth_reading
 from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import read_listings
-from tests.builders import frame, listing, write_tables
+from tests.builders import UPC_A, frame, listing, write_tables
 from tests.compare import SQL, assert_matches_sql, rows_of
 
 N_ROWS = 120_000
@@ -91,6 +91,26 @@ def test_results_survive_the_loss_of_shuffle_output(spark, many_partitions, craw
         job.result()
 
 
+def test_long_titles_from_one_template_are_not_paired(spark, monkeypatch):
+    template = " ".join(f"word{n}" for n in range(20))
+    own_words = (F.concat(F.lit(letter), "id") for letter in "abcd")
+    listings = spark.range(2000).select(
+        F.col("id").alias("row_id"),
+        F.col("id").cast("string").alias("url"),
+        F.when(F.col("id") % 2 == 0, UPC_A).alias("upc"),
+        F.concat_ws(" ", F.lit(template), *own_words).alias("title"),
+    )
+    verify, n_pairs = similar_titles._verify, []
+
+    def count_and_verify(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+        n_pairs.append(pairs.count())
+        return verify(pairs, titles)
+
+    monkeypatch.setattr(similar_titles, "_verify", count_and_verify)
+    assert similar_titles.similar_coded_listings(listings).isEmpty()
+    assert n_pairs == [0, 0]
+
+
 def test_pages_are_thinned_by_a_broadcast_only_while_the_listings_are_few(spark):
     pages = frame(spark, [("a",), ("b",), ("c",)], "url string")
     pending = frame(spark, [("a",), (None,)], "url string")
