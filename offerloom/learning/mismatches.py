@@ -47,7 +47,7 @@ def mismatched_listings(listings: DataFrame) -> DataFrame:
     is_borne_out = F.coalesce(F.col("excess") * F.col("cue.side") > 0, F.lit(True))
     agreement = F.try_divide(F.sum("shared"), F.max("usual") - F.sum("rarity"))
     evidence = (
-        lookup(words, usage, ["upc", "word"])
+        lookup(words, usage, ["upc", "word"], "left")
         .groupBy("row_id")
         .agg(agreement.alias("agreement"), F.max(F.when(is_borne_out, F.col("cue"))).alias("cue"))
     )

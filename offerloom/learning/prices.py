@@ -76,7 +76,7 @@ def with_title_estimate(rows: DataFrame, examples: DataFrame) -> DataFrame:
         .select("feature", mean.alias("mean"), weight.alias("weight"))
     )
     estimates = (
-        lookup(with_title_features(rows.select("title").distinct()), features, ["feature"])
+        lookup(with_title_features(rows.select("title").distinct()), features, ["feature"], "left")
         .groupBy("title_id")
         .agg((F.sum(F.col("mean") * F.col("weight")) / F.sum("weight")).alias("estimate"))
     )

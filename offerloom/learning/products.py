@@ -42,7 +42,7 @@ def predict_upcs(listings: DataFrame) -> DataFrame:
     )
     asked = rows.where(~in_training())
     votes = (
-        lookup(with_title_features(asked.select("title").distinct()), rules, ["feature"])
+        lookup(with_title_features(asked.select("title").distinct()), rules, ["feature"], "left")
         .groupBy("title_id", "predicted_upc")
         # Decimals add up exactly, so ties do not depend on the order in which votes arrive.
         .agg(F.sum(F.pow("confidence", 2).cast("decimal(7, 6)")).alias("votes"))

@@ -37,8 +37,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     Null keys match each other. That comparison also gives both sides a shuffle of their own, which
     adaptive execution needs to split a hot key over many tasks: a plain join to an aggregate reuses
-    the aggregate's partitioning and is never split. Nothing is broadcast unless Spark has found it
-    to be small.
+    the aggregate's partitioning and is never split.
+
+    Spark broadcasts a side that it finds small, but takes exploded rows to be as small as their
+    source. Look those up with ``how="left"``, under which only the table can be broadcast.
     """
     aliases = {key: f"_looked_up_{key}" for key in on}
     same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]

@@ -94,9 +94,10 @@ def _keyword_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
     anchors = lookup(anchors, crowds, ["word"]).select(
         "wanted", "word", F.when(crowded, F.col("second")).otherwise(F.col("word")).alias("second")
     )
-    entries = lookup(listings.withColumn("word", F.explode("words")), crowds, ["word"]).withColumn(
-        "second", F.explode(F.when(crowded, F.col("words")).otherwise(F.array("word")))
-    )
+    # A word that is no keyword's rarest has no seconds, and so no entries.
+    seconds = F.when(crowded, F.col("words")).when(~crowded, F.array("word"))
+    title_words = listings.withColumn("word", F.explode("words"))
+    entries = lookup(title_words, crowds, ["word"], "left").withColumn("second", F.explode(seconds))
     has_all_words = F.size(F.array_except("wanted", "words")) == 0
     matches = lookup(entries, anchors, ["word", "second"]).where(has_all_words)
     return lookup(matches, keywords, ["wanted"])

@@ -86,7 +86,9 @@ def _match_by_remainder(titles: DataFrame) -> DataFrame:
     """Matches among short titles. Of the offers with one remainder, the shortest is most alike."""
     remainders = _remainders(titles)
     shortest = first_per_key(remainders.where("coded"), ["remainder"], ["size", "row_id"])
-    met = lookup(remainders.where("NOT coded"), _as_match(shortest, "remainder"), ["remainder"])
+    # Both sides are far larger than Spark estimates, so neither may be broadcast.
+    offers = _as_match(shortest, "remainder").hint("merge")
+    met = lookup(remainders.where("NOT coded"), offers, ["remainder"])
     return met.where(_is_enough(F.col("n_kept")))
 
 
@@ -136,7 +138,7 @@ def _buckets(titles: DataFrame) -> DataFrame:
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     hashes = F.transform("words", lambda word: F.xxhash64("seed", word))
     return (
-        lookup(entries, entries.groupBy("word").count(), ["word"])
+        lookup(entries, entries.groupBy("word").count(), ["word"], "left")
         .groupBy("row_id", "coded", "size")
         .agg(by_rarity.alias("words"))
         .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_SKETCHES))))

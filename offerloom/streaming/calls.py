@@ -1,5 +1,8 @@
 """Streams over search calls: where each search stands and what is left of the daily allowance."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -59,10 +62,12 @@ def quota_usage_stream(
 
     Spark's state store holds the counts and the ids seen so far; only changed days are saved.
     """
+    calls = RESPONSES.read_stream(spark, data_dir, files_per_save).select(
+        "response_id", "account_no", "captured_at", F.isnull("body").alias("unanswered")
+    )
     n_calls = F.count("*")
     usage = (
-        RESPONSES.read_stream(spark, data_dir, files_per_save)
-        .select("response_id", "account_no", "captured_at", F.isnull("body").alias("unanswered"))
+        _without_nearby_copies(calls)
         .dropDuplicates(["response_id"])
         .groupBy("account_no", F.to_date("captured_at").alias("call_date"))
         .agg(
@@ -77,3 +82,17 @@ def quota_usage_stream(
     saved = folder.table("quota_usage", usage.schema, key=["account_no", "call_date"])
     run_stream(usage, saved.upsert, folder, "quota_usage_stream", [saved], poll_interval, "update")
     return saved.read()
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    In a stream ``dropDuplicates`` has no map-side step, so a flood of copies would reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -111,6 +111,15 @@ def test_long_titles_from_one_template_are_not_paired(spark, monkeypatch):
     assert n_pairs == [0, 0]
 
 
+@pytest.mark.parametrize(
+    "name, key", [("similar_title_codes", "remainder#"), ("learn_upc_from_title", "feature#")]
+)
+def test_exploded_rows_are_not_broadcast(spark, data, capsys, name, key):
+    plan = plan_of(JOBS[name](spark, data), capsys, "simple")
+    (join,) = (line for line in plan.splitlines() if "Join" in line and key in line)
+    assert "SortMergeJoin" in join or "LeftOuter" in join
+
+
 def test_pages_are_thinned_by_a_broadcast_only_while_the_listings_are_few(spark):
     pages = frame(spark, [("a",), ("b",), ("c",)], "url string")
     pending = frame(spark, [("a",), (None,)], "url string")
