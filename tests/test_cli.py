@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -16,6 +17,11 @@ def test_every_job_is_a_command():
     assert all(name in usage for name in JOBS)
 
 
+def test_every_job_is_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
     plan = parse("collection_plan_job in --output-dir out --below 9 --account-limits 1 2".split())
