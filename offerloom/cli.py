@@ -9,15 +9,15 @@ import typing
 from collections.abc import Sequence
 from datetime import datetime
 
-from offerloom.jobs import JOBS
+from offerloom.jobs import JOBS, Jobs
 from offerloom.session import build_session
 from offerloom.sources.scratch import scratch_scope
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, and write its result to ``--result-dir`` or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_dir = JOBS[arguments.pop("job")], arguments.pop("result_dir")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, result_dir = jobs[arguments.pop("job")], arguments.pop("result_dir")
     spark = build_session(dict(setting.split("=", 1) for setting in arguments.pop("conf")))
     with scratch_scope():
         result = job(spark, **arguments)
@@ -27,10 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(result_dir, mode="errorifexists")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,20 @@ from offerloom.plans import (
 )
 from offerloom.streaming import calls, master, pairing, prices
 
-_MODULES = (
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, each of which is an entry point."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(
     crawl_jobs,
     master_jobs,
     csv_jobs,
@@ -39,11 +53,3 @@ _MODULES = (
     calls,
     pairing,
 )
-
-# Each public function of these modules is an entry point.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
