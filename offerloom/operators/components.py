@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerloom.operators.keyed import first_per_key, lookup
 from offerloom.schemas import LONG, schema_of
-from offerloom.sources.scratch import materialize
+from offerloom.sources.scratch import materialize, release
 
 # How many Arrow batches of links (10,000 each by default) a task merges at a time.
 BATCHES_PER_CHUNK = 50
@@ -31,7 +31,8 @@ def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_
     mergers = []
     for seed in count():
         mergers.append(materialize(_merge_neighbours(links, seed, batches_per_chunk)))
-        links = materialize(_redraw(links, mergers[-1]))
+        used_up, links = links, materialize(_redraw(links, mergers[-1]))
+        release(used_up)
         if links.isEmpty():
             break
 

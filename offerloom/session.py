@@ -1,21 +1,27 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# Jobs apply these to whichever session they are given.
+RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Beyond 2000 partitions Spark would otherwise average block sizes, and not see the hot key.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Stream state is never dropped, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+}
+
+# These take effect only if they are set before the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Beyond 2000 partitions Spark would otherwise average block sizes, and not see the hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams and loops run the same plans again and again, and should not compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -26,5 +32,26 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are left to the caller."""
-    builder = SparkSession.builder.appName("offerloom")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("offerloom").config(map=chosen).getOrCreate()
+
+
+def apply_defaults(
+    spark: SparkSession, settings: Mapping[str, str] = RUNTIME_SETTINGS
+) -> list[str]:
+    """Apply those of ``settings`` that the session's owner has left unset; return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`apply_defaults`, but only until the block ends."""
+    applied = apply_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from offerloom.schemas import SAVED_MASTER
+from offerloom.session import apply_defaults
 from offerloom.sources.files import Location
 from offerloom.sources.saved_table import COMPLETE_MARK, SavedTable
 from offerloom.sources.scratch import new_scratch_path
@@ -21,6 +22,7 @@ class CrawlFolder:
     """Everything that jobs save for one crawl. Without a path, a new scratch folder is used."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
+        apply_defaults(spark)
         self.spark = spark
         self.location = Location(spark, path or new_scratch_path(spark))
         self.master = self.table(MASTER_TABLE, SAVED_MASTER, key=["url"])

@@ -5,12 +5,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerloom.session import temporary_defaults
 from offerloom.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a table is written, nothing reads the shuffle files that went into it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class _ScratchTable(Location):
@@ -22,6 +26,7 @@ class _ScratchTable(Location):
 
 
 _scoped_tables: ContextVar[list[_ScratchTable] | None] = ContextVar("scoped_tables", default=None)
+_table_behind: WeakKeyDictionary[DataFrame, _ScratchTable] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -53,10 +58,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     table = _ScratchTable(spark, new_scratch_path(spark))
-    rows.write.parquet(table.path, mode="errorifexists")
+    with temporary_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(table.path, mode="errorifexists")
     if (tables := _scoped_tables.get()) is not None:
         tables.append(table)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    written = spark.read.schema(rows.schema).parquet(table.path)
+    _table_behind[written] = table
+    return written
+
+
+def release(*used_up: DataFrame) -> None:
+    """Delete the tables behind results of :func:`materialize` that nothing will read again.
+
+    Any other DataFrame is ignored, so a loop may release its input without knowing its origin.
+    """
+    for rows in used_up:
+        if (table := _table_behind.pop(rows, None)) is not None:
+            table.delete()
 
 
 @contextmanager

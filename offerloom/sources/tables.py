@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from offerloom import schemas
 from offerloom.operators.master import first_per_url
+from offerloom.session import apply_defaults
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.csv_files import read_csv_files
 from offerloom.sources.files import Location
@@ -18,7 +19,10 @@ _ROW_GROUP = 128 * 2**20
 
 @dataclass(frozen=True)
 class InputTable:
-    """An input table and its schema. ``has_documents`` marks rows that are slow to parse."""
+    """An input table and its schema. ``has_documents`` marks rows that are slow to parse.
+
+    Reading one gives the session the runtime settings that the jobs rely on.
+    """
 
     name: str
     schema: StructType
@@ -28,11 +32,13 @@ class InputTable:
         return self._location(spark, data_dir).exists()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        apply_defaults(spark)
         location = self._location(spark, data_dir)
         return self._spread(spark.read.schema(self.schema).parquet(location.path), location)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """The table as a stream that takes up files as they appear."""
+        apply_defaults(spark)
         location = self._location(spark, data_dir)
         # A file stream accepts a folder or a pattern, but not the plain name of a file.
         pattern = Location(spark, data_dir) / f"{{{self.name}}}.parquet"
