@@ -35,12 +35,15 @@ class PairMerger:
         self._pair_ranks = np.array([*merges.values(), _NO_PAIR])
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece."""
+        """The ids of each piece. One that is a token stays whole."""
         cache = self._cache
         if len(cache) > CACHED_PIECES:
             cache.clear()
-        new = [piece for piece in pieces if piece not in cache and len(piece) <= SHORT_PIECE]
-        cache.update(zip(new, self._merge_side_by_side(new)))
+        new = [piece for piece in pieces if piece not in cache]
+        for token in self._ranks.keys() & new:
+            cache[token] = self._ranks[token].to_bytes(4, "little")
+        short = [piece for piece in new if piece not in cache and len(piece) <= SHORT_PIECE]
+        cache.update(zip(short, self._merge_side_by_side(short)))
         return [cache.get(piece) or self._merge_long(piece) for piece in pieces]
 
     def _merge_side_by_side(self, pieces: list[bytes]) -> np.ndarray:
