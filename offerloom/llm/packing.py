@@ -2,8 +2,9 @@
 
 A model should not see a text next to its own copy, or next to another page of the same site, in
 one context window. Pieces are dealt to shards of a fixed size by hash, which spreads a large source
-or cluster evenly. Each shard is packed longest piece first, and loses little against one global
-packing because it holds thousands of pieces.
+or cluster evenly. A shard holds thousands of pieces, and so loses little against one global
+packing. Its largest source goes first, since those pieces need a bin each and would otherwise find
+the others' bins already full. Apart from that, the longest piece goes first.
 """
 
 from bisect import bisect_left, insort
@@ -76,7 +77,7 @@ def pack_documents(
     pieces = _deal_pieces(sizes, capacity, n_shards=(n_pieces or 0) // pieces_per_shard + 1)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(_ORDER)
+        shard = _in_packing_order(shard)
         columns = (shard[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
         bins, offsets = (pa.array(each, pa.int64()) for each in zip(*best_fit(*columns, capacity)))
         return shard.append_column("bin", bins).append_column("bin_offset", offsets)
@@ -118,6 +119,14 @@ def best_fit(
     return places
 
 
+def _in_packing_order(shard: pa.Table) -> pa.Table:
+    shard = shard.sort_by(_ORDER)
+    sources = shard["source"].to_pylist()
+    sizes = Counter(source for source in sources if source is not None)
+    largest = max(sizes, key=sizes.get, default=None)
+    return shard.take(sorted(range(len(sources)), key=lambda row: sources[row] != largest))
+
+
 def _bits(groups: Sequence[Hashable]) -> list[int]:
     """Each piece's bit in a bin's bitmap. Only a group with several pieces here needs one."""
     repeated = [group for group, n in Counter(groups).items() if n > 1 and group is not None]
