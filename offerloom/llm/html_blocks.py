@@ -15,7 +15,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 # The elements that have no end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # The elements whose content is neither markup nor shown as text.
 _RAW_TAGS = "iframe noembed noframes script style textarea title".split()
 # A start tag ends an open one of the first elements, unless one of the second is nearer.
@@ -79,7 +81,7 @@ class Page:
         parts = self.blocks[-1]
         if parts or text.strip():
             if "&" in text:
-                text = html.unescape(_ABSURD_REFERENCE.sub("�", text))
+                text = html.unescape(_ABSURD_REFERENCE.sub("\ufffd", text))
             parts.append((text, self._stack[-1]))
 
     def _add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
@@ -108,7 +110,7 @@ class Page:
         return depths[-1] if depths else 0
 
     def _close(self, tag: str) -> None:
-        """End the innermost such element. A stray inline end tag does not end the block it is in."""
+        """End the innermost such element. A stray inline end tag does not end its block."""
         depth = self._depth(tag)
         if depth and (tag in BLOCK_TAGS or self._stack[-1].tag not in BLOCK_TAGS):
             self._close_from(depth)

@@ -56,6 +56,8 @@ _PUNCTUATION = ".,;:!?。，、！？،।"
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LINK = re.compile("href", re.IGNORECASE)
+_HOME_LINK = re.compile(r"""href\s*=\s*["']?(?:\w+://[^/"'\s]+/?|/)(?:["'\s]|$)""", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -97,7 +99,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 def main_text(markup: str) -> str:
     """The main text of one page."""
-    nodes = _nodes(Page(markup.lstrip("﻿")))
+    nodes = _nodes(Page(markup.lstrip("\ufeff")))
     scores = _path_scores(nodes)
     best = max(scores.values(), default=0)
     if best == 0:
@@ -138,7 +140,9 @@ def _nodes(page: Page) -> list[_Node]:
             holder[element], path_of[element] = element, paths.setdefault(step, len(paths) + 1)
         else:
             holder[element] = holder[parent]
-        if parent in links or (element.tag == "a" and "href" in element.attributes.lower()):
+        # A headline may link to its own article, but one that links home is the site's name.
+        link = _HOME_LINK if holder[element].tag == "h1" else _LINK
+        if parent in links or (element.tag == "a" and link.search(element.attributes)):
             links.add(element)
 
     nodes = []
@@ -223,7 +227,7 @@ def _ancestors(page: Page, tag: str) -> set[Element]:
 
 
 def _describe(attributes: str) -> tuple[str, frozenset[str]]:
-    """What a start tag's attributes add to its path, and those of their words that mark furniture."""
+    """What a tag's attributes add to its path, and which of their words mark furniture."""
     return _read_attributes(attributes) if len(attributes) > 200 else _cached_attributes(attributes)
 
 
