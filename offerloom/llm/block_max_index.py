@@ -17,7 +17,7 @@ BLOCK_SIZE = 64
 
 @dataclass(frozen=True)
 class SparseVectors:
-    """Vector ``i`` has the ``weights`` at the ``terms`` from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The ``terms`` and ``weights`` of many vectors, each vector a segment of them."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -29,7 +29,8 @@ class SparseVectors:
     def take(self, rows: np.ndarray) -> "SparseVectors":
         lengths = np.diff(self.offsets)[rows]
         entries = segments.ranges(self.offsets[rows], lengths)
-        return SparseVectors(self.terms[entries], self.weights[entries], segments.offsets_of(lengths))
+        offsets = segments.offsets_of(lengths)
+        return SparseVectors(self.terms[entries], self.weights[entries], offsets)
 
     def normalized(self) -> "SparseVectors":
         norms = np.sqrt(segments.reduce_segments(self.weights**2, self.offsets, np.float64))
@@ -97,7 +98,11 @@ def _matches(ordered: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np
 
 
 def _accumulate(
-    queries: SparseVectors, entries: np.ndarray, weights: np.ndarray, columns: np.ndarray, width: int
+    queries: SparseVectors,
+    entries: np.ndarray,
+    weights: np.ndarray,
+    columns: np.ndarray,
+    width: int,
 ) -> np.ndarray:
     """Add up the products of query entries and index weights, in one row per query."""
     cells = segments.owners(queries.offsets)[entries] * width + columns

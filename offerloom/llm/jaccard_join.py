@@ -129,7 +129,7 @@ class JaccardJoin:
         return sizes
 
     def _shared_shingles(self, texts: DataFrame) -> DataFrame:
-        """Each text's ``tokens``, which are its shared shingles from rare to common, and their hash.
+        """Each text's ``tokens``, which are its shared shingles from rare to common.
 
         Texts with the same ``twin`` hash have the same size and the same tokens.
         """

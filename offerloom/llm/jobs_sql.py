@@ -15,7 +15,8 @@ WINDOW same AS (PARTITION BY lowered)
 
 NEAR_DUPLICATE_COMPONENTS = rf"""
 WITH RECURSIVE
-split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 words AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM split),

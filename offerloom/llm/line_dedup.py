@@ -88,6 +88,8 @@ def _is_among(ordered: Column, value: Column) -> Column:
         is_not_past = F.get(ordered, ahead) <= search["value"]
         return search.withField("at", F.when(is_not_past, ahead).otherwise(search["at"]))
 
+    def is_hit(search: Column) -> Column:
+        return F.get(ordered, search["at"]) == search["value"]
+
     start = F.struct(value.alias("value"), F.lit(0).alias("at"))
-    found = F.aggregate(steps, start, advance, lambda end: F.get(ordered, end["at"]) == end["value"])
-    return F.coalesce(found, F.lit(False))
+    return F.coalesce(F.aggregate(steps, start, advance, is_hit), F.lit(False))

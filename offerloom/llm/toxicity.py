@@ -121,7 +121,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     result = _SCORED.format(model.id_type)
-    return with_fields(docs, in_batches(lambda t: shared.value.score(t), readable(text_col), result))
+    scored = in_batches(lambda texts: shared.value.score(texts), readable(text_col), result)
+    return with_fields(docs, scored)
 
 
 def count_cues(texts: pa.Array, cues: np.ndarray) -> pa.Array:
