@@ -1,6 +1,5 @@
 """Telling an item's condition from its title and price."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,59 +8,86 @@ from offerloom.learning.features import (
     condition,
     in_training,
     log_price,
-    term_vectorizer,
     title_tokens,
     titled,
     with_fold,
 )
 from offerloom.learning.prices import with_title_estimate
-from offerloom.sources.scratch import materialize
+from offerloom.operators.keyed import first_per_key, lookup
+from offerloom.sources.scratch import materialize, release
 
-# The model chooses among so many of the most frequent conditions.
-MAX_CONDITIONS = 32
 # Prices are banded by their logarithmic distance from the usual price for the title.
 _BAND_WIDTH = 0.15
 _OUTERMOST_BAND = 10
+# The overall shares of the conditions count as so many listings of every term.
+_PRIOR_LISTINGS = 3.0
+# A term counts as far as its G statistic exceeds what chance gives, times this.
+_DOUBT = 1.5
+# Evidence is added up in whole numbers, so that the order of adding cannot change a prediction.
+_UNITS_PER_NAT = 1e6
 
 
 def predict_conditions(listings: DataFrame) -> DataFrame:
     """A ``predicted_condition`` for every titled listing outside the training fold.
 
-    A logistic regression weighs the title's common words ("sealed", "for parts") and how far the
-    price is from what such a title usually costs. The usual prices come from one half of the
-    training fold and the regression from the other, so no listing is measured against itself.
+    Naive Bayes weighs the title's words ("sealed", "for parts") and how far the price is from what
+    like titles usually cost. The model is a table of terms and conditions that is joined to, so
+    every term, condition and training listing counts. A title's usual price comes from other
+    titles only, so no listing is measured against itself.
     """
     rows = materialize(
         with_fold(titled(listings), condition() != sentinels.UNFOUND).select(
             "url", "condition_id", "fold", "title", log_price().alias("value")
         )
     )
-    counts = rows.where(in_training()).groupBy("condition_id").count()
-    frequent = counts.orderBy(F.desc("count"), "condition_id").take(MAX_CONDITIONS)
-    labels = [row.condition_id for row in frequent]
-    known = F.lit(labels).cast("array<string>")
-
-    sets_prices = in_training() & F.isnotnull("value") & (F.xxhash64("url") < 0)
     distance = F.round((F.col("value") - F.col("estimate")) / _BAND_WIDTH)
     band = F.signum(distance) * F.least(F.abs(distance), F.lit(_OUTERMOST_BAND))
     terms = F.array_append(title_tokens(), F.concat_ws(" ", F.lit("price band"), band.cast("int")))
+    priced = rows.where(in_training() & F.isnotnull("value"))
     described = materialize(
-        with_title_estimate(rows.where(~sets_prices), rows.where(sets_prices)).select(
-            "url",
-            "condition_id",
-            "fold",
-            terms.alias("terms"),
-            (F.array_position(known, F.col("condition_id")) - 1).alias("label"),
+        with_title_estimate(rows, priced, other_titles_only=True).select(
+            "url", "condition_id", "fold", terms.alias("terms")
         )
     )
-    examples = described.where(in_training() & (F.col("label") >= 0))
+    release(rows)
+    examples = described.where(in_training()).withColumnRenamed("condition_id", "label")
+    share = F.count("*") / examples.count()
+    priors = materialize(examples.groupBy("label").agg(share.alias("prior")))
+
     asked = described.where(~in_training())
-    vectorizer = term_vectorizer(examples)
-    if vectorizer is None:
-        predicted = asked.withColumn("prediction", F.lit(0))
-    else:
-        regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=25)
-        model = regression.fit(vectorizer.transform(examples))
-        predicted = model.transform(vectorizer.transform(asked))
-    best = F.get(known, F.col("prediction").cast("int"))
-    return predicted.select("url", "condition_id", "fold", best.alias("predicted_condition"))
+    occurrences = asked.select("url", F.explode("terms").alias("term"))
+    scores = (
+        lookup(occurrences, materialize(_evidence(examples, priors)), ["term"], "left")
+        .groupBy("url", "label", "prior")
+        .agg((F.log("prior") + F.sum("evidence") / _UNITS_PER_NAT).alias("score"))
+    )
+    best = first_per_key(scores, ["url"], [F.desc("score"), "label"])
+    # Of the conditions that no term speaks for, only the most frequent can win.
+    usual = priors.agg(F.max(F.struct("prior", "label"))).scalar()
+    is_convincing = F.col("score") > F.log(usual["prior"])
+    predicted = F.when(is_convincing, F.col("label")).otherwise(usual["label"])
+    return asked.join(best, "url", "left").select(
+        "url", "condition_id", "fold", predicted.alias("predicted_condition")
+    )
+
+
+def _evidence(examples: DataFrame, priors: DataFrame) -> DataFrame:
+    """How much each ``term`` speaks for each ``label`` that it was seen with, against the others.
+
+    Most words say nothing about the condition, and their chance patterns would drown a rare cue.
+    So a term is shrunk, in the manner of James and Stein, by how much of it chance explains.
+    """
+    n, n_term, prior = F.col("count"), F.col("n_term"), F.col("prior")
+    occurrences = examples.select("label", F.explode("terms").alias("term"))
+    counts = lookup(occurrences.groupBy("term", "label").count(), priors, ["label"], "left")
+    totals = counts.groupBy("term").agg(
+        F.sum(n).alias("n_term"), F.sum(n * F.log(n / prior)).alias("fit")
+    )
+    g_statistic = 2 * (F.col("fit") - n_term * F.log(n_term))
+    by_chance = _DOUBT * max(priors.count() - 1, 1)
+    trust = (1 - by_chance / g_statistic).alias("trust")
+    telling = totals.where(g_statistic > by_chance).select("term", trust)
+    evidence = _UNITS_PER_NAT * F.col("trust") * F.log1p(n / (_PRIOR_LISTINGS * prior))
+    return lookup(counts, telling, ["term"]).select(
+        "term", "label", "prior", evidence.cast("bigint").alias("evidence")
+    )

@@ -1,6 +1,5 @@
 """What the models see of a listing, and which listings they may learn from."""
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +12,6 @@ TRAIN, HELD_OUT, UNLABELLED = "train", "held_out", "unlabelled"
 HOLD_OUT_EVERY = 5
 # A token is paired with so many tokens after it.
 PAIR_REACH = 3
-# Linear models have a weight for so many of the most frequent terms.
-VOCABULARY_SIZE = 400
 
 
 def with_fold(listings: DataFrame, is_labelled: Column) -> DataFrame:
@@ -71,12 +68,3 @@ def with_title_features(titles: DataFrame) -> DataFrame:
         .withColumn("feature", F.explode(F.flatten(F.transform("tokens", with_neighbours))))
         .drop("title", "tokens")
     )
-
-
-def term_vectorizer(rows: DataFrame) -> CountVectorizerModel | None:
-    """Turns the array ``terms`` into ``features``, by the rows' most frequent terms, if any."""
-    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
-    frequent = counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)
-    if not frequent:
-        return None
-    return CountVectorizerModel.from_vocabulary([row.term for row in frequent], "terms", "features")

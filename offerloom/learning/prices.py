@@ -1,5 +1,6 @@
 """Predicting a listing's price from its title and condition."""
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from offerloom.learning.features import (
     condition,
     in_training,
     log_price,
-    term_vectorizer,
     title_id,
     title_tokens,
     titled,
@@ -18,7 +18,11 @@ from offerloom.learning.features import (
 from offerloom.operators.keyed import lookup
 from offerloom.sources.scratch import materialize
 
-_RIDGE = 0.01
+# Every term is hashed to one of so many weights.
+HASHED_WEIGHTS = 2**18
+
+_RIDGE = 0.002
+_ITERATIONS = 20
 # A feature is assumed to have this variance in log price until its own listings show otherwise.
 _PRIOR_VARIANCE = 0.15
 # How strongly the features with the most consistent prices dominate a title's estimate.
@@ -27,11 +31,11 @@ _SHARPNESS = 3
 _MAX_LOG_PRICE = 700.0
 
 
-def predict_prices(listings: DataFrame) -> DataFrame:
+def predict_prices(listings: DataFrame, n_weights: int = HASHED_WEIGHTS) -> DataFrame:
     """A ``predicted_price`` for every titled listing, learned from the training fold.
 
-    A ridge regression on log prices learns what holds across products: conditions, kinds, lots.
-    What it leaves unexplained is looked up by the title's rarer features, which name the product.
+    A ridge regression of log prices on all terms learns what holds across products: conditions,
+    kinds, lots. What it leaves unexplained is looked up by the features that name the product.
     """
     terms = F.array_append(title_tokens(), F.concat(F.lit("condition "), condition()))
     rows = materialize(
@@ -39,12 +43,14 @@ def predict_prices(listings: DataFrame) -> DataFrame:
             "url", "price", "fold", "title", terms.alias("terms"), log_price().alias("label")
         )
     )
-    vectorizer = term_vectorizer(rows.where(in_training()))
-    if vectorizer is None:
+    if rows.where(in_training()).isEmpty():
         return rows.select("url", "price", "fold", F.lit(1.0).alias("predicted_price"))
 
-    vectors = vectorizer.transform(rows)
-    ridge = LinearRegression(solver="normal", regParam=_RIDGE)
+    hashing = HashingTF(numFeatures=n_weights, binary=True, inputCol="terms", outputCol="features")
+    vectors = hashing.transform(rows)
+    ridge = LinearRegression(
+        solver="l-bfgs", regParam=_RIDGE, standardization=False, maxIter=_ITERATIONS
+    )
     regression = ridge.fit(vectors.where(in_training()))
     rough = regression.transform(vectors).withColumn("value", F.col("label") - F.col("prediction"))
     refined = with_title_estimate(rough, rough.where(in_training()))
@@ -53,31 +59,33 @@ def predict_prices(listings: DataFrame) -> DataFrame:
     return refined.select("url", "price", "fold", F.exp(bounded).alias("predicted_price"))
 
 
-def with_title_estimate(rows: DataFrame, examples: DataFrame) -> DataFrame:
+def with_title_estimate(
+    rows: DataFrame, examples: DataFrame, other_titles_only: bool = False
+) -> DataFrame:
     """Add ``estimate``: the ``value``, on a log scale, that examples with a like title have.
 
     Each of the title's features contributes the mean of its examples, weighted by how well that
-    mean predicts a single one. The estimate is null if no example shares a feature.
+    mean predicts a single one. The estimate is null if no example shares a feature. With
+    ``other_titles_only``, the examples with the very same title are left out of it.
     """
-    value, count = F.col("value"), F.col("count")
-    per_title = examples.groupBy("title").agg(
-        F.count("*").alias("count"), F.sum(value).alias("sum"), F.sum(value * value).alias(
-            "squares"
-        )
-    )
-    moments = (F.sum(name).alias(name) for name in ("count", "sum", "squares"))
-    mean = F.col("sum") / count
-    variance = (F.col("squares") - count * mean * mean + _PRIOR_VARIANCE) / count
+    value = F.col("value")
+    moments = {"count": F.count("*"), "sum": F.sum(value), "squares": F.sum(value * value)}
+    per_title = examples.groupBy("title").agg(*(each.alias(name) for name, each in moments.items()))
+    totals = F.struct(*(F.sum(name).alias(name) for name in moments)).alias("total")
+    features = materialize(with_title_features(per_title).groupBy("feature").agg(totals))
+
+    titles = rows.select("title").distinct()
+    known = {name: F.col("total")[name] for name in moments}
+    if other_titles_only:
+        titles = titles.join(per_title, "title", "left").fillna(0)
+        known = {name: total - F.col(name) for name, total in known.items()}
+    count = F.nullif(known["count"], F.lit(0))
+    mean = known["sum"] / count
+    variance = (known["squares"] - count * mean * mean + _PRIOR_VARIANCE) / count
     weight = F.pow(variance * (1 + 1 / count), -_SHARPNESS)
-    features = materialize(
-        with_title_features(per_title)
-        .groupBy("feature")
-        .agg(*moments)
-        .select("feature", mean.alias("mean"), weight.alias("weight"))
-    )
     estimates = (
-        lookup(with_title_features(rows.select("title").distinct()), features, ["feature"], "left")
+        lookup(with_title_features(titles), features, ["feature"], "left")
         .groupBy("title_id")
-        .agg((F.sum(F.col("mean") * F.col("weight")) / F.sum("weight")).alias("estimate"))
+        .agg((F.sum(mean * weight) / F.sum(weight)).alias("estimate"))
     )
     return lookup(rows.withColumn("title_id", title_id()), estimates, ["title_id"], "left")

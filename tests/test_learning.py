@@ -50,6 +50,29 @@ def test_predicted_conditions_beat_the_most_frequent_one(spark, crawl_data, trai
     assert (rows.predicted_condition == rows.condition_id).mean() > baseline + 0.3
 
 
+@pytest.mark.parametrize("n_labels, n_cues", [(4, 600), (40, 40)])
+def test_rare_cues_and_many_conditions_all_count(spark, n_labels, n_cues):
+    rng, rows = random.Random(19), []
+    for n in range(12_000):
+        cue, fillers = rng.randrange(n_cues), rng.sample(range(450), 8)
+        title = " ".join([f"cue{cue}", *map(str, fillers)])
+        rows.append(listing(f"u{n}", title=title, condition_id=str(cue % n_labels)))
+    result = held_out(predict_conditions(listings_frame(spark, rows)))
+    assert result.predicted_condition.nunique() == n_labels
+    assert (result.predicted_condition == result.condition_id).mean() > 0.99
+
+
+def test_a_condition_rarer_than_hundreds_of_words_still_sets_the_price(spark):
+    rng, rows = random.Random(20), []
+    for n in range(12_000):
+        details = {"condition_id": "7000", "price": 1.0} if n % 121 == 0 else {"price": 100.0}
+        rows.append(
+            listing(f"u{n}", title=" ".join(map(str, rng.sample(range(450), 8))), **details)
+        )
+    result = held_out(predict_prices(listings_frame(spark, rows)))
+    assert result[result.price == 1].predicted_price.median() < 5
+
+
 def test_promising_pages_are_ranked_first(spark, crawl_data):
     rows = held_out(learning.learn_scrape_success(spark, crawl_data))
     outcome = rows.has_code.astype(bool)
