@@ -1,7 +1,8 @@
 """Sigma clipping: removing each product's outlying prices again and again until none is left.
 
 Listings are first reduced to *levels*, the distinct prices of a product with their counts. Even a
-product with a third of all listings seldom has many.
+product with a third of all listings seldom has many. Distances are measured in units of the
+product's largest remaining price, so that squaring an absurd one cannot overflow.
 """
 
 from collections.abc import Iterator
@@ -9,13 +10,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.operators.keyed import lookup, split_by_size, union_all
 from offerloom.operators.pricing import PRICE_TOLERANCE, priced_listings
 from offerloom.schemas import DOUBLE, INT, LONG, STRING, conform, schema_of
-from offerloom.sources.scratch import materialize
+from offerloom.sources.scratch import materialize, release
 
 # The most distinct prices of one product that are gathered in one row.
 MAX_PRICES_IN_MEMORY = 200_000
@@ -68,18 +69,20 @@ def _clip_in_memory(levels: DataFrame, deviations: float, earlier_passes: int) -
             n_passes = np.full(len(products), earlier_passes, np.int32)
             while True:
                 n_kept = np.bincount(owner, n)
-                mean = np.bincount(owner, n * price) / n_kept
-                distance = np.abs(price - mean[owner])
+                starts = np.searchsorted(owner, np.arange(len(products) + 1))
+                extremes = price[starts[:-1]], price[starts[1:] - 1]
+                unit = np.ldexp(0.5, np.frexp(np.abs(extremes).max(axis=0, initial=1))[1])
+                mean = np.bincount(owner, n * (price / unit[owner])) / n_kept
+                distance = np.abs(price / unit[owner] - mean[owner])
                 spread = np.sqrt(np.bincount(owner, n * distance**2) / np.maximum(n_kept - 1, 1))
-                outlying = distance - deviations * spread[owner] > PRICE_TOLERANCE
+                outlying = distance - deviations * spread[owner] > PRICE_TOLERANCE / unit[owner]
                 if not outlying.any():
                     break
                 n_passes[np.unique(owner[outlying])] += 1
                 owner, price, n = owner[~outlying], price[~outlying], n[~outlying]
-            starts = np.searchsorted(owner, np.arange(len(products) + 1))
-            extremes = price[starts[:-1]], price[starts[1:] - 1]
             counts = n_kept.astype(np.int64), (n_listings - n_kept).astype(np.int64)
-            yield pa.record_batch([products["upc"], mean, *extremes, *counts, n_passes], names)
+            columns = [products["upc"], mean * unit, *extremes, *counts, n_passes]
+            yield pa.record_batch(columns, names)
 
     names = _CLIPPED.names
     gathered = levels.groupBy("upc", "n_removed").agg(
@@ -90,17 +93,21 @@ def _clip_in_memory(levels: DataFrame, deviations: float, earlier_passes: int) -
 
 def _clip_once(levels: DataFrame, deviations: float) -> tuple[DataFrame, DataFrame]:
     """The products that have no outliers, and the remaining levels of those that had some."""
-    price, n = F.col("price"), F.col("n")
-
-    def with_product_value(rows: DataFrame, value: Column) -> DataFrame:
-        return materialize(lookup(rows, rows.groupBy("upc").agg(value), ["upc"]))
-
-    distance = F.abs(price - F.col("mean_price"))
-    spread = F.sqrt(F.sum(n * distance**2) / F.greatest(F.sum(n) - 1, F.lit(1)))
-    levels = with_product_value(levels, (F.sum(n * price) / F.sum(n)).alias("mean_price"))
-    levels = with_product_value(levels, spread.alias("spread"))
-    outlying = F.nanvl(distance - deviations * F.col("spread"), F.lit(0.0)) > PRICE_TOLERANCE
-    products = levels.groupBy("upc", "mean_price", "n_removed").agg(
+    price, n, unit = F.col("price"), F.col("n"), F.col("unit")
+    distance = F.abs(price / unit - F.col("mean"))
+    largest = F.greatest(F.max(F.abs(price)), F.lit(1.0))
+    product_values = {
+        # Dividing by a power of two rounds nothing.
+        "unit": F.pow(2.0, F.floor(F.log2(largest)) - 1),
+        "mean": F.sum(n * (price / unit)) / F.sum(n),
+        "spread": F.sqrt(F.sum(n * distance**2) / F.greatest(F.sum(n) - 1, F.lit(1))),
+    }
+    for name, value in product_values.items():
+        by_product = levels.groupBy("upc").agg(value.alias(name))
+        used_up, levels = levels, materialize(lookup(levels, by_product, ["upc"]))
+        release(used_up)
+    outlying = distance - deviations * F.col("spread") > PRICE_TOLERANCE / unit
+    products = levels.groupBy("upc", (F.col("mean") * unit).alias("mean_price"), "n_removed").agg(
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
         F.sum(n).alias("n_kept"),

@@ -66,6 +66,7 @@ def test_clipping_matches_a_plain_loop(spark, max_prices):
     rng = random.Random(8)
     prices = {
         UPC_A: [rng.uniform(20, 30) for _ in range(60)] + [-90.0, 1e3, 1e6],
+        "99999999": [21 + n / 100 for n in range(30)] + [1e200, 1.7e308, 1.7e308],
         UPC_B: [5.0] * 11 + [6.0],
         UPC_C: [5.0] * 9 + [1e9],
         "00000000": [7.0],
