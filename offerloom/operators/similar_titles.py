@@ -1,36 +1,36 @@
-"""Finding, for each uncoded listing, a coded one with nearly the same title.
+"""Finding, for each uncoded listing, a coded one with nearly the same title. None is missed.
 
-Titles are similar if they share at least four fifths of all their words (Jaccard similarity 0.8):
-for every word that only one of them has, they must share four.
+Titles are similar if they share at least four fifths of all their words (Jaccard similarity 0.8).
+With the words of every title ordered from rare to common, two similar titles cannot skip many words
+before their first common one, nor before their second, and so on (prefix filtering). So titles of
+any length meet in *buckets*, each named by a first few common words:
 
-* Two short titles are similar exactly if dropping a few words from each leaves the same words.
-  That is an equality join against one coded title per remainder: exhaustive, and without pairs.
-* Long titles have too many ways of dropping words. They meet only if they share a rare word with
-  enough commoner words after it (prefix and positional filtering) *and* a MinHash sketch. The first
-  keeps titles made from one template apart, the second titles stuffed with common words. A pair
-  right at the threshold is missed less than once in a thousand times, and equal titles never.
+* A bucket with few titles on either side is paired out.
+* In a crowded one each query tries one offer, which settles groups of near copies. The bucket is
+  then split by the next common word, which soon parts titles that only share a template.
+* A query for which splitting has come to cost more than pairing would have is paired after all.
 
-Below, a *query* is the word set of some uncoded listings and an *offer* that of some coded ones.
-Each is known by the ``row_id`` of its first listing.
+A *query* is the word set of some uncoded listings and an *offer* that of some coded ones. Each is
+known by the ``row_id`` of its first listing.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_valid_code
 from offerloom.functions.text import words
-from offerloom.operators.keyed import first_per_key, lookup, union_all
-from offerloom.sources.scratch import materialize
+from offerloom.operators.keyed import first_per_key, lookup
+from offerloom.sources.scratch import materialize, read_together, release
 
 SHARED_PER_ODD_WORD = 4
-# A title is short if it may drop no more than so many words, which makes it 19 words at most.
-_MAX_DROPPED = 3
-_MAX_SHORT = (_MAX_DROPPED + 1) * (SHARED_PER_ODD_WORD + 1) - 1
-# No title with fewer words is like a long one.
-_MIN_LIKE_LONG = (_MAX_DROPPED + 1) * SHARED_PER_ODD_WORD
-# Each sketch holds the lowest hashes of a title's words under one seed.
-_SKETCHES = 32
-_HASHES_PER_SKETCH = 6
+# A bucket is crowded if it has more queries and more offers than this.
+_FEW = 4
+# An entry in a bucket costs about as much as so many pairs, for each split that led to it.
+_ENTRY_COST = 2
+
+_PAIR = ("row_id", "match_row_id")
 
 
 def similar_coded_listings(listings: DataFrame) -> DataFrame:
@@ -46,109 +46,120 @@ def similar_coded_listings(listings: DataFrame) -> DataFrame:
     titles = first_per_key(titled, ["word_set", "coded"], ["row_id"])
     word_list = F.split("word_set", " ")
     titles = materialize(titles.withColumns({"words": word_list, "size": F.size(word_list)}))
-
-    candidates = [_match_by_remainder(titles.where(F.col("size") <= _MAX_SHORT))]
-    if not titles.where(F.col("size") > _MAX_SHORT).isEmpty():
-        candidates += _match_by_bucket(titles.where(F.col("size") >= _MIN_LIKE_LONG))
-    pairs = union_all(rows.select("row_id", "match_row_id") for rows in candidates)
-    best = first_per_key(_verify(pairs, titles), ["row_id"], [F.desc("similarity"), "match_row_id"])
+    best = first_per_key(_matches(titles), ["row_id"], [F.desc("similarity"), "match_row_id"])
+    release(titles)
     found = lookup(titled.where("NOT coded").select("url", "word_set"), best, ["word_set"])
     return found.select("url", "match_url", "match_upc", "similarity")
 
 
-def _as_match(offers: DataFrame, *keep: str) -> DataFrame:
-    return offers.toDF(*(name if name in keep else f"match_{name}" for name in offers.columns))
+def _matches(titles: DataFrame) -> DataFrame:
+    """At least one verified pair for each query that has any."""
+    ranked = materialize(_by_rarity(titles))
+    start = ranked.select("row_id").withColumns(
+        {name: F.lit(0) for name in ("bucket", "place", "least_partner")}
+    )
+    by_query = Window.partitionBy("row_id")
+    entries = first_entries = materialize(
+        _split(start, ranked, 1).withColumn("plain_cost", F.sum("n_offers").over(by_query))
+    )
+    found = []
+    for depth in count(1):
+        sampled = entries.where("crowded AND NOT coded").select("row_id", "sample")
+        paired = _pairs(entries.where("NOT crowded"), entries.where("NOT crowded"), depth)
+        found.append(materialize(_verify(paired.union(sampled).distinct(), titles)))
+
+        unmatched = entries.where("crowded AND NOT coded").join(found[-1], "row_id", "left_anti")
+        goes_on = F.count("*").over(by_query) * _ENTRY_COST * depth <= F.col("plain_cost")
+        unmatched = materialize(unmatched.withColumn("goes_on", goes_on))
+        outcomes = {row.goes_on for row in unmatched.select("goes_on").distinct().collect()}
+        if False in outcomes:
+            given_up = first_entries.join(unmatched.where("NOT goes_on"), "row_id", "left_semi")
+            paired = _pairs(given_up, first_entries, 1).distinct()
+            found.append(materialize(_verify(paired, titles)))
+        if True not in outcomes:
+            release(ranked, first_entries, entries, unmatched)
+            return read_together(found)
+
+        queries = unmatched.where("goes_on").drop("goes_on")
+        in_use = queries.select("bucket").distinct()
+        offers = lookup(entries.where("coded"), in_use, ["bucket"], "left_semi")
+        used_up = [unmatched] if entries is first_entries else [unmatched, entries]
+        parents = queries.unionByName(offers).select(*start.columns, "plain_cost")
+        entries = materialize(_split(parents, ranked, depth + 1))
+        release(*used_up)
+
+
+def _by_rarity(titles: DataFrame) -> DataFrame:
+    """Each title's ``words`` as hashes, those that would pair the fewest titles first."""
+    entries = titles.select("row_id", "coded", "size", F.explode("words").alias("word"))
+    entries = entries.withColumn("word", F.xxhash64("word"))
+    n_pairs = F.count_if("coded").cast("double") * F.count_if(~F.col("coded"))
+    return (
+        lookup(entries, entries.groupBy("word").agg(n_pairs.alias("n_pairs")), ["word"], "left")
+        .groupBy("row_id", "coded", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n_pairs", "word")))["word"].alias("words"))
+    )
+
+
+def _split(parents: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+    """Enter each title under every word that could be its ``depth``-th common one.
+
+    ``place`` is that word's position, from 1. Buckets that lack queries or offers are left out.
+    """
+    size, share = F.col("size"), SHARED_PER_ODD_WORD
+    least_shared = F.greatest(
+        F.ceil(size * share / (share + 1)),
+        F.ceil((size + F.col("least_partner")) * share / (2 * share + 1)),
+    )
+    last_place = F.least(size - least_shared + depth, size).cast("int")
+    entries = (
+        parents.join(ranked, "row_id")
+        .where(F.col("place") < last_place)
+        .withColumn("place", F.explode(F.sequence(F.col("place") + 1, last_place)))
+        .withColumn("bucket", F.xxhash64("bucket", F.element_at("words", F.col("place"))))
+        .drop("words", "least_partner")
+    )
+    coded = F.col("coded")
+    buckets = entries.groupBy("bucket").agg(
+        F.count_if(coded).alias("n_offers"),
+        (F.least(F.count_if(coded), F.count_if(~coded)) > _FEW).alias("crowded"),
+        F.min(F.when(coded, size)).alias("least_offer"),
+        F.min(F.when(~coded, size)).alias("least_query"),
+        F.min(F.when(coded, F.struct("place", "size", "row_id")))["row_id"].alias("sample"),
+    )
+    partner = F.when(coded, F.col("least_query")).otherwise(F.col("least_offer"))
+    # The entries are far more than Spark estimates, so they must not be broadcast.
+    described = lookup(entries, buckets.dropna().hint("merge"), ["bucket"])
+    hopeful = described.withColumn("least_partner", partner).where(F.col("place") <= last_place)
+    return hopeful.drop("least_offer", "least_query")
+
+
+def _pairs(with_queries: DataFrame, with_offers: DataFrame, depth: int) -> DataFrame:
+    """The queries and offers of each bucket that have enough words left to be similar."""
+    columns = ("bucket", "row_id", "size", (F.col("size") - F.col("place")).alias("n_left"))
+    queries = with_queries.where("NOT coded").select(*columns)
+    offers = _as_match(with_offers.where("coded").select(*columns), "bucket")
+    may_match = _is_enough(depth + F.least("n_left", "match_n_left"))
+    return lookup(queries, offers, ["bucket"]).where(may_match).select(*_PAIR)
 
 
 def _verify(pairs: DataFrame, titles: DataFrame) -> DataFrame:
-    """The pairs of query and offer that are similar, with both titles and their ``similarity``."""
+    """The pairs of query and offer that are similar, with their ``similarity``."""
     offers = _as_match(titles.where("coded"))
     queries = titles.where("NOT coded").select("row_id", "word_set", "words", "size")
     n_shared = F.size(F.array_intersect("words", "match_words"))
+    similarity = n_shared / (F.col("size") + F.col("match_size") - n_shared)
     return (
         lookup(lookup(pairs, offers, ["match_row_id"]), queries, ["row_id"])
         .where(_is_enough(n_shared))
-        .withColumn("similarity", n_shared / (F.col("size") + F.col("match_size") - n_shared))
+        .select(*_PAIR, "word_set", "match_url", "match_upc", similarity.alias("similarity"))
     )
 
 
+def _as_match(offers: DataFrame, *keep: str) -> DataFrame:
+    return offers.toDF(*(name if name in keep else f"match_{name}" for name in offers.columns))
+
+
 def _is_enough(n_shared: Column) -> Column:
     """Whether a query and an offer are similar if they share so many words."""
     return n_shared >= SHARED_PER_ODD_WORD * (F.col("size") + F.col("match_size") - 2 * n_shared)
-
-
-def _n_droppable() -> Column:
-    """How many of a title's words a similar title may lack."""
-    return F.floor(F.col("size") / (SHARED_PER_ODD_WORD + 1)).cast("int")
-
-
-def _match_by_remainder(titles: DataFrame) -> DataFrame:
-    """Matches among short titles. Of the offers with one remainder, the shortest is most alike."""
-    remainders = _remainders(titles)
-    shortest = first_per_key(remainders.where("coded"), ["remainder"], ["size", "row_id"])
-    # Both sides are far larger than Spark estimates, so neither may be broadcast.
-    offers = _as_match(shortest, "remainder").hint("merge")
-    met = lookup(remainders.where("NOT coded"), offers, ["remainder"])
-    return met.where(_is_enough(F.col("n_kept")))
-
-
-def _remainders(titles: DataFrame) -> DataFrame:
-    """One row for each way of dropping as many words as a title may, or fewer.
-
-    A remainder is the XOR of its words' 64-bit hashes. Words are dropped from right to left, and
-    ``place`` -1 stands for dropping no more.
-    """
-    nothing, place = F.lit(0).cast("bigint"), F.col("place")
-    whole = F.aggregate("words", nothing, lambda rest, word: rest.bitwiseXOR(F.xxhash64(word)))
-    dropped = F.when(place >= 0, F.xxhash64(F.get("words", place))).otherwise(nothing)
-    after_drop = {
-        "remainder": F.col("remainder").bitwiseXOR(dropped),
-        "n_kept": F.col("n_kept") - (place >= 0).cast("int"),
-    }
-    rows = titles.withColumns({"remainder": whole, "n_kept": F.col("size"), "place": F.col("size")})
-    for n_dropped in range(_MAX_DROPPED):
-        last = F.when((n_dropped < _n_droppable()) & (place > 0), place - 1).otherwise(-1)
-        rows = rows.withColumn("place", F.explode(F.sequence(F.lit(-1), last)))
-        rows = rows.withColumns(after_drop)
-    return rows.select("row_id", "coded", "size", "remainder", "n_kept")
-
-
-def _match_by_bucket(titles: DataFrame) -> list[DataFrame]:
-    """Candidate pairs for long titles.
-
-    A bucket's offers are shelved by their size and by how many words they have from the rare one
-    on. Titles share no more than that, so a query rules out whole shelves. It then tries one offer
-    of each other shelf, which settles groups of near copies in linear time. Only the queries that
-    are still without a match meet the rest of their shelves.
-    """
-    buckets = materialize(_buckets(titles))
-    queries, offers = buckets.where("NOT coded"), _as_match(buckets.where("coded"), "bucket")
-    shelf, pair = ["bucket", "match_size", "match_n_left"], ["row_id", "match_row_id"]
-    samples = first_per_key(offers, shelf, ["match_row_id"])
-    may_match = _is_enough(F.least("n_left", "match_n_left"))
-    visits = materialize(lookup(queries, samples, ["bucket"]).where(may_match))
-    quick = materialize(_verify(visits.select(*pair).distinct(), titles).select(*pair))
-    unmatched = lookup(visits.select("row_id", *shelf), quick, ["row_id"], "left_anti")
-    return [quick, lookup(unmatched, offers, shelf).select(*pair).distinct()]
-
-
-def _buckets(titles: DataFrame) -> DataFrame:
-    """One row for each combination of a title's rarest words with its sketches."""
-    entries = titles.select("row_id", "coded", "size", F.explode("words").alias("word"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    hashes = F.transform("words", lambda word: F.xxhash64("seed", word))
-    return (
-        lookup(entries, entries.groupBy("word").count(), ["word"], "left")
-        .groupBy("row_id", "coded", "size")
-        .agg(by_rarity.alias("words"))
-        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_SKETCHES))))
-        .withColumn("sketch", F.slice(F.sort_array(hashes), 1, _HASHES_PER_SKETCH))
-        .select("*", F.posexplode(F.slice("words", 1, _n_droppable() + 1)).alias("place", "word"))
-        .select(
-            "row_id",
-            "coded",
-            "size",
-            (F.col("size") - F.col("place")).alias("n_left"),
-            F.xxhash64("word", "sketch").alias("bucket"),
-        )
-    )

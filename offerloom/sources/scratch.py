@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -67,6 +67,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return written
 
 
+def read_together(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of several like results of :func:`materialize`, in one scan instead of a union."""
+    paths = (_table_behind[part].path for part in parts)
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(*paths)
+
+
 def release(*used_up: DataFrame) -> None:
     """Delete the tables behind results of :func:`materialize` that nothing will read again.
 
