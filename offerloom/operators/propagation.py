@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_valid_code
 from offerloom.operators.keyed import lookup, union_all
-from offerloom.sources.scratch import materialize
+from offerloom.sources.scratch import materialize, read_together, release
 
 # Listings that have the same title and EAN get the same votes, so they are handled as one group.
 _GROUP = ("title_link", "ean_link")
@@ -17,7 +17,8 @@ def propagate_codes(listings: DataFrame) -> DataFrame:
     """The UPC that each uncoded listing is voted by the listings that share its title or EAN.
 
     Listings coded in one pass vote in the next, until a pass codes nothing. Only they need to:
-    whatever an earlier voter could reach has been coded already.
+    whatever an earlier voter could reach has been coded already. The uncoded groups are written
+    once, and each pass writes only its votes and the groups that it codes.
     """
     linked = materialize(
         listings.select(
@@ -29,17 +30,24 @@ def propagate_codes(listings: DataFrame) -> DataFrame:
     )
     has_code = F.isnotnull("upc")
     voters = linked.where(has_code).withColumn("count", F.lit(1))
-    waiting = linked.where(~has_code).groupBy(*_GROUP).count()
+    uncoded = materialize(_per_link(linked.where(~has_code).groupBy(*_GROUP).count()))
+    awaited = uncoded.select("link").distinct()
+    tally = materialize(lookup(_tally(voters), awaited, ["link"], "left_semi"))
     decided = []
-    tally = _tally(voters, waiting)
     for pass_no in count(1):
-        outcome = materialize(_elect(waiting, tally))
-        voters, waiting = outcome.where(has_code), outcome.where(~has_code).select(*_GROUP, "count")
-        decided.append(voters.withColumn("round_no", F.lit(pass_no)))
-        tally = _tally(voters, waiting)
-        if tally.isEmpty():
+        reached = lookup(uncoded, tally.select("link").distinct(), ["link"], "left_semi")
+        waiting = reached.drop("link").distinct()
+        if decided:
+            # As in any breadth-first search, a voter's neighbours are at most one pass older.
+            recent = read_together(decided[-2:]).select(*_GROUP)
+            waiting = lookup(waiting, recent, _GROUP, "left_anti")
+        decided.append(materialize(_elect(waiting, tally).withColumn("round_no", F.lit(pass_no))))
+        release(tally)
+        if decided[-1].isEmpty():
             break
-    return lookup(linked.where(~has_code).drop("upc"), union_all(decided), _GROUP).select(
+        tally = materialize(_tally(decided[-1]))
+    release(uncoded)
+    return lookup(linked.where(~has_code).drop("upc"), read_together(decided), _GROUP).select(
         "url", F.col("upc").alias("inferred_upc"), "round_no", "n_votes"
     )
 
@@ -48,11 +56,9 @@ def _per_link(groups: DataFrame) -> DataFrame:
     return groups.withColumn("link", F.explode(F.array_compact(F.array(*_GROUP))))
 
 
-def _tally(voters: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The ``votes`` for each code under each link that some waiting group has."""
-    votes = _per_link(voters).groupBy("link", "upc").agg(F.sum("count").alias("votes"))
-    awaited = _per_link(waiting).select("link").distinct()
-    return materialize(lookup(votes, awaited, ["link"], "left_semi"))
+def _tally(voters: DataFrame) -> DataFrame:
+    """The ``votes`` for each code under each link."""
+    return _per_link(voters).groupBy("link", "upc").agg(F.sum("count").alias("votes"))
 
 
 def _candidate(votes: Column) -> Column:
@@ -61,7 +67,7 @@ def _candidate(votes: Column) -> Column:
 
 
 def _elect(waiting: DataFrame, tally: DataFrame) -> DataFrame:
-    """Each waiting group with its winning ``upc`` and ``n_votes``, both null without votes.
+    """Each waiting group, all of which have votes, with its winning ``upc`` and ``n_votes``.
 
     The winner leads under the title, leads under the EAN, or has votes under both. Only the last
     case needs a list of codes, and the shorter of the two is taken, so a title or an EAN that is
