@@ -17,8 +17,8 @@ from offerloom.sources.files import Location
 def read_csv_files(root: Location) -> DataFrame:
     """The records of all ``*.csv`` files under ``root``, shaped like the table ``csv_records``.
 
-    ``folder`` is the name of a file's own folder. A line whose quote is never properly closed
-    stays a (broken) record by itself, so it does not take the lines after it along.
+    ``folder`` is the path of a file's folder below ``root``. A line whose quote is never properly
+    closed stays a (broken) record by itself, so it does not take the lines after it along.
     """
     files = root.spark.read.text(
         root.path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
@@ -41,10 +41,12 @@ def read_csv_files(root: Location) -> DataFrame:
     )
     single = lookup(lines, closed, ["span"], "left_anti").select(*joined.columns)
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    names = F.split(F.regexp_replace(path, "^[^/]*(//[^/]*)?/", ""), "/")
+    below_root = F.slice(names, root.depth() + 1, F.size(names) - root.depth() - 1)
     records = single.union(joined).select(
         F.col("line_no").alias("record_id"),
-        F.element_at(F.split(path, "/"), -2).alias("folder"),
-        F.element_at(F.split(path, "/"), -1).alias("file_name"),
+        F.array_join(below_root, "/").alias("folder"),
+        F.element_at(names, -1).alias("file_name"),
         _without_return().alias("record_text"),
     )
     return records.where(F.col("record_text") != "")

@@ -23,6 +23,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).depth()
+
     def size(self) -> int:
         """The number of bytes in the file, or in all files under the folder."""
         file_system, path = self._resolve()

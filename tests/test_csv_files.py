@@ -27,11 +27,13 @@ def test_records_come_back_whole_from_files_read_in_pieces(
     files = {
         ("a", "cut.csv", "\n"): ["h", '1,"cut off', "2,fine", '3,"a, b"', 'stray"', '4,"cut off'],
         ("a", "master.csv", "\n"): [record() for _ in range(300)],
+        ("a/x/crawl", "master.csv", "\n"): ["URL,Title", "u,t"],
+        ("a/y/crawl", "master.csv", "\n"): ["Title,URL", "t,v"],
         ("b 1+1%", "master.csv", "\r\n"): [record() for _ in range(300)],
     }
     expected = []
     for (folder, name, line_end), records in files.items():
-        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
         (tmp_path / folder / name).write_bytes("".join(r + line_end for r in records).encode())
         expected += [(folder, name, text) for text in records]
 
