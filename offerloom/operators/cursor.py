@@ -6,6 +6,7 @@ partial results. Searches of checked size are folded in one expression; the othe
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +26,37 @@ MAX_FOLDED_CALLS = CALL_LIMIT + 1
 MAX_FOLDED_PRICES = 50_000
 
 
-def advance(cursor: Column, prices: Column) -> Column:
-    """Where the cursor stands after an array of prices."""
-    return F.aggregate(
-        prices, cursor, lambda at, price: F.when(price >= at, price + CURSOR_STEP).otherwise(at)
-    )
+@dataclass(frozen=True)
+class CursorRule:
+    """The prices that a cursor search covers, and how far it moves past one that it has seen."""
+
+    start_price: float = START_PRICE
+    max_price: float = MAX_PRICE
+    step: float = CURSOR_STEP
+
+    def __post_init__(self) -> None:
+        if self.step <= 0:
+            raise ValueError("a cursor with a step of 0 or less never gets past a price")
+
+    @property
+    def start(self) -> Column:
+        return F.lit(float(self.start_price))
+
+    def advance(self, cursor: Column, prices: Column) -> Column:
+        """Where the cursor stands after an array of prices."""
+        return F.aggregate(
+            prices, cursor, lambda at, price: F.when(price >= at, price + self.step).otherwise(at)
+        )
+
+
+DEFAULT_RULE = CursorRule()
 
 
 def price_cursors(
-    calls: DataFrame, max_calls: int = MAX_FOLDED_CALLS, max_prices: int = MAX_FOLDED_PRICES
+    calls: DataFrame,
+    max_calls: int = MAX_FOLDED_CALLS,
+    max_prices: int = MAX_FOLDED_PRICES,
+    rule: CursorRule = DEFAULT_RULE,
 ) -> DataFrame:
     """The cursor before and after each call of each search.
 
@@ -41,9 +64,9 @@ def price_cursors(
     should be materialized. The two limits choose the method and never change the result.
     """
     short, long = split_by_size(calls, ["search_id"], max_calls)
-    cursors = _folded_cursors(short)
+    cursors = _folded_cursors(short, rule)
     if long is not None:
-        cursors = cursors.unionByName(_scanned_cursors(long, max_prices))
+        cursors = cursors.unionByName(_scanned_cursors(long, max_prices, rule))
     return cursors.select("response_id", "search_id", "page_no", "cursor_before", "cursor_after")
 
 
@@ -66,14 +89,15 @@ def cursor_pages(
     keys: Sequence[str],
     page_size: int = FULL_PAGE,
     max_prices: int = MAX_FOLDED_PRICES,
+    rule: CursorRule = DEFAULT_RULE,
 ) -> DataFrame:
     """The pages in which a cursor walks through each search's matches, and what it skips.
 
     In ascending order the prices that move the cursor are the same wherever pages end, and there
-    are at most two per dollar. So those are found first, and pages are laid over them.
+    are at most one per step. So those are found first, and pages are laid over them.
     """
     levels = (
-        matches.where(F.col("price").between(START_PRICE, MAX_PRICE))
+        matches.where(F.col("price").between(rule.start_price, rule.max_price))
         .groupBy(*keys, "price")
         .count()
     )
@@ -81,11 +105,11 @@ def cursor_pages(
         *keys, "price", (F.col("count") + F.col("n_dearer")).alias("n_from_here")
     )
     searches = (
-        cursor_steps(levels, keys, max_prices)
+        cursor_steps(levels, keys, max_prices, rule)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("price", "n_from_here"))).alias("steps"))
     )
-    pages = with_costly_column(searches, "pages", _pages(F.col("steps"), page_size))
+    pages = with_costly_column(searches, "pages", _pages(F.col("steps"), page_size, rule))
     following = F.get("pages", F.col("index") + 1)
     n_items = F.least("page.total_entries", F.lit(page_size))
     n_left = F.coalesce(following["total_entries"], F.lit(0))
@@ -99,35 +123,38 @@ def cursor_pages(
 
 
 def cursor_steps(
-    levels: DataFrame, keys: Sequence[str], max_prices: int = MAX_FOLDED_PRICES
+    levels: DataFrame,
+    keys: Sequence[str],
+    max_prices: int = MAX_FOLDED_PRICES,
+    rule: CursorRule = DEFAULT_RULE,
 ) -> DataFrame:
     """The rows that move the cursor when each group's distinct prices come in rising order."""
-    few, many = split_by_size(levels.where(F.col("price") >= START_PRICE), keys, max_prices)
+    few, many = split_by_size(levels.where(F.col("price") >= rule.start), keys, max_prices)
     level = F.struct("price", *levels.drop("price", *keys).columns)
     grouped = few.groupBy(*keys).agg(F.sort_array(F.collect_list(level)).alias("levels"))
 
     def take_if_reached(taken: Column, level: Column) -> Column:
-        reached = level["price"] >= F.element_at(taken, -1)["price"] + CURSOR_STEP
+        reached = level["price"] >= F.element_at(taken, -1)["price"] + rule.step
         return F.when(reached, F.array_append(taken, level)).otherwise(taken)
 
     first, rest = F.slice("levels", 1, 1), F.slice("levels", 2, F.size("levels"))
     steps = grouped.select(*keys, F.inline(F.aggregate(rest, first, take_if_reached)))
     if many is not None:
-        reached = _prices_reached_by_doubling(many.select(*keys, "price"), keys)
+        reached = _prices_reached_by_doubling(many.select(*keys, "price"), keys, rule)
         steps = steps.unionByName(lookup(many, reached, [*keys, "price"], "left_semi"))
     return steps
 
 
-def _folded_cursors(calls: DataFrame) -> DataFrame:
+def _folded_cursors(calls: DataFrame, rule: CursorRule) -> DataFrame:
     """Cursors for searches whose calls fit in one row."""
     searches = calls.groupBy("search_id").agg(
         F.sort_array(F.collect_list(F.struct(*CALL_ORDER, "prices"))).alias("calls")
     )
-    cursors = F.aggregate(
-        "calls",
-        F.array(F.lit(START_PRICE)),
-        lambda past, call: F.array_append(past, advance(F.element_at(past, -1), call["prices"])),
-    )
+
+    def after_call(past: Column, call: Column) -> Column:
+        return F.array_append(past, rule.advance(F.element_at(past, -1), call["prices"]))
+
+    cursors = F.aggregate("calls", F.array(rule.start), after_call)
 
     def describe(call: Column, index: Column) -> Column:
         return F.struct(
@@ -140,7 +167,7 @@ def _folded_cursors(calls: DataFrame) -> DataFrame:
     return with_cursors.select("search_id", F.inline(F.transform("calls", describe)))
 
 
-def _scanned_cursors(calls: DataFrame, max_prices: int) -> DataFrame:
+def _scanned_cursors(calls: DataFrame, max_prices: int, rule: CursorRule) -> DataFrame:
     """Cursors for searches of any length.
 
     The cursor is never below a price that it has seen, so only a price above all earlier ones can
@@ -149,19 +176,19 @@ def _scanned_cursors(calls: DataFrame, max_prices: int) -> DataFrame:
     search = ["search_id"]
 
     def take_if_record(records: Column, price: Column) -> Column:
-        highest = F.coalesce(F.try_element_at(records, F.lit(-1)), "earlier_high", F.lit(0.0))
-        return F.when(price > highest, F.array_append(records, price)).otherwise(records)
+        highest = F.coalesce(F.try_element_at(records, F.lit(-1)), "earlier_high")
+        return F.when(price <= highest, records).otherwise(F.array_append(records, price))
 
     highs = with_earlier(calls, search, CALL_ORDER, earlier_high=running_max(F.array_max("prices")))
     records = F.aggregate("prices", F.array().cast("array<double>"), take_if_record)
     levels = materialize(highs.select(*search, "response_id", F.explode(records).alias("price")))
     moves = (
-        cursor_steps(levels, search, max_prices)
+        cursor_steps(levels, search, max_prices, rule)
         .groupBy("response_id")
-        .agg((F.max("price") + CURSOR_STEP).alias("moved_to"))
+        .agg((F.max("price") + rule.step).alias("moved_to"))
     )
     moved = calls.select(*search, *CALL_ORDER).join(moves, "response_id", "left")
-    before = F.coalesce("earlier_move", F.lit(START_PRICE))
+    before = F.coalesce("earlier_move", rule.start)
     return with_earlier(moved, search, CALL_ORDER, earlier_move=running_max("moved_to")).select(
         *search,
         *CALL_ORDER,
@@ -170,10 +197,12 @@ def _scanned_cursors(calls: DataFrame, max_prices: int) -> DataFrame:
     )
 
 
-def _prices_reached_by_doubling(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _prices_reached_by_doubling(
+    prices: DataFrame, keys: Sequence[str], rule: CursorRule
+) -> DataFrame:
     """Follow the cursor from each group's lowest price, going twice as far with each pass."""
     at_price = [*keys, "price"]
-    hops = _next_steps(prices, keys)
+    hops = _next_steps(prices, keys, rule)
     reached = materialize(prices.groupBy(*keys).agg(F.min("price").alias("price")))
     while True:
         further = lookup(reached, hops, at_price).select(*keys, F.col("target").alias("price"))
@@ -186,11 +215,11 @@ def _prices_reached_by_doubling(prices: DataFrame, keys: Sequence[str]) -> DataF
         )
 
 
-def _next_steps(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _next_steps(prices: DataFrame, keys: Sequence[str], rule: CursorRule) -> DataFrame:
     """For each price, the ``target``: the lowest higher price that reaches the cursor it sets."""
     # Cursors are sorted in among the prices. Where a price is too large for the step to change it,
     # its cursor must come after it.
-    cursor = F.col("price") + CURSOR_STEP
+    cursor = F.col("price") + rule.step
     tie = F.when(cursor > F.col("price"), -1).otherwise(1)
     points = union_all(
         [
@@ -207,7 +236,7 @@ def _next_steps(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _pages(steps: Column, page_size: int) -> Column:
+def _pages(steps: Column, page_size: int, rule: CursorRule) -> Column:
     """Lay pages over a search's steps; each knows how many matches cost as much or more."""
 
     def page(min_price: Column, next_min_price: Column, total: Column) -> Column:
@@ -218,7 +247,7 @@ def _pages(steps: Column, page_size: int) -> Column:
         )
 
     def place(pages: Column, step: Column) -> Column:
-        last, cursor = F.element_at(pages, -1), step["price"] + CURSOR_STEP
+        last, cursor = F.element_at(pages, -1), step["price"] + rule.step
         fits = last["total_entries"] - step["n_from_here"] < page_size
         extended = F.array_append(
             F.slice(pages, 1, F.size(pages) - 1), last.withField("next_min_price", cursor)
@@ -232,5 +261,5 @@ def _pages(steps: Column, page_size: int) -> Column:
         is_full = last["total_entries"] >= page_size
         return F.when(is_full, F.array_append(pages, empty)).otherwise(pages)
 
-    first = page(F.lit(START_PRICE), F.lit(START_PRICE), steps[0]["n_from_here"])
+    first = page(rule.start, rule.start, steps[0]["n_from_here"])
     return F.aggregate(steps, F.array(first), place, close)

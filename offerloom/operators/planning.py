@@ -10,7 +10,7 @@ from offerloom.functions.text import has_content, words
 from offerloom.operators import responses as calls
 from offerloom.operators.keyed import lookup
 from offerloom.operators.master import first_candidates, unseen
-from offerloom.operators.ordered import number_rows
+from offerloom.operators.ordered import number_rows, running_sum, with_earlier
 from offerloom.operators.pages import fetch_failed
 from offerloom.operators.pricing import ENOUGH_LISTINGS
 from offerloom.operators.responses import KEYWORD, PAGED, SEARCH_KEY, STORE, UPC
@@ -23,6 +23,9 @@ ACCOUNT_LIMITS = (5001, 100005)
 LOOKUP_BATCH_SIZE = 220
 # The last result page that is requested for each kind of search.
 LAST_PAGE = {KEYWORD: 99, STORE: 100}
+RESULTS_PER_PAGE = 100
+# The search calls that an account may make in a day.
+DAILY_ALLOWANCE = 5000
 
 
 def upc_counts(master: DataFrame) -> DataFrame:
@@ -136,6 +139,46 @@ def request_grid(terms: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def call_schedule(
+    terms: DataFrame,
+    responses: DataFrame,
+    page_size: int = RESULTS_PER_PAGE,
+    allowance: int = DAILY_ALLOWANCE,
+    n_accounts: int = len(ACCOUNT_LIMITS),
+) -> DataFrame:
+    """Number the calls that paged searches still need, and fill each account's days in turn.
+
+    Only the searches are put in order, each with its list of open pages, and not the calls.
+    """
+    answered = calls.with_totals(calls.of_search(responses, mode=PAGED))
+    answered = answered.where(F.isnotnull("total_entries"))
+    page_in_grid = F.when(F.col("page_no").between(1, last_page()), F.col("page_no"))
+    progress = answered.groupBy(*SEARCH_KEY).agg(
+        F.max_by("total_entries", F.struct("captured_at", "response_id")).alias("total_entries"),
+        F.collect_set(page_in_grid).alias("done"),
+    )
+    n_pages = F.coalesce(F.ceil(F.col("total_entries") / page_size), F.lit(1))
+    needed = F.filter(F.sequence(F.lit(1), last_page()), lambda page_no: page_no <= n_pages)
+    searches = (
+        terms.where(F.col("query_kind").isin(*LAST_PAGE) & has_content(F.col("query_key")))
+        .groupBy(*SEARCH_KEY)
+        .agg(F.min("term_id").alias("term_id"))
+        .join(progress, list(SEARCH_KEY), "left")
+        .withColumn("open", F.coalesce(F.array_except(needed, "done"), needed))
+    )
+    queue = with_earlier(searches, [], ["term_id"], n_earlier=running_sum(F.size("open")))
+    place = F.col("n_earlier") + F.col("pos")
+    shift = F.floor(place / allowance)
+    return queue.select("*", F.posexplode("open").alias("pos", "page_no")).select(
+        *SEARCH_KEY,
+        "page_no",
+        "total_entries",
+        (place + 1).alias("call_no"),
+        (F.floor(shift / n_accounts) + 1).cast("int").alias("day_no"),
+        (shift % n_accounts + 1).cast("int").alias("account_no"),
+    )
+
+
 def search_yield(responses: DataFrame, master: DataFrame) -> DataFrame:
     """What each search key cost in calls and what it brought in rows, urls and unknown urls."""
     answers = calls.with_offers(calls.unpack(responses)).select(

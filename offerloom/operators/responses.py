@@ -146,13 +146,20 @@ def rejects(responses: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("reason")).dropDuplicates(list(ITEM_ORDER))
 
 
-def has_more_pages(total_entries: Column | str, n_calls: Column | str) -> Column:
+def has_more_pages(
+    total_entries: Column | str,
+    n_calls: Column | str,
+    full_page: int = FULL_PAGE,
+    call_limit: int = CALL_LIMIT,
+) -> Column:
     """Whether a search goes on after its ``n_calls``-th call reported ``total_entries``."""
     n_calls = F.col(n_calls) if isinstance(n_calls, str) else n_calls
-    return (F.coalesce(total_entries, F.lit(0)) >= FULL_PAGE) & (n_calls <= CALL_LIMIT)
+    return (F.coalesce(total_entries, F.lit(0)) >= full_page) & (n_calls <= call_limit)
 
 
-def paging_decisions(unpacked: DataFrame) -> DataFrame:
+def paging_decisions(
+    unpacked: DataFrame, full_page: int = FULL_PAGE, call_limit: int = CALL_LIMIT
+) -> DataFrame:
     """For each response, which call of its search it was and whether another should follow."""
     calls = unpacked.select(
         "response_id",
@@ -167,7 +174,7 @@ def paging_decisions(unpacked: DataFrame) -> DataFrame:
         "call_no",
         "total_entries",
         "n_items",
-        has_more_pages("total_entries", "call_no").alias("has_more"),
+        has_more_pages("total_entries", "call_no", full_page, call_limit).alias("has_more"),
     )
 
 

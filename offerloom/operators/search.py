@@ -1,6 +1,6 @@
 """Answering keyword, store and UPC searches from the stored catalogue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.prices import is_finite
@@ -8,7 +8,7 @@ from offerloom.functions.text import words
 from offerloom.operators.cursor import MAX_PRICE, START_PRICE
 from offerloom.operators.keyed import lookup, top_per_key, union_all
 from offerloom.operators.ordered import number_rows
-from offerloom.operators.planning import distinct_searches
+from offerloom.operators.planning import RESULTS_PER_PAGE, distinct_searches
 from offerloom.operators.pricing import priced_listings
 from offerloom.operators.responses import CURSOR, KEYWORD, PAGED, SEARCH_KEY, STORE, UPC
 from offerloom.sources.scratch import materialize
@@ -16,14 +16,11 @@ from offerloom.sources.scratch import materialize
 # Searches ask for this type of listing only, and paged ones for this price at least.
 FIXED_PRICE = "FixedPrice"
 PAGED_MIN_PRICE = 25.0
-RESULTS_PER_PAGE = 100
 
 CHEAPEST_FIRST = ("price", "url")
 
 # The listing column that each kind of search must equal.
 _EXACT_MATCHES = {STORE: "seller", UPC: "upc"}
-# Keywords are told apart by a second word once more than this many share their rarest one.
-_CROWDED_ABOVE = 8
 
 
 def match_searches(terms: DataFrame, listings: DataFrame) -> DataFrame:
@@ -33,7 +30,13 @@ def match_searches(terms: DataFrame, listings: DataFrame) -> DataFrame:
     """
     searches = distinct_searches(terms)
     listings = materialize(
-        listings.select("url", "price", *_EXACT_MATCHES.values(), words("title").alias("words"))
+        listings.select(
+            F.monotonically_increasing_id().alias("listing_no"),
+            "url",
+            "price",
+            *_EXACT_MATCHES.values(),
+            words("title").alias("words"),
+        )
     )
     found = [_keyword_matches(searches.where(F.col("query_kind") == KEYWORD), listings)]
     for kind, column in _EXACT_MATCHES.items():
@@ -59,56 +62,91 @@ def result_pages(
     return lookup(paged, totals, SEARCH_KEY)
 
 
-def cheapest_first_page(listings: DataFrame, page_size: int = RESULTS_PER_PAGE) -> DataFrame:
+def cheapest_first_page(
+    listings: DataFrame,
+    page_size: int = RESULTS_PER_PAGE,
+    min_price: float = START_PRICE,
+    max_price: float = MAX_PRICE,
+) -> DataFrame:
     """Each product's cheapest listings within the price range of a cursor search."""
-    in_range = priced_listings(listings).where(F.col("price").between(START_PRICE, MAX_PRICE))
+    in_range = priced_listings(listings).where(F.col("price").between(min_price, max_price))
     page = top_per_key(in_range, ["upc"], CHEAPEST_FIRST, page_size, "result_no")
     return page.select("upc", "result_no", "url", "price", "username")
 
 
-def within_request_filters(offered: DataFrame, cursors: DataFrame) -> DataFrame:
+def within_request_filters(
+    offered: DataFrame,
+    cursors: DataFrame,
+    max_price: float = MAX_PRICE,
+    paged_min_price: float = PAGED_MIN_PRICE,
+) -> DataFrame:
     """One row per offer that is what its request asked for, with ``min_price``, its lower bound."""
     mode, price = F.col("search_mode"), F.col("price")
-    floor = F.when(mode == CURSOR, F.col("cursor_before")).when(mode == PAGED, PAGED_MIN_PRICE)
+    floor = F.when(mode == CURSOR, F.col("cursor_before")).when(mode == PAGED, paged_min_price)
     return (
         offered.join(cursors, "response_id", "left")
         .select("response_id", "search_mode", floor.alias("min_price"), F.inline("offers"))
         .where(F.col("listing_type") == FIXED_PRICE)
         .where(F.isnull("min_price") | (price >= F.col("min_price")))
-        .where((mode != CURSOR) | (price <= MAX_PRICE))
+        .where((mode != CURSOR) | (price <= max_price))
     )
 
 
 def _keyword_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Join each keyword to the titles that have its rarest word, and check its other words there.
+    """Find each keyword's candidates by its rarest words, and check its other words on those.
 
-    Where many keywords share their rarest word, the join is on their two rarest, so that a title
-    does not meet them all. Keywords with the same words are answered once.
+    Keywords with the same words are answered once.
     """
     keywords = searches.withColumn("wanted", F.sort_array(words("query_key")))
     anchors = materialize(_rarest_words(keywords.select("wanted").distinct(), listings))
-    crowds = materialize(
-        anchors.groupBy("word").agg((F.count("*") > _CROWDED_ABOVE).alias("crowded"))
-    )
-    crowded = F.col("crowded")
-    anchors = lookup(anchors, crowds, ["word"]).select(
-        "wanted", "word", F.when(crowded, F.col("second")).otherwise(F.col("word")).alias("second")
-    )
-    # A word that is no keyword's rarest has no seconds, and so no entries.
-    seconds = F.when(crowded, F.col("words")).when(~crowded, F.array("word"))
-    title_words = listings.withColumn("word", F.explode("words"))
-    entries = lookup(title_words, crowds, ["word"], "left").withColumn("second", F.explode(seconds))
-    has_all_words = F.size(F.array_except("wanted", "words")) == 0
-    matches = lookup(entries, anchors, ["word", "second"]).where(has_all_words)
+    ways_in = F.array(F.xxhash64("first.word"), F.xxhash64("first.word", "second.word"))
+    entrances = anchors.select("wanted", F.explode(ways_in).alias("probe"))
+    candidates = lookup(_probes(listings, anchors), entrances, ["probe"])
+    has_all_words = F.forall("wanted", lambda word: F.array_contains("words", word))
+    matches = candidates.join(listings, "listing_no").where(has_all_words)
     return lookup(matches, keywords, ["wanted"])
 
 
 def _rarest_words(keywords: DataFrame, listings: DataFrame) -> DataFrame:
-    """The ``word`` and ``second`` word of each keyword that the fewest titles have."""
+    """The ``first`` and ``second`` word of each keyword by the ``count`` of titles that have it."""
     frequencies = listings.select(F.explode("words").alias("word")).groupBy("word").count()
     wanted_words = keywords.withColumn("word", F.explode("wanted"))
-    counted = lookup(wanted_words, frequencies, ["word"], "left")
-    rarest = top_per_key(counted, ["wanted"], [F.asc_nulls_first("count"), "word"], 2, "rarity")
-    return rarest.groupBy("wanted").agg(
-        F.min_by("word", "rarity").alias("word"), F.max_by("word", "rarity").alias("second")
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
+    return (
+        lookup(wanted_words, frequencies, ["word"], "left")
+        .groupBy("wanted")
+        .agg(
+            by_rarity[0].alias("first"),
+            F.coalesce(F.get(by_rarity, 1), by_rarity[0]).alias("second"),
+        )
+    )
+
+
+def _probes(listings: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each ``listing_no`` with the hashes, of one word or of two, under which it meets keywords.
+
+    A word meets all keywords of which it is the rarest, unless those outnumber the title's words.
+    Then it is paired with those of the title's commoner words that are some keyword's second. So a
+    word costs the lesser of the two, and nothing but two numbers per probe is shuffled.
+    """
+    roles = anchors.select(F.posexplode(F.array("first", "second"))).select("pos", "col.*")
+    roles = roles.groupBy("word", "count").agg(
+        F.count_if(F.col("pos") == 0).alias("n_keywords"),
+        F.bool_or(F.col("pos") == 1).alias("is_second"),
+    )
+    title_words = listings.select(
+        "listing_no", F.size("words").alias("n_words"), F.explode("words").alias("word")
+    )
+    entries = lookup(title_words, materialize(roles), ["word"], "left")
+    rarity = F.struct("count", "word")
+    seconds = F.collect_list(F.when(F.col("is_second"), rarity))
+    entries = entries.withColumn("seconds", seconds.over(Window.partitionBy("listing_no")))
+    pairs = F.transform(
+        F.filter("seconds", lambda second: second >= rarity),
+        lambda second: F.xxhash64("word", second["word"]),
+    )
+    n_keywords = F.col("n_keywords")
+    probes = F.when(n_keywords > F.col("n_words"), pairs).when(
+        n_keywords > 0, F.array(F.xxhash64("word"))
     )
+    return entries.select("listing_no", F.explode(probes).alias("probe"))

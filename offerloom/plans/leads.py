@@ -28,26 +28,52 @@ def price_leads_job(
     return folder.publish("leads", found.select(*LEAD_COLUMNS))
 
 
-def leads_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+def leads_by_condition(
+    spark: SparkSession,
+    data_dir: str,
+    margin: float = LEAD_MARGIN,
+    min_feedback: int = TRUSTED_FEEDBACK,
+) -> DataFrame:
     """Find leads among listings in the same condition, so that a broken item is no bargain."""
-    return leads.leads_by_condition(read_listings(spark, data_dir))
+    return leads.leads_by_condition(read_listings(spark, data_dir), LeadRule(margin, min_feedback))
 
 
-def price_drop_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_drop_leads(
+    spark: SparkSession,
+    data_dir: str,
+    margin: float = LEAD_MARGIN,
+    min_feedback: int = TRUSTED_FEEDBACK,
+) -> DataFrame:
     """Find listings that a price cut has made leads, which the master's first price hides."""
-    return leads.price_drop_leads(read_listings(spark, data_dir), SIGHTINGS.read(spark, data_dir))
+    listings, sightings = read_listings(spark, data_dir), SIGHTINGS.read(spark, data_dir)
+    return leads.price_drop_leads(listings, sightings, LeadRule(margin, min_feedback))
 
 
-def leads_as_of_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def leads_as_of_capture(
+    spark: SparkSession,
+    data_dir: str,
+    margin: float = LEAD_MARGIN,
+    min_feedback: int = TRUSTED_FEEDBACK,
+) -> DataFrame:
     """Back-test the lead rule, using for each listing only the prices captured before it."""
-    return leads.leads_as_of_capture(read_listings(spark, data_dir))
+    return leads.leads_as_of_capture(read_listings(spark, data_dir), LeadRule(margin, min_feedback))
 
 
-def resale_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def resale_margins(
+    spark: SparkSession,
+    data_dir: str,
+    margin: float = LEAD_MARGIN,
+    min_feedback: int = TRUSTED_FEEDBACK,
+) -> DataFrame:
     """Estimate what each lead would resell for: the next higher price of a competing seller."""
-    return leads.resale_margins(read_listings(spark, data_dir))
+    return leads.resale_margins(read_listings(spark, data_dir), LeadRule(margin, min_feedback))
 
 
-def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    margin: float = LEAD_MARGIN,
+    min_feedback: int = TRUSTED_FEEDBACK,
+) -> DataFrame:
     """Compare sellers by range, feedback, price level and number of leads."""
-    return leads.seller_scorecard(read_listings(spark, data_dir))
+    return leads.seller_scorecard(read_listings(spark, data_dir), LeadRule(margin, min_feedback))

@@ -12,7 +12,7 @@ from offerloom.learning.mismatches import JUDGED_COLUMNS, mismatched_listings
 from offerloom.learning.prices import predict_prices
 from offerloom.learning.products import predict_upcs
 from offerloom.learning.scrape_success import predict_scrape_success
-from offerloom.operators.leads import leads_by_condition
+from offerloom.operators.leads import LEAD_MARGIN, TRUSTED_FEEDBACK, LeadRule, leads_by_condition
 from offerloom.sources.tables import read_listings
 
 
@@ -47,7 +47,12 @@ def learn_mismatched_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.drop("row_id")
 
 
-def vetted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+def vetted_leads(
+    spark: SparkSession,
+    data_dir: str,
+    margin: float = LEAD_MARGIN,
+    min_feedback: int = TRUSTED_FEEDBACK,
+) -> DataFrame:
     """Find leads by condition, leaving lots, accessories and wrong hits out of means and leads."""
     judged = mismatched_listings(read_listings(spark, data_dir).select(*JUDGED_COLUMNS, "feedback"))
-    return leads_by_condition(judged.where("NOT is_mismatched"))
+    return leads_by_condition(judged.where("NOT is_mismatched"), LeadRule(margin, min_feedback))

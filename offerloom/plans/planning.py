@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerloom.operators import planning
 from offerloom.operators.pricing import ENOUGH_LISTINGS
 from offerloom.sources.crawl_folder import CrawlFolder
+from offerloom.sources.files import Location
 from offerloom.sources.saved_table import FULL, next_save
 from offerloom.sources.tables import (
     PAGES,
@@ -32,10 +33,27 @@ def collection_plan_job(
     another plan. The lists are saved together in ``work_lists``, one folder per account.
     """
     plan = planning.collection_plan(read_master(spark, data_dir), below, account_limits)
-    with next_save(CrawlFolder(spark, output_dir).location / "work_lists", FULL) as lists:
-        in_order = plan.sortWithinPartitions("account_no", "queue_no")
-        in_order.write.partitionBy("account_no").parquet(lists.location.path)
-    return spark.read.schema(plan.schema).parquet(lists.location.path)
+    folder = CrawlFolder(spark, output_dir).location / "work_lists"
+    return _save_lists(plan, folder, ["account_no"], "queue_no")
+
+
+def call_schedule_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    page_size: int = planning.RESULTS_PER_PAGE,
+    allowance: int = planning.DAILY_ALLOWANCE,
+    n_accounts: int = len(planning.ACCOUNT_LIMITS),
+) -> DataFrame:
+    """Spread the calls that keyword and store searches still need over days and accounts.
+
+    A search needs the pages that its latest reported total fills, or page 1 if it has reported
+    none. The lists are saved together in ``call_schedule``, one folder per day and account.
+    """
+    terms, responses = SEARCH_TERMS.read(spark, data_dir), RESPONSES.read(spark, data_dir)
+    plan = planning.call_schedule(terms, responses, page_size, allowance, n_accounts)
+    folder = CrawlFolder(spark, output_dir).location / "call_schedule"
+    return _save_lists(plan, folder, ["day_no", "account_no"], "call_no")
 
 
 def upc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +105,11 @@ def keyword_suggestions(spark: SparkSession, data_dir: str, count: int = 100) ->
     """Suggest the unsearched title words that would reach the most thinly sampled products."""
     terms = SEARCH_TERMS.read(spark, data_dir)
     return planning.keyword_suggestions(read_master(spark, data_dir), terms, count)
+
+
+def _save_lists(plan: DataFrame, folder: Location, owners: list[str], order: str) -> DataFrame:
+    """Save one list for each value of ``owners``, all in one step, and read them back."""
+    with next_save(folder, FULL) as lists:
+        in_order = plan.sortWithinPartitions(*owners, order)
+        in_order.write.partitionBy(*owners).parquet(lists.location.path)
+    return folder.spark.read.schema(plan.schema).parquet(lists.location.path)

@@ -86,3 +86,20 @@ WHERE word NOT IN (
   WHERE query_kind = 'keyword' AND len({words("query_key")}) = 1)
 GROUP BY word QUALIFY suggestion_no <= 100
 """
+
+CALL_SCHEDULE_JOB = f"""
+WITH totals AS (
+  SELECT query_kind, query_key, total AS total_entries FROM ({CALLS})
+  WHERE search_mode = 'paged' AND total IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY query_kind, query_key ORDER BY captured_at DESC, response_id DESC) = 1),
+firsts AS (SELECT query_kind, query_key, min(term_id) AS term_id FROM search_terms GROUP BY ALL)
+SELECT *, ((call_no - 1) // 10000 + 1)::INT AS day_no,
+  ((call_no - 1) // 5000 % 2 + 1)::INT AS account_no
+FROM (
+  SELECT query_kind, query_key, page_no, total_entries,
+    row_number() OVER (ORDER BY term_id, page_no) AS call_no
+  FROM ({PAGE_REQUEST_GRID})
+  JOIN firsts USING (query_kind, query_key) LEFT JOIN totals USING (query_kind, query_key)
+  WHERE NOT answered AND (page_no - 1) * 100 < coalesce(total_entries, 1))
+"""

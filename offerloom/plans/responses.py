@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.operators import responses
-from offerloom.operators.cursor import price_cursors
-from offerloom.operators.responses import CURSOR, ITEM_ORDER
-from offerloom.operators.search import within_request_filters
+from offerloom.operators.cursor import (
+    CURSOR_STEP,
+    MAX_PRICE,
+    START_PRICE,
+    CursorRule,
+    price_cursors,
+)
+from offerloom.operators.responses import CALL_LIMIT, CURSOR, FULL_PAGE, ITEM_ORDER
+from offerloom.operators.search import PAGED_MIN_PRICE, within_request_filters
 from offerloom.schemas import LISTING_COLUMNS
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.scratch import materialize
@@ -37,23 +43,37 @@ def rejected_items(spark: SparkSession, data_dir: str, output_dir: str | None =
     return CrawlFolder(spark, output_dir).publish("response_quarantine", rejects).drop("raw")
 
 
-def more_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def more_pages(
+    spark: SparkSession, data_dir: str, full_page: int = FULL_PAGE, call_limit: int = CALL_LIMIT
+) -> DataFrame:
     """Tell after each call whether its search should go on: a full page, and calls to spare."""
-    return responses.paging_decisions(responses.unpack(RESPONSES.read(spark, data_dir)))
+    unpacked = responses.unpack(RESPONSES.read(spark, data_dir))
+    return responses.paging_decisions(unpacked, full_page, call_limit)
 
 
-def price_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_cursor(
+    spark: SparkSession, data_dir: str, start_price: float = START_PRICE, step: float = CURSOR_STEP
+) -> DataFrame:
     """Work out the minimum price of each cursor search before and after each of its calls."""
     calls = responses.cursor_calls(RESPONSES.read(spark, data_dir))
-    return price_cursors(materialize(responses.once_per_response(calls)))
-
-
-def listing_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    rule = CursorRule(start_price, step=step)
+    return price_cursors(materialize(responses.once_per_response(calls)), rule=rule)
+
+
+def listing_filter(
+    spark: SparkSession,
+    data_dir: str,
+    start_price: float = START_PRICE,
+    max_price: float = MAX_PRICE,
+    step: float = CURSOR_STEP,
+    paged_min_price: float = PAGED_MIN_PRICE,
+) -> DataFrame:
     """Keep the items that are what their request asked for: fixed-price offers in its range."""
     offered = responses.with_offers(responses.unpack(RESPONSES.read(spark, data_dir)))
     offered = materialize(responses.once_per_response(offered))
-    cursors = price_cursors(responses.call_prices(responses.of_search(offered, mode=CURSOR)))
-    kept = within_request_filters(offered, cursors)
+    calls = responses.call_prices(responses.of_search(offered, mode=CURSOR))
+    cursors = price_cursors(calls, rule=CursorRule(start_price, max_price, step))
+    kept = within_request_filters(offered, cursors, max_price, paged_min_price)
     return kept.select(*ITEM_ORDER, "search_mode", "url", "price", "min_price")
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators import search
-from offerloom.operators.cursor import MAX_PRICE, START_PRICE, cursor_pages
-from offerloom.operators.responses import SEARCH_KEY
-from offerloom.operators.search import RESULTS_PER_PAGE
+from offerloom.operators.cursor import CURSOR_STEP, MAX_PRICE, START_PRICE, CursorRule, cursor_pages
+from offerloom.operators.planning import RESULTS_PER_PAGE
+from offerloom.operators.responses import FULL_PAGE, SEARCH_KEY
+from offerloom.operators.search import PAGED_MIN_PRICE
 from offerloom.sources.tables import SEARCH_TERMS, read_listings
 
 
@@ -16,22 +17,38 @@ def search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_result_pages(
-    spark: SparkSession, data_dir: str, page_size: int = RESULTS_PER_PAGE
+    spark: SparkSession,
+    data_dir: str,
+    page_size: int = RESULTS_PER_PAGE,
+    min_price: float = PAGED_MIN_PRICE,
 ) -> DataFrame:
     """Split each keyword and store search, from 25 dollars up, into pages, cheapest first."""
     terms = SEARCH_TERMS.read(spark, data_dir)
-    return search.result_pages(terms, read_listings(spark, data_dir), page_size)
+    return search.result_pages(terms, read_listings(spark, data_dir), page_size, min_price)
 
 
 def cheapest_first_page(
-    spark: SparkSession, data_dir: str, page_size: int = RESULTS_PER_PAGE
+    spark: SparkSession,
+    data_dir: str,
+    page_size: int = RESULTS_PER_PAGE,
+    min_price: float = START_PRICE,
+    max_price: float = MAX_PRICE,
 ) -> DataFrame:
     """Give each product's first result page: its cheapest listings from 1 to 150 dollars."""
-    return search.cheapest_first_page(read_listings(spark, data_dir), page_size)
+    listings = read_listings(spark, data_dir)
+    return search.cheapest_first_page(listings, page_size, min_price, max_price)
 
 
-def price_cursor_paging(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_cursor_paging(
+    spark: SparkSession,
+    data_dir: str,
+    page_size: int = FULL_PAGE,
+    start_price: float = START_PRICE,
+    max_price: float = MAX_PRICE,
+    step: float = CURSOR_STEP,
+) -> DataFrame:
     """Show the calls that a cursor crawl of each search needs, and the listings that it skips."""
-    listings = read_listings(spark, data_dir).where(F.col("price").between(START_PRICE, MAX_PRICE))
+    listings = read_listings(spark, data_dir).where(F.col("price").between(start_price, max_price))
     matches = search.match_searches(SEARCH_TERMS.read(spark, data_dir), listings)
-    return cursor_pages(matches, SEARCH_KEY)
+    rule = CursorRule(start_price, max_price, step)
+    return cursor_pages(matches, SEARCH_KEY, page_size, rule=rule)
