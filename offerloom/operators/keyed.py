@@ -10,6 +10,9 @@ from offerloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The most 64-bit words in a broadcast filter. That is enough for some twenty million keys.
+MAX_FILTER_WORDS = 2_000_000
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank_column: str
@@ -49,6 +52,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def possibly_matching(
+    rows: DataFrame, wanted: DataFrame, on: str, max_words: int = MAX_FILTER_WORDS
+) -> DataFrame:
+    """All of ``rows`` whose ``on`` is in ``wanted``, and a few others, without shuffling any.
+
+    This thins out rows that are costly to parse or to move. The wanted keys are broadcast as a
+    Bloom filter of bounded size, which lets more rows through the more keys there are.
+    """
+    word = F.pmod(F.xxhash64(on), F.lit(max_words))
+    one, places = F.lit(1).cast("bigint"), (F.hash(on, F.lit(seed)) for seed in range(4))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.keyed import Order, first_per_key, lookup
+from offerloom.functions.prices import is_finite
+from offerloom.functions.times import to_minute
+from offerloom.operators.keyed import Order, first_per_key, lookup, union_all
+from offerloom.schemas import LISTING_COLUMNS
+
+# The HTTP status of a listing's page while it is on offer, and those that say it is gone.
+PAGE_ALIVE, PAGE_GONE = 200, (404, 410)
 
 # What a newer sighting may change about a listing. Its codes are not among them.
 REFRESHED_COLUMNS = (
@@ -57,13 +63,13 @@ def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(rows, known.select("url"), ["url"], "left_anti")
 
 
-def with_next_row_ids(rows: DataFrame, order: Order, master: DataFrame) -> DataFrame:
+def with_next_row_ids(rows: DataFrame, order: Order, last_row_id: int) -> DataFrame:
     """Give ``rows`` places after the master's last row, in ``order``, with gaps between tasks.
 
     ``order`` must tell the rows apart, so that a task that is run again hands out the same ids.
     """
-    first_free = master.agg(F.coalesce(F.max("row_id"), F.lit(0)) + 1).scalar()
-    return rows.orderBy(*order).withColumn("row_id", first_free + F.monotonically_increasing_id())
+    row_id = F.monotonically_increasing_id() + (last_row_id + 1)
+    return rows.orderBy(*order).withColumn("row_id", row_id)
 
 
 def overwritten_rows(
@@ -88,3 +94,42 @@ def refreshed_rows(master: DataFrame, latest: DataFrame) -> DataFrame:
     )
     is_newer = F.isnull("captured_at") | (F.col("update.captured_at") > F.col("captured_at"))
     return overwritten_rows(master, updates, where=is_newer)
+
+
+def signs_of_life(master: DataFrame, sightings: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each url, ``last_seen_at`` and ``ended_at``: when its page was first gone after that."""
+    status, fetched = F.col("http_status"), F.col("fetched_at")
+    alive = pages.where(status == PAGE_ALIVE).withColumnRenamed("fetched_at", "captured_at")
+    seen = union_all(rows.select("url", "captured_at") for rows in (master, sightings, alive))
+    last_seen = seen.groupBy("url").agg(F.max("captured_at").alias("last_seen_at"))
+    gone = lookup(pages.where(status.isin(*PAGE_GONE)).select("url", fetched), last_seen, ["url"])
+    ended = (
+        gone.where(F.isnull("last_seen_at") | (fetched > F.col("last_seen_at")))
+        .groupBy("url")
+        .agg(F.min(fetched).alias("ended_at"))
+    )
+    return lookup(last_seen, ended, ["url"], "left")
+
+
+def with_change_kind(master: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Mark each url as ``added``, ``changed``, ``same`` or, in a row of nulls, ``removed``.
+
+    Values are compared as a CSV backup would hold them, so that the format makes no difference. A
+    row with a null or empty url cannot be followed, and has a null ``change_kind``.
+    """
+    has_url = F.col("url") != ""
+    as_written = {name: F.nullif(name, F.lit("")) for name in LISTING_COLUMNS} | {
+        "price": F.when(is_finite("price"), F.col("price") + 0.0),
+        "captured_at": to_minute("captured_at"),
+    }
+    values = F.struct(*(value.alias(name) for name, value in as_written.items()))
+    digest = F.unhex(F.sha2(F.to_json(values), 256))
+    kind = (
+        F.when(F.isnull("_old"), "added")
+        .when(F.isnull("_new"), "removed")
+        .when(F.col("_old") != F.col("_new"), "changed")
+        .otherwise("same")
+    )
+    old = earlier.where(has_url).select("url", digest.alias("_old"))
+    both = master.withColumn("_new", digest).join(old, "url", "full")
+    return both.select(*master.columns, F.when(has_url, kind).alias("change_kind"))

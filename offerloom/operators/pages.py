@@ -12,8 +12,6 @@ from offerloom.functions.markup import html_to_text
 from offerloom.operators.keyed import first_per_key, with_costly_column
 
 FETCH_ORDER = ("fetched_at", "page_id")
-# The most url hashes, of 8 bytes each, that are broadcast.
-MAX_BROADCAST_URLS = 2_000_000
 
 
 def fetch_failed() -> Column:
@@ -21,20 +19,6 @@ def fetch_failed() -> Column:
     return F.isnull("html")
 
 
-def worth_reading(
-    pages: DataFrame, listings: DataFrame, max_urls: int = MAX_BROADCAST_URLS
-) -> DataFrame:
-    """At least the pages of ``listings``, and few others if those are few, as after a restart.
-
-    With more listings than can be broadcast all pages are kept, since picking theirs out would
-    shuffle the markup, which costs more than reading it.
-    """
-    if listings.count() > max_urls:
-        return pages
-    wanted = F.broadcast(listings.select(F.xxhash64("url").alias("wanted")))
-    return pages.join(wanted, F.xxhash64("url") == F.col("wanted"), "left_semi")
-
-
 def with_text(pages: DataFrame) -> DataFrame:
     """Add each page's ``plain_text``, which is null for a failed fetch."""
     return with_costly_column(pages, "plain_text", html_to_text(F.col("html")))

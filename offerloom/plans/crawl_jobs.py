@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_pending
 from offerloom.operators import planning
-from offerloom.operators.keyed import lookup
-from offerloom.operators.leads import LEAD_COLUMNS, find_leads
+from offerloom.operators.keyed import lookup, possibly_matching
+from offerloom.operators.leads import (
+    LEAD_COLUMNS,
+    LEAD_MARGIN,
+    TRUSTED_FEEDBACK,
+    LeadRule,
+    find_leads,
+)
 from offerloom.operators.master import first_candidates
 from offerloom.operators.pricing import fair_prices
 from offerloom.operators.responses import (
@@ -119,7 +125,9 @@ def upc_lookup_job(
         if not keys.exists():
             keys.replace(planning.upc_batches(starting_rows(folder, data_dir), batch_size))
         master = open_master(folder, data_dir)
-        found = _found(of_search(RESPONSES.read(spark, data_dir), UPC, LOOKUP))
+        lookups = of_search(RESPONSES.read(spark, data_dir), UPC, LOOKUP)
+        planned = keys.read().withColumnRenamed("upc", "query_key")
+        found = _found(possibly_matching(lookups, planned, "query_key"))
         add_listings(master, lookup(found, keys.read(), ["upc"]), ["batch_no", *ITEM_ORDER], run)
     added = master.read().where(_done_by("added_by", run)).select(*LISTING_COLUMNS)
     return lookup(added, keys.read(), ["upc"])
@@ -137,7 +145,8 @@ def enrich_codes_job(
     ``fetched_before``, later pages are left for another run.
     """
     folder = CrawlFolder(spark, output_dir)
-    _enrich(folder, data_dir, fetched_before)
+    with folder.run("enrich_codes") as run:
+        _enrich(folder, data_dir, fetched_before, run)
     return folder.master.read().select(*LISTING_COLUMNS)
 
 
@@ -149,11 +158,18 @@ def resume_enrichment_job(
 ) -> DataFrame:
     """Add codes in two runs, up to a stop and after it, and tell which run settled each listing.
 
-    Both are runs of :func:`enrich_codes_job`; the second knows only what the first has saved.
+    Both work like :func:`enrich_codes_job`; the second knows only what the first has saved. Their
+    names depend on ``stopped_at`` alone, so a restart recognises what each has settled, and does
+    not repeat the first once it has finished.
     Returns the listings that were pending, with ``settled_in_run`` null if they still are.
     """
     folder = CrawlFolder(spark, output_dir)
-    first, second = (_enrich(folder, data_dir, limit) for limit in (stopped_at, None))
+    first, second = (f"enrich_{side}_{stopped_at:%Y%m%d%H%M%S}" for side in ("before", "after"))
+    if not folder.n_finished_runs(first):
+        with folder.run(first):
+            _enrich(folder, data_dir, stopped_at, first)
+    with folder.run(second):
+        _enrich(folder, data_dir, None, second)
     settled_in = F.when(_done_by("coded_by", first), 1).when(_done_by("coded_by", second), 2)
     return (
         folder.master.read()
@@ -162,7 +178,13 @@ def resume_enrichment_job(
     )
 
 
-def crawl_to_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_to_leads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    margin: float = LEAD_MARGIN,
+    min_feedback: int = TRUSTED_FEEDBACK,
+) -> DataFrame:
     """Add all responses and pages to the master, then save its price statistics and leads.
 
     Returns the leads; ``is_new`` and ``just_coded`` tell which of them this run added or coded.
@@ -174,7 +196,7 @@ def crawl_to_leads(spark: SparkSession, data_dir: str, output_dir: str | None =
         add_page_codes(master, PAGES.read(spark, data_dir), run)
         listings = master.read().where(F.isnotnull("url"))
         statistics = folder.publish("fair_prices", fair_prices(listings))
-        leads = find_leads(listings, statistics).select(
+        leads = find_leads(listings, statistics, LeadRule(margin, min_feedback)).select(
             *LEAD_COLUMNS,
             _done_by("added_by", run).alias("is_new"),
             _done_by("coded_by", run).alias("just_coded"),
@@ -200,8 +222,9 @@ def _sample_job(folder: CrawlFolder, data_dir: str, kind: str) -> DataFrame:
         responses = of_search(RESPONSES.read(spark, data_dir), kind, PAGED).where(
             F.col("page_no").between(1, planning.LAST_PAGE[kind])
         )
-        # The terms may be too many to broadcast, so they meet the parsed rows and not the bodies.
-        wanted = lookup(_found(responses), terms.select("query_key").distinct(), ["query_key"])
+        # The terms may be too many to broadcast, so the exact join is with the parsed rows.
+        found = _found(possibly_matching(responses, terms, "query_key"))
+        wanted = lookup(found, terms.select("query_key").distinct(), ["query_key"])
         add_listings(master, wanted, ITEM_ORDER, run)
         folder.back_up_master()
         add_page_codes(master, PAGES.read(spark, data_dir), run)
@@ -209,11 +232,8 @@ def _sample_job(folder: CrawlFolder, data_dir: str, kind: str) -> DataFrame:
     return added.select(*LISTING_COLUMNS, "query_key", "page_no")
 
 
-def _enrich(folder: CrawlFolder, data_dir: str, fetched_before: datetime | None) -> str:
-    """One run of adding codes; returns its name."""
+def _enrich(folder: CrawlFolder, data_dir: str, fetched_before: datetime | None, run: str) -> None:
     pages = PAGES.read(folder.spark, data_dir)
     if fetched_before is not None:
         pages = pages.where(F.col("fetched_at") < F.lit(fetched_before.isoformat()).cast(TIMESTAMP))
-    with folder.run("enrich_codes") as run:
-        add_page_codes(open_master(folder, data_dir), pages, run)
-    return run
+    add_page_codes(open_master(folder, data_dir), pages, run)

@@ -7,7 +7,7 @@ from offerloom.operators import legacy_csv
 from offerloom.operators.keyed import first_per_key
 from offerloom.operators.legacy_csv import FILE_KEY, MASTER_FILE, REPAIR_FLAGS
 from offerloom.schemas import LISTING_COLUMNS
-from offerloom.sources.crawl_folder import MASTER_TABLE, CrawlFolder
+from offerloom.sources.crawl_folder import CSV_BACKUPS, CrawlFolder
 from offerloom.sources.master_csv import read_master_csv, write_master_csv
 from offerloom.sources.saved_table import FULL, next_save
 from offerloom.sources.tables import read_csv_records, read_master
@@ -44,7 +44,7 @@ def migrate_csv_masters(
     rows = legacy_csv.repaired_rows(_parse(folder, read_csv_records(spark, data_dir)))
     masters_first = [F.col("file_name") != MASTER_FILE, "record_id"]
     merged = first_per_key(rows.where(F.isnotnull("url")), ["url"], masters_first)
-    return folder.publish(MASTER_TABLE, merged.withColumnRenamed("record_id", "row_id"))
+    return folder.publish_master(merged.withColumnRenamed("record_id", "row_id"))
 
 
 def restore_from_backups(
@@ -58,7 +58,7 @@ def restore_from_backups(
     folder = CrawlFolder(spark, output_dir)
     records = legacy_csv.newest_backup_records(read_csv_records(spark, data_dir))
     merged = legacy_csv.merged_backups(legacy_csv.accepted_rows(_parse(folder, records)))
-    saved = folder.publish(MASTER_TABLE, merged.withColumnRenamed("record_id", "row_id"))
+    saved = folder.publish_master(merged.withColumnRenamed("record_id", "row_id"))
     return saved.select(*LISTING_COLUMNS, *FILE_KEY, "n_folders")
 
 
@@ -78,7 +78,7 @@ def export_master_backup(
     master = read_master(spark, data_dir)
     with next_save(folder.location / "csv_export", FULL) as export:
         write_master_csv(master, export.location.path)
-    with folder.new_backup("csv_backups") as backup:
+    with folder.new_backup(CSV_BACKUPS) as backup:
         write_master_csv(master, backup.path)
     return read_master_csv(spark, backup.path)
 

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerloom.operators import master as merging
-from offerloom.operators.keyed import union_all
+from offerloom.operators.keyed import lookup, union_all
 from offerloom.plans.master_steps import add_listings, new_rows, open_master
-from offerloom.schemas import CODE_COLUMNS, LISTING_COLUMNS
-from offerloom.sources.crawl_folder import MASTER_TABLE, CrawlFolder
-from offerloom.sources.scratch import materialize
-from offerloom.sources.tables import SCRAPE_RESULTS, SIGHTINGS, read_master
+from offerloom.schemas import CODE_COLUMNS, LISTING_COLUMNS, SAVED_MASTER, TIMESTAMP, schema_of
+from offerloom.sources.crawl_folder import CrawlFolder
+from offerloom.sources.scratch import materialize, release
+from offerloom.sources.tables import PAGES, SCRAPE_RESULTS, SIGHTINGS, read_master
 
 _ARRIVAL_ORDER = ("sighting_id",)
+_LIFETIME = schema_of(last_seen_at=TIMESTAMP, ended_at=TIMESTAMP)
+_ARCHIVE = StructType(SAVED_MASTER.fields + _LIFETIME.fields)
 
 
 def first_run_master(
@@ -79,6 +82,34 @@ def refresh_master_latest(
     return master.read().select(*LISTING_COLUMNS, outcome.alias("outcome"))
 
 
+def retire_ended_listings_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move the listings whose page has gone since they were last seen to the table ``archive``.
+
+    They are archived before they leave the master, so a stop loses none. A url that a later crawl
+    has brought back to the master leaves the archive. Returns both tables, with ``stored_in``.
+    """
+    folder = CrawlFolder(spark, output_dir)
+    archive = folder.table("archive", _ARCHIVE, key=["url"])
+    with folder.run("retire_ended_listings"):
+        master = open_master(folder, data_dir)
+        sightings, pages = SIGHTINGS.read(spark, data_dir), PAGES.read(spark, data_dir)
+        lifetimes = materialize(merging.signs_of_life(master.read(), sightings, pages))
+        ended = materialize(lookup(master.read(), lifetimes.dropna(subset="ended_at"), ["url"]))
+        stored = master.read().select("url")
+        revived = merging.unseen(stored.join(archive.read(), "url", "left_semi"), ended)
+        archive.upsert(union_all([ended, revived]), delete_where=F.isnull("ended_at"))
+        master.upsert(ended, delete_where=F.lit(True))
+        release(ended)
+        archive.compact_if_fragmented()
+    tables = {"master": lookup(master.read(), lifetimes, ["url"]), "archive": archive.read()}
+    return union_all(
+        rows.select(*LISTING_COLUMNS, *_LIFETIME.names, F.lit(name).alias("stored_in"))
+        for name, rows in tables.items()
+    )
+
+
 def compact_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the master, with all changes folded in, as one plain version with one row per url.
 
@@ -89,4 +120,4 @@ def compact_master(spark: SparkSession, data_dir: str, output_dir: str | None =
         rows = folder.master.read().withColumn("n_copies", F.lit(1).cast("bigint"))
     else:
         rows = merging.first_with_copies(read_master(spark, data_dir))
-    return folder.publish(MASTER_TABLE, rows).select("row_id", *LISTING_COLUMNS, "n_copies")
+    return folder.publish_master(rows).select("row_id", *LISTING_COLUMNS, "n_copies")

@@ -43,3 +43,19 @@ COMPACT_MASTER = f"""
 SELECT row_id, {LISTING}, count(*) OVER (PARTITION BY url) AS n_copies FROM master_listings
 QUALIFY row_id = min(row_id) OVER (PARTITION BY url)
 """
+
+RETIRE_ENDED_LISTINGS_JOB = f"""
+WITH seen AS (
+  SELECT {LISTING}, greatest(captured_at,
+    (SELECT max(s.captured_at) FROM crawl_listings s WHERE s.url = m.url),
+    (SELECT max(fetched_at) FROM listing_pages p WHERE p.url = m.url AND http_status = 200)
+  ) AS last_seen_at
+  FROM ({FIRST_ROWS}) m)
+SELECT *, CASE WHEN ended_at IS NULL THEN 'master' ELSE 'archive' END AS stored_in
+FROM (
+  SELECT *, (
+    SELECT min(fetched_at) FROM listing_pages p
+    WHERE p.url = seen.url AND http_status IN (404, 410)
+      AND coalesce(fetched_at > last_seen_at, true)) AS ended_at
+  FROM seen)
+"""

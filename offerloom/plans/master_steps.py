@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_pending
 from offerloom.operators import master as merging
-from offerloom.operators.keyed import Order
-from offerloom.operators.pages import latest_page_codes, worth_reading
+from offerloom.operators.keyed import Order, possibly_matching
+from offerloom.operators.pages import latest_page_codes
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.saved_table import SavedTable
 from offerloom.sources.tables import has_master, read_master
@@ -23,18 +23,18 @@ def starting_rows(folder: CrawlFolder, data_dir: str) -> DataFrame:
     return folder.master.read()
 
 
-def open_master(folder: CrawlFolder, data_dir: str) -> SavedTable:
+def open_master(folder: CrawlFolder, data_dir: str, clustered: bool = False) -> SavedTable:
     """The folder's master. If it has none, a given one is copied, with one row per url."""
     if _starts_from_given(folder, data_dir):
-        folder.master.replace(merging.first_per_url(read_master(folder.spark, data_dir)))
+        folder.master.replace(merging.first_per_url(read_master(folder.spark, data_dir)), clustered)
     return folder.master
 
 
 def new_rows(master: SavedTable, listings: DataFrame, order: Order, run: str) -> DataFrame:
     """Those of ``listings`` (one per url) that are not stored, ready to be saved by ``run``."""
-    stored = master.read_unmerged()
-    unseen = merging.unseen(listings, stored)
-    return merging.with_next_row_ids(unseen, order, stored).withColumn("added_by", F.lit(run))
+    unseen = merging.unseen(listings, master.read())
+    placed = merging.with_next_row_ids(unseen, order, master.highest("row_id"))
+    return placed.withColumn("added_by", F.lit(run))
 
 
 def add_listings(master: SavedTable, candidates: DataFrame, order: Order, run: str) -> None:
@@ -45,7 +45,8 @@ def add_listings(master: SavedTable, candidates: DataFrame, order: Order, run: s
 def add_page_codes(master: SavedTable, pages: DataFrame, run: str) -> None:
     """Give each pending listing the codes, or sentinels, of its latest fetched page."""
     pending = master.read().where(is_pending())
-    coded = merging.overwritten_rows(pending, latest_page_codes(worth_reading(pages, pending)))
+    codes = latest_page_codes(possibly_matching(pages, pending, "url"))
+    coded = merging.overwritten_rows(pending, codes)
     master.upsert(coded.withColumn("coded_by", F.lit(run)))
 
 

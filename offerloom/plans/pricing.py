@@ -84,6 +84,8 @@ def incremental_fair_prices(
 
     added = pricing.mergeable_statistics(counted.read().where(F.col("update_no") == update_no))
     statistics.upsert(_fold_in(added, statistics.read()).withColumn("update_no", F.lit(update_no)))
+    for table in (counted, statistics):
+        table.compact_if_fragmented()
     return statistics.read().select(*pricing.STATISTICS.names, "n_added")
 
 

@@ -5,12 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Parquet skips pages by a list of so many wanted values; a longer one counts as a range.
+PUSHED_LIST_LENGTH = 50
+
 # Jobs apply these to whichever session they are given.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_LIST_LENGTH),
     # Stream state is never dropped, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,21 +1,45 @@
 """The output folder of one crawl: its master, backups, reports and stream progress."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from offerloom.schemas import SAVED_MASTER
+from offerloom.operators.master import first_per_url
+from offerloom.schemas import SAVED_MASTER, conform
 from offerloom.session import apply_defaults
 from offerloom.sources.files import Location
+from offerloom.sources.master_csv import read_master_csv
 from offerloom.sources.saved_table import COMPLETE_MARK, SavedTable
 from offerloom.sources.scratch import new_scratch_path
 
 MASTER_TABLE = "master"
 # The name of a backup: the time at which it was taken, in UTC.
 BACKUP_STAMP = "%Y%m%d%H%M%S"
+PARQUET_BACKUPS, CSV_BACKUPS = "backups", "csv_backups"
+
+
+@dataclass(frozen=True)
+class Backup:
+    """A copy of the master at one time, in one of the two folders of backups."""
+
+    stamp: str
+    parent: str
+    location: Location
+
+    def is_complete(self) -> bool:
+        return (self.location / COMPLETE_MARK).exists()
+
+    def read(self) -> DataFrame:
+        """The copy as a master with one row per url."""
+        spark, path = self.location.spark, self.location.path
+        if self.parent == CSV_BACKUPS:
+            return conform(first_per_url(read_master_csv(spark, path)), SAVED_MASTER)
+        return spark.read.schema(SAVED_MASTER).parquet(path)
 
 
 class CrawlFolder:
@@ -25,10 +49,12 @@ class CrawlFolder:
         apply_defaults(spark)
         self.spark = spark
         self.location = Location(spark, path or new_scratch_path(spark))
-        self.master = self.table(MASTER_TABLE, SAVED_MASTER, key=["url"])
+        self.master = self.table(MASTER_TABLE, SAVED_MASTER, key=["url"], found_by="url")
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> SavedTable:
-        return SavedTable(self.location / name, schema, key)
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str] = (), found_by: str | None = None
+    ) -> SavedTable:
+        return SavedTable(self.location / name, schema, key, found_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as the new version of a table and return them as read back."""
@@ -36,6 +62,16 @@ class CrawlFolder:
         table.replace(rows)
         return table.read()
 
+    def publish_master(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`publish`, for a new master. It may have more columns than a master needs."""
+        table = replace(self.master, schema=rows.schema)
+        table.replace(rows)
+        self.master.version = table.version
+        return table.read()
+
+    def n_finished_runs(self, job: str) -> int:
+        return len((self.location / "runs" / job).names())
+
     @contextmanager
     def run(self, job: str) -> Iterator[str]:
         """The name of a job's current run, such as ``upc_topup-3``.
@@ -43,22 +79,36 @@ class CrawlFolder:
         A run lasts until the block ends without an error. A job that is started again after a
         stop therefore gets the same name, and recognises what it has saved under it.
         """
-        finished = self.location / "runs" / job
-        name = f"{job}-{len(finished.names()) + 1}"
+        name = f"{job}-{self.n_finished_runs(job) + 1}"
         yield name
         self.master.compact_if_fragmented()
-        (finished / name).touch()
+        (self.location / "runs" / job / name).touch()
+
+    def backups(self) -> list[Backup]:
+        """The backups of both kinds, finished or not, oldest first."""
+        found = (
+            Backup(name, parent, self.location / parent / name)
+            for parent in (PARQUET_BACKUPS, CSV_BACKUPS)
+            for name in (self.location / parent).names()
+            if re.fullmatch("[0-9]{14}", name)
+        )
+        return sorted(found, key=lambda backup: backup.stamp)
+
+    def next_backup(self, parent: str) -> Location:
+        """An unused folder, named by the present second or the one after the last backup's."""
+        taken = (datetime.strptime(backup.stamp, BACKUP_STAMP) for backup in self.backups())
+        after_last = max(taken, default=datetime.min) + timedelta(seconds=1)
+        moment = max(datetime.now(timezone.utc).replace(tzinfo=None), after_last)
+        return self.location / parent / moment.strftime(BACKUP_STAMP)
 
     @contextmanager
     def new_backup(self, parent: str) -> Iterator[Location]:
-        """A folder named by the present second, or the next free one, to write a backup to."""
-        moment = datetime.now(timezone.utc)
-        while (backup := self.location / parent / moment.strftime(BACKUP_STAMP)).exists():
-            moment += timedelta(seconds=1)
+        """A folder to write a backup to, marked complete if the block ends without an error."""
+        backup = self.next_backup(parent)
         yield backup
         (backup / COMPLETE_MARK).touch()
 
     def back_up_master(self) -> None:
         """Copy the master as it is now to a plain Parquet folder under ``backups``."""
-        with self.new_backup("backups") as backup:
+        with self.new_backup(PARQUET_BACKUPS) as backup:
             self.master.read().write.parquet(backup.path)

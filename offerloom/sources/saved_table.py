@@ -12,44 +12,56 @@ from pyspark.sql.types import StructType
 
 from offerloom.operators.keyed import first_per_key, lookup
 from offerloom.schemas import BOOLEAN, LONG, conform, schema_of
+from offerloom.sources import key_layout
 from offerloom.sources.files import Location
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 COMPLETE_MARK = "_COMPLETE"
-# A table is fragmented beyond so many saves, or so large a share of changes to merge.
-MAX_SAVES = 500
+# Beyond so many saves the small ones are merged with each other.
+MAX_SAVES = 32
+# Beyond so large a share of changes to merge on every read, the whole table is rewritten.
 MAX_CHANGED_SHARE = 0.25
 
-_SAVE_NAME = re.compile(rf"v([0-9]{{10}})-({FULL}|{APPEND}|{UPSERT})")
+_SAVE_NAME = re.compile(rf"v([0-9]{{10}})-({FULL}|{APPEND}|{UPSERT})(?:-since([0-9]+))?")
 _CHANGE_FIELDS = schema_of(_save_no=LONG, _deleted=BOOLEAN).fields
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job has written to a table since this one read it. Running the job again is safe."""
+
+
 @dataclass(frozen=True)
 class Save:
-    """One numbered folder of a table. It is written once and counts when marked complete."""
+    """One numbered folder of a table. It is written once and counts when marked complete.
+
+    It stands in for all saves from the number ``since`` on, which is its own unless it merges some.
+    """
 
     number: int
     kind: str
     location: Location
+    since: int
 
 
 @contextmanager
-def next_save(table: Location, kind: str) -> Iterator[Save]:
+def next_save(table: Location, kind: str, since: int | None = None) -> Iterator[Save]:
     """A folder to write to, which is marked complete if the block ends without an error.
 
     The numbers of unfinished saves are skipped, so nothing is overwritten or deleted.
     """
-    number = max((save.number for save in _all_saves(table)), default=0) + 1
-    save = Save(number, kind, table / f"v{number:010d}-{kind}")
+    number = _last_number(_all_saves(table)) + 1
+    name = f"v{number:010d}-{kind}" + (f"-since{since}" if since else "")
+    save = Save(number, kind, table / name, since or number)
     yield save
     (save.location / COMPLETE_MARK).touch()
 
 
 def current_saves(table: Location) -> list[Save]:
-    """The complete saves from the last full one on, oldest first."""
+    """The complete saves from the last full one on, oldest first, without those merged away."""
     saves = []
     for save in reversed(_all_saves(table)):
-        if (save.location / COMPLETE_MARK).exists():
+        is_merged_away = saves and save.number >= saves[-1].since
+        if not is_merged_away and (save.location / COMPLETE_MARK).exists():
             saves.append(save)
             if save.kind == FULL:
                 break
@@ -58,52 +70,68 @@ def current_saves(table: Location) -> list[Save]:
 
 def _all_saves(table: Location) -> list[Save]:
     names = filter(None, map(_SAVE_NAME.fullmatch, table.names()))
-    return [Save(int(name[1]), name[2], table / name[0]) for name in names]
+    return [Save(int(name[1]), name[2], table / name[0], int(name[3] or name[1])) for name in names]
 
 
-def _size(saves: list[Save]) -> int:
-    return sum(save.location.size() for save in saves)
+def _last_number(saves: list[Save]) -> int:
+    return saves[-1].number if saves else 0
 
 
-@dataclass(frozen=True)
+def _layers(saves: list[Save]) -> tuple[list[Save], list[Save]]:
+    """The saves whose rows simply add up, and those from the first upsert on."""
+    plain = list(takewhile(lambda save: save.kind != UPSERT, saves))
+    return plain, saves[len(plain) :]
+
+
+@dataclass
 class SavedTable:
     """A table made of its last full save and the changes saved since.
 
     A save writes only the rows that change, however large the table is, and readers see all of it
-    or none. There may be any number of readers, but only one writer at a time.
+    or none. It fails if another writer has saved since ``version``, the one that was first read.
+    Rows are laid out so that a few values of the column ``found_by`` can be read on their own.
     """
 
     location: Location
     schema: StructType
     key: Sequence[str] = ()
+    found_by: str | None = None
+    version: int | None = None
 
     def exists(self) -> bool:
-        return bool(current_saves(self.location))
+        return bool(self._saves())
+
+    def refresh(self) -> None:
+        """Accept what others have saved. Nothing that was read before may be saved after this."""
+        self.version = None
 
     def read(self) -> DataFrame:
         """The rows as saved right now, none before the first save. Later saves do not show."""
-        plain, merged = self._layers()
-        rows = self._scan(plain, self.schema)
-        if not merged:
-            return rows
-        changes = self._scan(merged, StructType(self.schema.fields + _CHANGE_FIELDS))
-        newest = first_per_key(changes, self.key, [F.desc("_save_no")]).where(~F.col("_deleted"))
-        untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newest.select(*self.schema.names))
+        return self._read(None)
 
-    def read_unmerged(self) -> DataFrame:
-        """Like :meth:`read`, but superseded and deleted rows may be there too. Never shuffles."""
-        return self._scan(current_saves(self.location), self.schema)
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The saved rows that share ``found_by`` with some of ``rows``, which are read now."""
+        wanted = rows.select(self.found_by).distinct()
+        nearby = self._read(key_layout.pages_of(wanted, self.found_by))
+        return lookup(nearby, wanted, [self.found_by], "left_semi")
 
-    def read_matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The saved rows that agree with some of ``rows`` in ``on``, by default the key."""
-        on = on or self.key
-        return lookup(self.read(), rows.select(*on).distinct(), on, "left_semi")
+    def highest(self, column: str) -> int:
+        """At least the greatest value of a whole-number column, and at least 0.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        with next_save(self.location, FULL) as save:
-            conform(rows, self.schema).write.parquet(save.location.path)
+        The answer is noted beside the saves, so that each of them is scanned for it only once.
+        """
+        notes = self.location / f"_highest_{column}"
+        noted_at, highest = map(int, max(notes.names(), default="0-0").split("-"))
+        if later := [save for save in self._saves() if save.number > noted_at]:
+            (found,) = self._scan(later, self.schema).agg(F.max(column)).first()
+            highest = max(highest, found or 0)
+            (notes / f"{later[-1].number:010d}-{highest}").touch()
+        return highest
+
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Make ``rows`` the whole table. ``clustered`` pays a shuffle for the cheapest lookups."""
+        with self._next_save(FULL) as save:
+            key_layout.write(conform(rows, self.schema), save.location, self.found_by, clustered)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. In a table with a key, their keys must be new."""
@@ -117,28 +145,71 @@ class SavedTable:
         else:
             self.replace(rows.where(~deleted))
 
-    def compact_if_fragmented(self) -> None:
-        """Rewrite the table as one save once it has very many, or much to merge on every read.
+    def compact_if_fragmented(self, max_saves: int = MAX_SAVES) -> None:
+        """Rewrite the table if much of it has changed, or else merge the latest of many saves.
 
-        The changes must be in proportion to the table, so a large table is seldom rewritten.
+        A save is merged only with at least its own size of later ones, so a row is rewritten a
+        logarithmic number of times, and small saves never cause a large one to be rewritten.
         """
-        plain, merged = self._layers()
-        if len(plain) + len(merged) > MAX_SAVES or _size(merged) > MAX_CHANGED_SHARE * _size(plain):
-            self.replace(self.read())
-
-    def _layers(self) -> tuple[list[Save], list[Save]]:
-        """The saves whose rows simply add up, and those from the first upsert on."""
+        saves = self._saves()
+        sizes, n_plain = [save.location.size() for save in saves], len(_layers(saves)[0])
+        if sum(sizes[n_plain:]) > MAX_CHANGED_SHARE * sum(sizes[:n_plain]):
+            self.replace(self.read(), clustered=True)
+        elif len(saves) > max_saves:
+            small = (n for n in range(1, len(saves)) if sizes[n] <= sum(sizes[n + 1 :]))
+            if (first := next(small, None)) is not None:
+                self._merge(saves[first:])
+
+    def _saves(self) -> list[Save]:
         saves = current_saves(self.location)
-        plain = list(takewhile(lambda save: save.kind != UPSERT, saves))
-        return plain, saves[len(plain) :]
+        if self.version is None:
+            self.version = _last_number(saves)
+        return saves
+
+    @contextmanager
+    def _next_save(self, kind: str, since: int | None = None) -> Iterator[Save]:
+        """Of two writers, the one that began to save first gives way, unless it has finished."""
+        self._saves()
+        with next_save(self.location, kind, since) as save:
+            yield save
+            is_overtaken = _last_number(_all_saves(self.location)) > save.number
+            if is_overtaken or _last_number(self._saves()) != self.version:
+                raise ConcurrentWriteError(f"another job is writing to {self.location.path}")
+        self.version = save.number
+
+    def _read(self, pages: Column | None) -> DataFrame:
+        plain, merged = _layers(self._saves())
+        rows = self._scan(plain, self.schema, pages)
+        if not merged:
+            return rows
+        changes = self._changes(merged, pages)
+        newest = first_per_key(changes, self.key, [F.desc("_save_no")]).where(~F.col("_deleted"))
+        untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(newest.select(*self.schema.names))
+
+    def _merge(self, saves: list[Save]) -> None:
+        changes, kind = self._changes(saves), APPEND
+        if any(save.kind == UPSERT for save in saves):
+            changes, kind = first_per_key(changes, self.key, [F.desc("_save_no")]), UPSERT
+        with self._next_save(kind, saves[0].since) as save:
+            key_layout.write(changes, save.location, self.found_by, clustered=True)
 
     def _save_changes(self, kind: str, rows: DataFrame, deleted: Column) -> None:
-        with next_save(self.location, kind) as save:
-            marks = {"_save_no": F.lit(save.number).cast(LONG), "_deleted": deleted}
-            conform(rows, self.schema).withColumns(marks).write.parquet(save.location.path)
+        with self._next_save(kind) as save:
+            marked = rows.withColumns({"_save_no": F.lit(save.number), "_deleted": deleted})
+            key_layout.write(conform(marked, self._change_schema), save.location, self.found_by)
+
+    @property
+    def _change_schema(self) -> StructType:
+        return StructType(self.schema.fields + _CHANGE_FIELDS)
+
+    def _changes(self, saves: list[Save], pages: Column | None = None) -> DataFrame:
+        return self._scan(saves, self._change_schema, pages)
 
-    def _scan(self, saves: list[Save], schema: StructType) -> DataFrame:
+    def _scan(
+        self, saves: list[Save], schema: StructType, pages: Column | None = None
+    ) -> DataFrame:
         spark = self.location.spark
         if not saves:
             return conform(spark.range(0).select(), schema).where(F.lit(False))
-        return spark.read.schema(schema).parquet(*(save.location.path for save in saves))
+        return key_layout.read(spark, [save.location.path for save in saves], schema, pages)

@@ -9,15 +9,13 @@ from pyspark.sql.types import ArrayType
 
 from offerloom.operators import responses
 from offerloom.operators.cursor import search_states
+from offerloom.operators.planning import DAILY_ALLOWANCE
 from offerloom.schemas import BOOLEAN, DOUBLE, INT, LONG, schema_of
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import RESPONSES
 from offerloom.streaming.runner import FILES_PER_SAVE, run_stream
 
-# The search calls that an account may make in a day.
-DAILY_ALLOWANCE = 5000
-
 _CALLS = schema_of(
     response_id=LONG, search_id=LONG, page_no=INT, total_entries=LONG, prices=ArrayType(DOUBLE)
 )
@@ -37,12 +35,12 @@ def cursor_state_stream(
     kept in ``cursor_calls``, and the searches that a batch touches are worked out from them.
     """
     folder = CrawlFolder(spark, output_dir)
-    calls = folder.table("cursor_calls", _CALLS)
+    calls = folder.table("cursor_calls", _CALLS, found_by="search_id")
     states = folder.table("search_states", _STATES, key=["search_id"])
 
     def save(batch: DataFrame) -> None:
         calls.append(responses.once_per_response(batch))
-        touched = responses.once_per_response(calls.read_matching(batch, ["search_id"]))
+        touched = responses.once_per_response(calls.read_matching(batch))
         states.upsert(search_states(materialize(touched)))
 
     rows = responses.cursor_calls(RESPONSES.read_stream(spark, data_dir, files_per_save))

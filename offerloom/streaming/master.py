@@ -1,4 +1,4 @@
-"""Streams that keep the master current. Only one job or stream may write to it at a time."""
+"""Streams that keep the master current. Other jobs may write to it between their batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def autosave_ingest_stream(
     ``response_id`` of the rows that this stream added.
     """
     folder = CrawlFolder(spark, output_dir)
-    master = open_master(folder, data_dir)
+    master = open_master(folder, data_dir, clustered=True)
     is_ours = F.col("added_by") == AUTOSAVE
 
     def save(found: DataFrame) -> None:
@@ -47,7 +47,7 @@ def autosave_ingest_stream(
         if not earlier.isEmpty():
             master.upsert(merging.first_candidates(earlier, ITEM_ORDER))
         unseen = merging.unseen(merging.first_candidates(found, ITEM_ORDER), known)
-        master.append(merging.with_next_row_ids(unseen, ITEM_ORDER, master.read_unmerged()))
+        master.append(merging.with_next_row_ids(unseen, ITEM_ORDER, master.highest("row_id")))
 
     responses = of_search(RESPONSES.read_stream(spark, data_dir, files_per_save), mode=CURSOR)
     found = listing_rows(unpack(responses)).select(
@@ -71,13 +71,13 @@ def enrich_codes_stream(
     another. Returns the saved master, with the ``page_id`` of the rows that this stream settled.
     """
     folder = CrawlFolder(spark, output_dir)
-    master = open_master(folder, data_dir)
+    master = open_master(folder, data_dir, clustered=True)
     is_ours = F.col("coded_by") == ENRICH
 
     def save(codes: DataFrame) -> None:
         firsts = first_per_key(codes, ["url"], ["page_id"])
         is_earlier = is_pending() | (F.col("update.page_id") < F.col("page_id"))
-        open_rows = master.read().where(is_pending() | is_ours)
+        open_rows = master.read_matching(codes).where(is_pending() | is_ours)
         settled = merging.overwritten_rows(open_rows, firsts, where=is_earlier)
         master.upsert(settled.withColumn("coded_by", F.lit(ENRICH)))
 

@@ -24,7 +24,6 @@ _PAIRS = schema_of(
     upc=STRING,
     ean=STRING,
     delay_seconds=LONG,
-    seen_at=TIMESTAMP,
 )
 _IDS = ("sighting_id", "page_id")
 _MAX_DELAY = "INTERVAL 24 HOURS"
@@ -44,18 +43,15 @@ def sighting_codes_stream(
     ``pairing_events``, and each batch meets the earlier events of its own urls.
     """
     folder = CrawlFolder(spark, output_dir)
-    events = folder.table("pairing_events", _EVENTS)
-    pairs = folder.table("sighting_codes", _PAIRS, key=_IDS)
+    events = folder.table("pairing_events", _EVENTS, found_by="url")
+    pairs = folder.table("sighting_codes", _PAIRS, key=_IDS, found_by="url")
 
     def save(batch: DataFrame) -> None:
-        # The bound lets the scans skip the files that are too old to matter.
-        since = batch.agg(F.min("at") - F.expr(_MAX_DELAY)).scalar()
-        earlier = materialize(events.read_matching(batch, ["url"]).where(F.col("at") >= since))
+        earlier = materialize(events.read_matching(batch))
         fresh = materialize(lookup(batch.distinct(), earlier, _IDS, "left_anti"))
         found = _pairs(fresh, fresh.union(earlier)).union(_pairs(earlier, fresh))
         # Pairs are saved before their events. A replay finds them again, and leaves them out.
-        written = pairs.read_matching(batch, ["url"]).where(F.col("seen_at") >= since)
-        pairs.append(lookup(found, written, _IDS, "left_anti"))
+        pairs.append(lookup(found, pairs.read_matching(batch), _IDS, "left_anti"))
         events.append(fresh)
 
     sightings = SIGHTINGS.read_stream(spark, data_dir, files_per_save).where(is_pending())
@@ -67,7 +63,7 @@ def sighting_codes_stream(
         ]
     ).select(*_EVENTS.names)
     run_stream(arriving, save, folder, "sighting_codes_stream", [events, pairs], poll_interval)
-    return pairs.read().drop("seen_at")
+    return pairs.read()
 
 
 def _pairs(with_sightings: DataFrame, with_pages: DataFrame) -> DataFrame:

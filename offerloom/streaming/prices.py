@@ -17,6 +17,8 @@ from offerloom.streaming.runner import FILES_PER_SAVE, displacing_rows, run_stre
 _LATEST_PRICES = schema_of(
     url=STRING, upc=STRING, price=DOUBLE, captured_at=TIMESTAMP, sighting_id=LONG
 )
+_PRICES = schema_of(url=STRING, upc=STRING, price=DOUBLE)
+_MEANS = schema_of(upc=STRING, mean_price=DOUBLE)
 _ALERTS = schema_of(
     url=STRING,
     sighting_id=LONG,
@@ -38,26 +40,30 @@ def fair_prices_stream(
     """Keep ``live_prices``: statistics in which each listing counts once, at its newest price.
 
     A withdrawn price may have been the minimum, so the products that a batch touches are computed
-    afresh from ``latest_prices``, which has one narrow row per listing. The others are left alone.
+    afresh, and the others left alone. For that each listing has one narrow row in
+    ``latest_prices``, which is found by url, and one in ``product_prices``, found by code.
     """
     folder = CrawlFolder(spark, output_dir)
-    latest = folder.table("latest_prices", _LATEST_PRICES, key=["url"])
+    latest = folder.table("latest_prices", _LATEST_PRICES, key=["url"], found_by="url")
+    by_product = folder.table("product_prices", _PRICES, key=["upc", "url"], found_by="upc")
     statistics = folder.table("live_prices", pricing.STATISTICS, key=["upc"])
 
     def save(sightings: DataFrame) -> None:
         stored = materialize(latest.read_matching(sightings))
         newer = materialize(displacing_rows(sightings, stored, ["url"], newest_sighting_first()))
-        withdrawn = stored.join(newer, "url", "left_semi")
-        touched = newer.select("upc").union(withdrawn.select("upc")).distinct()
-        standing = latest.read_matching(touched, ["upc"]).join(newer, "url", "left_anti")
-        current = standing.unionByName(newer).groupBy("upc").agg(*pricing.price_statistics())
-        # The statistics go first: once the prices are saved, a replay finds nothing newer.
+        withdrawn = stored.join(newer, "url", "left_semi").select("upc", "url")
+        changes = materialize(withdrawn.join(newer, ["upc", "url"], "full"))
+        by_product.upsert(changes, F.isnull("price"))
+        touched = changes.select("upc").distinct()
+        current = by_product.read_matching(changes).groupBy("upc").agg(*pricing.price_statistics())
+        # The latest prices go last: once they are saved, a replay finds nothing newer.
         statistics.upsert(touched.join(current, "upc", "left"), F.isnull("n_listings"))
         latest.upsert(newer)
 
     sightings = pricing.priced_listings(SIGHTINGS.read_stream(spark, data_dir, files_per_save))
     rows = sightings.select(*_LATEST_PRICES.names)
-    run_stream(rows, save, folder, "fair_prices_stream", [latest, statistics], poll_interval)
+    tables = [latest, by_product, statistics]
+    run_stream(rows, save, folder, "fair_prices_stream", tables, poll_interval)
     return statistics.read()
 
 
@@ -77,15 +83,17 @@ def lead_alerts_stream(
     """
     folder = CrawlFolder(spark, output_dir)
     rule = LeadRule(margin, min_feedback)
-    alerts = folder.table("lead_alerts", _ALERTS, key=["url"])
-    products = folder.table("alert_products", schema_of(url=STRING, upc=STRING, price=DOUBLE))
-    means = folder.table("alert_means", schema_of(upc=STRING, mean_price=DOUBLE))
+    alerts = folder.table("lead_alerts", _ALERTS, key=["url"], found_by="url")
+    products = folder.table("alert_products", _PRICES, found_by="url")
+    means = folder.table("alert_means", _MEANS, found_by="upc")
     if not means.exists():
-        products.replace(read_listings(spark, data_dir).where(is_valid_code("upc")))
-        means.replace(pricing.fair_prices(products.read()))
+        products.replace(read_listings(spark, data_dir).where(is_valid_code("upc")), clustered=True)
+        means.replace(pricing.fair_prices(products.read()), clustered=True)
 
     def save(sightings: DataFrame) -> None:
-        leads = sighted_leads(sightings, products.read(), means.read(), rule).select(*_ALERTS.names)
+        stored = materialize(products.read_matching(sightings))
+        known_means = means.read_matching(sightings.select("upc").union(stored.select("upc")))
+        leads = sighted_leads(sightings, stored, known_means, rule).select(*_ALERTS.names)
         raised = alerts.read_matching(sightings)
         alerts.upsert(displacing_rows(leads, raised, ["url"], ["sighting_id"]))
 

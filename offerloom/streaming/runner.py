@@ -30,6 +30,8 @@ def run_stream(
     """
 
     def save_batch(batch: DataFrame, _batch_id: int) -> None:
+        for table in tables:
+            table.refresh()
         with scratch_scope():
             save(materialize(batch, folder.spark))
         for table in tables:

@@ -49,17 +49,21 @@ def test_running_again_changes_nothing(spark, data, output, name):
 
 
 @pytest.mark.parametrize(
-    "name, save",
+    "name, save, n_earlier",
     [
-        ("keyword_crawl_job", "/master/"),
-        ("upc_topup_job", "/backups/"),
-        ("keyword_sample_job", "-upsert/"),
-        ("crawl_to_leads", "/leads/"),
-        ("incremental_fair_prices", "-upsert/"),
+        ("keyword_crawl_job", "/master/", 0),
+        ("upc_topup_job", "/backups/", 0),
+        ("keyword_sample_job", "-upsert/", 0),
+        ("crawl_to_leads", "/leads/", 0),
+        ("incremental_fair_prices", "-upsert/", 0),
+        ("resume_enrichment_job", "/master/", 0),
+        *(("resume_enrichment_job", save, n) for save in ("-upsert/", "/runs/") for n in (0, 1)),
     ],
 )
-def test_a_restart_gives_the_result_of_an_unbroken_run(spark, data, output, stop_at, name, save):
-    stop_at(save)
+def test_a_restart_gives_the_result_of_an_unbroken_run(
+    spark, data, output, stop_at, name, save, n_earlier
+):
+    stop_at(save, n_earlier)
     with pytest.raises(RuntimeError, match="on purpose"):
         JOBS[name](spark, data, output)
     assert_matches_sql(JOBS[name](spark, data, output), SQL[name], data)
@@ -111,9 +115,11 @@ def test_what_the_first_run_settled_stays_settled(spark, tmp_path):
     pages += [page("retried", None), page("retried", fetched_at=late)]
     rows = [listing(url, upc="no upc") for url in ("early", "retried", "never")]
     data = write_tables(tmp_path, master_listings=rows, listing_pages=pages)
-    result = rows_of(crawl_jobs.resume_enrichment_job(spark, data), "url", "upc", "settled_in_run")
     settled = [("early", "not a number", 1), ("retried", UPC_A, 2)]
-    assert_same_rows(result, [*settled, ("never", "no upc", None)])
+    for _ in range(2):
+        result = crawl_jobs.resume_enrichment_job(spark, data, str(tmp_path / "out"))
+        outcomes = result.select("url", "upc", "settled_in_run")
+        assert_same_rows(outcomes, [*settled, ("never", "no upc", None)])
 
 
 def test_statistics_take_in_crawl_after_crawl_and_each_only_once(spark, tmp_path, output):

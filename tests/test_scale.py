@@ -1,5 +1,6 @@
 """The properties of plans that keep jobs fast when tables are huge and one key is hot."""
 
+import random
 import re
 from concurrent.futures import ThreadPoolExecutor, wait
 
@@ -8,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.jobs import JOBS
-from offerloom.operators import ordered, similar_titles
-from offerloom.operators.keyed import lookup
-from offerloom.operators.pages import worth_reading
+from offerloom.operators import ordered, propagation, search, similar_titles
+from offerloom.operators.keyed import lookup, possibly_matching
 from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import read_listings
-from tests.builders import UPC_A, frame, listing, write_tables
-from tests.compare import SQL, assert_matches_sql, rows_of
+from tests.builders import UPC_A, frame, listing, listings_frame, write_tables
+from tests.compare import SQL, assert_matches_sql
 
 N_ROWS = 120_000
 
@@ -91,15 +91,10 @@ def test_results_survive_the_loss_of_shuffle_output(spark, many_partitions, craw
         job.result()
 
 
-def test_long_titles_from_one_template_are_not_paired(spark, monkeypatch):
-    template = " ".join(f"word{n}" for n in range(20))
-    own_words = (F.concat(F.lit(letter), "id") for letter in "abcd")
-    listings = spark.range(2000).select(
-        F.col("id").alias("row_id"),
-        F.col("id").cast("string").alias("url"),
-        F.when(F.col("id") % 2 == 0, UPC_A).alias("upc"),
-        F.concat_ws(" ", F.lit(template), *own_words).alias("title"),
-    )
+@pytest.mark.parametrize("n_template, n_extra, pool", [(18, 7, 100), (4, 5, 100), (20, 4, 10**9)])
+def test_titles_from_one_template_make_few_pairs_each(
+    spark, monkeypatch, n_template, n_extra, pool
+):
     verify, n_pairs = similar_titles._verify, []
 
     def count_and_verify(pairs: DataFrame, titles: DataFrame) -> DataFrame:
@@ -107,24 +102,66 @@ def test_long_titles_from_one_template_are_not_paired(spark, monkeypatch):
         return verify(pairs, titles)
 
     monkeypatch.setattr(similar_titles, "_verify", count_and_verify)
-    assert similar_titles.similar_coded_listings(listings).isEmpty()
-    assert n_pairs == [0, 0]
+    rng = random.Random(18)
+    for n_titles in (1000, 8000):
+        words = (
+            [*range(-n_template, 0), *rng.sample(range(pool), n_extra)] for _ in range(n_titles)
+        )
+        rows = [
+            listing(f"u{n}", upc=UPC_A if n % 2 else None, title=" ".join(map(str, title)))
+            for n, title in enumerate(words)
+        ]
+        n_pairs.clear()
+        similar_titles.similar_coded_listings(listings_frame(spark, rows))
+        assert sum(n_pairs) < 10 * n_titles
 
 
-@pytest.mark.parametrize(
-    "name, key", [("similar_title_codes", "remainder#"), ("learn_upc_from_title", "feature#")]
-)
-def test_exploded_rows_are_not_broadcast(spark, data, capsys, name, key):
-    plan = plan_of(JOBS[name](spark, data), capsys, "simple")
-    (join,) = (line for line in plan.splitlines() if "Join" in line and key in line)
+def test_a_long_title_meets_crowded_keywords_through_one_probe_per_word(spark, monkeypatch, capsys):
+    probes, made = search._probes, []
+
+    def record(*arguments: DataFrame) -> DataFrame:
+        made.append(probes(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(search, "_probes", record)
+    keys = [f"w{n} w{n + step}" for n in range(1000) for step in range(1, 10)]
+    terms = frame(spark, [("keyword", key) for key in keys], "query_kind string, query_key string")
+    title = " ".join(f"w{n}" for n in range(1000))
+    matches = search.match_searches(terms, listings_frame(spark, [listing("u", title=title)]))
+    assert matches.count() == 9000 - 45
+    assert made[0].count() <= 1000 and set(dict(made[0].dtypes).values()) == {"bigint"}
+    assert not re.search(r"\) Exchange\nInput.*\bwords#", plan_of(made[0], capsys))
+
+
+def test_each_pass_along_a_chain_writes_only_what_it_codes(spark, monkeypatch):
+    n_written = []
+
+    def record(rows: DataFrame) -> DataFrame:
+        written = materialize(rows)
+        n_written.append(written.count())
+        return written
+
+    monkeypatch.setattr(propagation, "materialize", record)
+    chain = [
+        listing(f"u{n}", upc=None if n else UPC_A, title=f"t{n // 2}", ean=f"{(n + 1) // 2:08d}")
+        for n in range(13)
+    ]
+    unreached = [listing(f"other{n}", upc=None, title=f"other{n}") for n in range(100)]
+    result = propagation.propagate_codes(listings_frame(spark, chain + unreached))
+    assert set(result.collect()) == {(f"u{n}", UPC_A, n, 1) for n in range(1, 13)}
+    assert max(n_written[2:]) <= 2
+
+
+def test_exploded_rows_are_not_broadcast(spark, data, capsys):
+    plan = plan_of(JOBS["learn_upc_from_title"](spark, data), capsys, "simple")
+    (join,) = (line for line in plan.splitlines() if "Join" in line and "feature#" in line)
     assert "SortMergeJoin" in join or "LeftOuter" in join
 
 
-def test_pages_are_thinned_by_a_broadcast_only_while_the_listings_are_few(spark):
-    pages = frame(spark, [("a",), ("b",), ("c",)], "url string")
-    pending = frame(spark, [("a",), (None,)], "url string")
-    assert rows_of(worth_reading(pages, pending, max_urls=2)) == [("a",)]
-    assert worth_reading(pages, pending, max_urls=1) is pages
+@pytest.mark.parametrize("max_words, most_kept", [(1, 20_000), (250, 1300), (10**6, 1000)])
+def test_thinning_by_a_bounded_filter_loses_no_wanted_row(spark, max_words, most_kept):
+    kept = possibly_matching(spark.range(20_000), spark.range(1000), "id", max_words)
+    assert kept.where("id < 1000").count() == 1000 and kept.count() <= most_kept
 
 
 def test_only_the_needed_columns_and_rows_are_read(spark, data, capsys):
@@ -151,6 +188,6 @@ def test_a_saved_master_is_read_without_a_shuffle_and_grows_without_a_rewrite(
     JOBS["compact_master"](spark, data, str(output))
     crawl = write_tables(tmp_path / "in", crawl_listings=[listing("u"), listing("new")])
     JOBS["append_new_listings"](spark, crawl, str(output))
-    saves = (output / "master").iterdir()
+    saves = (output / "master").glob("v*")
     assert [spark.read.parquet(str(save)).count() for save in saves] == [1, 1]
     assert "Exchange" not in plan_of(read_listings(spark, str(output)), capsys)

@@ -10,10 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offerloom.plans.csv_jobs import export_master_backup
+from offerloom.plans.pricing import fair_prices
 from offerloom.schemas import INT, LISTING_COLUMNS, STRING, schema_of
+from offerloom.session import RUNTIME_SETTINGS
 from offerloom.sources.files import Location
-from offerloom.sources.saved_table import SavedTable, current_saves
-from offerloom.sources.scratch import materialize, scratch_scope, shared_folder
+from offerloom.sources.saved_table import ConcurrentWriteError, SavedTable, current_saves
+from offerloom.sources.scratch import materialize, release, scratch_scope, shared_folder
 from tests.builders import frame, listing, write_tables
 from tests.compare import assert_same_rows, rows_of
 
@@ -22,7 +24,7 @@ SCHEMA = schema_of(key=STRING, value=INT)
 
 @pytest.fixture
 def table(spark, tmp_path) -> SavedTable:
-    return SavedTable(Location(spark, str(tmp_path / "a table")), SCHEMA, key=["key"])
+    return SavedTable(Location(spark, str(tmp_path / "a table")), SCHEMA, ["key"], found_by="key")
 
 
 def test_changes_are_read_in_the_order_they_were_saved(spark, table):
@@ -55,6 +57,68 @@ def test_an_unfinished_save_is_never_read(spark, table):
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+def numbered(spark, start: int, end: int):
+    return spark.range(start, end).select(F.col("id").alias("key"), F.col("id").alias("value"))
+
+
+def test_small_saves_are_merged_with_each_other_and_leave_the_base_alone(spark, table):
+    table.replace(numbered(spark, 0, 20_000))
+    (base,), expected = current_saves(table.location), {str(n): n for n in range(20_000)}
+    for n in range(1, 7):
+        table.append(frame(spark, [(f"new {n}", n)], SCHEMA))
+        expected[f"new {n}"] = n
+        if n > 3:
+            changes = frame(spark, [(str(n), None), (f"new {n - 3}", None), ("0", n)], SCHEMA)
+            table.upsert(changes, F.isnull("value"))
+            del expected[str(n)], expected[f"new {n - 3}"]
+            expected["0"] = n
+        table.compact_if_fragmented(max_saves=3)
+    saves = current_saves(table.location)
+    assert saves[0] == base and len(saves) <= 4
+    assert_same_rows(table.read(), expected.items())
+    wanted = frame(spark, [(key,) for key in ("0", "1", "4", "new 1", "new 4", None)], "key string")
+    assert rows_of(table.read_matching(wanted)) == [("0", 6), ("1", 1), ("new 4", 4)]
+    assert table.read_matching(table.read()).count() == len(expected)
+
+
+def test_the_highest_value_needs_only_the_saves_since_it_was_last_asked_for(spark, table):
+    assert table.highest("value") == 0
+    table.replace(numbered(spark, 0, 50))
+    assert table.highest("value") == 49
+    for file in Path(current_saves(table.location)[0].location.path).glob("*.parquet"):
+        file.write_text("made unreadable on purpose")
+    table.append(numbered(spark, 70, 80))
+    assert table.highest("value") == table.highest("value") == 79
+
+
+def test_a_writer_that_has_been_overtaken_is_refused(spark, table):
+    other = SavedTable(table.location, SCHEMA, table.key)
+    table.read()
+    other.append(frame(spark, [("a", 1)], SCHEMA))
+    with pytest.raises(ConcurrentWriteError):
+        table.append(frame(spark, [("a", 2)], SCHEMA))
+    table.refresh()
+    table.append(frame(spark, [("b", 2)], SCHEMA))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_release_removes_scratch_tables_and_nothing_else(spark, table):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    table.replace(numbered(spark, 0, 3))
+    kept = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    release(materialize(kept), kept.select("id"), table.read())
+    assert set(shared.iterdir()) == before and kept.count() == table.read().count() == 3
+
+
+def test_a_job_fills_in_only_the_settings_that_its_session_lacks(spark, tmp_path, configure):
+    lacking, own = "spark.sql.streaming.stateStore.providerClass", "spark.sql.adaptive.enabled"
+    configure({lacking: RUNTIME_SETTINGS[lacking], own: "false"})
+    spark.conf.unset(lacking)
+    fair_prices(spark, write_tables(tmp_path))
+    assert "RocksDB" in spark.conf.get(lacking) and spark.conf.get(own) == "false"
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = materialize(spark.range(3))

@@ -48,6 +48,42 @@ def test_shuffled_batches_and_a_stop_in_the_middle_of_a_save(spark, tmp_path, st
     assert_matches_sql(JOBS[name](spark, data, output, files_per_save=1), SQL[name], data)
 
 
+def rows_read(spark) -> dict[int, int]:
+    """How many rows each of the session's latest stages has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    store = context.statusStore()
+    optional = (getattr(store, f"stageList$default${n}")() for n in range(2, 6))
+    stages = store.stageList(None, *optional).take(300)
+    stages = map(stages.apply, range(stages.size()))
+    return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+
+@pytest.mark.parametrize("name", [name for name in LAST_SAVES if name != "quota_usage_stream"])
+def test_a_small_batch_reads_a_small_share_of_what_is_saved(spark, tmp_path, name):
+    def deliver(numbers: range) -> str:
+        urls = {n: f"u{n % 20_000}" for n in numbers}
+        return write_tables(
+            tmp_path / "in",
+            crawl_listings=[
+                listing(url, sighting_id=2 * n + side, upc=upc, price=-float(n))
+                for n, url in urls.items()
+                for side, upc in enumerate(["no upc", f"{n % 20_000:012d}"])
+            ],
+            search_responses=[
+                response(item(u), response_id=n, search_id=n) for n, u in urls.items()
+            ],
+            listing_pages=[page(url, page_id=n) for n, url in urls.items()],
+        )
+
+    master = [listing(f"u{n}", upc=f"{n:012d}", price=50.0) for n in range(20_000)]
+    write_tables(tmp_path / "in", fill=False, master_listings=master)
+    JOBS[name](spark, deliver(range(20_000)), str(tmp_path / "out"))
+    last_stage = max(rows_read(spark))
+    JOBS[name](spark, deliver(range(20_007, 20_008)), str(tmp_path / "out"))
+    assert 0 < sum(n for stage, n in rows_read(spark).items() if stage > last_stage) < 2000
+
+
 def test_a_product_goes_when_its_last_listing_moves(spark, tmp_path):
     arrivals = [(UPC_A, 1, UPC_A), (UPC_B, 2, UPC_B), (UPC_A, 0, UPC_B)]
     for number, (upc, hours, live) in enumerate(arrivals):
