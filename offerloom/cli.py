@@ -9,12 +9,12 @@ import typing
 from collections.abc import Sequence
 from datetime import datetime
 
-from offerloom.jobs import JOBS, Jobs
+from offerloom.jobs import COMMANDS, Jobs
 from offerloom.session import build_session
 from offerloom.sources.scratch import scratch_scope
 
 
-def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = COMMANDS) -> None:
     """Run one job, and write its result to ``--result-dir`` or show its first rows."""
     arguments = vars(build_parser(jobs).parse_args(argv))
     job, result_dir = jobs[arguments.pop("job")], arguments.pop("result_dir")
@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
             result.write.parquet(result_dir, mode="errorifexists")
 
 
-def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():

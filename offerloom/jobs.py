@@ -10,6 +10,7 @@ from offerloom.plans import (
     catalog,
     crawl_jobs,
     csv_jobs,
+    journal,
     leads,
     learning,
     master_jobs,
@@ -17,6 +18,7 @@ from offerloom.plans import (
     pages,
     planning,
     pricing,
+    recovery,
     responses,
     search,
 )
@@ -37,6 +39,7 @@ def jobs_in(*modules: ModuleType) -> Jobs:
 
 JOBS = jobs_in(
     crawl_jobs,
+    journal,
     master_jobs,
     csv_jobs,
     responses,
@@ -53,3 +56,5 @@ JOBS = jobs_in(
     calls,
     pairing,
 )
+# Besides the jobs, which read input tables, the command line offers the tools for backups.
+COMMANDS = JOBS | jobs_in(recovery)

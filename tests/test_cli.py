@@ -7,19 +7,19 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from offerloom.cli import build_parser, main
-from offerloom.jobs import JOBS
+from offerloom.jobs import COMMANDS
 from tests.builders import UPC_A, listing, write_tables
 from tests.compare import rows_of
 
 
 def test_every_job_is_a_command():
     usage = build_parser().format_help()
-    assert all(name in usage for name in JOBS)
+    assert all(name in usage for name in COMMANDS)
 
 
 def test_every_job_is_in_the_readme():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+    assert [name for name in COMMANDS if f"- `{name}`: " not in readme] == []
 
 
 def test_options_take_the_types_of_the_parameters():
