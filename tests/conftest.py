@@ -31,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def crawl_data() -> str:
     """A folder with a realistic crawl."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 to test on realistic data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
