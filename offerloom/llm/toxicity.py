@@ -34,7 +34,7 @@ N_NEIGHBOURS = 10
 # A word also counts as each of its beginnings of these lengths.
 STEM_LENGTHS = (4, 5, 6)
 # Each toxic example proposes so many of its most telling terms, and a cue needs so many proposals.
-CUES_PER_EXAMPLE, MIN_PROPOSALS = 4, 2
+CUES_PER_EXAMPLE, MIN_PROPOSALS = 8, 3
 
 # A vote weighs 1 / (cosine distance + _NEAR)², so that an identical example is not all that counts.
 _NEAR = 0.05
