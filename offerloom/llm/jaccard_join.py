@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.bloom import BloomFilter, build_filter
-from offerloom.llm.columns import in_batches, prepare, unused_name
+from offerloom.llm.columns import in_batches, prepare, unused_name, with_fields
 from offerloom.llm.set_join import BLOCK_SETS, is_similar, least_overlap, link_sets
 from offerloom.llm.shingles import shingle_sets
 from offerloom.operators.components import connected_components
@@ -95,26 +95,22 @@ class JaccardJoin:
         )
         sizes = self._measure(rows)
         suspects = build_filter(sizes.where("may_link"), F.xxhash64("key"))
-        texts = materialize(
+        texts = (
             rows.where(suspects.might_contain(F.xxhash64("key")))
             .groupBy("key")
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("text").alias("text"))
         )
         shared = self._shared_shingles(texts)
-        members = materialize(shared.drop("tokens").join(texts.drop("text"), "key"))
-        sets = materialize(self._distinct_sets(shared, members))
-        release(texts, shared)
+        sets = materialize(self._distinct_sets(shared))
         links = link_sets(sets, self._fraction, self.boundary, self.block_sets)
-        linked = materialize(self._label(members, links))
-        release(sets, members, links)
+        linked = materialize(self._label(shared, links))
+        release(shared, sets, links)
         return sizes, suspects, linked
 
     def _measure(self, rows: DataFrame) -> DataFrame:
         """Each row's set size, and ``may_link`` unless too many of its shingles are its own."""
         share = min(1.0, _PROOF_MARGIN * max(1 - self.threshold, 0.05))
-        probes = materialize(
-            self._with_shingles(rows, share).withColumn("row", F.monotonically_increasing_id())
-        )
+        probes = self._store_shingles(rows, share)
         holders = probes.select("row", F.explode("shingles").alias("shingle")).groupBy("shingle")
         own = holders.agg(F.min("row").alias("row"), F.count("*").alias("n")).where(F.col("n") == 1)
         n_own = own.groupBy("row").agg(F.count("*").alias("n_own"))
@@ -133,16 +129,20 @@ class JaccardJoin:
 
         Texts with the same ``twin`` hash have the same size and the same tokens.
         """
-        sets = materialize(self._with_shingles(texts.select("key", "text"), 1.0).where("size > 0"))
-        occurrences = sets.select("key", F.explode("shingles").alias("token"))
+        sets = self._store_shingles(texts, 1.0)
+        occurrences = sets.select("row", F.explode("shingles").alias("token"))
         counts = occurrences.groupBy("token").count().where(F.col("count") > 1)
         in_order = F.sort_array(F.collect_list(F.struct("count", "token")))
-        lists = lookup(occurrences, counts, ["token"]).groupBy("key").agg(in_order.alias("ranked"))
+        lists = lookup(occurrences, counts, ["token"]).groupBy("row").agg(in_order.alias("ranked"))
         tokens = F.coalesce(F.col("ranked.token"), F.array().cast("array<long>"))
         twin = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(n), "size", tokens)) for n in range(2)))
         shared = materialize(
-            sets.join(lists, "key", "left").select(
+            sets.where("size > 0")
+            .join(lists, "row", "left")
+            .select(
                 "key",
+                "id",
+                "copies",
                 "size",
                 tokens.alias("tokens"),
                 F.array_size(tokens).cast("long").alias("n_shared"),
@@ -152,12 +152,14 @@ class JaccardJoin:
         release(sets)
         return shared
 
-    def _distinct_sets(self, shared: DataFrame, members: DataFrame) -> DataFrame:
+    def _distinct_sets(self, shared: DataFrame) -> DataFrame:
         """One set per group of twins that shares enough to link, weighted by its documents."""
-        shares_enough = F.col("n_shared") >= least_overlap(F.col("size"), self._fraction)
-        sets = shared.where(shares_enough).select("twin", "size", "tokens").dropDuplicates(["twin"])
-        weights = members.where(shares_enough).groupBy("twin").agg(F.sum("copies").alias("weight"))
-        return sets.join(weights, "twin").withColumnRenamed("twin", "key")
+        alike = (F.first(name).alias(name) for name in ("size", "tokens"))
+        return (
+            shared.where(F.col("n_shared") >= least_overlap(F.col("size"), self._fraction))
+            .groupBy(F.col("twin").alias("key"))
+            .agg(F.sum("copies").alias("weight"), *alike)
+        )
 
     def _label(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """For each text with links: its ``key``, ``component``, ``component_id``, ``n_links``."""
@@ -181,10 +183,12 @@ class JaccardJoin:
         firsts = linked.groupBy("component").agg(F.min("id").alias("component_id"))
         return lookup(linked, firsts, ["component"]).drop("id")
 
-    def _with_shingles(self, rows: DataFrame, share: float) -> DataFrame:
+    def _store_shingles(self, rows: DataFrame, share: float) -> DataFrame:
+        """Store the rows, numbered in ``row``, with ``size`` and ``shingles`` for ``text``."""
         compute = partial(shingle_sets, n_words=self.shingle_words, share=share)
         found = in_batches(compute, "text", "size long, shingles array<long>")
-        return rows.withColumn("text", found).select("*", "text.*").drop("text")
+        numbered = with_fields(rows, found).withColumn("row", F.monotonically_increasing_id())
+        return materialize(numbered.drop("text"))
 
     @property
     def _key(self) -> Column:

@@ -62,7 +62,7 @@ def link_sets(
         both = lookup(both, named, [side])
     pair = F.struct((F.col("a") == F.col("b")).alias("is_one_block"), "a_sets", "b_sets")
     found = in_batches(lambda batch: _check_pairs(batch, threshold), pair, _LINKS)
-    links = materialize(both.select(found.alias("links")).select(F.inline("links")))
+    links = materialize(both.select(F.inline(found)))
     release(blocks, index, pairs)
     return links
 
