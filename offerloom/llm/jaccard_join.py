@@ -127,7 +127,9 @@ class JaccardJoin:
     def _shared_shingles(self, texts: DataFrame) -> DataFrame:
         """Each text's ``tokens``, which are its shared shingles from rare to common.
 
-        Texts with the same ``twin`` hash have the same size and the same tokens.
+        Texts with the same ``twin`` hash have the same size and the same tokens. The ``anchor`` is
+        the least of the tokens that are about as common as the last of the prefix. That passes
+        over edits, which are rarer, and boilerplate, which is commoner, so near copies agree on it.
         """
         sets = self._store_shingles(texts, 1.0)
         occurrences = sets.select("row", F.explode("shingles").alias("token"))
@@ -136,9 +138,12 @@ class JaccardJoin:
         lists = lookup(occurrences, counts, ["token"]).groupBy("row").agg(in_order.alias("ranked"))
         tokens = F.coalesce(F.col("ranked.token"), F.array().cast("array<long>"))
         twin = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(n), "size", tokens)) for n in range(2)))
+        last_of_prefix = F.array_size("ranked") - least_overlap(F.col("size"), self._fraction)
+        peers = F.filter("ranked", lambda entry: _octave(entry) == F.col("octave"))
         shared = materialize(
             sets.where("size > 0")
             .join(lists, "row", "left")
+            .withColumn("octave", _octave(F.get("ranked", last_of_prefix.cast("int"))))
             .select(
                 "key",
                 "id",
@@ -147,6 +152,7 @@ class JaccardJoin:
                 tokens.alias("tokens"),
                 F.array_size(tokens).cast("long").alias("n_shared"),
                 twin.alias("twin"),
+                F.array_min(peers["token"]).alias("anchor"),
             )
         )
         release(sets)
@@ -154,7 +160,7 @@ class JaccardJoin:
 
     def _distinct_sets(self, shared: DataFrame) -> DataFrame:
         """One set per group of twins that shares enough to link, weighted by its documents."""
-        alike = (F.first(name).alias(name) for name in ("size", "tokens"))
+        alike = (F.first(name).alias(name) for name in ("size", "tokens", "anchor"))
         return (
             shared.where(F.col("n_shared") >= least_overlap(F.col("size"), self._fraction))
             .groupBy(F.col("twin").alias("key"))
@@ -198,3 +204,7 @@ class JaccardJoin:
     @property
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
+
+
+def _octave(entry: Column) -> Column:
+    return F.floor(F.log2(entry["count"]))

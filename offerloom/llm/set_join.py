@@ -12,8 +12,10 @@ The boundary is the size at which the two costs, counted over all sets, add up t
 
 Sets move in blocks of bounded size, filled with sets that are alike. Subsets and lists name pairs
 of blocks, and one task checks a pair exactly with a matrix product. It reports each set's number
-of links and one link that keeps it connected, so a large group of near copies is spread over many
-tasks and never becomes a table of all its pairs.
+of links and one link that keeps it connected, so no group ever becomes a table of all its pairs.
+
+In a crowd that fills many blocks, the sets that are close enough to its majority tokens are all
+similar to each other. Such a *clique* is linked by counting, and checked only against outsiders.
 """
 
 from fractions import Fraction
@@ -33,6 +35,8 @@ from offerloom.sources.scratch import materialize, release
 BLOCK_SETS, BLOCK_TOKENS = 512, 2**18
 
 _SUBSET = 2
+# All blocks of a clique share this number, and so count as one in subsets and lists.
+_CLIQUE = -1
 # Overlaps are added up over so many distinct tokens at a time.
 _SLAB = 4096
 _LINKS = "array<struct<key: string, neighbour: string, weight: long>>"
@@ -41,15 +45,16 @@ _LINKS = "array<struct<key: string, neighbour: string, weight: long>>"
 def link_sets(
     sets: DataFrame, threshold: Fraction, boundary: int | None = None, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """Join stored sets of ``key``, ``size``, ``tokens`` and ``weight`` with each other.
+    """Self-join stored sets of ``key``, ``size``, ``tokens``, ``weight`` and ``anchor``.
 
     ``tokens`` are in one global order, rarest first, and may leave out those that no other set
     has. A ``key`` gets some rows whose ``weight`` adds up to that of all sets similar to it, and
     whose ``neighbour`` links give the same connected components as all similar pairs would.
 
-    Sets with fewer than ``2**boundary`` elements are light. The result is the same for any value.
+    Sets with the same ``anchor`` share blocks, and sets with fewer than ``2**boundary`` elements
+    are light. Neither affects the result.
     """
-    blocks = _form_blocks(sets, block_sets)
+    blocks = _form_blocks(sets, threshold, block_sets)
     members = blocks.select("block", "size_class", F.inline("members"))
     index = materialize(_postings(members.withColumn("signature", F.explode(_prefix(threshold)))))
     if boundary is None:
@@ -62,7 +67,7 @@ def link_sets(
         both = lookup(both, named, [side])
     pair = F.struct((F.col("a") == F.col("b")).alias("is_one_block"), "a_sets", "b_sets")
     found = in_batches(lambda batch: _check_pairs(batch, threshold), pair, _LINKS)
-    links = materialize(both.select(F.inline(found)))
+    links = materialize(both.select(F.inline(found)).unionByName(_links_within_cliques(members)))
     release(blocks, index, pairs)
     return links
 
@@ -97,24 +102,50 @@ def _prefix(threshold: Fraction, n_common: int = 1) -> Column:
     return F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int"))
 
 
-def _form_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Gather sets of like size that have the same least token, splitting a crowd by hash."""
-    size_class = F.floor(F.log2("size")).cast("int")
-    home = F.xxhash64(F.array_min("tokens"), size_class)
-    housed = sets.withColumns({"size_class": size_class, "home": home})
+def _form_blocks(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Gather the sets of one anchor and size class, splitting a crowd by hash."""
+    size = F.col("size")
+    size_class = F.floor(F.log2(size)).cast("int")
+    housed = sets.withColumns({"size_class": size_class, "home": F.xxhash64("anchor", size_class)})
     load = F.greatest(F.lit(1 / block_sets), F.array_size("tokens") / BLOCK_TOKENS)
-    needs = housed.groupBy("home").agg(F.ceil(F.sum(load)).alias("n_blocks"))
-    crowded = materialize(needs.where(F.col("n_blocks") > 1))
-    salt = F.pmod(F.xxhash64("key"), F.coalesce("n_blocks", F.lit(1)))
+    homes = housed.groupBy("home").agg(
+        F.ceil(F.sum(load)).alias("n_parts"), F.count("*").alias("n_sets")
+    )
+    crowded = materialize(homes.where(F.col("n_parts") > 1))
+    majority_token = F.when(2 * F.col("count") > F.col("n_sets"), F.col("token"))
+    cores = materialize(
+        lookup(housed, crowded, ["home"])
+        .select(*crowded.columns, F.explode("tokens").alias("token"))
+        .groupBy(*crowded.columns, "token")
+        .count()
+        .groupBy("home", "n_parts")
+        .agg(F.collect_list(majority_token).alias("core"))
+    )
+    # Two sets share at least the core less what either lacks of it. The Jaccard test is linear, so
+    # two that pass it with twice their own lack also pass it together.
+    n_in_core = F.array_size(F.array_intersect("core", "tokens")).cast("long")
+    in_clique = is_similar(2 * n_in_core - F.array_size("core"), size, size, threshold)
+    part = F.pmod(F.xxhash64("key"), F.coalesce("n_parts", F.lit(1)))
+    number = F.when(in_clique, _CLIQUE).otherwise(part).alias("number")
     blocks = materialize(
-        lookup(housed, crowded, ["home"], "left")
-        .groupBy(F.struct("home", "size_class", salt.alias("salt")).alias("block"), "size_class")
+        lookup(housed, cores, ["home"], "left")
+        .withColumns({"block": F.struct("home", "size_class", number), "part": part})
+        .groupBy("block", "part", "size_class")
         .agg(F.collect_list(F.struct("key", "size", "weight", "tokens")).alias("members"))
     )
-    release(crowded)
+    release(crowded, cores)
     return blocks
 
 
+def _links_within_cliques(members: DataFrame) -> DataFrame:
+    inside = members.where(F.col("block.number") == _CLIQUE).select("block", "key", "weight")
+    cliques = inside.groupBy("block").agg(
+        F.min("key").alias("neighbour"), F.sum("weight").alias("total")
+    )
+    others = (F.col("total") - F.col("weight")).alias("weight")
+    return lookup(inside, cliques, ["block"], "left").select("key", "neighbour", others)
+
+
 def _postings(signed: DataFrame) -> DataFrame:
     """One row for each ``signature`` and ``block``, however many of the block's sets carry it."""
     return signed.groupBy("signature", "block", "size_class").agg(
@@ -143,9 +174,10 @@ def _candidate_pairs(
 def _meetings(probes: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     others = postings.select("signature", F.struct("block", "least", "most").alias("other"))
     block, other = F.col("block"), F.col("other")
+    has_open_pairs = (F.col("n_sets") > 1) & (block["number"] != _CLIQUE)
     return (
         lookup(probes, others, ["signature"])
-        .where((block != other["block"]) | (F.col("n_sets") > 1))
+        .where((block != other["block"]) | has_open_pairs)
         .where(least_overlap(F.col("least"), threshold) <= other["most"])
         .where(least_overlap(other["least"], threshold) <= F.col("most"))
         .select(

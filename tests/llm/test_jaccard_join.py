@@ -104,6 +104,38 @@ def test_a_huge_group_of_near_copies_is_joined_as_a_few_sets(spark, monkeypatch)
     assert rows_of(result) == [(0, 19_999, 20_000)] and n_sets == [1]
 
 
+def edited(rng: random.Random, words: list[str], n_edits: int) -> str:
+    places = rng.sample(range(len(words)), n_edits)
+    return " ".join(
+        f"x{rng.randrange(99)}" if n in places else word for n, word in enumerate(words)
+    )
+
+
+def test_a_crowd_of_close_and_loose_copies_gets_all_its_links(spark):
+    rng = random.Random(7)
+    words = prose(rng, 150).split()
+    texts = [edited(rng, words, n % 5) for n in range(300)]
+    result = JaccardJoin(block_sets=16).components(texts_frame(spark, texts))
+    assert_same_rows(result, brute_force(texts))
+
+
+def test_distinct_near_copies_are_linked_without_comparing_their_blocks(spark, monkeypatch):
+    n_rows = []
+
+    def link_and_count(*arguments):
+        links = set_join.link_sets(*arguments)
+        n_rows.append(links.count())
+        return links
+
+    monkeypatch.setattr(jaccard_join, "link_sets", link_and_count)
+    rng = random.Random(8)
+    words = prose(rng, 240).split()
+    docs = texts_frame(spark, [edited(rng, words, 2) for _ in range(8000)])
+    result = JaccardJoin(block_sets=50).components(docs).groupBy("component_id", "n_links").count()
+    # Checking all 160 blocks against each other would report every set 160 times.
+    assert rows_of(result) == [(0, 7999, 8000)] and n_rows[0] < 8000 * 25
+
+
 def test_the_boundary_makes_small_sets_of_common_tokens_light_and_large_ones_heavy(
     spark, monkeypatch
 ):
