@@ -6,7 +6,7 @@ ratios"). For each path:
 
 1. Text length and punctuation are added up, and divided by the number of containers they lie in.
 2. Those four figures are smoothed with the paths of the neighbouring blocks.
-3. They are fused into one score, their geometric mean.
+3. They are fused into one score, their geometric mean, which is raised next to the headline.
 4. Paths near the best score are content. So are weaker paths inside the same container, which is
    how headings, lists and one-word paragraphs stay with their article.
 
@@ -34,6 +34,9 @@ STRONG_SHARE, WEAK_SHARE = 0.6, 0.2
 # How much of its figures a block takes from each neighbour in the same container.
 SMOOTHING = 0.1
 MAX_LINK_SHARE = 0.7
+# The factor by which a path is favoured for lying in an ``<article>`` or ``<main>``, and again for
+# lying in the headline's container. It lets a short article win against long unmarked comments.
+LANDMARK_WEIGHT = 5.0
 
 # Elements, and words of a class, id or role, by which pages mark what surrounds their article.
 _FURNITURE_TAGS = frozenset(
@@ -52,6 +55,7 @@ _MODIFIER_WORDS = frozenset("category has is no tag with".split())
 # The elements that structure running text, as opposed to a page's layout.
 _PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 _ARTICLE_PARTS = _PROSE_TAGS | frozenset("article caption figcaption section summary td th".split())
+_LANDMARKS = ("article", "main")
 _PUNCTUATION = ".,;:!?。，、！？،।"
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -71,6 +75,7 @@ class _Node:
     path: int
     length: int
     n_marks: int
+    in_landmark: bool
 
     @property
     def container(self) -> Element:
@@ -113,8 +118,9 @@ def main_text(markup: str) -> str:
     inside = set().union(*(range(region.first, region.end) for region in regions))
 
     def is_content(node: _Node) -> bool:
-        is_prose = node.element.tag in _ARTICLE_PARTS or scores[node.path] >= WEAK_SHARE * best
-        return node.position in inside and is_prose and not node.is_link_list
+        is_prose = node.element.tag in _ARTICLE_PARTS or node.n_marks
+        is_wanted = is_prose or scores[node.path] >= WEAK_SHARE * best
+        return node.position in inside and is_wanted and not node.is_link_list
 
     content = [node for node in nodes if is_content(node)]
     if content and not any(node.element.tag == "h1" for node in content):
@@ -128,18 +134,26 @@ def _main_texts(pages: pa.Array) -> pa.Array:
 
 
 def _nodes(page: Page) -> list[_Node]:
-    """Give every block its tag path, and measure the part of its text that counts."""
+    """Give every block its tag path, and measure the part of its text that counts.
+
+    A step of a path is an element's tag and class, and the level of its first heading. That tells
+    the article's ``<div>`` from the sidebar's on a page without classes.
+    """
     furniture = _furniture(page)
     root = page.elements[0]
-    paths: dict[tuple[int, str, str], int] = {}
-    holder, path_of, links = {root: root}, {root: 0}, set()
+    paths: dict[tuple, int] = {}
+    holder, path_of, links, in_landmark = {root: root}, {root: 0}, set(), set()
+    heading = {each.parent: each.tag for each in reversed(page.elements) if each.tag in HEADINGS}
     for element in page.elements[1:]:
         parent = element.parent
         if element.tag in BLOCK_TAGS:
-            step = path_of[holder[parent]], element.tag, _describe(element.attributes)[0]
+            label = element.tag, _describe(element.attributes)[0], heading.get(element)
+            step = path_of[holder[parent]], label
             holder[element], path_of[element] = element, paths.setdefault(step, len(paths) + 1)
         else:
             holder[element] = holder[parent]
+        if parent in in_landmark or element.tag in _LANDMARKS:
+            in_landmark.add(element)
         # A headline may link to its own article, but one that links home is the site's name.
         link = _HOME_LINK if holder[element].tag == "h1" else _LINK
         if parent in links or (element.tag == "a" and link.search(element.attributes)):
@@ -151,8 +165,8 @@ def _nodes(page: Page) -> list[_Node]:
         if text := " ".join("".join(part for part, _ in parts).split()):
             plain = "".join(part for part, element in parts if element not in links).strip()
             element, n_marks = holder[parts[0][1]], sum(map(plain.count, _PUNCTUATION))
-            length = min(len(plain), len(text))
-            nodes.append(_Node(position, text, element, path_of[element], length, n_marks))
+            figures = min(len(plain), len(text)), n_marks, element in in_landmark
+            nodes.append(_Node(position, text, element, path_of[element], *figures))
     return nodes
 
 
@@ -176,7 +190,17 @@ def _path_scores(nodes: list[_Node]) -> dict[int, float]:
     smoothed = np.zeros((len(paths), own.shape[1]))
     np.add.at(smoothed, of_node, own)
     fused = (smoothed / n_nodes[:, None]).prod(axis=1) ** (1 / own.shape[1])
-    return dict(zip(paths.tolist(), fused.tolist()))
+    favour = np.bincount(of_node, _favour(nodes)) / n_nodes
+    return dict(zip(paths.tolist(), (fused * LANDMARK_WEIGHT**favour).tolist()))
+
+
+def _favour(nodes: list[_Node]) -> list[int]:
+    """How many signs each block has of being in the article: a landmark, and the headline."""
+    headlines = (node for node in nodes if node.element.tag == "h1" and node.length)
+    headline = max(headlines, key=lambda node: (node.in_landmark, node.length), default=None)
+    home = headline and _region([headline])
+    near = range(home.first, home.end) if home else ()
+    return [(node.in_landmark + (node.position in near)) * (node is not headline) for node in nodes]
 
 
 def _region(nodes: list[_Node]) -> Element:
@@ -201,7 +225,7 @@ def _furniture(page: Page) -> set[Element]:
     furniture, in_article = set(), set()
     for element in page.elements[1:]:
         tag, (_, words) = element.tag, _describe(element.attributes)
-        if tag in ("article", "main") or element.parent in in_article:
+        if tag in _LANDMARKS or element.parent in in_article:
             in_article.add(element)
         marks = words | {tag} if tag in _FURNITURE_TAGS else words
         if element.parent in furniture:

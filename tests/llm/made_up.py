@@ -21,7 +21,7 @@ INSULT_STEMS = ("grobl", "snarv", "pfuxx")
 
 ODD_TEXTS = [None, "", " \t\n", "x", "x", "12 34", "\0", "😀 漢字 é", "'s 'll\r\n"]
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = ["id", "key", "size", "count", "label", "lines", "host", "rank", "vector2", "a.b"]
+CLASHING = ["id", "key", "size", "count", "label", "lines", "host", "rank", "cell", "a.b"]
 CLASHING += ["_fields", "_digest", "_rank", "_key", "_group", "_site", "_common", "_KEPT"]
 
 

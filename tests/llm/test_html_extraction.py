@@ -1,5 +1,6 @@
 """Main-text extraction on made-up pages of many layouts, some of them broken on purpose."""
 
+import random
 import time
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerloom.llm.html_extraction import extract_main_text, main_text
 from tests.builders import frame
-from tests.llm.made_up import assert_clashing_columns_survive, with_clashing_columns
+from tests.llm.made_up import assert_clashing_columns_survive, prose, with_clashing_columns
 
 FIRST = "The river rose overnight, and by morning the lower town was cut off. Nobody was hurt."
 SECOND = "Engineers expect the water to fall by Friday, although more rain is forecast."
@@ -44,6 +45,26 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["div", 'div class="{}"', "td", "section"])
+def test_random_pages_that_mark_nothing(tag):
+    rng, n_right = random.Random(1), 0
+
+    def box(*parts: str) -> str:
+        start = tag.format("".join(rng.choices("qxzjkw", k=5)))
+        return f"<table><{start}>{''.join(parts)}</{start.split()[0]}></table>"
+
+    def paragraphs(count: int, n_words: int) -> list[str]:
+        return [f"<p>{prose(rng, rng.randint(1, n_words))}</p>" for _ in range(count)]
+
+    for _ in range(200):
+        article = [f"<h1>{prose(rng, 5)}</h1>", *paragraphs(rng.randint(2, 9), 80)]
+        comments = box(*(box("<b>Ann</b>", text) for text in paragraphs(rng.randrange(7), 50)))
+        notice, sidebar, footer = (box(MENU, *paragraphs(1, 30)) for _ in range(3))
+        found = main_text(notice + box(box(*article), comments) + sidebar + footer)
+        n_right += found.split("\n") == [part.split(">")[1].split("<")[0] for part in article]
+    assert n_right >= 195
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
