@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from offerloom.operators.keyed import lookup, split_by_size, union_all, with_costly_column
 from offerloom.operators.ordered import running_max, running_min, running_sum, with_earlier
 from offerloom.operators.responses import CALL_LIMIT, CALL_ORDER, FULL_PAGE, has_more_pages
-from offerloom.sources.scratch import materialize
+from offerloom.sources.scratch import materialize, release
 
 # A cursor search covers these prices, in dollars, and moves this far past a price that it has seen.
 START_PRICE = 1.0
@@ -63,7 +63,8 @@ def price_cursors(
     ``calls`` has one row per response, as from ``call_prices``. It is read several times, so it
     should be materialized. The two limits choose the method and never change the result.
     """
-    short, long = split_by_size(calls, ["search_id"], max_calls)
+    n_full_pages = F.greatest(F.array_size("prices") / FULL_PAGE, F.lit(1))
+    short, long = split_by_size(calls, ["search_id"], max_calls, n_full_pages)
     cursors = _folded_cursors(short, rule)
     if long is not None:
         cursors = cursors.unionByName(_scanned_cursors(long, max_prices, rule))
@@ -207,12 +208,15 @@ def _prices_reached_by_doubling(
     while True:
         further = lookup(reached, hops, at_price).select(*keys, F.col("target").alias("price"))
         if further.isEmpty():
+            release(hops)
             return reached
+        used_up = reached, hops
         reached = materialize(reached.unionByName(further))
         landed = hops.select(*keys, F.col("price").alias("origin"), F.col("target").alias("price"))
         hops = materialize(
             lookup(landed, hops, at_price).select(*keys, F.col("origin").alias("price"), "target")
         )
+        release(*used_up)
 
 
 def _next_steps(prices: DataFrame, keys: Sequence[str], rule: CursorRule) -> DataFrame:

@@ -69,13 +69,15 @@ def possibly_matching(
 
 
 def split_by_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
+    rows: DataFrame, keys: Sequence[str], limit: int, weight: Column | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with up to ``limit`` rows, and those of larger groups if there are any.
 
     This is the check that comes before a group is gathered in one place. It reads ``rows`` now.
+    Rows of uneven size count by their ``weight``.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    size = F.sum(F.lit(1) if weight is None else weight).alias("size")
+    large = rows.groupBy(*keys).agg(size).where(F.col("size") > limit).select(*keys)
     if large.isEmpty():
         return rows, None
     large = materialize(large)

@@ -16,36 +16,37 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def is_file(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.isFile(path)
 
     def depth(self) -> int:
         """The number of names in the absolute path."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.makeQualified(path).depth()
 
     def size(self) -> int:
         """The number of bytes in the file, or in all files under the folder."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.getContentSummary(path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def touch(self) -> None:
         """Create an empty file, and fail if it is there already."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.create(path, False).close()
 
-    def _resolve(self):
+    def resolve(self):
+        """The Hadoop file system and path."""
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path

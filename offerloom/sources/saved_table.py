@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerloom.operators.keyed import first_per_key, lookup
+from offerloom.operators.keyed import first_per_key, lookup, possibly_matching
 from offerloom.schemas import BOOLEAN, LONG, conform, schema_of
 from offerloom.sources import key_layout
 from offerloom.sources.files import Location
@@ -112,7 +112,10 @@ class SavedTable:
     def read_matching(self, rows: DataFrame) -> DataFrame:
         """The saved rows that share ``found_by`` with some of ``rows``, which are read now."""
         wanted = rows.select(self.found_by).distinct()
-        nearby = self._read(key_layout.pages_of(wanted, self.found_by))
+        pages = key_layout.pages_of(wanted, self.found_by)
+        nearby = self._read(pages)
+        if pages is None:
+            nearby = possibly_matching(nearby, wanted, self.found_by)
         return lookup(nearby, wanted, [self.found_by], "left_semi")
 
     def highest(self, column: str) -> int:

@@ -1,12 +1,17 @@
-"""Scratch tables in the cluster's shared folder, where they outlive any executor."""
+"""Scratch tables in the cluster's shared folder, where they outlive any executor.
 
+A table is deleted when it is released, when its scope ends, or else when this process does.
+"""
+
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.session import temporary_defaults
@@ -17,14 +22,21 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-class _ScratchTable(Location):
+class _ScratchTable:
     """A folder with a random name that :func:`materialize` wrote. Nothing else is ever deleted."""
 
+    def __init__(self, spark: SparkSession):
+        self.path = new_scratch_path(spark)
+        # These still work after the session has been stopped.
+        self._file_system, self._resolved = Location(spark, self.path).resolve()
+        _existing_tables.add(self)
+
     def delete(self) -> None:
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+        self._file_system.delete(self._resolved, True)
+        _existing_tables.discard(self)
 
 
+_existing_tables: set[_ScratchTable] = set()
 _scoped_tables: ContextVar[list[_ScratchTable] | None] = ContextVar("scoped_tables", default=None)
 _table_behind: WeakKeyDictionary[DataFrame, _ScratchTable] = WeakKeyDictionary()
 
@@ -57,7 +69,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     table has a true size, which Spark checks before it broadcasts, and its columns can be pruned.
     """
     spark = spark or rows.sparkSession
-    table = _ScratchTable(spark, new_scratch_path(spark))
+    table = _ScratchTable(spark)
     with temporary_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
         rows.write.parquet(table.path, mode="errorifexists")
     if (tables := _scoped_tables.get()) is not None:
@@ -94,3 +106,11 @@ def scratch_scope() -> Iterator[None]:
         _scoped_tables.reset(token)
         for table in tables:
             table.delete()
+
+
+@atexit.register
+def _delete_remaining_tables() -> None:
+    # The JVM may have gone first, in which case the tables stay.
+    with suppress(Py4JError, ConnectionError):
+        for table in list(_existing_tables):
+            table.delete()
