@@ -174,8 +174,8 @@ def _choose_cues(sample: DataFrame) -> np.ndarray:
     Letting each example propose only its strongest terms keeps out the harmless words that merely
     keep company with insults. There are fewer cues than ``CUES_PER_EXAMPLE`` per example.
     """
-    terms = sample.withColumn("text", in_batches(_distinct_terms, "text", "array<long>"))
-    terms = terms.select("id", "label", F.explode("text").alias("term"))
+    term = F.explode(in_batches(_distinct_terms, "text", "array<long>"))
+    terms = sample.select("id", "label", term.alias("term"))
     counts = terms.groupBy("term").agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n"))
     base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
     telling = materialize(
