@@ -8,7 +8,8 @@ any length meet in *buckets*, each named by a first few common words:
 * A bucket with few titles on either side is paired out.
 * In a crowded one each query tries one offer, which settles groups of near copies. The bucket is
   then split by the next common word, which soon parts titles that only share a template.
-* A query for which splitting has come to cost more than pairing would have is paired after all.
+* A query for which splitting has come to cost more than pairing would have is paired after all,
+  and so is all that is left once that makes no more pairs than the first buckets had entries.
 
 A *query* is the word set of some uncoded listings and an *offer* that of some coded ones. Each is
 known by the ``row_id`` of its first listing.
@@ -62,21 +63,24 @@ def _matches(titles: DataFrame) -> DataFrame:
     entries = first_entries = materialize(
         _split(start, ranked, 1).withColumn("plain_cost", F.sum("n_offers").over(by_query))
     )
-    found = []
+    found, n_affordable = [], first_entries.count()
     for depth in count(1):
         sampled = entries.where("crowded AND NOT coded").select("row_id", "sample")
         paired = _pairs(entries.where("NOT crowded"), entries.where("NOT crowded"), depth)
-        found.append(materialize(_verify(paired.union(sampled).distinct(), titles)))
+        found.append(_verify(paired.union(sampled).distinct(), titles))
 
         unmatched = entries.where("crowded AND NOT coded").join(found[-1], "row_id", "left_anti")
         goes_on = F.count("*").over(by_query) * _ENTRY_COST * depth <= F.col("plain_cost")
         unmatched = materialize(unmatched.withColumn("goes_on", goes_on))
-        outcomes = {row.goes_on for row in unmatched.select("goes_on").distinct().collect()}
-        if False in outcomes:
+        n_pairs_left, n_giving_up = unmatched.agg(
+            F.sum(F.when(F.col("goes_on"), F.col("n_offers"))), F.count_if(~F.col("goes_on"))
+        ).first()
+        if n_giving_up:
             given_up = first_entries.join(unmatched.where("NOT goes_on"), "row_id", "left_semi")
-            paired = _pairs(given_up, first_entries, 1).distinct()
-            found.append(materialize(_verify(paired, titles)))
-        if True not in outcomes:
+            found.append(_verify(_pairs(given_up, first_entries, 1).distinct(), titles))
+        if (n_pairs_left or 0) <= n_affordable:
+            last_pairs = _pairs(unmatched.where("goes_on"), entries, depth)
+            found.append(_verify(last_pairs.distinct(), titles))
             release(ranked, first_entries, entries, unmatched)
             return read_together(found)
 
@@ -144,12 +148,12 @@ def _pairs(with_queries: DataFrame, with_offers: DataFrame, depth: int) -> DataF
 
 
 def _verify(pairs: DataFrame, titles: DataFrame) -> DataFrame:
-    """The pairs of query and offer that are similar, with their ``similarity``."""
+    """Store the pairs of query and offer that are similar, with their ``similarity``."""
     offers = _as_match(titles.where("coded"))
     queries = titles.where("NOT coded").select("row_id", "word_set", "words", "size")
     n_shared = F.size(F.array_intersect("words", "match_words"))
     similarity = n_shared / (F.col("size") + F.col("match_size") - n_shared)
-    return (
+    return materialize(
         lookup(lookup(pairs, offers, ["match_row_id"]), queries, ["row_id"])
         .where(_is_enough(n_shared))
         .select(*_PAIR, "word_set", "match_url", "match_upc", similarity.alias("similarity"))

@@ -81,6 +81,33 @@ def test_promising_pages_are_ranked_first(spark, crawl_data):
     assert ((rows.probability - outcome) ** 2).mean() < 0.7 * outcome.var()
 
 
+@pytest.fixture(scope="module")
+def named_by_url(crawl_data) -> pd.DataFrame:
+    """The brand and kind that each url names, which no model sees, and its product's usual ones."""
+    named = f"SELECT url, upc, split_part(lower(url), '/', 5) AS name FROM ({LISTINGS})"
+    columns, rows = run_sql(
+        f"SELECT *, mode(name) OVER (PARTITION BY upc) AS usual FROM ({named})", crawl_data
+    )
+    return pd.DataFrame(rows, columns=columns)
+
+
+def test_categories_of_a_realistic_crawl_are_the_kinds_in_its_urls(spark, crawl_data, named_by_url):
+    products = learning.learn_product_categories(spark, crawl_data).toPandas()
+    products = products.merge(named_by_url.drop_duplicates("upc"), on="upc")
+    kinds = products.usual.str.partition("-")[2].str.replace("-", " ")
+    assert (products.category == kinds).mean() > 0.95
+
+
+def test_listings_of_another_product_are_flagged_in_a_realistic_crawl(
+    spark, crawl_data, named_by_url
+):
+    judged = learning.learn_mismatched_listings(spark, crawl_data).toPandas()
+    judged = judged.merge(named_by_url, on="url")
+    is_other = judged.name != judged.usual
+    assert judged.is_mismatched[is_other].mean() > 0.8
+    assert is_other[judged.reason == "other_product"].mean() > 0.9
+
+
 @pytest.mark.parametrize(
     "model, other_label, inputs",
     [
