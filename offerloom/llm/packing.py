@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerloom.llm.columns import prepare
+from offerloom.operators.keyed import first_per_key, lookup
 from offerloom.schemas import LONG, schema_of
 from offerloom.sources.scratch import materialize
 
@@ -95,6 +96,31 @@ def pack_documents(
     )
 
 
+def assemble_sequences(
+    pieces: DataFrame, encoded: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id"
+) -> DataFrame:
+    """Fill the bins of :func:`pack_documents` with the ``token_ids`` of the ``encoded`` documents.
+
+    Returns each ``bin_id`` with its unpadded ``token_ids``, and the ``doc_ids`` and ``bin_offsets``
+    of its pieces, from which to mask attention. Rows with the same id must have the same tokens.
+    Documents are cut before the join, so that no shuffled row is larger than a bin.
+    """
+    start = F.col("token_start")
+    starts = F.sequence(
+        F.lit(0), F.greatest(F.array_size("token_ids") - 1, F.lit(0)), F.lit(capacity)
+    )
+    spans = encoded.select(id_col, "token_ids", F.explode(starts).alias("token_start"))
+    spans = spans.withColumn("token_ids", F.slice("token_ids", start + 1, capacity))
+    key = [id_col, "token_start"]
+    filled = lookup(pieces.dropna(subset="bin_id"), first_per_key(spans, key, [start]), key, "left")
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", id_col, "token_ids")))
+    return filled.groupBy("bin_id").agg(
+        F.flatten(in_order["token_ids"]).alias("token_ids"),
+        in_order[id_col].alias("doc_ids"),
+        in_order["bin_offset"].alias("bin_offsets"),
+    )
+
+
 def best_fit(
     lengths: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> list[tuple[int, int] | tuple[None, None]]:

@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import pytest
 
-from offerloom.llm.packing import best_fit, pack_documents
+from offerloom.llm.packing import assemble_sequences, best_fit, pack_documents
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import with_clashing_columns
@@ -75,6 +75,15 @@ def test_a_flood_of_one_row_is_spread_and_packs_once_the_constraints_are_lifted(
     assert len(bins) == 1024 and len({bin_id >> 32 for bin_id in bins}) > 4
 
 
+def test_sequences_hold_the_tokens_of_their_pieces_in_order(spark):
+    tokens = {1: [1, 2, 3, 4, 5, 6], 2: [7], 3: [], 4: None}
+    docs = frame(spark, list(tokens.items()), "doc_id long, token_ids array<int>")
+    sized = docs.selectExpr("*", "array_size(token_ids) AS n_tokens")
+    pieces = pack_documents(sized, capacity=4, source_col=None, cluster_col=None)
+    expected = [(0, [1, 2, 3, 4], [1], [0]), (1, [5, 6, 7], [1, 2], [0, 2])]
+    assert rows_of(assemble_sequences(pieces, docs, capacity=4)) == expected
+
+
 def test_a_bin_must_hold_something(spark):
     with pytest.raises(ValueError, match="capacity"):
         pack_documents(frame(spark, [], SCHEMA), capacity=0)
