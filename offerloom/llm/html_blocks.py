@@ -32,7 +32,7 @@ _IMPLIED_ENDS = {
 _MARKUP = re.compile(
     rf"""<(?:
         !--(?:-?>|.*?(?:-->|\Z))
-      | (?P<raw>{"|".join(_RAW_TAGS)})(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*>?|\Z)
+      | (?P<raw>{"|".join(_RAW_TAGS)})(?=[\s/>])(?![^>]*/>).*?(?:</(?P=raw)\b[^>]*>?|\Z)
       | (?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
       | [!?/][^>]*>?
     )""",

@@ -20,6 +20,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +45,15 @@ _FURNITURE_TAGS = frozenset(
     select svg template video""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot
-    footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo recommended related replies reply respond share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle adslot advert adverts advertisement advertising alert banner breadcrumb
+    breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog discussion disqus foot footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo recommended related replies reply respond
+    responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar""".split()
 )
+# Words that mark an article, within which a header is the article's own.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class that begins with one of these words tells of its element's state or topic, not its role.
 _MODIFIER_WORDS = frozenset("category has is no tag with".split())
 # The elements that structure running text, as opposed to a page's layout.
@@ -65,6 +69,14 @@ _HOME_LINK = re.compile(r"""href\s*=\s*["']?(?:\w+://[^/"'\s]+/?|/)(?:["'\s]|$)"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class _Description(NamedTuple):
+    """What a tag's attributes add to its path, and what they say of the element's role."""
+
+    label: str
+    furniture_words: frozenset[str]
+    names_article: bool
+
+
 @dataclass(slots=True)
 class _Node:
     """A block of text outside the furniture, with the block element that holds it."""
@@ -147,7 +159,7 @@ def _nodes(page: Page) -> list[_Node]:
     for element in page.elements[1:]:
         parent = element.parent
         if element.tag in BLOCK_TAGS:
-            label = element.tag, _describe(element.attributes)[0], heading.get(element)
+            label = element.tag, _describe(element.attributes).label, heading.get(element)
             step = path_of[holder[parent]], label
             holder[element], path_of[element] = element, paths.setdefault(step, len(paths) + 1)
         else:
@@ -224,13 +236,15 @@ def _furniture(page: Page) -> set[Element]:
     around = {tag: _ancestors(page, tag) for tag in ("main", "article", "h1")}
     furniture, in_article = set(), set()
     for element in page.elements[1:]:
-        tag, (_, words) = element.tag, _describe(element.attributes)
-        if tag in _LANDMARKS or element.parent in in_article:
+        tag, (_, words, names_article) = element.tag, _describe(element.attributes)
+        if tag in ("html", "body"):
+            continue
+        if tag in _LANDMARKS or names_article or element.parent in in_article:
             in_article.add(element)
         marks = words | {tag} if tag in _FURNITURE_TAGS else words
         if element.parent in furniture:
             furniture.add(element)
-        elif marks and tag not in ("html", "body") and element not in around["main"]:
+        elif marks and element not in around["main"]:
             has_most = 2 * (text_before[element.end] - text_before[element.first]) > text_before[-1]
             is_header = marks == {"header"}
             is_wrapper = has_most and (element in around["article"] or not is_header)
@@ -250,23 +264,23 @@ def _ancestors(page: Page, tag: str) -> set[Element]:
     return found
 
 
-def _describe(attributes: str) -> tuple[str, frozenset[str]]:
-    """What a tag's attributes add to its path, and which of their words mark furniture."""
+def _describe(attributes: str) -> _Description:
     return _read_attributes(attributes) if len(attributes) > 200 else _cached_attributes(attributes)
 
 
-def _read_attributes(attributes: str) -> tuple[str, frozenset[str]]:
+def _read_attributes(attributes: str) -> _Description:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    marks = set()
+    role_words = set()
     for name in names:
         words = [word.lower() for word in _WORD.findall(name)]
         if words and words[0] not in _MODIFIER_WORDS:
-            marks.update(_FURNITURE_WORDS.intersection(words))
+            role_words.update(words)
+    marks = role_words & _FURNITURE_WORDS
     if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         marks.add("hidden")
-    label = values.get("class") or values.get("id", "")
-    return " ".join(_WORD.findall(label)), frozenset(marks)
+    label = " ".join(_WORD.findall(values.get("class") or values.get("id", "")))
+    return _Description(label, frozenset(marks), bool(role_words & _ARTICLE_WORDS))
 
 
 _cached_attributes = lru_cache(4096)(_read_attributes)

@@ -36,6 +36,8 @@ REMARK = "<p>I disagree, strongly, and here is why. It is a long story, so bear
         f'<script>a="</p><p>No, no."</script><!-- <p>No. -->{BODY}',
         f"<STYLE>p{{}}</STYLE><title>T</title>{BODY}",
         BODY.replace("<h1>Flood</h1>", "<article><header><h1>Flood</h1></header>"),
+        BODY.replace("<h1>Flood</h1>", '<div class="post"><header><h1>Flood</h1></header>'),
+        f'<body class="post"><div id="main-header">Hi, all.</div><iframe src="x" />{BODY}',
         BODY.replace("</h1>", '</h1><div class="s">').replace("Flood", '<a href="/7">Flood</a>'),
         "<div>" + BODY.replace("<p>", "<section><p>").replace("</p>", "</p></section>") + "</div>",
         f"<div>{BODY}</div><div>" + "<div><b>Ann</b><p>Nice one, thanks.</p></div>" * 6 + "</div>",
