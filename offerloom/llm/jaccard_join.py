@@ -135,7 +135,9 @@ class JaccardJoin:
         occurrences = sets.select("row", F.explode("shingles").alias("token"))
         counts = occurrences.groupBy("token").count().where(F.col("count") > 1)
         in_order = F.sort_array(F.collect_list(F.struct("count", "token")))
-        lists = lookup(occurrences, counts, ["token"]).groupBy("row").agg(in_order.alias("ranked"))
+        # Exploded rows are far more than Spark estimates, so none may be broadcast.
+        counted = lookup(occurrences, counts.hint("merge"), ["token"])
+        lists = counted.groupBy("row").agg(in_order.alias("ranked")).hint("merge")
         tokens = F.coalesce(F.col("ranked.token"), F.array().cast("array<long>"))
         twin = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(n), "size", tokens)) for n in range(2)))
         last_of_prefix = F.array_size("ranked") - least_overlap(F.col("size"), self._fraction)

@@ -47,7 +47,7 @@ class PairMerger:
         return [cache.get(piece) or self._merge_long(piece) for piece in pieces]
 
     def _merge_side_by_side(self, pieces: list[bytes]) -> np.ndarray:
-        """Make one merge in every piece per round, with array operations."""
+        """Make one merge in every piece per pass, with array operations."""
         data, offsets = segments.from_strings(pa.array(pieces, pa.binary()))
         ids = self._byte_ids.take(data)
         ranks, changed = np.empty_like(ids), np.arange(len(ids))

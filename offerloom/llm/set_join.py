@@ -168,7 +168,8 @@ def _candidate_pairs(
     # A set so small that one common token can make it similar has no subset to meet on.
     must_scan = ~is_light | (least_overlap(F.col("least"), threshold) < _SUBSET)
     scanned = _meetings(index.where(must_scan), index, threshold)
-    return scanned.unionByName(_meetings(subsets, subsets, threshold)).distinct()
+    # Subsets are far more than Spark estimates, so they must not be broadcast.
+    return scanned.unionByName(_meetings(subsets, subsets.hint("merge"), threshold)).distinct()
 
 
 def _meetings(probes: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
