@@ -87,13 +87,14 @@ def cheapest_boundary(members: DataFrame, index: DataFrame, threshold: Fraction)
     """The first heavy size class: subsets below it and list entries from it on are fewest."""
     length = F.array_size(_prefix(threshold, _SUBSET)).cast("double")
     subsets = members.select("size_class", (length * (length - 1) / 2).alias("extra"))
-    list_length = F.sum("count").over(Window.partitionBy("signature"))
+    list_length = F.sum("count").over(Window.partitionBy("signature")).cast("double")
     entries = index.groupBy("signature", "size_class").count()
-    scans = entries.select("size_class", (-F.col("count") * (list_length - 1.0)).alias("extra"))
+    scans = entries.select("size_class", (-F.col("count") * list_length).alias("extra"))
     # What each of the at most 64 classes costs more if it is light than if it is heavy.
     extra = dict(subsets.unionByName(scans).groupBy("size_class").sum("extra").collect())
     costs = list(accumulate((extra.get(size_class, 0) for size_class in range(64)), initial=0))
-    return costs.index(min(costs))
+    # At equal cost subsets are better, since they name fewer pairs.
+    return min(reversed(range(len(costs))), key=costs.__getitem__)
 
 
 def _prefix(threshold: Fraction, n_common: int = 1) -> Column:
