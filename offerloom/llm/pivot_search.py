@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from offerloom.llm import segments
 from offerloom.llm.columns import in_batches, prepare
+from offerloom.llm.training import sample_by_id
 from offerloom.operators.keyed import first_per_key, top_per_key
 from offerloom.sources.scratch import materialize
 
@@ -70,7 +71,7 @@ def top_k_by_inner_product(
     spark = corpus.sparkSession
     prepare(spark)
     queries, corpus = (materialize(_usable(rows, id_col, vector_col)) for rows in (queries, corpus))
-    sample = corpus.orderBy(F.xxhash64("id")).limit(PIVOT_SAMPLE).toArrow()
+    sample = sample_by_id(corpus, PIVOT_SAMPLE).toArrow()
     pivots = choose_pivots(_matrix(sample["vector"].combine_chunks()), n_pivots)
     distances = in_batches(partial(_distance_lists, pivots), "vector", "array<double>")
 

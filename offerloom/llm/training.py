@@ -1,4 +1,4 @@
-"""What the learned operators share: repeatable folds, a bounded labelled sample, calibration."""
+"""What the learned operators share: repeatable folds, bounded samples and calibration."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,21 @@ def in_fold(doc_id: Column | str, n_folds: int, fold: int) -> Column:
     return (F.crc32(doc_id.cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def sample_by_id(rows: DataFrame, max_rows: int) -> DataFrame:
+    """A repeatable sample of rows with distinct ``id``: those whose ids have the lowest hashes."""
+    hashed = F.xxhash64("id")
+    return rows.where(is_low_hash(hashed, max_rows, rows.count())).orderBy(hashed).limit(max_rows)
+
+
+def is_low_hash(hashed: Column, n_wanted: int, n_rows: int) -> Column:
+    """Whether a 64-bit hash may be among the ``n_wanted`` lowest of ``n_rows``, with ample margin.
+
+    Without this filter a limit sends ``n_wanted`` rows from every partition to one task.
+    """
+    share = min(1.0, (2 * n_wanted + 100) / max(n_rows, 1))
+    return hashed <= int(share * 2**64) - 2**63 - 1
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int, id_col: str, text_col: str
 ) -> DataFrame:
@@ -26,14 +41,13 @@ def labelled_sample(
     prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), readable(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    drawn = (
+    usable = (
         known.where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.max("label").alias("label"))
         .join(texts.select("id").distinct(), "id", "left_semi")
-        .orderBy(F.xxhash64("id"))
-        .limit(max_rows)
     )
+    drawn = sample_by_id(usable, max_rows)
     sample = texts.join(F.broadcast(drawn), "id").withColumn("digest", F.xxhash64("text"))
     return first_per_key(sample, ["digest"], [F.desc("label"), "id"]).drop("digest")
 
