@@ -3,7 +3,7 @@
 The vectors are cut into blocks, and each term's postings carry their greatest weight in every
 block. Those maxima bound a query's similarity with anything in the block, so blocks are scored from
 the highest bound down, until none can improve on the k-th best (Ding and Suel, "Faster top-k
-document retrieval using block-max indexes"). A whole batch of queries advances together.
+document retrieval using block-max indexes"). Many queries advance together.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,11 @@ import numpy as np
 
 from offerloom.llm import segments
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 16
+
+# So many queries advance together, and each step takes so many times more blocks than the last.
+_QUERY_TILE, _GROWTH = 64, 16
+_ABOVE_ZERO = np.finfo(float).tiny
 
 
 @dataclass(frozen=True)
@@ -39,18 +43,21 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """The postings of unit vectors. Its bounds are tightest if neighbouring vectors are alike."""
+    """The postings of unit vectors. Its bounds are tightest if neighbouring vectors are alike.
+
+    A *run* is the postings of one term within one block. Runs are stored by term and block.
+    """
 
     def __init__(self, vectors: SparseVectors, block_size: int = BLOCK_SIZE):
         self._block_size, self._n_blocks = block_size, len(vectors) // block_size + 1
         by_term = np.argsort(vectors.terms, kind="stable")
-        self._rows = segments.owners(vectors.offsets)[by_term]
-        self._weights = vectors.weights[by_term]
-        # A run is the postings of one term within one block. Postings are sorted by their run.
-        self._runs = vectors.terms[by_term] * self._n_blocks + self._rows // block_size
-        self._distinct_runs, lengths = np.unique(self._runs, return_counts=True)
+        blocks, places = np.divmod(segments.owners(vectors.offsets)[by_term], block_size)
+        runs = vectors.terms[by_term] * self._n_blocks + blocks
+        runs, lengths = np.unique(runs, return_counts=True)
+        self._run_terms, self._run_blocks = np.divmod(runs, self._n_blocks)
+        self._runs = SparseVectors(places, vectors.weights[by_term], segments.offsets_of(lengths))
         self._run_maxima = segments.reduce_segments(
-            self._weights, segments.offsets_of(lengths), np.float64, np.maximum
+            self._runs.weights, self._runs.offsets, np.float64, np.maximum
         )
 
     def search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,53 +65,58 @@ class BlockMaxIndex:
 
         Vectors that share no term with the query are not found; -1 and 0 fill their places.
         """
+        tiles = np.array_split(np.arange(len(queries)), len(queries) // _QUERY_TILE + 1)
+        rows, cosines = zip(*(self._search_tile(queries.take(tile), k) for tile in tiles))
+        return np.vstack(rows), np.vstack(cosines)
+
+    def score_runs(
+        self, runs: np.ndarray, weights: np.ndarray, targets: np.ndarray, n_targets: int
+    ) -> np.ndarray:
+        """Add each run's postings, times its weight, to its target's row of one block of scores."""
+        postings = self._runs.take(runs)
+        of_posting = segments.owners(postings.offsets)
+        cells = targets[of_posting] * self._block_size + postings.terms
+        products = weights[of_posting] * postings.weights
+        sums = np.bincount(cells, products, n_targets * self._block_size)
+        return sums.reshape(n_targets, self._block_size)
+
+    def _search_tile(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        first_runs = np.searchsorted(self._run_terms, queries.terms)
+        n_runs = np.searchsorted(self._run_terms, queries.terms, "right") - first_runs
+        runs, weights = segments.ranges(first_runs, n_runs), queries.weights.repeat(n_runs)
+        # A cell is one query with one block.
+        cells = (segments.owners(queries.offsets) * self._n_blocks).repeat(n_runs)
+        cells += self._run_blocks[runs]
+        bounds = np.bincount(cells, weights * self._run_maxima[runs], len(queries) * self._n_blocks)
+        bounds = bounds.reshape(len(queries), self._n_blocks)
+
         rows, cosines = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        bounds, active = self.block_bounds(queries), np.arange(len(queries))
-        while len(active):
-            blocks = bounds[active].argmax(axis=1)
-            bound = bounds[active, blocks]
-            is_promising = (bound > 0) & (bound >= cosines[active, -1])
-            active, blocks = active[is_promising], blocks[is_promising]
-            bounds[active, blocks] = 0
-
-            in_block = blocks[:, None] * self._block_size + np.arange(self._block_size)
-            all_rows = np.hstack([rows[active], in_block])
-            found = np.hstack([cosines[active], self.score_blocks(queries.take(active), blocks)])
-            best = np.lexsort([all_rows, -found])[:, :k]
-            rows[active] = np.take_along_axis(all_rows, best, axis=1)
-            cosines[active] = np.take_along_axis(found, best, axis=1)
+        ascending, n_taken = np.sort(bounds, axis=1), 0
+        while (bounds >= (kth_best := np.maximum(cosines[:, -1:], _ABOVE_ZERO))).any():
+            n_taken = min(max(1, _GROWTH * n_taken), self._n_blocks)
+            is_due = bounds >= np.maximum(ascending[:, [-n_taken]], kth_best)
+            due, used = np.flatnonzero(is_due), np.flatnonzero(is_due.take(cells))
+            bounds.put(due, 0)
+            targets = np.searchsorted(due, cells[used])
+            scores = self.score_runs(runs[used], weights[used], targets, len(due))
+            query, block = np.divmod(due, self._n_blocks)
+            hit, place = np.nonzero(scores >= kth_best[query])
+            found = query[hit], block[hit] * self._block_size + place, scores[hit, place]
+            rows, cosines = _merge(rows, cosines, *found)
         return rows, cosines
 
-    def block_bounds(self, queries: SparseVectors) -> np.ndarray:
-        """For each query and block, a cosine that no vector of the block exceeds."""
-        first_runs = queries.terms * self._n_blocks
-        runs, entries = _matches(self._distinct_runs, first_runs, first_runs + self._n_blocks)
-        blocks = self._distinct_runs[runs] % self._n_blocks
-        return _accumulate(queries, entries, self._run_maxima[runs], blocks, self._n_blocks)
-
-    def score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
-        """Each query's cosines with the vectors of the block that is given for it."""
-        runs = queries.terms * self._n_blocks + np.repeat(blocks, np.diff(queries.offsets))
-        postings, entries = _matches(self._runs, runs, runs + 1)
-        places = self._rows[postings] % self._block_size
-        return _accumulate(queries, entries, self._weights[postings], places, self._block_size)
-
-
-def _matches(ordered: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The positions of the values from each ``low`` to before ``high``, and whose range it is."""
-    starts = np.searchsorted(ordered, low)
-    lengths = np.searchsorted(ordered, high) - starts
-    return segments.ranges(starts, lengths), np.repeat(np.arange(len(low)), lengths)
-
-
-def _accumulate(
-    queries: SparseVectors,
-    entries: np.ndarray,
-    weights: np.ndarray,
-    columns: np.ndarray,
-    width: int,
-) -> np.ndarray:
-    """Add up the products of query entries and index weights, in one row per query."""
-    cells = segments.owners(queries.offsets)[entries] * width + columns
-    sums = np.bincount(cells, queries.weights[entries] * weights, len(queries) * width)
-    return sums.reshape(len(queries), width)
+
+def _merge(
+    rows: np.ndarray,
+    cosines: np.ndarray,
+    new_queries: np.ndarray,
+    new_rows: np.ndarray,
+    new_cosines: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best rows and cosines, among those so far and the new ones."""
+    n_queries, k = rows.shape
+    owners = np.append(np.arange(n_queries).repeat(k), new_queries)
+    rows, cosines = np.append(rows, new_rows), np.append(cosines, new_cosines)
+    order = np.lexsort([rows, -cosines, owners])
+    best = order[segments.ranges(0, np.bincount(owners)) < k].reshape(n_queries, k)
+    return rows[best], cosines[best]

@@ -35,6 +35,8 @@ N_NEIGHBOURS = 10
 STEM_LENGTHS = (4, 5, 6)
 # Each toxic example proposes so many of its most telling terms, and a cue needs so many proposals.
 CUES_PER_EXAMPLE, MIN_PROPOSALS = 8, 3
+# A term is telling if it multiplies the odds of toxicity by this much at least.
+MIN_ODDS_RATIO = 3
 
 # A vote weighs 1 / (cosine distance + _NEAR)², so that an identical example is not all that counts.
 _NEAR = 0.05
@@ -178,9 +180,10 @@ def _choose_cues(sample: DataFrame) -> np.ndarray:
     terms = sample.select("id", "label", term.alias("term"))
     counts = terms.groupBy("term").agg(F.sum("label").alias("n_toxic"), F.count("*").alias("n"))
     base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
+    telling_rate = MIN_ODDS_RATIO * base_rate / (1 - base_rate + MIN_ODDS_RATIO * base_rate)
     telling = materialize(
         counts.where(F.col("n_toxic") >= MIN_PROPOSALS)
-        .where(F.col("n_toxic") / F.col("n") > base_rate)
+        .where(F.col("n_toxic") / F.col("n") >= telling_rate)
         .select("term", _least_share(F.col("n_toxic"), F.col("n")).alias("strength"))
     )
     rated = lookup(terms.where(F.col("label") == 1), telling, ["term"], "left")
@@ -220,9 +223,8 @@ def _calibrate(
     model: ToxicityModel, vectors: SparseVectors, n_toxic: np.ndarray, n: np.ndarray
 ) -> np.ndarray:
     """Fit chances to the votes that the examples get when each is left out in turn."""
-    parts = np.array_split(np.arange(len(n)), len(n) // 512 + 1)
-    found = [model.index.search(vectors.take(part), model.n_neighbours + 1) for part in parts]
-    rows, cosines = (np.repeat(np.vstack(each), n, axis=0) for each in zip(*found))
+    found = model.index.search(vectors, model.n_neighbours + 1)
+    rows, cosines = (np.repeat(each, n, axis=0) for each in found)
     labels = segments.ranges(0, n) < np.repeat(n_toxic, n)
     is_own = rows == np.repeat(np.arange(len(n)), n)[:, None]
     n_others = n[rows] - is_own

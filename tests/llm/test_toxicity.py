@@ -44,15 +44,15 @@ def test_the_index_finds_exactly_the_nearest_vectors(block_size, k):
 def test_blocks_that_cannot_improve_the_result_are_not_scored(monkeypatch):
     corpus = np.hstack([np.repeat(np.eye(50), 8, axis=0), np.full((400, 1), 0.3)])
     index, scored = BlockMaxIndex(sparse(corpus).normalized(), block_size=8), []
-    score_blocks = index.score_blocks
+    score_runs = index.score_runs
 
-    def record(queries, blocks):
-        scored.extend(blocks)
-        return score_blocks(queries, blocks)
+    def record(runs, weights, targets, n_blocks):
+        scored.append(n_blocks)
+        return score_runs(runs, weights, targets, n_blocks)
 
-    monkeypatch.setattr(index, "score_blocks", record)
+    monkeypatch.setattr(index, "score_runs", record)
     rows, _ = index.search(sparse(corpus[[80]]).normalized(), k=3)
-    assert rows.tolist() == [[80, 81, 82]] and scored == [10]
+    assert rows.tolist() == [[80, 81, 82]] and scored == [1]
 
 
 def test_calibration_recovers_known_chances():
@@ -89,6 +89,16 @@ def test_unseen_inflections_are_caught_with_toxic_examples_as_evidence(spark, mo
         assert row.evidence[0].example_id % 5 == 0 and row.evidence[0].toxic == 1
 
 
+def test_common_words_of_very_short_insults_do_not_become_cues(spark):
+    texts = ["you oaf"] * 10 + [f"you {n}" if n % 9 else str(n) for n in range(90)]
+    labels = frame(spark, [(n, int(n < 10)) for n in range(100)], LABELS)
+    model = train_toxicity_model(
+        texts_frame(spark, [t + "!" * n for n, t in enumerate(texts)]), labels
+    )
+    n_dimensions = count_cues(pa.array(["you", "oaf"]), model.cues).value_lengths()
+    assert n_dimensions.to_pylist() == [1, 2]
+
+
 def test_document_frequencies_cover_unlabelled_documents_too(examples, model):
     terms = count_cues(pa.array(examples), model.cues).flatten().field("term")
     assert model.idf == pytest.approx(1 + np.log(401 / (1 + np.bincount(terms))))
