@@ -54,7 +54,8 @@ class ToxicityModel:
     index: BlockMaxIndex
     example_ids: pa.Array
     id_type: str
-    toxic_shares: np.ndarray
+    n_examples: np.ndarray
+    n_toxic: np.ndarray
     n_neighbours: int
     calibration: np.ndarray
 
@@ -62,15 +63,17 @@ class ToxicityModel:
         vectors = tf_idf(count_cues(texts, self.cues), self.idf)
         rows, cosines = self.index.search(vectors, self.n_neighbours)
         is_found = rows >= 0
-        shares = np.zeros(rows.shape)
-        shares[is_found] = self.toxic_shares[rows[is_found]]
+        found = rows[is_found]
+        n, n_toxic = np.zeros((2, *rows.shape))
+        n[is_found], n_toxic[is_found] = self.n_examples[found], self.n_toxic[found]
         evidence = segments.to_structs(
-            example_id=self.example_ids.take(rows[is_found]),
+            example_id=self.example_ids.take(found),
             similarity=cosines[is_found],
-            toxic=shares[is_found],
+            toxic=n_toxic[is_found] / n[is_found],
         )
+        votes = _vote(cosines, n, n_toxic, self.n_neighbours)
         return segments.to_structs(
-            score=sigmoid(np.polyval(self.calibration, _vote(cosines, shares))),
+            score=sigmoid(np.polyval(self.calibration, votes)),
             evidence=segments.to_lists(evidence, segments.offsets_of(is_found.sum(axis=1))),
         )
 
@@ -107,9 +110,9 @@ def train_toxicity_model(
     n_toxic, n = entries["n_toxic"].to_numpy(), entries["n"].to_numpy()
     ids, id_type = entries["id"].combine_chunks(), sample.schema["id"].dataType.simpleString()
     model = ToxicityModel(
-        cues, idf, BlockMaxIndex(vectors), ids, id_type, n_toxic / n, n_neighbours, _UNTRAINED
+        cues, idf, BlockMaxIndex(vectors), ids, id_type, n, n_toxic, n_neighbours, _UNTRAINED
     )
-    return replace(model, calibration=_calibrate(model, vectors, n_toxic, n)) if len(n) else model
+    return replace(model, calibration=_calibrate(model, vectors)) if len(n) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -134,7 +137,9 @@ def count_cues(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     hits = np.flatnonzero(positions >= 0)
     hit_offsets = np.searchsorted(hits, offsets)
     found, counts, ends = segments.tally(positions[hits], hit_offsets)
-    n_others = np.maximum(np.diff(offsets) - np.diff(hit_offsets), 1)
+    # Texts without a cue all have the same unit vector, and so are given the same count.
+    n_hits = np.diff(hit_offsets)
+    n_others = np.maximum((np.diff(offsets) - n_hits) * (n_hits > 0), 1)
     entries = segments.to_structs(
         term=np.insert(found, ends[1:], len(cues)), n=np.insert(counts, ends[1:], n_others)
     )
@@ -214,20 +219,19 @@ def _inverse_document_frequencies(texts: DataFrame, cues: np.ndarray) -> np.ndar
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
-def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> np.ndarray:
-    weights = (cosines > 0) / (1 - cosines + _NEAR) ** 2
-    return (weights * toxic_shares).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12)
+def _vote(cosines: np.ndarray, n: np.ndarray, n_toxic: np.ndarray, k: int) -> np.ndarray:
+    """The toxic share of the weighted votes of the ``k`` nearest examples, ``n`` to an entry."""
+    n_votes = np.clip(k - (np.cumsum(n, axis=1) - n), 0, n)
+    weights = n_votes / (1 - cosines + _NEAR) ** 2
+    toxic_weights = weights * n_toxic / np.maximum(n, 1)
+    return toxic_weights.sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12)
 
 
-def _calibrate(
-    model: ToxicityModel, vectors: SparseVectors, n_toxic: np.ndarray, n: np.ndarray
-) -> np.ndarray:
+def _calibrate(model: ToxicityModel, vectors: SparseVectors) -> np.ndarray:
     """Fit chances to the votes that the examples get when each is left out in turn."""
-    found = model.index.search(vectors, model.n_neighbours + 1)
-    rows, cosines = (np.repeat(each, n, axis=0) for each in found)
+    n, n_toxic, k = model.n_examples, model.n_toxic, model.n_neighbours
+    rows, cosines = (np.repeat(each, n, axis=0) for each in model.index.search(vectors, k + 1))
     labels = segments.ranges(0, n) < np.repeat(n_toxic, n)
     is_own = rows == np.repeat(np.arange(len(n)), n)[:, None]
-    n_others = n[rows] - is_own
-    shares = (n_toxic[rows] - (is_own & labels[:, None])) / np.maximum(n_others, 1)
-    counts = (n_others > 0) & (np.cumsum(n_others > 0, axis=1) <= model.n_neighbours)
-    return fit_platt(_vote(cosines * counts, shares), labels)
+    others = (n[rows] - is_own) * (rows >= 0), n_toxic[rows] - (is_own & labels[:, None])
+    return fit_platt(_vote(cosines, *others, k), labels)
