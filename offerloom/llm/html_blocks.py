@@ -43,13 +43,17 @@ _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. It holds the blocks from ``first`` up to, but not including, ``end``."""
+    """An element. It holds the blocks from ``first`` up to, but not including, ``end``.
+
+    ``article`` is the innermost ``<article>`` that it is, or lies in.
+    """
 
     tag: str
     attributes: str
     parent: "Element | None"
     first: int
     end: int = 0
+    article: "Element | None" = None
 
 
 # The text between two block boundaries, as parts with the element that each is in.
@@ -100,6 +104,7 @@ class Page:
                 self._close_from(sibling)
         if tag in BLOCK_TAGS or tag == "a" or not attributes.endswith("/"):
             element = Element(tag, attributes, self._stack[-1], len(self.blocks) - 1)
+            element.article = element if tag == "article" else element.parent.article
             self._open_at.setdefault(tag, []).append(len(self._stack))
             self._stack.append(element)
             self.elements.append(element)

@@ -116,23 +116,19 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 def main_text(markup: str) -> str:
     """The main text of one page."""
-    nodes = _nodes(Page(markup.lstrip("\ufeff")))
+    page = Page(markup.lstrip("\ufeff"))
+    nodes = _nodes(page)
     scores = _path_scores(nodes)
     best = max(scores.values(), default=0)
     if best == 0:
         return ""
-    strong = defaultdict(list)
-    for node in nodes:
-        if scores[node.path] >= STRONG_SHARE * best:
-            strong[node.path].append(node)
-    regions = {_region(on_path) for on_path in strong.values()}
-    regions = {region for region in regions if region.tag == "article"} or regions
-    inside = set().union(*(range(region.first, region.end) for region in regions))
+    strong = [node for node in nodes if scores[node.path] >= STRONG_SHARE * best]
+    inside = _surroundings([node for node in strong if node.element.article] or strong, page)
 
     def is_content(node: _Node) -> bool:
         is_prose = node.element.tag in _ARTICLE_PARTS or node.n_marks
         is_wanted = is_prose or scores[node.path] >= WEAK_SHARE * best
-        return node.position in inside and is_wanted and not node.is_link_list
+        return inside[node.position] and is_wanted and not node.is_link_list
 
     content = [node for node in nodes if is_content(node)]
     if content and not any(node.element.tag == "h1" for node in content):
@@ -215,15 +211,24 @@ def _favour(nodes: list[_Node]) -> list[int]:
     return [(node.in_landmark + (node.position in near)) * (node is not headline) for node in nodes]
 
 
+def _surroundings(nodes: list[_Node], page: Page) -> np.ndarray:
+    """For each block of the page, whether it lies in the region of one of the nodes' paths."""
+    by_path, inside = defaultdict(list), np.zeros(len(page.blocks), bool)
+    for node in nodes:
+        by_path[node.path].append(node)
+    for on_path in by_path.values():
+        if not (inside[on_path[0].position] and inside[on_path[-1].position]):
+            region = _region(on_path)
+            inside[region.first : region.end] = True
+    return inside
+
+
 def _region(nodes: list[_Node]) -> Element:
     """The ``<article>`` around a path's blocks, or else the smallest layout element around them."""
     region = nodes[0].element
     while region.parent and (region.end <= nodes[-1].position or region.tag in _PROSE_TAGS):
         region = region.parent
-    article = region
-    while article and article.tag != "article":
-        article = article.parent
-    return article or region
+    return region.article or region
 
 
 def _furniture(page: Page) -> set[Element]:

@@ -95,7 +95,7 @@ def test_text_is_decoded_and_cut_into_blocks(page, expected):
 )
 def test_hostile_markup_takes_linear_time(unit):
     start = time.process_time()
-    main_text("<p>Start.</p>" + unit * 50_000)
+    main_text(unit * 50_000 + "x</div>" * 20_000)
     assert time.process_time() - start < 5
 
 
