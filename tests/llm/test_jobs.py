@@ -3,6 +3,7 @@
 import hashlib
 import struct
 import zlib
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pandas as pd
 import pytest
@@ -27,6 +28,18 @@ def test_fixed_results_agree_with_their_sql(spark, crawl_data, name):
     assert_matches_sql(JOBS[name](spark, crawl_data), SQL[name], crawl_data)
 
 
+@pytest.mark.parametrize("name", ["near_duplicate_components", "exact_duplicates"])
+def test_results_survive_the_loss_of_shuffle_output(spark, many_partitions, crawl_data, name):
+    environment = spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(test_fixed_results_agree_with_their_sql, spark, crawl_data, name)
+        # What the scheduler does when an executor dies, one time fewer than a stage may fail.
+        for _ in range(3):
+            wait([job], timeout=0.9)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        job.result()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_empty_results(spark, tmp_path, name):
     assert JOBS[name](spark, write_corpus(tmp_path)).collect() == []
