@@ -8,6 +8,7 @@ and read back, so a lost executor never costs more than part of one stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.functions.text import has_content
 from offerloom.llm.bpe import Tokenizer, count_tokens
 from offerloom.llm.jaccard_join import JaccardJoin
 from offerloom.llm.language_id import identify_language, train_language_identifier
@@ -39,9 +40,10 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats. Every document stays, even if nothing is left."""
+    """Take out the lines that a source repeats, and any document that had no others."""
     cleaned = remove_boilerplate_lines(_as_documents(docs))
-    return _as_documents(cleaned.withColumn("n_chars", F.length("text")))
+    has_own_text = (F.col("n_dropped") == 0) | has_content(F.col("text"))
+    return _as_documents(cleaned.where(has_own_text).withColumn("n_chars", F.length("text")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def corpus(tmp_path_factory, clean) -> str:
     """The clean texts, half of them with a footer, followed by everything that has to go."""
     rng = random.Random(2)
     toxic = [with_insults(rng, prose(rng, 100)) for _ in range(40)]
-    copies = [clean[0], clean[1].upper(), f"{clean[2]} kaki", clean[3].split(" ", 1)[1]]
+    copies = [clean[0], clean[1].upper(), f"{clean[2]} kaki", clean[3].split(" ", 1)[1], FOOTER]
     texts = [text if n % 2 else f"{text}\n{FOOTER}" for n, text in enumerate(clean)]
     docs = [dict(text=text, lang="aa") for text in texts + toxic + copies]
     docs += [dict(text=text) for text in (None, "", "123", "Μια άγνωστη γλώσσα. " * 9)]
