@@ -1,6 +1,6 @@
 """Answering keyword, store and UPC searches from the stored catalogue."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.prices import is_finite
@@ -137,16 +137,20 @@ def _probes(listings: DataFrame, anchors: DataFrame) -> DataFrame:
     title_words = listings.select(
         "listing_no", F.size("words").alias("n_words"), F.explode("words").alias("word")
     )
-    entries = lookup(title_words, materialize(roles), ["word"], "left")
-    rarity = F.struct("count", "word")
-    seconds = F.collect_list(F.when(F.col("is_second"), rarity))
-    entries = entries.withColumn("seconds", seconds.over(Window.partitionBy("listing_no")))
+    rarity, n_keywords = F.struct("count", "word"), F.col("n_keywords")
+    first = F.struct(rarity.alias("first"), (n_keywords > F.col("n_words")).alias("is_crowded"))
     pairs = F.transform(
-        F.filter("seconds", lambda second: second >= rarity),
-        lambda second: F.xxhash64("word", second["word"]),
+        F.filter("seconds", lambda second: second >= F.col("first")),
+        lambda second: F.xxhash64("first.word", second["word"]),
     )
-    n_keywords = F.col("n_keywords")
-    probes = F.when(n_keywords > F.col("n_words"), pairs).when(
-        n_keywords > 0, F.array(F.xxhash64("word"))
+    probes = F.when(F.col("is_crowded"), pairs).otherwise(F.array(F.xxhash64("first.word")))
+    return (
+        lookup(title_words, materialize(roles), ["word"], "left")
+        .groupBy("listing_no")
+        .agg(
+            F.collect_list(F.when(n_keywords > 0, first)).alias("firsts"),
+            F.collect_list(F.when(F.col("is_second"), rarity)).alias("seconds"),
+        )
+        .select("listing_no", "seconds", F.inline("firsts"))
+        .select("listing_no", F.explode(probes).alias("probe"))
     )
-    return entries.select("listing_no", F.explode(probes).alias("probe"))

@@ -128,6 +128,18 @@ def test_similar_titles_of_every_length_around_the_threshold(spark, many_partiti
     assert_finds_every_similar_title(similar_coded_listings(listings_frame(spark, rows)), rows)
 
 
+def test_near_misses_that_share_their_rarest_words_are_not_split_without_end(spark):
+    rng = random.Random(21)
+    common, rare = [f"c{n}" for n in range(30)], [f"r{n}" for n in range(30)]
+    titles = [rare + rng.sample(common, 12) for _ in range(40)]
+    titles += [[*rng.sample(common, 20), *(f"{n}/{k}" for k in range(9))] for n in range(120)]
+    rows = [
+        listing(f"u{n}", upc=UPC_A if n % 2 else None, title=" ".join(title))
+        for n, title in enumerate(titles)
+    ]
+    assert_finds_every_similar_title(similar_coded_listings(listings_frame(spark, rows)), rows)
+
+
 def test_many_keywords_with_the_same_rarest_word(spark, tmp_path):
     rng = random.Random(13)
     vocabulary = list("abcdefgh")
