@@ -1,5 +1,7 @@
 """What products cost: price statistics, quartiles, samples and weekly trends."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ ENOUGH_LISTINGS = 50
 # Differences below this are rounding noise.
 PRICE_TOLERANCE = 1e-7
 
+# Prices beyond the first may overflow when squared, and are divided by the second beforehand.
+_HUGE_PRICE, _HUGE_UNIT = 2.0**400, 2.0**600
+
 
 def priced_listings(listings: DataFrame, code: str = "upc") -> DataFrame:
     """The listings that can price a product: those with a valid code and a finite price.
@@ -29,9 +34,9 @@ def priced_listings(listings: DataFrame, code: str = "upc") -> DataFrame:
 
 def price_statistics() -> list[Column]:
     """The aggregates that describe a group's prices."""
-    deviation = _exact_if_constant(F.stddev_samp("price"), F.min("price"), F.max("price"))
+    deviation = _exact_if_constant(_without_overflow(F.stddev_samp), F.min("price"), F.max("price"))
     return [
-        F.avg("price").alias("mean_price"),
+        _without_overflow(F.avg).alias("mean_price"),
         deviation.alias("std_price"),
         F.min("price").alias("min_price"),
         F.count("*").alias("n_listings"),
@@ -157,6 +162,12 @@ def weekly_trend(listings: DataFrame, moving_weeks: int = 4) -> DataFrame:
     )
 
 
+def _without_overflow(aggregate: Callable[[Column], Column]) -> Column:
+    price = F.col("price")
+    in_huge_units = aggregate(price / _HUGE_UNIT) * _HUGE_UNIT
+    return F.when(F.max(F.abs(price)) > _HUGE_PRICE, in_huge_units).otherwise(aggregate(price))
+
+
 def _exact_if_constant(deviation: Column, lowest: Column, highest: Column) -> Column:
     """Merging partial results leaves a trace of rounding where equal prices should give 0."""
     return F.when(deviation.isNotNull() & (lowest == highest), 0.0).otherwise(deviation)

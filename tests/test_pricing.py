@@ -32,6 +32,13 @@ def test_deviation_is_null_for_one_price_and_zero_for_equal_ones(spark):
     assert rows_of(result, "upc", "std_price", "n_listings") == [(UPC_A, 0.0, 41), (UPC_B, None, 1)]
 
 
+def test_absurd_prices_do_not_overflow_the_statistics(spark):
+    prices = [21.0] * 30 + [1e200, 1.7e308, 1.7e308]
+    rows = frame(spark, [(UPC_A, price) for price in prices], "upc string, price double")
+    expected = (UPC_A, statistics.mean(prices), statistics.stdev(prices), 21.0, 33)
+    assert_same_rows(pricing.fair_prices(rows), [expected])
+
+
 def test_lead_thresholds_are_strict(spark):
     offers = {"at margin": (90.0, "9000"), "within noise": (90 - 1e-9, "9000")}
     offers |= {"untrusted": (89.99, "5000"), "unknown": (1.0, "unfound"), "lead": (89.99, "5001")}
