@@ -94,11 +94,13 @@ class JaccardJoin:
             F.coalesce(self.text_col, F.lit("")).alias("text"),
         )
         sizes = self._measure(rows)
-        suspects = build_filter(sizes.where("may_link"), F.xxhash64("key"))
+        unproven = sizes.where("may_link").select("key")
+        suspects = build_filter(unproven, F.xxhash64("key"))
         texts = (
             rows.where(suspects.might_contain(F.xxhash64("key")))
             .groupBy("key")
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("text").alias("text"))
+            .join(unproven.distinct().hint("merge"), "key")
         )
         shared = self._shared_shingles(texts)
         sets = materialize(self._distinct_sets(shared))
