@@ -72,7 +72,7 @@ def top_k_by_inner_product(
     prepare(spark)
     queries, corpus = (materialize(_usable(rows, id_col, vector_col)) for rows in (queries, corpus))
     sample = sample_by_id(corpus, PIVOT_SAMPLE).toArrow()
-    pivots = choose_pivots(_matrix(sample["vector"].combine_chunks()), n_pivots)
+    pivots = choose_pivots(segments.to_matrix(sample["vector"].combine_chunks()), n_pivots)
     distances = in_batches(partial(_distance_lists, pivots), "vector", "array<double>")
 
     n_across, n_down = (rows.count() // block_rows + 1 for rows in (corpus, queries))
@@ -152,7 +152,8 @@ def score_in_bound_order(
 
 def _search_cell(cell: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
     ids, is_query = cell["id"].to_numpy(), cell["is_query"].to_numpy()
-    vectors, table = (_matrix(cell[name].combine_chunks()) for name in ("vector", "distances"))
+    vectors = segments.to_matrix(cell["vector"].combine_chunks())
+    table = segments.to_matrix(cell["distances"].combine_chunks())
     corpus_ids, corpus = ids[~is_query], vectors[~is_query]
     corpus_table = np.asfortranarray(table[~is_query])
     results = []
@@ -179,14 +180,5 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _distance_lists(pivots: np.ndarray, vectors: pa.Array) -> pa.Array:
-    table = pivot_distances(_matrix(vectors, pivots.shape[1]), pivots)
-    return segments.to_lists(table.ravel(), np.arange(len(table) + 1) * len(pivots))
-
-
-def _matrix(lists: pa.Array, min_width: int = 0) -> np.ndarray:
-    """The lists as rows, padded with zeros."""
-    values, offsets = segments.from_lists(lists)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lists), lengths.max(initial=min_width)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+    padded = segments.to_matrix(vectors, pivots.shape[1])
+    return segments.from_matrix(pivot_distances(padded, pivots))

@@ -37,7 +37,7 @@ def train_quality_model(
     described = sample.withColumn("text", in_batches(_feature_lists, "text", "array<double>"))
     examples = described.orderBy("id", "label").limit(max_examples).toArrow()
     n_features = features(pa.array([""])).shape[1]
-    rows = examples["text"].combine_chunks().flatten().to_numpy().reshape(-1, n_features)
+    rows = segments.to_matrix(examples["text"].combine_chunks(), n_features)
     return fit_forest(rows, examples["label"].to_numpy(), n_trees, depth)
 
 
@@ -62,5 +62,4 @@ def features(texts: pa.Array) -> np.ndarray:
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    rows = features(texts)
-    return segments.to_lists(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+    return segments.from_matrix(features(texts))

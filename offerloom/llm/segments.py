@@ -108,5 +108,18 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def to_matrix(lists: pa.Array, min_width: int = 0) -> np.ndarray:
+    """The lists as rows, padded with zeros."""
+    values, offsets = from_lists(lists)
+    lengths = np.diff(offsets)
+    matrix = np.zeros((len(lists), lengths.max(initial=min_width)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def to_structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
