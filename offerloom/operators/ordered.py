@@ -80,10 +80,24 @@ def with_earlier(
 
 def number_rows(rows: DataFrame, name: str, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1 without gaps, in the new bigint column ``name``."""
+    if not keys:
+        return _number_table(rows, name, order)
     counted = with_earlier(rows, keys, order, **{name: running_sum(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def _number_table(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """One shuffle is enough here: each sorted block counts its rows, and the gaps are closed."""
+    places = {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    blocks = materialize(rows.orderBy(*order).withColumns(places))
+    # One row per shuffle partition, whatever the size of the data.
+    ends = blocks.groupBy(_BLOCK).agg(F.max(name).alias("last"), F.count("*").alias("size"))
+    gap = F.col("last") - F.sum("size").over(Window.orderBy(_BLOCK))
+    gaps = F.broadcast(ends.select(_BLOCK, gap.alias("_gap")))
+    number = (F.col(name) - F.col("_gap")).alias(name)
+    return blocks.join(gaps, _BLOCK).select(*rows.columns, number)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -69,6 +69,17 @@ def test_an_ordered_group_is_cut_into_even_blocks(skewed, monkeypatch):
     assert largest_share(written[0], "_block") < 0.1
 
 
+def test_a_whole_table_is_numbered_in_even_blocks_with_one_shuffle(skewed, monkeypatch, capsys):
+    def check(rows: DataFrame) -> DataFrame:
+        assert plan_of(rows, capsys, "simple").count("Exchange") == 1
+        assert largest_share(written := materialize(rows), "_block") < 0.1
+        return written
+
+    monkeypatch.setattr(ordered, "materialize", check)
+    numbered = ordered.number_rows(skewed, "number", [F.desc("id")])
+    assert numbered.where(F.col("number") == N_ROWS - F.col("id")).count() == N_ROWS
+
+
 @pytest.mark.parametrize(
     "name", ["fair_prices", "cheapest_first_page", "sample_per_upc", "page_text"]
 )
