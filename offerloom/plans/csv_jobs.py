@@ -1,5 +1,8 @@
 """The master to and from CSV files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from offerloom.schemas import LISTING_COLUMNS
 from offerloom.sources.crawl_folder import CSV_BACKUPS, CrawlFolder
 from offerloom.sources.master_csv import read_master_csv, write_master_csv
 from offerloom.sources.saved_table import FULL, next_save
+from offerloom.sources.scratch import materialize, scratch_scope
 from offerloom.sources.tables import read_csv_records, read_master
 
 
@@ -21,8 +25,8 @@ def import_master_csv(
     Saves and returns ``imported_listings``; broken records go to ``csv_quarantine``.
     """
     folder = CrawlFolder(spark, output_dir)
-    parsed = _parse(folder, read_csv_records(spark, data_dir))
-    return folder.publish("imported_listings", legacy_csv.accepted_rows(parsed))
+    with _parsed(folder, read_csv_records(spark, data_dir)) as parsed:
+        return folder.publish("imported_listings", legacy_csv.accepted_rows(parsed))
 
 
 def repair_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +45,11 @@ def migrate_csv_masters(
     ``csv_quarantine``.
     """
     folder = CrawlFolder(spark, output_dir)
-    rows = legacy_csv.repaired_rows(_parse(folder, read_csv_records(spark, data_dir)))
     masters_first = [F.col("file_name") != MASTER_FILE, "record_id"]
-    merged = first_per_key(rows.where(F.isnotnull("url")), ["url"], masters_first)
-    return folder.publish_master(merged.withColumnRenamed("record_id", "row_id"))
+    with _parsed(folder, read_csv_records(spark, data_dir)) as parsed:
+        rows = legacy_csv.repaired_rows(parsed).where(F.isnotnull("url"))
+        merged = first_per_key(rows, ["url"], masters_first)
+        return folder.publish_master(merged.withColumnRenamed("record_id", "row_id"))
 
 
 def restore_from_backups(
@@ -57,8 +62,9 @@ def restore_from_backups(
     """
     folder = CrawlFolder(spark, output_dir)
     records = legacy_csv.newest_backup_records(read_csv_records(spark, data_dir))
-    merged = legacy_csv.merged_backups(legacy_csv.accepted_rows(_parse(folder, records)))
-    saved = folder.publish_master(merged.withColumnRenamed("record_id", "row_id"))
+    with _parsed(folder, records) as parsed:
+        merged = legacy_csv.merged_backups(legacy_csv.accepted_rows(parsed))
+        saved = folder.publish_master(merged.withColumnRenamed("record_id", "row_id"))
     return saved.select(*LISTING_COLUMNS, *FILE_KEY, "n_folders")
 
 
@@ -83,7 +89,12 @@ def export_master_backup(
     return read_master_csv(spark, backup.path)
 
 
-def _parse(folder: CrawlFolder, records: DataFrame) -> DataFrame:
-    parsed = legacy_csv.parse_records(records)
-    folder.publish("csv_quarantine", legacy_csv.rejected_records(parsed))
-    return parsed
+@contextmanager
+def _parsed(folder: CrawlFolder, records: DataFrame) -> Iterator[DataFrame]:
+    """The records, split once and stored until the block ends. Broken ones are quarantined."""
+    with scratch_scope():
+        broken_text = F.when(F.isnotnull("reason"), F.col("record_text"))
+        split = legacy_csv.parse_records(records).withColumn("record_text", broken_text)
+        parsed = materialize(split)
+        folder.publish("csv_quarantine", legacy_csv.rejected_records(parsed))
+        yield parsed
