@@ -13,6 +13,7 @@ from offerloom.operators.keyed import Order, possibly_matching
 from offerloom.operators.pages import latest_page_codes
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.saved_table import SavedTable
+from offerloom.sources.scratch import materialize, release
 from offerloom.sources.tables import has_master, read_master
 
 
@@ -44,10 +45,11 @@ def add_listings(master: SavedTable, candidates: DataFrame, order: Order, run: s
 
 def add_page_codes(master: SavedTable, pages: DataFrame, run: str) -> None:
     """Give each pending listing the codes, or sentinels, of its latest fetched page."""
-    pending = master.read().where(is_pending())
+    pending = materialize(master.read().where(is_pending()))
     codes = latest_page_codes(possibly_matching(pages, pending, "url"))
     coded = merging.overwritten_rows(pending, codes)
     master.upsert(coded.withColumn("coded_by", F.lit(run)))
+    release(pending)
 
 
 def _starts_from_given(folder: CrawlFolder, data_dir: str) -> bool:
