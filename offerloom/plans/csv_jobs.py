@@ -10,7 +10,7 @@ from offerloom.operators import legacy_csv
 from offerloom.operators.keyed import first_per_key
 from offerloom.operators.legacy_csv import FILE_KEY, MASTER_FILE, REPAIR_FLAGS
 from offerloom.schemas import LISTING_COLUMNS
-from offerloom.sources.crawl_folder import CSV_BACKUPS, CrawlFolder
+from offerloom.sources.crawl_folder import CSV_BACKUPS, CSV_EXPORT, CrawlFolder
 from offerloom.sources.master_csv import read_master_csv, write_master_csv
 from offerloom.sources.saved_table import FULL, next_save
 from offerloom.sources.scratch import materialize, scratch_scope
@@ -82,7 +82,7 @@ def export_master_backup(
     """
     folder = CrawlFolder(spark, output_dir)
     master = read_master(spark, data_dir)
-    with next_save(folder.location / "csv_export", FULL) as export:
+    with next_save(folder.location / CSV_EXPORT, FULL) as export:
         write_master_csv(master, export.location.path)
     with folder.new_backup(CSV_BACKUPS) as backup:
         write_master_csv(master, backup.path)

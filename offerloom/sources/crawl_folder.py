@@ -14,10 +14,10 @@ from offerloom.schemas import SAVED_MASTER, conform
 from offerloom.session import apply_defaults
 from offerloom.sources.files import Location
 from offerloom.sources.master_csv import read_master_csv
-from offerloom.sources.saved_table import COMPLETE_MARK, SavedTable
+from offerloom.sources.saved_table import COMPLETE_MARK, SavedTable, current_saves
 from offerloom.sources.scratch import new_scratch_path
 
-MASTER_TABLE = "master"
+MASTER_TABLE, CSV_EXPORT = "master", "csv_export"
 # The name of a backup: the time at which it was taken, in UTC.
 BACKUP_STAMP = "%Y%m%d%H%M%S"
 PARQUET_BACKUPS, CSV_BACKUPS = "backups", "csv_backups"
@@ -84,6 +84,11 @@ class CrawlFolder:
         self.master.compact_if_fragmented()
         (self.location / "runs" / job / name).touch()
 
+    def current_export(self) -> Location | None:
+        """The folder of the newest complete CSV export of the master, if there is one."""
+        saves = current_saves(self.location / CSV_EXPORT)
+        return saves[-1].location if saves else None
+
     def backups(self) -> list[Backup]:
         """The backups of both kinds, finished or not, oldest first."""
         found = (

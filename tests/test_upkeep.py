@@ -8,6 +8,7 @@ from offerloom.plans.master_jobs import append_new_listings, retire_ended_listin
 from offerloom.plans.recovery import compare_backups, restore_master
 from offerloom.schemas import LISTING_COLUMNS
 from offerloom.sources.crawl_folder import CrawlFolder
+from offerloom.sources.master_csv import read_master_csv
 from offerloom.sources.tables import read_master
 from tests.builders import NAN, at, item, listing, listings_frame, page, response, write_tables
 from tests.compare import assert_same_rows, rows_of
@@ -93,6 +94,21 @@ def test_the_newest_complete_backup_of_either_kind_is_restored(spark, tmp_path,
     assert len({backup.stamp for backup in folder.backups()}) == 3
 
 
+def test_the_current_export_is_the_newest_complete_one(spark, tmp_path, output, stop_at):
+    def export(url: str) -> None:
+        data = write_tables(tmp_path / url, master_listings=[listing(url)])
+        export_master_backup(spark, data, output)
+
+    folder = CrawlFolder(spark, output)
+    assert folder.current_export() is None
+    export("first")
+    export("second")
+    stop_at("/csv_export/")
+    with pytest.raises(RuntimeError, match="on purpose"):
+        export("unfinished")
+    assert rows_of(read_master_csv(spark, folder.current_export().path), "url") == [("second",)]
+
+
 def test_without_a_complete_backup_nothing_is_restored(spark, tmp_path, output):
     (tmp_path / "backups" / "20240101000000").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="no complete backup"):
