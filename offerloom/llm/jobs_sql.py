@@ -57,26 +57,53 @@ SELECT query_id,
 FROM scores QUALIFY rank <= 5
 """
 
-TEXTS_WITHOUT_BOILERPLATE = """
-WITH split AS (SELECT doc_id, source, string_split(text, chr(10)) AS lines FROM documents),
+_PADDING = "' ' || chr(9) || chr(11) || chr(12) || chr(13)"
+
+TEXTS_WITHOUT_BOILERPLATE = rf"""
+WITH texts AS (
+    SELECT *, row_number() OVER (ORDER BY source, text) AS page,
+           dense_rank() OVER (ORDER BY source) AS host,
+           count(*) OVER (PARTITION BY source) AS n_pages,
+           string_split(text, chr(10)) AS lines
+    FROM (SELECT DISTINCT source, text FROM documents)),
+clauses AS (
+    SELECT page, host, n_pages, trim(clause, {_PADDING}) AS core
+    FROM (SELECT page, host, n_pages,
+                 unnest(string_split_regex(text, '[\r\n.,;:!?。，]')) AS clause
+          FROM texts)),
+clause_counts AS (SELECT host, core, count(DISTINCT page) AS n FROM clauses GROUP BY ALL),
+shares AS (
+    SELECT page, sum(if(n >= 5 AND n / n_pages > 0.01, strlen(core), 0))
+                 / greatest(sum(strlen(core)), 1) AS repeated
+    FROM clauses JOIN clause_counts USING (host, core) GROUP BY page),
 numbered AS (
-    SELECT doc_id, source, unnest(lines) AS line, unnest(range(len(lines))) AS place FROM split),
-lines AS (
-    SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS core FROM numbered),
-totals AS (SELECT source, count(*) AS n_pages FROM documents GROUP BY source),
-counts AS (SELECT source, core, count(DISTINCT doc_id) AS n FROM lines GROUP BY ALL),
+    SELECT page, host, n_pages, unnest(lines) AS line, unnest(range(len(lines))) AS place
+    FROM texts),
+lines AS (SELECT *, trim(line, {_PADDING}) AS core FROM numbered),
+counts AS (
+    SELECT host, core, count(DISTINCT page) FILTER (repeated < 0.8) AS n,
+           count(DISTINCT page) FILTER (repeated <= 0.5) AS n_originals
+    FROM lines JOIN shares USING (page) GROUP BY ALL),
 judged AS (
-    SELECT doc_id, line, place, l.core <> '' AND n >= 5 AND n / n_pages > 0.01 AS dropped
-    FROM lines l
-    JOIN counts c ON l.source IS NOT DISTINCT FROM c.source AND l.core = c.core
-    JOIN totals t ON l.source IS NOT DISTINCT FROM t.source),
+    SELECT page, line, place, core <> '' AND n >= 5 AND n / n_pages > 0.01 AS likely,
+           core <> '' AND n_originals >= 5 AND n_originals / n_pages > 0.01 AS certain
+    FROM lines JOIN counts USING (host, core)),
+lengths AS (
+    SELECT page, sum(length(line) + 1) - 1 AS whole,
+           coalesce(sum(length(line) + 1) FILTER (NOT likely) - 1, 0) AS rest
+    FROM judged GROUP BY page),
+decided AS (
+    SELECT *, if((whole - rest) / greatest(whole, 1) >= 0.8, certain, likely) AS dropped
+    FROM judged JOIN lengths USING (page)),
 rebuilt AS (
-    SELECT doc_id,
+    SELECT page,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS text,
            count(*) AS n_lines,
            count(*) FILTER (dropped) AS n_dropped
-    FROM judged GROUP BY doc_id)
-SELECT doc_id, source, rebuilt.text,
+    FROM decided GROUP BY page)
+SELECT doc_id, d.source, rebuilt.text,
        coalesce(n_lines, 0)::INT AS n_lines, coalesce(n_dropped, 0)::INT AS n_dropped
-FROM documents LEFT JOIN rebuilt USING (doc_id)
+FROM documents d
+LEFT JOIN texts t ON d.source IS NOT DISTINCT FROM t.source AND d.text = t.text
+LEFT JOIN rebuilt USING (page)
 """

@@ -4,20 +4,27 @@ Lines are counted as 64-bit hashes, with partial aggregation, so neither a large
 line burdens one task. A host's boilerplate then fits in one array whatever its number of pages: it
 has fewer entries than the host's mean number of lines per page divided by ``max_ratio``. Pages are
 never taken apart and put together again; each filters its own lines against that array.
+
+The body of a much-copied page is repeated too, but is not boilerplate. So identical texts count
+once, and a page that is nearly all repeated text does not count against its lines. That share is
+measured in clauses, since one edited word would make a whole paragraph look new.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.columns import prepare, unused_name
-from offerloom.operators.keyed import lookup, with_costly_column
-from offerloom.sources.scratch import materialize
+from offerloom.operators.keyed import first_per_key, lookup, with_costly_column
+from offerloom.sources.scratch import materialize, release
 
 MAX_RATIO = 0.01
 MIN_PAGES = 5
+# A page is a copy from the first share of repeated text on, and an original up to the second.
+COPY_SHARE, ORIGINAL_SHARE = 0.8, 0.5
 
 # What is ignored at both ends of a line.
 _PADDING = " \t\r\x0b\x0c"
+_CLAUSE_END = "[\r\n.,;:!?。，]"
 
 
 def remove_boilerplate_lines(
@@ -34,7 +41,9 @@ def remove_boilerplate_lines(
 
     * A line must also be on ``min_pages`` pages, or a small site would lose everything.
     * A line exactly at the ratio stays. So do blank lines, and lines repeated only within a page.
-    * Every row is a page of its host, also a repeated row and one without text.
+    * Each distinct text of a host is one page, also the empty and the null text.
+    * Copies do not make a line boilerplate: they keep their body, and lose the site's lines.
+    * A page that would lose ``COPY_SHARE`` of its text loses only what the originals repeat.
     * Rows with a null host make up one site. A null text stays null, and has no lines.
     """
     prepare(pages.sparkSession)
@@ -42,15 +51,16 @@ def remove_boilerplate_lines(
     lines = F.split(text_col, "\n")
     site, boilerplate, kept = (unused_name(pages, stem) for stem in ("site", "common", "kept"))
 
-    common = _common_lines(
-        pages.select(host.alias("host"), lines.alias("lines")), max_ratio, min_pages
-    )
-    # Stored, it has a true size: Spark broadcasts it if small, and else splits the large hosts.
-    by_host = materialize(
-        common.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    )
+    by_host = _boilerplate(pages.select(host, text_col).toDF("host", "text"), max_ratio, min_pages)
     joined = pages.join(by_host.toDF(site, boilerplate), host.eqNullSafe(F.col(site)), "left")
-    remaining = F.filter(lines, lambda line: ~_is_among(F.col(boilerplate), _hash(line)))
+
+    def without(kind: str) -> Column:
+        return F.filter(lines, lambda line: ~_is_among(F.col(boilerplate)[kind], _hash(line)))
+
+    length = F.length(text_col)
+    lost_share = F.try_divide(length - F.length(F.array_join(kept, "\n")), length)
+    remaining = F.when(lost_share >= COPY_SHARE, without("certain")).otherwise(F.col(kept))
+    joined = with_costly_column(joined, kept, without("likely"))
     n_lines = F.coalesce(F.array_size(lines), F.lit(0))
     results = {
         text_col: F.array_join(kept, "\n"),
@@ -66,13 +76,65 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
-def _common_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Each ``host`` with the hash, ``line``, of each of its boilerplate lines."""
-    hashes = F.array_except(F.transform("lines", _hash), F.array(_hash(F.lit(""))))
-    counts = pages.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").count()
-    totals = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
-    repeated = lookup(counts.where(F.col("count") >= min_pages), totals, ["host"], "left")
-    return repeated.where(F.col("count") / F.col("n_pages") > max_ratio)
+def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each ``host`` with the sorted hashes of its ``likely`` and ``certain`` boilerplate ``lines``.
+
+    The likely ones are common without counting copies, the certain ones counting only originals.
+    """
+    texts = materialize(_distinct_texts(pages))
+    totals = texts.groupBy("host").agg(F.count("*").alias("n_pages"))
+
+    def is_common(count: str) -> Column:
+        return (F.col(count) >= min_pages) & (F.col(count) / F.col("n_pages") > max_ratio)
+
+    def common_by(count: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_common(count), F.col("hash"))))
+
+    def only_common(counts: DataFrame) -> DataFrame:
+        repeated = lookup(counts.where(F.col("count") >= min_pages), totals, ["host"], "left")
+        return repeated.where(is_common("count"))
+
+    clauses = texts.select("host", F.explode(F.array_distinct("clauses.hash")).alias("hash"))
+    common = materialize(only_common(clauses.groupBy("host", "hash").count()))
+    counts = (
+        lookup(texts, _repeated_shares(texts, common), ["digest", "host"])
+        .where(F.col("share") < COPY_SHARE)
+        .select("host", "share", F.explode("lines").alias("hash"))
+        .groupBy("host", "hash")
+        .agg(F.count("*"), F.count_if(F.col("share") <= ORIGINAL_SHARE))
+        .toDF("host", "hash", "count", "n_originals")
+    )
+    lines = F.struct(common_by("count").alias("likely"), common_by("n_originals").alias("certain"))
+    # Stored, it has a true size: Spark broadcasts it if small, and else splits the large hosts.
+    by_host = materialize(only_common(counts).groupBy("host").agg(lines.alias("lines")))
+    release(texts, common)
+    return by_host
+
+
+def _distinct_texts(pages: DataFrame) -> DataFrame:
+    """Each text of a ``host`` once: a ``digest``, and the hashes of its ``lines`` and ``clauses``."""
+
+    def measure(clause: Column) -> Column:
+        core = F.trim(clause)
+        return F.struct(F.xxhash64(core).alias("hash"), F.octet_length(core).alias("size"))
+
+    lines = F.transform(F.split("text", "\n"), _hash)
+    hashed = pages.select(
+        "host",
+        F.xxhash64("text").alias("digest"),
+        F.array_except(lines, F.array(_hash(F.lit("")))).alias("lines"),
+        F.transform(F.split("text", _CLAUSE_END), measure).alias("clauses"),
+    )
+    return first_per_key(hashed, ["digest", "host"], ["digest"])
+
+
+def _repeated_shares(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """The ``share`` of each text's bytes that lie in its host's ``common`` clauses."""
+    clauses = texts.select("digest", "host", F.inline("clauses"))
+    repeated = F.sum(F.when(F.isnotnull("count"), F.col("size")).otherwise(0))
+    share = repeated / F.greatest(F.sum("size"), F.lit(1))
+    marked = lookup(clauses, common, ["hash", "host"], "left")
+    return marked.groupBy("digest", "host").agg(share.alias("share"))
 
 
 def _hash(line: Column) -> Column:

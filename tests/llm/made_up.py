@@ -30,6 +30,16 @@ def prose(rng: random.Random, n_words: int, lang: str = "aa") -> str:
     return " ".join(word + rng.choice([""] * 8 + [",", "."]) for word in words)
 
 
+def paragraphs(rng: random.Random, n_lines: int) -> str:
+    return "\n".join(prose(rng, 80) for _ in range(n_lines))
+
+
+def with_edit(rng: random.Random, text: str) -> str:
+    words = text.split(" ")
+    words.insert(rng.randint(0, len(words)), prose(rng, 1))
+    return " ".join(words)
+
+
 def with_insults(rng: random.Random, text: str, endings: tuple[str, ...] = ("", "er", "ig")) -> str:
     words = text.split()
     for _ in range(3):

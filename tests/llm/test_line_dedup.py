@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from offerloom.llm.line_dedup import host_of, remove_boilerplate_lines
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.made_up import assert_clashing_columns_survive, with_clashing_columns
+from tests.llm.made_up import (
+    assert_clashing_columns_survive,
+    paragraphs,
+    with_clashing_columns,
+    with_edit,
+)
 
 SCHEMA = "source string, text string"
 
@@ -24,17 +29,25 @@ def test_random_sites_with_odd_and_repeated_rows(spark, many_partitions, configu
     hosts = ["hot"] * 4 + ["a", "b", None, ""]
     rows = [(rng.choice(hosts), "\n".join(line() for _ in range(n % 30))) for n in range(400)]
     rows += [("a", None), (None, None), ("lone", "line 1"), *rows[:20]]
-    n_pages = Counter(host for host, _ in rows)
-    counts = Counter(
-        (host, core)
-        for host, text in rows
-        for core in set(map(str.strip, (text or "").split("\n")))
-    )
-    common = {key for key, n in counts.items() if key[1] and n >= 3 and n / n_pages[key[0]] > 0.04}
+    cores = {page: [line.strip() for line in (page[1] or "").split("\n")] for page in rows}
+    n_pages = Counter(host for host, _ in cores)
+
+    def common_among(pages) -> set:
+        counts = Counter((page[0], core) for page in pages for core in set(cores[page]) if core)
+        return {key for key, n in counts.items() if n >= 3 and n / n_pages[key[0]] > 0.04}
+
+    repeated, shares = common_among(cores), {}
+    for page, lines in cores.items():
+        size = sum(len(core) for core in lines if (page[0], core) in repeated)
+        shares[page] = size and size / len("".join(lines))
+    common = common_among(page for page in cores if shares[page] < 0.8)
+    certain = common_among(page for page in cores if shares[page] <= 0.5)
     expected = []
     for host, text in rows:
         lines = [] if text is None else text.split("\n")
         kept = [line for line in lines if (host, line.strip()) not in common]
+        if text and (len(text) - len("\n".join(kept))) / len(text) >= 0.8:
+            kept = [line for line in lines if (host, line.strip()) not in certain]
         expected.append((host, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
 
     pages = with_clashing_columns(frame(spark, rows, SCHEMA)).withColumn("n_lines", F.lit("old"))
@@ -46,18 +59,30 @@ def test_random_sites_with_odd_and_repeated_rows(spark, many_partitions, configu
 
 def test_the_ratio_is_strict_and_relative_to_each_host(spark):
     sizes = {"http://small.example/a": 9, "https://LARGE.example:8/b": 10, "not a url": 9}
-    rows = [(url, "menu" if n < 5 else "") for url, size in sizes.items() for n in range(size)]
+    rows = [(url, "menu\n" * (n < 5) + f"page {n}") for url in sizes for n in range(sizes[url])]
     pages = frame(spark, rows, "url string, text string")
-    result = remove_boilerplate_lines(pages, host_of("url"), max_ratio=0.5).where("text = 'menu'")
+    result = remove_boilerplate_lines(pages, host_of("url"), max_ratio=0.5)
+    result = result.where(F.col("text").contains("menu"))
     assert rows_of(result.select(host_of("url"))) == [("large.example",)] * 5
 
 
+def test_copies_keep_their_body_and_lose_the_footer_of_the_site(spark):
+    rng = random.Random(2)
+    exact, near = (paragraphs(rng, 3) for _ in range(2))
+    bodies = [exact] * 20 + [near] + [with_edit(rng, near) for _ in range(19)]
+    bodies += [paragraphs(rng, 2) for _ in range(20)]
+    rows = [("a", f"{body}\nfooter") for body in bodies] + [("a", "footer")]
+    result = remove_boilerplate_lines(frame(spark, rows, SCHEMA))
+    assert_same_rows(result.select("text", "n_dropped"), [(body, 1) for body in [*bodies, ""]])
+
+
 def test_pages_of_very_many_lines_need_no_python_and_no_shuffle_of_text(spark, capsys):
     shared = "\n".join(f"line {n}" for n in range(40_000))
+    bodies = [str(n) * len(shared) for n in range(5)]
     result = remove_boilerplate_lines(
-        frame(spark, [("a", f"{shared}\n{n}") for n in range(5)], SCHEMA)
+        frame(spark, [("a", f"{shared}\n{body}") for body in bodies], SCHEMA)
     )
-    assert rows_of(result, "text", "n_dropped") == [(str(n), 40_000) for n in range(5)]
+    assert rows_of(result, "text", "n_dropped") == [(body, 40_000) for body in bodies]
     result.explain()
     plan = capsys.readouterr().out
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "hashpartitioning"))

@@ -10,7 +10,14 @@ from offerloom.llm.bpe import Tokenizer
 from offerloom.llm.tables import DOCUMENTS
 from tests.builders import frame
 from tests.compare import assert_same_rows
-from tests.llm.made_up import prose, with_clashing_columns, with_insults, write_corpus
+from tests.llm.made_up import (
+    paragraphs,
+    prose,
+    with_clashing_columns,
+    with_edit,
+    with_insults,
+    write_corpus,
+)
 
 FOOTER = "kaki mami nora, sata toyo."
 
@@ -40,6 +47,19 @@ def test_exactly_the_clean_texts_are_packed(spark, corpus, clean):
     assert_same_rows(packed, enumerate(Tokenizer.load().count(pa.array(clean)).to_pylist()))
 
 
+def test_large_groups_of_exact_and_near_copies_each_leave_one_whole_document(spark, tmp_path):
+    rng = random.Random(3)
+    originals = [paragraphs(rng, 3) for _ in range(62)]
+    texts = originals + [originals[0]] * 59 + [with_edit(rng, originals[1]) for _ in range(59)]
+    docs = [
+        dict(doc_id=n, text=f"{text}\n{FOOTER}", lang="aa", source=f"s{n % 2}")
+        for n, text in enumerate(texts)
+    ]
+    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=docs))
+    lengths = Tokenizer.load().count(pa.array(originals)).to_pylist()
+    assert_same_rows(packed.groupBy("doc_id").sum("n_tokens"), enumerate(lengths))
+
+
 @pytest.mark.parametrize(
     "stage, kept_ids",
     [
