@@ -37,6 +37,8 @@ STEM_LENGTHS = (4, 5, 6)
 CUES_PER_EXAMPLE, MIN_PROPOSALS = 8, 3
 # A term is telling if it multiplies the odds of toxicity by this much at least.
 MIN_ODDS_RATIO = 3
+# A term that is surely telling, and surely toxic in over this share of texts, needs no proposal.
+CLEARLY_TOXIC = 0.5
 
 # A vote weighs 1 / (cosine distance + _NEAR)², so that an identical example is not all that counts.
 _NEAR = 0.05
@@ -179,7 +181,7 @@ def _choose_cues(sample: DataFrame) -> np.ndarray:
     """The terms that best explain why examples are toxic, the most often proposed first.
 
     Letting each example propose only its strongest terms keeps out the harmless words that merely
-    keep company with insults. There are fewer cues than ``CUES_PER_EXAMPLE`` per example.
+    keep company with insults. A clearly toxic term is a cue whatever its rank in an example.
     """
     term = F.explode(in_batches(_distinct_terms, "text", "array<long>"))
     terms = sample.select("id", "label", term.alias("term"))
@@ -194,7 +196,9 @@ def _choose_cues(sample: DataFrame) -> np.ndarray:
     rated = lookup(terms.where(F.col("label") == 1), telling, ["term"], "left")
     proposed = top_per_key(rated, ["id"], [F.desc("strength"), "term"], CUES_PER_EXAMPLE, "rank")
     proposals = proposed.groupBy("term").agg(F.count("strength").alias("n"))
-    cues = proposals.where(F.col("n") >= MIN_PROPOSALS).toArrow()
+    is_clear = F.col("strength") > max(CLEARLY_TOXIC, telling_rate)
+    candidates = telling.join(proposals, "term", "left")
+    cues = candidates.where(is_clear | (F.col("n") >= MIN_PROPOSALS)).toArrow()
     release(telling)
     return cues.sort_by([("n", "descending"), ("term", "ascending")])["term"].to_numpy()
 

@@ -99,6 +99,17 @@ def test_common_words_of_very_short_insults_do_not_become_cues(spark):
     assert n_dimensions.to_pylist() == [1, 2]
 
 
+def test_an_insult_seen_only_beside_stronger_ones_becomes_a_cue(spark):
+    # The insults are made up for the test.
+    stronger = " ".join(f"{letter}grobling" for letter in "abcdefghijkl")
+    texts = [f"{stronger} {'snarvig' * (n < 8)} {n}" for n in range(20)]
+    texts += [f"fine {n}" for n in range(20, 200)]
+    labels = frame(spark, [(n, int(n < 20)) for n in range(200)], LABELS)
+    model = train_toxicity_model(texts_frame(spark, texts), labels)
+    n_dimensions = count_cues(pa.array(["fine", "snarvig"]), model.cues).value_lengths()
+    assert n_dimensions.to_pylist() == [1, 5]
+
+
 def test_document_frequencies_cover_unlabelled_documents_too(examples, model):
     terms = count_cues(pa.array(examples), model.cues).flatten().field("term")
     assert model.idf == pytest.approx(1 + np.log(401 / (1 + np.bincount(terms))))
