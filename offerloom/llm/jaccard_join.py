@@ -71,6 +71,20 @@ class JaccardJoin:
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
 
+    def with_clusters(self, docs: DataFrame) -> DataFrame:
+        """Every row whole, with its ``component_id`` as ``cluster_id``.
+
+        Linked rows whose ids are all null get a hash instead, so that they still share a cluster.
+        """
+        sizes, _, linked = self._join(docs)
+        release(sizes)
+        key, group = (unused_name(docs, stem) for stem in ("key", "group"))
+        stand_in = F.hash("component").cast(linked.schema["component_id"].dataType)
+        groups = linked.select("key", F.coalesce("component_id", stand_in))
+        rows = with_costly_column(docs, key, self._key)
+        grouped = lookup(rows, groups.toDF(key, group), [key], "left")
+        return grouped.withColumn("cluster_id", F.coalesce(group, self.id_col)).drop(key, group)
+
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """One whole row of each component, that with the smallest id. Only suspects shuffle."""
         sizes, suspects, linked = self._join(docs)

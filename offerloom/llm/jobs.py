@@ -68,9 +68,9 @@ def packed_sequences(
     capacity: int = packing.CAPACITY,
     rank_file: str | None = None,
 ) -> DataFrame:
-    """Pack all documents' tokens into sequences that hold no source and no text twice."""
-    docs = bpe.count_tokens(DOCUMENTS.read(spark, data_dir), bpe.Tokenizer.load(rank_file))
-    return packing.pack_documents(docs.withColumn("cluster_id", F.xxhash64("text")), capacity)
+    """Pack all documents' tokens into sequences that hold no source twice and no two near copies."""
+    docs = jaccard_join.JaccardJoin().with_clusters(DOCUMENTS.read(spark, data_dir))
+    return packing.pack_documents(bpe.count_tokens(docs, bpe.Tokenizer.load(rank_file)), capacity)
 
 
 def nearest_vectors(

@@ -1,6 +1,7 @@
 """The corpus jobs on a realistic corpus and on empty tables."""
 
 import hashlib
+import random
 import struct
 import zlib
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -13,7 +14,7 @@ from offerloom.jobs import jobs_in
 from offerloom.llm import jobs, jobs_sql
 from offerloom.llm.bpe import Tokenizer
 from tests.compare import assert_matches_sql, rows_of
-from tests.llm.made_up import write_corpus
+from tests.llm.made_up import paragraphs, with_edit, write_corpus
 
 JOBS = jobs_in(jobs)
 SQL = {name: sql for name in JOBS if (sql := getattr(jobs_sql, name.upper(), None))}
@@ -76,6 +77,19 @@ def test_held_out_labels_cannot_change_a_score(spark, crawl_data, tmp_path, name
     assert after.score.equals(before.score)
 
 
+def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(1)
+    docs = []
+    for group, ids in {"a": [1, 2, 2, None], "b": [None] * 3}.items():
+        text = paragraphs(rng, 2)
+        for n, doc_id in enumerate(ids):
+            docs.append(dict(doc_id=doc_id, text=with_edit(rng, text), source=f"{group}{n}"))
+    pieces = jobs.packed_sequences(spark, write_corpus(tmp_path, documents=docs)).collect()
+    assert sorted(piece.source for piece in pieces) == [doc["source"] for doc in docs]
+    assert len({(piece.bin_id, piece.source[0]) for piece in pieces}) == len(docs)
+    assert len({piece.bin_id for piece in pieces}) == 4
+
+
 def test_digests_of_the_round_trip_from_the_command_line(spark, tmp_path):
     data = write_corpus(tmp_path / "in", documents=[{"doc_id": 1, "text": "a b"}, {"doc_id": 2}])
     main(["bpe_round_trip", data, "--result-dir", str(tmp_path / "out")], JOBS)
