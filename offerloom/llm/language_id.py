@@ -4,8 +4,9 @@ A text gets the language whose model needs the fewest bits per symbol for it. Th
 training document are counted, within each batch first and then by Spark, and all of them make up
 the models (see :mod:`offerloom.llm.language_models`).
 
-Confidence and rejection are calibrated on a sample from a spare tenth of the training texts, scored
-by models that were estimated without that tenth. The final models use all counts.
+Confidence and rejection are calibrated on all training texts by cross-validation: each half is
+scored by models that were estimated from the other half, and Spark takes exact medians, losses and
+a quantile over all those scores. The final models use all counts.
 """
 
 from collections.abc import Iterator
@@ -13,23 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm import segments
-from offerloom.llm.columns import prepare, readable
+from offerloom.llm.columns import in_batches, prepare, readable
 from offerloom.llm.kneser_ney import character_grams
 from offerloom.llm.language_models import LanguageModels, estimate_models
-from offerloom.llm.training import is_low_hash
-from offerloom.sources.scratch import materialize, release, scratch_scope
+from offerloom.operators.keyed import lookup
+from offerloom.operators.ordered import number_rows
+from offerloom.sources.scratch import materialize, read_together, release, scratch_scope
 
 UNDETERMINED = "und"
 MAX_BROADCAST_NGRAMS = 2_000_000
-MAX_CALIBRATION_DOCS = 20_000
 REJECT_RATE = 0.001
 
-_SPARE_EVERY = 10
 # Few calibration texts understate the quantile, so this is added over the root of their number.
 _MARGIN = 2.0
 # A text counts as if so many ordinary symbols were added, so that one odd word is not rejected.
@@ -80,34 +79,34 @@ def train_language_identifier(
     lang_col: str = "lang",
     text_col: str = "text",
     max_broadcast_ngrams: int = MAX_BROADCAST_NGRAMS,
-    max_calibration_docs: int = MAX_CALIBRATION_DOCS,
     reject_rate: float = REJECT_RATE,
 ) -> LanguageIdentifier:
     """Learn from every row with a language; a repeated row counts each time.
 
     ``max_broadcast_ngrams`` changes the plan, not the result. About ``reject_rate`` of the texts
-    that are like the training texts will be rejected, as nearly as the calibration texts can tell.
-    With no text to calibrate on, none with a letter is.
+    that are like the training texts will be rejected. That is calibrated on every distinct text
+    with a letter whose language the other half has too. If there is no such text, none with a
+    letter is rejected.
     """
     prepare(docs.sparkSession)
     rows = docs.select(F.col(lang_col).cast("string"), readable(text_col)).toDF("lang", "text")
     # Copies of a text fall on the same side.
-    is_spare = F.pmod(F.xxhash64("text"), F.lit(_SPARE_EVERY)) == 0
-    rows = rows.where(F.isnotnull("lang")).withColumn("is_spare", is_spare)
+    is_even = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
+    rows = rows.where(F.isnotnull("lang")).withColumn("is_even", is_even)
     counts = materialize(
-        rows.mapInArrow(_count_grams, "lang string, gram long, n long, n_fitted long")
+        rows.mapInArrow(_count_grams, "lang string, gram long, n long, n_even long")
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"), F.sum("n_fitted").alias("n_fitted"))
+        .agg(F.sum("n").alias("n"), F.sum("n_even").alias("n_even"))
     )
-    models = estimate_models(counts.drop("n_fitted"), max_broadcast_ngrams)
+    models = estimate_models(counts.drop("n_even"), max_broadcast_ngrams)
 
     with scratch_scope():
-        fitted = counts.select("lang", "gram", F.col("n_fitted").alias("n")).where("n > 0")
-        trial_models = estimate_models(fitted, max_broadcast_ngrams)
-        spare = rows.where(F.col("is_spare") & F.col("lang").isin(trial_models.languages))
-        n_spare = rows.count() // _SPARE_EVERY
-        spare = spare.where(is_low_hash(F.xxhash64("text"), max_calibration_docs, n_spare))
-        rule = _calibrate(models.languages, trial_models, spare, max_calibration_docs, reject_rate)
+        halves, n_even = [], F.col("n_even")
+        for half, n_others in ("is_even", F.col("n") - n_even), ("NOT is_even", n_even):
+            fitted = counts.select("lang", "gram", n_others.alias("n")).where("n > 0")
+            trial_models = estimate_models(fitted, max_broadcast_ngrams)
+            halves.append(_measure(rows.where(half), trial_models, models.languages))
+        rule = _calibrate(models.languages, read_together(halves), reject_rate)
     release(counts)
     return LanguageIdentifier(models, rule)
 
@@ -129,51 +128,87 @@ def identify_language(
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = batch.select(["lang", "is_spare"]).to_pandas().groupby(["lang", "is_spare"])
-        for (lang, is_spare), members in groups.indices.items():
+        groups = batch.select(["lang", "is_even"]).to_pandas().groupby(["lang", "is_even"])
+        for (lang, is_even), members in groups.indices.items():
             grams, _ = character_grams(batch["text"].take(members))
             grams, n = np.unique(grams.view(np.int64), return_counts=True)
-            columns = [pa.repeat(lang, len(n)), grams, n, n * (not is_spare)]
-            yield pa.record_batch(columns, names=["lang", "gram", "n", "n_fitted"])
-
-
-def _calibrate(
-    languages: list[str],
-    trial_models: LanguageModels,
-    spare: DataFrame,
-    max_docs: int,
-    reject_rate: float,
-) -> DecisionRule:
-    measured = trial_models.apply(spare, F.col("text"), _as_is, "bits array<double>, length long")
-    drawn = measured.where("length > 0").withColumn("text", F.xxhash64("text"))
-    sample = drawn.distinct().orderBy("text", "lang").limit(max_docs).toArrow()
-    if not len(sample):
-        return DecisionRule(languages, np.ones(len(languages)))
-    lengths, tried = sample["length"].to_numpy(), trial_models.languages
-    bits = segments.to_matrix(sample["bits"].combine_chunks())
-    truth = pc.index_in(sample["lang"], pa.array(tried)).to_numpy()
-    own = np.arange(len(truth)), truth
+            columns = [pa.repeat(lang, len(n)), grams, n, n * is_even]
+            yield pa.record_batch(columns, names=["lang", "gram", "n", "n_even"])
+
+
+def _measure(rows: DataFrame, trial_models: LanguageModels, languages: list[str]) -> DataFrame:
+    """Store each distinct text's ``length`` and ``bits`` by language.
+
+    ``truth`` is the place of its own language. One that the trial models lack needs infinite bits.
+    """
+    tried = [languages.index(lang) for lang in trial_models.languages]
+
+    def for_all_languages(bits: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        widened = np.full((len(lengths), len(languages)), np.inf)
+        widened[:, tried] = bits
+        return segments.to_structs(bits=segments.from_matrix(widened), length=lengths)
 
-    def log_loss(sharpness: float) -> float:
-        return -np.log(_posteriors(bits, lengths, sharpness)[own] + 1e-6).mean()
+    known = rows.where(F.col("lang").isin(trial_models.languages))
+    result = "bits array<double>, length long"
+    measured = trial_models.apply(known, F.col("text"), for_all_languages, result)
+    distinct = measured.where("length > 0").withColumn("text", F.xxhash64("text")).distinct()
+    truth = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    return materialize(distinct.select("text", truth.cast("int").alias("truth"), "bits", "length"))
 
-    def usual_bits(of: list[str]) -> np.ndarray:
-        medians = {tried[n]: np.median(bits[truth == n, n]) for n in np.unique(truth)}
-        return np.array([medians.get(lang, max(medians.values())) for lang in of])
 
-    strangeness = _strangeness(bits, lengths, usual_bits(tried))
-    # Rounded up, a small sample's quantile would be its strangest text, which may be mislabelled.
-    quantile = np.quantile(strangeness, 1 - reject_rate, method="lower")
+def _calibrate(languages: list[str], measured: DataFrame, reject_rate: float) -> DecisionRule:
+    n_texts = measured.count()
+    if not n_texts:
+        return DecisionRule(languages, np.ones(len(languages)))
+    usual_bits = _median_bits(measured, len(languages))
+    # Rounded up, the quantile of few texts would be the strangest one, which may be mislabelled.
+    quantile = _nth_strangeness(measured, usual_bits, int((n_texts - 1) * (1 - reject_rate)) + 1)
     return DecisionRule(
         languages,
-        usual_bits(languages),
-        sharpness=min(_SHARPNESS_GRID, key=lambda value: round(log_loss(value), 4)),
-        max_strangeness=quantile + _MARGIN / np.sqrt(len(strangeness)),
+        usual_bits,
+        sharpness=_best_sharpness(measured, n_texts),
+        max_strangeness=quantile + _MARGIN / np.sqrt(n_texts),
     )
 
 
-def _as_is(bits: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return segments.to_structs(bits=segments.from_matrix(bits), length=lengths)
+def _median_bits(measured: DataFrame, n_languages: int) -> np.ndarray:
+    """Each language's median cross-entropy on its own texts; the highest one if it has none."""
+    own = measured.select("truth", "text", F.get("bits", F.col("truth")).alias("bits"))
+    ranked = number_rows(own, "rank", ["bits", "text"], ["truth"])
+    sized = lookup(ranked, own.groupBy("truth").count(), ["truth"], "left")
+    middle = sized.where(F.abs(2 * F.col("rank") - F.col("count") - 1) <= 1)
+    medians = dict(middle.groupBy("truth").avg("bits").collect())
+    return np.array([medians.get(place, max(medians.values())) for place in range(n_languages)])
+
+
+def _nth_strangeness(measured: DataFrame, usual_bits: np.ndarray, rank: int) -> float:
+    """The strangeness of the text at ``rank``, counted from 1 for the most ordinary."""
+
+    def compute(texts: pa.Array) -> pa.Array:
+        bits, lengths = texts.flatten()
+        return pa.array(_strangeness(segments.to_matrix(bits), lengths.to_numpy(), usual_bits))
+
+    strangeness = in_batches(compute, F.struct("bits", "length"), "double")
+    values = materialize(measured.select(strangeness.alias("strangeness"), "text"))
+    ranked = number_rows(values, "rank", ["strangeness", "text"])
+    return ranked.where(F.col("rank") == rank).first().strangeness
+
+
+def _best_sharpness(measured: DataFrame, n_texts: int) -> float:
+    """The lowest sharpness of those under which the texts' mean log loss is least."""
+
+    def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses = np.zeros(len(_SHARPNESS_GRID))
+        for batch in batches:
+            bits, lengths = segments.to_matrix(batch["bits"]), batch["length"].to_numpy()
+            own = np.arange(len(batch)), batch["truth"].to_numpy()
+            for place, sharpness in enumerate(_SHARPNESS_GRID):
+                losses[place] -= np.log(_posteriors(bits, lengths, sharpness)[own] + 1e-6).sum()
+        yield pa.record_batch({"sharpness": _SHARPNESS_GRID, "loss": losses})
+
+    by_task = measured.mapInArrow(sum_losses, "sharpness double, loss double")
+    totals = dict(by_task.groupBy("sharpness").sum("loss").collect())
+    return min(_SHARPNESS_GRID, key=lambda value: round(totals[value] / n_texts, 4))
 
 
 def _posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offerloom.llm import kneser_ney
+from offerloom.llm import kneser_ney, language_id
 from offerloom.llm.kneser_ney import N_SYMBOLS, CharacterModel, character_grams
 from offerloom.llm.language_id import identify_language, train_language_identifier
 from tests.builders import frame
@@ -109,6 +109,37 @@ def test_a_related_language_left_out_of_training_is_rejected_and_the_others_stay
     assert verdicts == [("aa", False), ("bb", False), ("cc", False), ("new", True)]
 
 
+@pytest.mark.parametrize("n_each", [15, 8000])
+def test_calibration_is_exact_over_every_training_text(spark, many_partitions, n_each):
+    rng = random.Random(8)
+    languages = sorted(SYLLABLES)
+    rows = [(lang, prose(rng, rng.randint(3, 9), lang)) for lang in languages * n_each]
+    # Made-up wrong labels, so that the best sharpness depends on which texts are read.
+    rows += [("aa", prose(rng, 5, "bb")) for _ in range(n_each // 15)]
+    docs = frame(spark, rows + rows[:5], SCHEMA)
+    rule = train_language_identifier(docs, reject_rate=0.05).rule
+
+    texts = docs.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2))).toPandas()
+    scored = []
+    for half, own in texts.drop_duplicates().groupby("half"):
+        others = texts[texts.half != half]
+        models = [model_of(others.text[others.lang == lang].tolist()) for lang in languages]
+        bits, lengths = kneser_ney.cross_entropies(models, pa.array(own.text.tolist()))
+        scored.append((bits, lengths, own.lang.map(languages.index)))
+    bits, lengths, truth = map(np.concatenate, zip(*scored))
+
+    def log_loss(sharpness: float) -> float:
+        chances = language_id._posteriors(bits, lengths, sharpness)[np.arange(len(truth)), truth]
+        return round(-np.log(chances + 1e-6).mean(), 4)
+
+    usual_bits = np.array([np.median(bits[truth == n, n]) for n in range(len(languages))])
+    strangeness = language_id._strangeness(bits, lengths, usual_bits)
+    quantile = np.quantile(strangeness, 0.95, method="lower")
+    assert rule.usual_bits == pytest.approx(usual_bits, rel=1e-9)
+    assert rule.max_strangeness == pytest.approx(quantile + 2 / math.sqrt(len(set(rows))), rel=1e-9)
+    assert rule.sharpness == min(language_id._SHARPNESS_GRID, key=log_loss)
+
+
 def test_odd_texts_are_undetermined_and_a_long_one_is_read_to_its_end(spark, identifier):
     rng = random.Random(5)
     long = f"{prose(rng, 30_000, 'aa')} {prose(rng, 150_000, 'cc')}"
