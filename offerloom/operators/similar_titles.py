@@ -13,16 +13,22 @@ any length meet in *buckets*, each named by a first few common words:
 
 A *query* is the word set of some uncoded listings and an *offer* that of some coded ones. Each is
 known by the ``row_id`` of its first listing.
+
+The more titles there are, the more often buckets are split. So words are replaced by numbers, and
+the titles are partitioned once: a pass moves only its own entries and the titles in its pairs. Urls
+and codes are joined to the chosen matches at the end.
 """
 
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.codes import is_valid_code
 from offerloom.functions.text import words
-from offerloom.operators.keyed import first_per_key, lookup
+from offerloom.operators.keyed import first_per_key, lookup, possibly_matching, union_all
+from offerloom.operators.ordered import number_rows
 from offerloom.sources.scratch import materialize, read_together, release
 
 SHARED_PER_ODD_WORD = 4
@@ -44,68 +50,91 @@ def similar_coded_listings(listings: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(words("title")), " ").alias("word_set"),
     )
     titled = materialize(titled.where(F.col("word_set") != ""))
-    titles = first_per_key(titled, ["word_set", "coded"], ["row_id"])
-    word_list = F.split("word_set", " ")
-    titles = materialize(titles.withColumns({"words": word_list, "size": F.size(word_list)}))
-    best = first_per_key(_matches(titles), ["row_id"], [F.desc("similarity"), "match_row_id"])
+    titles = materialize(titled.groupBy("word_set", "coded").agg(F.min("row_id").alias("row_id")))
+    best = _best_matches(titles)
+    offers = _as_match(titled.where("coded").select("row_id", "url", "upc"))
+    offers = possibly_matching(offers, best, "match_row_id")
+    matches = lookup(best, offers, ["match_row_id"])
     release(titles)
-    found = lookup(titled.where("NOT coded").select("url", "word_set"), best, ["word_set"])
+    found = lookup(titled.where("NOT coded").select("url", "word_set"), matches, ["word_set"])
     return found.select("url", "match_url", "match_upc", "similarity")
 
 
-def _matches(titles: DataFrame) -> DataFrame:
+def _best_matches(titles: DataFrame) -> DataFrame:
+    """Store each query's ``word_set`` with the most similar of the offers found for it."""
+    stored = materialize(_by_rarity(titles))
+    # Unlike a scratch table, a persisted one keeps its partitioning for every join on ``row_id``.
+    ranked = stored.repartition("row_id").sortWithinPartitions("row_id")
+    try:
+        ranked.persist(StorageLevel.DISK_ONLY).count()
+        best = first_per_key(_matches(ranked), ["row_id"], [F.desc("similarity"), "match_row_id"])
+    finally:
+        ranked.unpersist()
+        release(stored)
+    queries = titles.where("NOT coded").select("row_id", "word_set")
+    return materialize(best.join(queries, "row_id").drop("row_id"))
+
+
+def _matches(ranked: DataFrame) -> DataFrame:
     """At least one verified pair for each query that has any."""
-    ranked = materialize(_by_rarity(titles))
-    start = ranked.select("row_id").withColumns(
-        {name: F.lit(0) for name in ("bucket", "place", "least_partner")}
-    )
+    start = {name: F.lit(0) for name in ("bucket", "place", "least_partner")}
     by_query = Window.partitionBy("row_id")
-    entries = first_entries = materialize(
-        _split(start, ranked, 1).withColumn("plain_cost", F.sum("n_offers").over(by_query))
-    )
-    found, n_affordable = [], first_entries.count()
+    entries = first_entries = materialize(_split(ranked.withColumns(start), 1))
+    queries = entries.where("NOT coded").withColumn("plain_cost", F.sum("n_offers").over(by_query))
+    found, given_up, n_affordable = [], [], first_entries.count()
     for depth in count(1):
-        sampled = entries.where("crowded AND NOT coded").select("row_id", "sample")
-        paired = _pairs(entries.where("NOT crowded"), entries.where("NOT crowded"), depth)
-        found.append(_verify(paired.union(sampled).distinct(), titles))
+        crowded, roomy = entries.where("crowded"), entries.where("NOT crowded")
+        sampled = crowded.where("NOT coded").select("row_id", "sample")
+        found.append(_verify(_pairs(roomy, roomy, depth).union(sampled).distinct(), ranked))
 
-        unmatched = entries.where("crowded AND NOT coded").join(found[-1], "row_id", "left_anti")
+        unmatched = queries.where("crowded").join(found[-1], "row_id", "left_anti")
         goes_on = F.count("*").over(by_query) * _ENTRY_COST * depth <= F.col("plain_cost")
-        unmatched = materialize(unmatched.withColumn("goes_on", goes_on))
+        unmatched = materialize(unmatched.drop("sample").withColumn("goes_on", goes_on))
         n_pairs_left, n_giving_up = unmatched.agg(
             F.sum(F.when(F.col("goes_on"), F.col("n_offers"))), F.count_if(~F.col("goes_on"))
         ).first()
         if n_giving_up:
-            given_up = first_entries.join(unmatched.where("NOT goes_on"), "row_id", "left_semi")
-            found.append(_verify(_pairs(given_up, first_entries, 1).distinct(), titles))
+            given_up.append(materialize(unmatched.where("NOT goes_on").select("row_id")))
+        going_on = unmatched.where("goes_on")
         if (n_pairs_left or 0) <= n_affordable:
-            last_pairs = _pairs(unmatched.where("goes_on"), entries, depth)
-            found.append(_verify(last_pairs.distinct(), titles))
-            release(ranked, first_entries, entries, unmatched)
-            return read_together(found)
-
-        queries = unmatched.where("goes_on").drop("goes_on")
-        in_use = queries.select("bucket").distinct()
-        offers = lookup(entries.where("coded"), in_use, ["bucket"], "left_semi")
+            break
+
+        in_use = going_on.select("bucket").distinct()
+        offers = lookup(crowded.where("coded"), in_use, ["bucket"], "left_semi")
         used_up = [unmatched] if entries is first_entries else [unmatched, entries]
-        parents = queries.unionByName(offers).select(*start.columns, "plain_cost")
-        entries = materialize(_split(parents, ranked, depth + 1))
+        parents = union_all([going_on, offers]).select("row_id", *start, "plain_cost")
+        entries = materialize(_split(parents.join(ranked, "row_id"), depth + 1))
+        queries = entries.where("NOT coded")
         release(*used_up)
 
+    last_pairs = _pairs(going_on, crowded, depth)
+    if given_up:
+        unsplit = first_entries.join(read_together(given_up), "row_id", "left_semi")
+        last_pairs = last_pairs.union(_pairs(unsplit, first_entries.where("crowded"), 1))
+    found.append(_verify(last_pairs.distinct(), ranked))
+    release(first_entries, entries, unmatched, *given_up)
+    return read_together(found)
+
 
 def _by_rarity(titles: DataFrame) -> DataFrame:
-    """Each title's ``words`` as hashes, those that would pair the fewest titles first."""
-    entries = titles.select("row_id", "coded", "size", F.explode("words").alias("word"))
-    entries = entries.withColumn("word", F.xxhash64("word"))
+    """Each title's ``size`` and ``words`` as numbers, those that pair the fewest titles first."""
+    entries = titles.select("row_id", "coded", F.explode(F.split("word_set", " ")).alias("word"))
     n_pairs = F.count_if("coded").cast("double") * F.count_if(~F.col("coded"))
+    vocabulary = materialize(entries.groupBy("word").agg(n_pairs.alias("n_pairs")))
+    hashed = vocabulary.withColumn("hash", F.xxhash64("word"))
+    numbered = number_rows(hashed, "number", ["n_pairs", "hash", "word"])
+    release(vocabulary)
     return (
-        lookup(entries, entries.groupBy("word").agg(n_pairs.alias("n_pairs")), ["word"], "left")
-        .groupBy("row_id", "coded", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("n_pairs", "word")))["word"].alias("words"))
+        lookup(entries, numbered.select("word", "number"), ["word"], "left")
+        # A title's words lie in different tasks, so partial lists would only swell the shuffle.
+        .repartition("row_id")
+        .groupBy("row_id", "coded")
+        .agg(F.sort_array(F.collect_list("number")).alias("words"))
+        .withColumn("size", F.size("words"))
     )
 
 
-def _split(parents: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+def _split(parents: DataFrame, depth: int) -> DataFrame:
     """Enter each title under every word that could be its ``depth``-th common one.
 
     ``place`` is that word's position, from 1. Buckets that lack queries or offers are left out.
@@ -117,8 +146,7 @@ def _split(parents: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
     )
     last_place = F.least(size - least_shared + depth, size).cast("int")
     entries = (
-        parents.join(ranked, "row_id")
-        .where(F.col("place") < last_place)
+        parents.where(F.col("place") < last_place)
         .withColumn("place", F.explode(F.sequence(F.col("place") + 1, last_place)))
         .withColumn("bucket", F.xxhash64("bucket", F.element_at("words", F.col("place"))))
         .drop("words", "least_partner")
@@ -149,15 +177,20 @@ def _pairs(with_queries: DataFrame, with_offers: DataFrame, depth: int) -> DataF
 
 def _verify(pairs: DataFrame, titles: DataFrame) -> DataFrame:
     """Store the pairs of query and offer that are similar, with their ``similarity``."""
-    offers = _as_match(titles.where("coded"))
-    queries = titles.where("NOT coded").select("row_id", "word_set", "words", "size")
+    pairs, titles = materialize(pairs), titles.select("row_id", "words", "size")
+    queries, offers = (
+        titles.join(pairs.select(F.col(side).alias("row_id")).distinct(), "row_id", "left_semi")
+        for side in _PAIR
+    )
     n_shared = F.size(F.array_intersect("words", "match_words"))
     similarity = n_shared / (F.col("size") + F.col("match_size") - n_shared)
-    return materialize(
-        lookup(lookup(pairs, offers, ["match_row_id"]), queries, ["row_id"])
+    similar = materialize(
+        lookup(lookup(pairs, _as_match(offers), ["match_row_id"]), queries, ["row_id"])
         .where(_is_enough(n_shared))
-        .select(*_PAIR, "word_set", "match_url", "match_upc", similarity.alias("similarity"))
+        .select(*_PAIR, similarity.alias("similarity"))
     )
+    release(pairs)
+    return similar
 
 
 def _as_match(offers: DataFrame, *keep: str) -> DataFrame:

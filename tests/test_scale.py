@@ -127,6 +127,25 @@ def test_titles_from_one_template_make_few_pairs_each(
         assert sum(n_pairs) < 10 * n_titles
 
 
+def test_checking_pairs_does_not_shuffle_all_titles(spark, configure, monkeypatch, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    verify, n_shuffled_sides, types = similar_titles._verify, set(), set()
+
+    def inspect_and_verify(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+        wanted = materialize(pairs).select("row_id").distinct()
+        plan = plan_of(titles.join(wanted, "row_id", "left_semi"), capsys, "simple")
+        n_shuffled_sides.add(plan.count("ENSURE_REQUIREMENTS"))
+        types.update(kind for _, kind in titles.dtypes)
+        return verify(pairs, titles)
+
+    monkeypatch.setattr(similar_titles, "_verify", inspect_and_verify)
+    rows = [listing(f"u{n}", upc=UPC_A, title=f"a{n} b{n} c{n} d{n}") for n in range(200)]
+    rows.append(listing("uncoded", upc=None, title="a7 b7 c7 d7 new"))
+    result = similar_titles.similar_coded_listings(listings_frame(spark, rows))
+    assert result.collect() == [("uncoded", "u7", UPC_A, 0.8)]
+    assert n_shuffled_sides == {1} and not any("string" in kind for kind in types)
+
+
 def test_a_long_title_meets_crowded_keywords_through_one_probe_per_word(spark, monkeypatch, capsys):
     probes, made = search._probes, []
 
