@@ -13,6 +13,7 @@ lose a link:
 So a group of copies of any size costs linear time. Shingles are compared as 64-bit hashes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -71,10 +72,15 @@ class JaccardJoin:
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
 
-    def with_clusters(self, docs: DataFrame) -> DataFrame:
+    def with_clusters(
+        self, docs: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Every row whole, with its ``component_id`` as ``cluster_id``.
 
         Linked rows whose ids are all null get a hash instead, so that they still share a cluster.
+
+        The rows may be shuffled to meet their clusters. ``condense`` is applied to them before
+        that, to replace the text by what is needed of it. It must keep the other columns.
         """
         sizes, _, linked = self._join(docs)
         release(sizes)
@@ -82,6 +88,8 @@ class JaccardJoin:
         stand_in = F.hash("component").cast(linked.schema["component_id"].dataType)
         groups = linked.select("key", F.coalesce("component_id", stand_in))
         rows = with_costly_column(docs, key, self._key)
+        if condense is not None:
+            rows = condense(rows)
         grouped = lookup(rows, groups.toDF(key, group), [key], "left")
         return grouped.withColumn("cluster_id", F.coalesce(group, self.id_col)).drop(key, group)
 

@@ -69,8 +69,11 @@ def packed_sequences(
     rank_file: str | None = None,
 ) -> DataFrame:
     """Pack all documents' tokens into sequences that hold no source twice and no two near copies."""
-    docs = jaccard_join.JaccardJoin().with_clusters(DOCUMENTS.read(spark, data_dir))
-    return packing.pack_documents(bpe.count_tokens(docs, bpe.Tokenizer.load(rank_file)), capacity)
+    docs, tokenizer = DOCUMENTS.read(spark, data_dir), bpe.Tokenizer.load(rank_file)
+    lengths = jaccard_join.JaccardJoin().with_clusters(
+        docs, condense=lambda rows: bpe.count_tokens(rows, tokenizer).drop("text")
+    )
+    return packing.pack_documents(lengths, capacity)
 
 
 def nearest_vectors(

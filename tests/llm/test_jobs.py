@@ -7,11 +7,12 @@ import zlib
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from offerloom.cli import main
 from offerloom.jobs import jobs_in
-from offerloom.llm import jobs, jobs_sql
+from offerloom.llm import jaccard_join, jobs, jobs_sql
 from offerloom.llm.bpe import Tokenizer
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.made_up import paragraphs, with_edit, write_corpus
@@ -90,6 +91,25 @@ def test_near_copies_from_different_sources_never_share_a_sequence(spark, tmp_pa
     assert len({piece.bin_id for piece in pieces}) == 4
 
 
+def test_documents_meet_their_clusters_without_their_texts(spark, tmp_path, monkeypatch):
+    lookup, joined_columns = jaccard_join.lookup, set()
+
+    def record(rows, *arguments):
+        joined_columns.update(rows.columns)
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "lookup", record)
+    rng = random.Random(2)
+    texts = [paragraphs(rng, 2), paragraphs(rng, 1), ""]
+    texts.append(with_edit(rng, texts[0]))
+    docs = [dict(doc_id=n, text=text) for n, text in enumerate(texts)]
+    pieces = jobs.packed_sequences(spark, write_corpus(tmp_path, documents=docs))
+    assert "doc_id" in joined_columns and "text" not in joined_columns
+    lengths = Tokenizer.load().count(pa.array(texts)).to_pylist()
+    expected = list(zip(range(4), lengths, [0, 1, 2, 0]))
+    assert rows_of(pieces, "doc_id", "n_tokens", "cluster_id") == expected
+
+
 def test_digests_of_the_round_trip_from_the_command_line(spark, tmp_path):
     data = write_corpus(tmp_path / "in", documents=[{"doc_id": 1, "text": "a b"}, {"doc_id": 2}])
     main(["bpe_round_trip", data, "--result-dir", str(tmp_path / "out")], JOBS)
