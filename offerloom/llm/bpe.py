@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a given rank file, as the tiktoken library does it.
 
-Nothing is shuffled. Each batch is cut into pieces by :mod:`offerloom.llm.pretokenizer`, only its
-distinct pieces are looked at, and each worker remembers the pieces that it has merged lately.
+Nothing is shuffled. Each batch is cut into pieces by :mod:`offerloom.llm.pretokenizer`, each worker
+remembers the pieces that it has merged lately, and of the others only the distinct ones are merged.
 """
 
 import base64
@@ -50,7 +50,8 @@ class Tokenizer:
         )
 
     def count(self, texts: pa.Array) -> pa.Array:
-        return pa.array(np.diff(self._flat_ids(texts)[1]))
+        pieces, first_pieces = split_into_pieces(texts)
+        return pa.array(segments.reduce_segments(self._merger.merge(pieces).counts, first_pieces))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for a null list or one with an unknown id."""
@@ -68,10 +69,8 @@ class Tokenizer:
 
     def _flat_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces, first_pieces = split_into_pieces(texts)
-        distinct = pieces.dictionary_encode()
-        merged = self._merger.merge(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, offsets = segments.from_strings(pa.array(merged, pa.binary()).take(distinct.indices))
-        return data.view("<i4"), offsets[first_pieces] // 4
+        ids, starts, counts = self._merger.merge(pieces)
+        return ids.take(segments.ranges(starts, counts)), segments.offsets_of(counts)[first_pieces]
 
     @cached_property
     def _merger(self) -> PairMerger:

@@ -16,15 +16,17 @@ So a group of copies of any size costs linear time. Shingles are compared as 64-
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.llm import segments
 from offerloom.llm.bloom import BloomFilter, build_filter
-from offerloom.llm.columns import in_batches, prepare, unused_name, with_fields
+from offerloom.llm.columns import prepare, unused_name
 from offerloom.llm.set_join import BLOCK_SETS, is_similar, least_overlap, link_sets
-from offerloom.llm.shingles import shingle_sets
+from offerloom.llm.shared_shingles import Shared, describe_shared, store_shingles
 from offerloom.operators.components import connected_components
 from offerloom.operators.keyed import lookup, top_per_key, with_costly_column
 from offerloom.sources.scratch import materialize, release
@@ -134,17 +136,11 @@ class JaccardJoin:
     def _measure(self, rows: DataFrame) -> DataFrame:
         """Each row's set size, and ``may_link`` unless too many of its shingles are its own."""
         share = min(1.0, _PROOF_MARGIN * max(1 - self.threshold, 0.05))
-        probes = self._store_shingles(rows, share)
-        holders = probes.select("row", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        own = holders.agg(F.min("row").alias("row"), F.count("*").alias("n")).where(F.col("n") == 1)
-        n_own = own.groupBy("row").agg(F.count("*").alias("n_own"))
+        probes = store_shingles(rows, self.shingle_words, share)
+        counted = describe_shared(probes, _count_own, "n_own long")
         size = F.col("size")
-        may_link = size - F.coalesce("n_own", F.lit(0)) >= least_overlap(size, self._fraction)
-        sizes = materialize(
-            probes.join(n_own, "row", "left").select(
-                "id", "key", "size", (may_link & (size > 0)).alias("may_link")
-            )
-        )
+        may_link = (size - F.col("n_own") >= least_overlap(size, self._fraction)) & (size > 0)
+        sizes = materialize(counted.select("id", "key", "size", may_link.alias("may_link")))
         release(probes)
         return sizes
 
@@ -155,30 +151,23 @@ class JaccardJoin:
         the least of the tokens that are about as common as the last of the prefix. That passes
         over edits, which are rarer, and boilerplate, which is commoner, so near copies agree on it.
         """
-        sets = self._store_shingles(texts, 1.0)
-        occurrences = sets.select("row", F.explode("shingles").alias("token"))
-        counts = occurrences.groupBy("token").count().where(F.col("count") > 1)
-        in_order = F.sort_array(F.collect_list(F.struct("count", "token")))
-        # Exploded rows are far more than Spark estimates, so none may be broadcast.
-        counted = lookup(occurrences, counts.hint("merge"), ["token"])
-        lists = counted.groupBy("row").agg(in_order.alias("ranked")).hint("merge")
-        tokens = F.coalesce(F.col("ranked.token"), F.array().cast("array<long>"))
-        twin = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(n), "size", tokens)) for n in range(2)))
-        last_of_prefix = F.array_size("ranked") - least_overlap(F.col("size"), self._fraction)
-        peers = F.filter("ranked", lambda entry: _octave(entry) == F.col("octave"))
+        sets = store_shingles(texts, self.shingle_words)
+        ranked = describe_shared(
+            sets.withColumn("n_needed", least_overlap(F.col("size"), self._fraction)),
+            _tokens_and_anchors,
+            "tokens array<long>, anchor long",
+        )
+        halves = (F.hex(F.xxhash64(F.lit(n), "size", "tokens")) for n in range(2))
         shared = materialize(
-            sets.where("size > 0")
-            .join(lists, "row", "left")
-            .withColumn("octave", _octave(F.get("ranked", last_of_prefix.cast("int"))))
-            .select(
+            ranked.where("size > 0").select(
                 "key",
                 "id",
                 "copies",
                 "size",
-                tokens.alias("tokens"),
-                F.array_size(tokens).cast("long").alias("n_shared"),
-                twin.alias("twin"),
-                F.array_min(peers["token"]).alias("anchor"),
+                "tokens",
+                F.array_size("tokens").cast("long").alias("n_shared"),
+                F.concat_ws(":", *halves).alias("twin"),
+                "anchor",
             )
         )
         release(sets)
@@ -215,13 +204,6 @@ class JaccardJoin:
         firsts = linked.groupBy("component").agg(F.min("id").alias("component_id"))
         return lookup(linked, firsts, ["component"]).drop("id")
 
-    def _store_shingles(self, rows: DataFrame, share: float) -> DataFrame:
-        """Store the rows, numbered in ``row``, with ``size`` and ``shingles`` for ``text``."""
-        compute = partial(shingle_sets, n_words=self.shingle_words, share=share)
-        found = in_batches(compute, "text", "size long, shingles array<long>")
-        numbered = with_fields(rows, found).withColumn("row", F.monotonically_increasing_id())
-        return materialize(numbered.drop("text"))
-
     @property
     def _key(self) -> Column:
         """128 bits that identify a text."""
@@ -232,5 +214,17 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
-def _octave(entry: Column) -> Column:
-    return F.floor(F.log2(entry["count"]))
+def _count_own(rows: pa.Table, shared: Shared) -> dict[str, pa.Array]:
+    return {"n_own": pa.array(rows["n_stored"].to_numpy() - np.diff(shared.offsets))}
+
+
+def _tokens_and_anchors(rows: pa.Table, shared: Shared) -> dict[str, pa.Array]:
+    """A text with fewer than ``n_needed`` tokens has no prefix, and so no anchor."""
+    tokens, counts, offsets = shared
+    last_of_prefix = offsets[1:] - rows["n_needed"].to_numpy()
+    _, octaves = np.frexp(counts)
+    wanted = np.append(octaves, 0).take(last_of_prefix, mode="clip")
+    peers = np.flatnonzero(octaves == np.repeat(wanted, np.diff(offsets)))
+    least = segments.reduce_segments(tokens[peers], peers.searchsorted(offsets), combine=np.minimum)
+    anchors = pa.array(least, mask=last_of_prefix < offsets[:-1])
+    return {"tokens": segments.to_lists(tokens, offsets), "anchor": anchors}

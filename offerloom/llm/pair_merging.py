@@ -1,21 +1,38 @@
 """Turning pieces into token ids: the adjacent pair of lowest rank merges, the leftmost of equals.
 
-Ids are returned as little-endian 32-bit integers, so that those of many pieces are joined by
-concatenating bytes.
+A whole batch of pieces is looked up and merged with array operations. Only a long piece becomes a
+Python object.
 """
 
 import heapq
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from offerloom.llm import segments
 
-# Pieces of up to so many bytes are merged side by side, and so many of them are remembered.
+# Pieces of up to so many bytes are merged side by side, and about so many are remembered.
 SHORT_PIECE, CACHED_PIECES = 32, 2**18
 
-_NO_PAIR = 2**31 - 1
+_NO_ID, _NO_PAIR = -1, 2**31 - 1
+# Most pieces have at most so many bytes, and are merged apart from the longer to spare padding.
+_USUAL_PIECE = 12
+# The cache has room for so many ids a piece, and 2**_SLOT_BITS slots by which to find them.
+_IDS_PER_PIECE, _SLOT_BITS = 8, 20
+# A key holds a shorter piece whole, and its length in the last byte. Row n keeps the first n bytes.
+_KEY_BYTES = 16
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.int64)
+
+
+class Merged(NamedTuple):
+    """The ids of piece ``i`` are the ``counts[i]`` elements of ``ids`` from ``starts[i]`` on."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
 
 
 class PairMerger:
@@ -23,8 +40,10 @@ class PairMerger:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._cache: dict[bytes, bytes] = {}
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        # Each slot holds the two halves of a key, and the start and count of its cached ids.
+        self._slots = np.zeros((2**_SLOT_BITS, 4), np.int64)
+        self._cached_ids = np.empty(0, np.int32)
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
@@ -33,39 +52,90 @@ class PairMerger:
         }
         self._pairs = pd.Index(list(merges), np.int64)
         self._pair_ranks = np.array([*merges.values(), _NO_PAIR])
+        self._byte_pair_ranks = self._rank(self._byte_ids.repeat(256), np.tile(self._byte_ids, 256))
+        tokens = pa.array([token for token in ranks if len(token) <= SHORT_PIECE], pa.binary())
+        self._unmergeable_tokens = tokens.filter(self._merge_side_by_side(tokens).counts > 1)
 
-    def merge(self, pieces: list[bytes]) -> list[bytes]:
+    def merge(self, pieces: pa.Array) -> Merged:
         """The ids of each piece. One that is a token stays whole."""
-        cache = self._cache
-        if len(cache) > CACHED_PIECES:
-            cache.clear()
-        new = [piece for piece in pieces if piece not in cache]
-        for token in self._ranks.keys() & new:
-            cache[token] = self._ranks[token].to_bytes(4, "little")
-        short = [piece for piece in new if piece not in cache and len(piece) <= SHORT_PIECE]
-        cache.update(zip(short, self._merge_side_by_side(short)))
-        return [cache.get(piece) or self._merge_long(piece) for piece in pieces]
-
-    def _merge_side_by_side(self, pieces: list[bytes]) -> np.ndarray:
-        """Make one merge in every piece per pass, with array operations."""
-        data, offsets = segments.from_strings(pa.array(pieces, pa.binary()))
-        ids = self._byte_ids.take(data)
-        ranks, changed = np.empty_like(ids), np.arange(len(ids))
-        while len(changed):
-            pairs = ids[changed] << 32 | ids.take(changed + 1, mode="clip")
-            ranks[changed] = self._pair_ranks[self._pairs.get_indexer(pairs)]
-            ranks[offsets[1:] - 1] = _NO_PAIR
-            lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), offsets[:-1])
-            merges = lowest >> 32 != _NO_PAIR
-            at = lowest[merges] & 0xFFFFFFFF
-            ids[at] = ranks[at]
-            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at + 1)
-            offsets, at = offsets - segments.offsets_of(merges), at - np.arange(len(at))
-            changed = np.concatenate([at - 1, at])
-        merged = segments.to_binaries(ids.astype("<i4"), 4 * offsets)
-        return merged.to_numpy(zero_copy_only=False)
-
-    def _merge_long(self, piece: bytes) -> bytes:
+        if len(self._cached_ids) > CACHED_PIECES * _IDS_PER_PIECE:
+            self._slots.fill(0)
+            self._cached_ids = self._cached_ids[:0]
+        data, offsets = segments.from_strings(pieces)
+        keys, slots = _keys_and_slots(data, offsets)
+        heads, tails, starts, counts = (entries := self._slots.take(slots, axis=0)).T
+        missed = np.flatnonzero((heads != keys[:, 0]) | (tails != keys[:, 1]))
+
+        distinct = pieces.take(missed).dictionary_encode()
+        new, numbers = self._merge_distinct(distinct.dictionary), distinct.indices.to_numpy()
+        heads[missed], tails[missed] = keys.take(missed, axis=0).T
+        starts[missed] = new.starts.take(numbers) + len(self._cached_ids)
+        counts[missed] = new.counts.take(numbers)
+        self._cached_ids = np.concatenate([self._cached_ids, new.ids])
+        fitting = missed[offsets[missed + 1] - offsets[missed] < _KEY_BYTES]
+        # Entries are written as single values, so that a slot which two pieces want gets one whole.
+        self._slots.view("V32").put(slots[fitting], entries.view("V32").take(fitting))
+        return Merged(self._cached_ids, starts, counts)
+
+    def _merge_distinct(self, pieces: pa.Array) -> Merged:
+        is_long = pc.binary_length(pieces).to_numpy() > SHORT_PIECE
+        is_alone = is_long | np.asarray(pc.is_in(pieces, self._unmergeable_tokens))
+        short = self._merge_side_by_side(pieces.filter(~is_alone))
+        others = [
+            [self._ranks[piece]] if piece in self._ranks else self._merge_long(piece)
+            for piece in pieces.filter(is_alone).to_pylist()
+        ]
+        ids, offsets = segments.from_lists(pa.array(others, pa.list_(pa.int32())))
+        starts, counts = np.empty((2, len(pieces)), np.int64)
+        starts[~is_alone], counts[~is_alone] = short.starts, short.counts
+        starts[is_alone], counts[is_alone] = len(short.ids) + offsets[:-1], np.diff(offsets)
+        return Merged(np.concatenate([short.ids, ids]), starts, counts)
+
+    def _merge_side_by_side(self, pieces: pa.Array) -> Merged:
+        """Merge pieces of similar length together, each as a column of a matrix."""
+        data, offsets = segments.from_strings(pieces)
+        lengths = np.diff(offsets)
+        starts, counts = np.empty((2, len(pieces)), np.int64)
+        merged = np.empty(0, np.int32)
+        for alike in map(np.flatnonzero, (lengths <= _USUAL_PIECE, lengths > _USUAL_PIECE)):
+            places = np.arange(lengths[alike].max(initial=1))[:, None]
+            codes = data.take(offsets[alike] + places, mode="clip")
+            ids = self._merge_columns(codes, places < lengths[alike])
+            counts[alike] = (is_token := ids != _NO_ID).sum(axis=0, dtype=np.int32)
+            starts[alike] = len(merged) + segments.offsets_of(counts[alike])[:-1]
+            merged = np.append(merged, ids.T.compress(is_token.T.ravel()))
+        return Merged(merged, starts, counts)
+
+    def _merge_columns(self, codes: np.ndarray, in_piece: np.ndarray) -> np.ndarray:
+        """Make one merge in every column of bytes per pass. An id stays where its token begins."""
+        length, width = codes.shape
+        # The parts of a column form a linked list of cells, between cells without an id.
+        table = np.full((length + 2, width), _NO_ID, np.int32)
+        np.copyto(table[1:-1], self._byte_ids.take(codes), where=in_piece)
+        cells = np.arange(table.size, dtype=np.int32)
+        previous, following = cells - width, cells + width
+        # The rank of the pair that begins in a cell and then the cell, so the least merges first.
+        ranks = np.full(table.shape, _NO_PAIR)
+        two_bytes = codes[:-1].astype(np.uint16) << 8 | codes[1:]
+        np.copyto(ranks[1:-2], self._byte_pair_ranks.take(two_bytes), where=in_piece[1:])
+        ids, pairs = table.ravel(), ranks.ravel() << 32 | cells
+        while True:
+            lowest = pairs.reshape(table.shape)[1:-1].min(axis=0)
+            lowest = lowest.compress(lowest < _NO_PAIR << 32)
+            if not len(lowest):
+                return table[1:-1]
+            at = lowest & 0xFFFFFFFF
+            absorbed = following.take(at).astype(np.int64)
+            after = following.take(absorbed).astype(np.int64)
+            ids[at], following[at], previous[after] = lowest >> 32, after, at
+            ids[absorbed], pairs[absorbed] = _NO_ID, _NO_PAIR << 32
+            left, right = np.append(previous.take(at), at), np.append(at, after)
+            pairs[left] = self._rank(ids.take(left), ids.take(right)) << 32 | left
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pair_ranks.take(self._pairs.get_indexer(left.astype(np.int64) << 32 | right))
+
+    def _merge_long(self, piece: bytes) -> list[int]:
         """Merge with a heap over a linked list, which takes n log n steps for n bytes."""
         ranks, size = self._ranks, len(piece)
         # The part that begins at byte i ends at end_of[i], which is 0 once it has been absorbed.
@@ -87,5 +157,19 @@ class PairMerger:
                     offer(previous[start], end)
                 if end < size:
                     offer(start, end_of[end])
-        ids = [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
-        return np.array(ids, "<i4").tobytes()
+        return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
+
+
+def _keys_and_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's key as two numbers, and its slot. A key cut short equals no whole one."""
+    padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+    key_at = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", padded, strides=(1,))
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+    keys = key_at[offsets[:-1]].view(np.int64).reshape(-1, 2)
+    keys &= _KEY_MASKS.take(lengths, axis=0)
+    keys.view(np.uint8)[:, -1] = lengths
+    heads, tails = keys.view(np.uint64).T
+    hashes = heads * np.uint64(0x9E3779B97F4A7C15)
+    hashes += tails * np.uint64(0xBF58476D1CE4E5B9)
+    hashes >>= np.uint64(64 - _SLOT_BITS)
+    return keys, hashes.view(np.int64)

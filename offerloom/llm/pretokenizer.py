@@ -8,6 +8,9 @@ Once the pattern's look-ahead is folded into the class of each code point, an au
 states finds the boundaries. A class stands for a function from states to states, and composing
 functions is associative, so the state at every position of a batch comes out of a prefix scan that
 takes a few array operations (Hillis and Steele, "Data parallel algorithms").
+
+The scan runs over UTF-8 bytes. The later bytes of a code point have its plain class, in which they
+continue whatever piece its first byte is in.
 """
 
 from functools import cache
@@ -15,15 +18,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from offerloom.llm.characters import (
-    LETTER,
-    NUMBER,
-    OTHER,
-    WHITE,
-    byte_positions,
-    character_classes,
-    code_points,
-)
+from offerloom.llm.characters import LETTER, NUMBER, OTHER, WHITE, byte_positions, character_classes
 from offerloom.llm.segments import from_strings, to_binaries
 
 # What may follow an apostrophe to make a piece with it.
@@ -44,7 +39,7 @@ _OPENS = {
     NUMBER: _IN_NUMBERS,
     WHITE: _IN_WHITE,
     _LAST_SPACE: _AFTER_SPACE,
-    _LAST_WHITE: _DONE,
+    _LAST_WHITE: _IN_WHITE,
     _APOSTROPHE_1: _ONE_LEFT,
     _APOSTROPHE_2: _TWO_LEFT,
 }
@@ -64,6 +59,8 @@ _CONTINUES = {
     _APOSTROPHE_1: {_IN_OTHERS: _IN_OTHERS, _AFTER_SPACE: _IN_OTHERS},
     _APOSTROPHE_2: {_IN_OTHERS: _IN_OTHERS, _AFTER_SPACE: _IN_OTHERS},
 }
+# So many steps settle nearly every state, and are taken at all positions before any doubling.
+_USUAL_SPAN = 3
 
 
 class _Automaton:
@@ -72,7 +69,7 @@ class _Automaton:
     def __init__(self) -> None:
         steps = [tuple(_CONTINUES[c].get(state, _OPENS[c]) for state in _STATES) for c in _CLASSES]
         reset = (_DONE,) * len(_STATES)
-        functions = [reset, *steps]
+        functions = list(dict.fromkeys([reset, *steps]))
         for first in functions:
             longer = {self._then(first, second) for second in steps}
             functions.extend(sorted(longer.difference(functions)))
@@ -83,25 +80,31 @@ class _Automaton:
             [[functions.index(self._then(a, b)) for b in functions] for a in functions], np.uint8
         )
         self.is_constant = np.array([len(set(function)) == 1 for function in functions])
-        self.result = np.array([function[_DONE] for function in functions], np.uint8)
-        self.opens = np.array([[state not in _CONTINUES[c] for c in _CLASSES] for state in _STATES])
+        # These two are indexed by a function and a class, which fit in one byte together.
+        self.extended = self.composed[:, self.of_class]
+        self.opens = np.array(
+            [[function[_DONE] not in _CONTINUES[c] for c in _CLASSES] for function in functions]
+        )
 
     @staticmethod
     def _then(first: tuple[int, ...], second: tuple[int, ...]) -> tuple[int, ...]:
         return tuple(second[state] for state in first)
 
     def boundaries(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Whether each code point begins a piece."""
+        """Whether each byte begins a piece."""
         # Entry i is the composition of the ``span`` steps before position i. One that is constant
         # is final, since it ignores whatever comes earlier; that holds at the start of each text.
-        before = np.append(np.uint8(self.reset), self.of_class.take(classes))
+        before = np.append(np.uint8(self.reset), _translate(self.of_class, classes))
         before[offsets] = self.reset
-        pending, span = np.flatnonzero(~self.is_constant.take(before)), 1
+        for _ in range(_USUAL_SPAN - 1):
+            before[1:] = _translate(self.extended, before[:-1] * len(_CLASSES) + classes)
+            before[offsets] = self.reset
+        pending, span = np.flatnonzero(_translate(~self.is_constant, before)), _USUAL_SPAN
         while len(pending):
             doubled = _look_up(self.composed, before.take(pending - span), before.take(pending))
             before[pending] = doubled
             pending, span = pending.compress(~self.is_constant.take(doubled)), 2 * span
-        return _look_up(self.opens, self.result.take(before[:-1]), classes)
+        return _translate(self.opens, before[:-1] * len(_CLASSES) + classes)
 
 
 _automaton = cache(_Automaton)
@@ -109,31 +112,45 @@ _automaton = cache(_Automaton)
 
 def split_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, as slices of their UTF-8 bytes, and each text's first piece."""
-    points, offsets = code_points(texts)
-    begins = _automaton().boundaries(_classify(points, offsets), offsets)
+    data, offsets = from_strings(texts)
+    begins = _automaton().boundaries(_classify(data, offsets), offsets)
     starts = np.flatnonzero(np.append(begins, True))
-    data, _ = from_strings(texts)
-    return to_binaries(data, byte_positions(data).take(starts)), np.searchsorted(starts, offsets)
+    return to_binaries(data, starts), np.searchsorted(starts, offsets)
+
 
+def _classify(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    classes = _translate(character_classes()[:0x80], data)
+    wide = np.flatnonzero(data >= 0x80)
+    points = np.frombuffer(str(data[wide], "utf-8").encode("utf-32-le"), "<u4")
+    positions = byte_positions(data[wide])
+    classes[wide] = np.repeat(character_classes().take(points), np.diff(positions))
 
-def _classify(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    classes = character_classes().take(points)
     is_white = classes == WHITE
     is_visible = np.append(~is_white, False)
     is_visible[offsets] = False
-    last = np.flatnonzero(is_white & is_visible[1:])
-    classes[last] = np.where(points[last] == ord(" "), _LAST_SPACE, _LAST_WHITE)
-
-    apostrophes = np.flatnonzero(points == ord("'"))
+    is_last = is_white & is_visible[1:]
+    # White space of several bytes is marked at its first byte, not at its last.
+    moved = np.flatnonzero(is_last[wide[positions[1:] - 1]])
+    is_last[wide[positions[moved + 1] - 1]], is_last[wide[positions[moved]]] = False, True
+    is_space = data == ord(" ")
+    classes += (is_last & is_space) * np.uint8(_LAST_SPACE - WHITE)
+    classes += (is_last & ~is_space) * np.uint8(_LAST_WHITE - WHITE)
+
+    apostrophes = np.flatnonzero(data == ord("'"))
     text_ends = offsets[np.searchsorted(offsets, apostrophes, "right")]
     for suffix in CONTRACTIONS:
         matches = apostrophes[apostrophes + len(suffix) < text_ends]
         for distance, letter in enumerate(suffix, 1):
-            matches = matches[points[matches + distance] == ord(letter)]
+            matches = matches[data[matches + distance] == ord(letter)]
         classes[matches] = _APOSTROPHE_1 if len(suffix) == 1 else _APOSTROPHE_2
     return classes
 
 
+def _translate(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """``table.take(indexes)`` for bytes on both sides, without widening the indexes."""
+    return np.frombuffer(bytearray(indexes).translate(table.tobytes().ljust(256)), table.dtype)
+
+
 def _look_up(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """``table[rows, columns]`` for byte indexes, in the form that NumPy does fastest."""
     return table.take(rows.astype(np.uint16) * table.shape[1] + columns)

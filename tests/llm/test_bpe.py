@@ -1,5 +1,7 @@
 """Byte-level BPE against the split pattern, the tiktoken library and an exact round trip."""
 
+import cProfile
+import pstats
 import random
 from itertools import accumulate, product
 
@@ -63,6 +65,28 @@ def test_ties_and_long_pieces_merge_alike_with_a_full_cache(tokenizer, library,
         assert ids_of(tokenizer, texts) == list(map(library.encode_ordinary, texts))
 
 
+@pytest.mark.parametrize("slot_bits", [1, 20])
+def test_the_cache_tells_apart_pieces_that_begin_alike(tokenizer, library, monkeypatch, slot_bits):
+    monkeypatch.setattr(pair_merging, "_SLOT_BITS", slot_bits)
+    fresh = Tokenizer(tokenizer.ranks)
+    texts = [("internationalisation" * 2)[:n] + end for n in range(40) for end in "aeé"]
+    texts += [start + "\0" * n for start in ("", "!") for n in range(20)]
+    for batch in (texts[::2], texts, texts[::-1], []):
+        assert fresh.encode(pa.array(batch, pa.string())).field("token_ids").to_pylist() == [
+            library.encode_ordinary(text) for text in batch
+        ]
+
+
+def test_counting_takes_far_fewer_calls_than_there_are_distinct_words(tokenizer, library):
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("aeinorst", k=9)) for _ in range(100_000))
+    tokenizer.count(pa.array(["builds the tables"]))
+    with cProfile.Profile() as profile:
+        counts = tokenizer.count(pa.array([text, None, ""]))
+    assert counts.to_pylist() == [len(library.encode_ordinary(text)), 0, 0]
+    assert pstats.Stats(profile).total_calls < 20_000
+
+
 def test_a_piece_that_is_a_token_stays_whole_even_if_no_merge_leads_to_it():
     long = b"q" * 40
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256, long: 257}

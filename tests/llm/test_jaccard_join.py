@@ -155,6 +155,20 @@ def test_the_boundary_makes_small_sets_of_common_tokens_light_and_large_ones_hea
     assert 6 < 2 ** chosen[0] <= 300
 
 
+def test_shingles_are_counted_without_a_row_for_each(spark, monkeypatch, capsys):
+    materialize = jaccard_join.materialize
+
+    def explain_and_store(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(jaccard_join, "materialize", explain_and_store)
+    texts = families(seed=9)
+    assert_same_rows(JaccardJoin().components(texts_frame(spark, texts)), brute_force(texts))
+    plans = capsys.readouterr().out
+    assert "shingles" in plans and "explode(shingles" not in plans
+
+
 def test_a_threshold_of_zero_is_refused():
     with pytest.raises(ValueError, match="threshold"):
         JaccardJoin(threshold=0)
