autosave_journal_job: find the new listings once for all writes

Symptom: Taking in a backlog read 11.8 million rows for 630,000 rows of input, most of them the same master urls again.
Evidence: Each of the 13 writes scanned and shuffled every url of the master (580,000 rows, 15 MB), joined and sorted again, and looked up the highest row id.
Fix: The missing listings are found and numbered once, in save order, and each write stores its slice. Only a restart after a half-finished save needs a second join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 936 -> 651 s, shuffle 4.75 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 0.86 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3576 -> 1862 s, shuffle 28.45 -> 13.00 GB, spill 0.00 -> 0.00 GB, read 23.34 -> 5.07 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 947 -> 648 s, shuffle 4.73 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 0.85 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -63,16 +63,23 @@ def autosave_journal_job(
         kept = (*LISTING_COLUMNS, *ITEM_ORDER, "query_key", "page_no", "save_no")
         found = materialize(listing_rows(answers).select(*kept))
 
+        # New rows come in the order of their saves, so each write skips most of the others' pages.
+        candidates = first_candidates(found, ITEM_ORDER)
+        missing = materialize(new_rows(master, candidates, ITEM_ORDER, _JOB))
+
         # What a stopped run stored without getting to its entry still counts as added by that save.
-        journaled = master.read().where(~(F.col("added_by").eqNullSafe(_JOB) & is_open))
-        added = materialize(unseen(first_candidates(found, ITEM_ORDER), journaled))
-        entries = materialize(_entries(numbered, found, added, journaled.count()))
+        stored, is_journaled = master.read(), ~(F.col("added_by").eqNullSafe(_JOB) & is_open)
+        n_stored, n_journaled = stored.agg(F.count("*"), F.count_if(is_journaled)).first()
+        added = missing
+        if n_journaled < n_stored:
+            added = materialize(unseen(candidates, stored.where(is_journaled)).select("save_no"))
+        entries = materialize(_entries(numbered, found, added, n_journaled))
 
         n_saves = entries.count()
         saves_per_write = max(1, -(-n_saves // max_writes))
         for first in range(n_saved + 1, n_saved + n_saves + 1, saves_per_write):
             is_due = F.col("save_no").between(first, first + saves_per_write - 1)
-            master.append(new_rows(master, added.where(is_due), ITEM_ORDER, _JOB))
+            master.append(missing.where(is_due))
             journal.append(entries.where(is_due))
         journal.compact_if_fragmented()
     return journal.read()

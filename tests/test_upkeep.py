@@ -7,6 +7,7 @@ from offerloom.plans.journal import autosave_journal_job
 from offerloom.plans.master_jobs import append_new_listings, retire_ended_listings_job
 from offerloom.plans.recovery import compare_backups, restore_master
 from offerloom.schemas import LISTING_COLUMNS
+from offerloom.sources import key_layout
 from offerloom.sources.crawl_folder import CrawlFolder
 from offerloom.sources.master_csv import read_master_csv
 from offerloom.sources.tables import read_master
@@ -41,6 +42,42 @@ def test_saves_count_responses_and_survive_a_stop(
     assert_same_rows(read_master(spark, output).select("url", "price"), expected)
 
 
+def test_more_writes_do_not_scan_the_master_more_often(spark, tmp_path, monkeypatch):
+    read, scanned = key_layout.read, []
+
+    def record(session, paths: list[str], *arguments):
+        scanned.extend(paths)
+        return read(session, paths, *arguments)
+
+    def n_scans(max_writes: int) -> int:
+        output = str(tmp_path / f"out{max_writes}")
+        assert autosave_journal_job(spark, data, output, 1, max_writes).count() == 4
+        return sum(path.startswith(f"{output}/master/") for path in scanned)
+
+    monkeypatch.setattr(key_layout, "read", record)
+    responses = [response(item(url)) for url in "abcd"]
+    data = write_tables(tmp_path / "in", master_listings=[listing("a")], search_responses=responses)
+    assert n_scans(max_writes=4) == n_scans(max_writes=1) > 0
+
+
+def test_a_restart_at_another_interval_stores_each_url_once_and_in_order(
+    spark, tmp_path, output, stop_at, many_partitions
+):
+    responses = [response(item("z"), item(None), item("y")), response(item("x"), item("z"))]
+    responses += [response(item("old"), item("w")), response(body=None), response(item("v"))]
+    responses.append(responses[1] | {"response_id": 2})
+    master = [listing("old"), listing(None), listing(None), listing(""), listing("old")]
+    data = write_tables(tmp_path / "in", master_listings=master, search_responses=responses)
+    stop_at("/journal/", skip=1)
+    with pytest.raises(RuntimeError, match="on purpose"):
+        autosave_journal_job(spark, data, output, 1)
+    journal = autosave_journal_job(spark, data, output, 2)
+    assert rows_of(journal) == [(1, 1, 1, 2, 2, 5), (2, 2, 3, 4, 2, 7), (3, 2, 5, 1, 1, 8)]
+    saved = read_master(spark, output).select("row_id", "url").orderBy("row_id")
+    row_ids, urls = zip(*saved.collect())
+    assert urls == ("old", None, "", *"zyxwv") and len(set(row_ids)) == len(urls)
+
+
 def test_ended_listings_are_archived_across_a_stop_and_can_come_back(
     spark, tmp_path, output, stop_at
 ):
