@@ -122,12 +122,15 @@ class SavedTable:
         """At least the greatest value of a whole-number column, and at least 0.
 
         The answer is noted beside the saves, so that each of them is scanned for it only once.
+        The newest goes first, and Parquet skips the pages of the others that hold nothing higher.
         """
         notes = self.location / f"_highest_{column}"
         noted_at, highest = map(int, max(notes.names(), default="0-0").split("-"))
         if later := [save for save in self._saves() if save.number > noted_at]:
-            (found,) = self._scan(later, self.schema).agg(F.max(column)).first()
-            highest = max(highest, found or 0)
+            for saves in filter(None, (later[-1:], later[:-1])):
+                higher = self._scan(saves, self.schema).where(F.col(column) > highest)
+                if found := higher.select(column).orderBy(F.desc(column)).first():
+                    highest = found[column]
             (notes / f"{later[-1].number:010d}-{highest}").touch()
         return highest
 

@@ -18,6 +18,7 @@ from offerloom.sources.saved_table import ConcurrentWriteError, SavedTable, curr
 from offerloom.sources.scratch import materialize, release, scratch_scope, shared_folder
 from tests.builders import frame, listing, write_tables
 from tests.compare import assert_same_rows, rows_of
+from tests.test_streams import rows_read
 
 SCHEMA = schema_of(key=STRING, value=INT)
 
@@ -91,6 +92,24 @@ def test_the_highest_value_needs_only_the_saves_since_it_was_last_asked_for(spar
     assert table.highest("value") == table.highest("value") == 79
 
 
+def test_the_highest_value_skips_the_pages_that_the_newest_save_exceeds(spark, table):
+    table.replace(numbered(spark, 0, 20_000))
+    table.upsert(numbered(spark, 19_990, 19_998))
+    last_stage = max(rows_read(spark))
+    assert table.highest("value") == 19_999
+    assert sum(n for stage, n in rows_read(spark).items() if stage > last_stage) < 1000
+
+
+@pytest.mark.parametrize(
+    "older, newest, highest",
+    [([7, None, 7], [], 7), ([7], [None], 7), ([7], [-1], 7), ([None], [9, 9], 9), ([-3], [], 0)],
+)
+def test_the_highest_value_passes_over_nulls_and_empty_saves(spark, table, older, newest, highest):
+    table.replace(frame(spark, [(f"old {n}", value) for n, value in enumerate(older)], SCHEMA))
+    table.append(frame(spark, [(f"new {n}", value) for n, value in enumerate(newest)], SCHEMA))
+    assert table.highest("value") == table.highest("value") == highest
+
+
 def test_a_writer_that_has_been_overtaken_is_refused(spark, table):
     other = SavedTable(table.location, SCHEMA, table.key)
     table.read()
