@@ -190,7 +190,9 @@ class SavedTable:
             return rows
         changes = self._changes(merged, pages)
         newest = first_per_key(changes, self.key, [F.desc("_save_no")]).where(~F.col("_deleted"))
-        untouched = lookup(rows, changes.select(*self.key), self.key, "left_anti")
+        # Appended keys are new, so only upserts can have replaced an earlier row.
+        upserts = self._changes([save for save in merged if save.kind == UPSERT], pages)
+        untouched = lookup(rows, upserts.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(newest.select(*self.schema.names))
 
     def _merge(self, saves: list[Save]) -> None:

@@ -47,6 +47,18 @@ def test_changes_are_read_in_the_order_they_were_saved(spark, table):
     assert_same_rows(first_version, [("a", 1), ("b", 1), ("c", 1), (None, 1)])
 
 
+def test_rows_appended_after_an_upsert_are_scanned_once(spark, table):
+    appended = [(None, 3), ("", 3), *((str(n), 3) for n in range(1000))]
+    table.replace(frame(spark, [("a", 1), ("b", 1), (None, 1)], SCHEMA))
+    table.upsert(frame(spark, [("a", 2), (None, None)], SCHEMA), F.isnull("value"))
+    table.append(frame(spark, [*appended, ("c", 3)], SCHEMA))
+    table.upsert(frame(spark, [], SCHEMA))
+    table.upsert(frame(spark, [("c", 4)], SCHEMA))
+    last_stage = max(rows_read(spark))
+    assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 4), *appended])
+    assert sum(n for stage, n in rows_read(spark).items() if stage > last_stage) < 1100
+
+
 def test_an_unfinished_save_is_never_read(spark, table):
     table.replace(frame(spark, [("a", 1)], SCHEMA))
     failing = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("stop")).alias("key"))
