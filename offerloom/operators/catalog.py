product_catalog: shuffle the listings of small products once

Symptom: Building the catalogue from a 30 MB master shuffled 149 MB.
Evidence: After the 72 MB that pick each url's first row, every listing became three tallies (52 MB), which were shuffled again by product (26 MB). Only very large products need that spreading.
Fix: The five needed columns go to a scratch table and product sizes are checked. Products of up to 1,000 listings are shuffled once and summed up with built-in aggregates; larger ones keep the tallies, so no task gathers a hot product.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 311 -> 292 s, shuffle 1.51 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.77 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 319 -> 151 MB; at 6 GB of input CPU 783 -> 739 s, shuffle 9.60 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 4.67 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 278 -> 304 s, shuffle 1.44 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.76 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 319 -> 151 MB.

@@ -10,13 +10,15 @@ from offerloom.functions.prices import is_finite
 from offerloom.functions.sellers import feedback_score, known_username
 from offerloom.functions.text import plain_form
 from offerloom.operators.components import connected_components
-from offerloom.operators.keyed import lookup, union_all
+from offerloom.operators.keyed import lookup, split_by_size, union_all
 from offerloom.operators.master import first_per_url
 from offerloom.schemas import LISTING_COLUMNS
 from offerloom.sources.scratch import materialize
 
 # A product counts as covered from this many listings on.
 MIN_LISTINGS = 3
+# The most listings of one product whose values are counted in memory.
+MAX_GATHERED_LISTINGS = 1000
 
 _VALUE_CLASSES = ("null", "sentinel", "bad", "usable")
 _COLUMN_SENTINELS = {
@@ -49,8 +51,16 @@ def coverage(listings: DataFrame, min_listings: int = MIN_LISTINGS) -> DataFrame
     )
 
 
-def product_catalog(listings: DataFrame, min_listings: int = MIN_LISTINGS) -> DataFrame:
-    """One record per covered product, with its most frequent title and EAN."""
+def product_catalog(
+    listings: DataFrame,
+    min_listings: int = MIN_LISTINGS,
+    max_gathered: int = MAX_GATHERED_LISTINGS,
+) -> DataFrame:
+    """One record per covered product, with its most frequent title and EAN.
+
+    A product with more than ``max_gathered`` listings gets the same record without being gathered
+    in one task. ``listings`` is read now.
+    """
     values = listings.where(is_valid_code("upc")).select(
         "upc",
         "captured_at",
@@ -58,6 +68,29 @@ def product_catalog(listings: DataFrame, min_listings: int = MIN_LISTINGS) -> Da
         F.when(is_valid_code("ean"), F.col("ean")).alias("ean"),
         known_username().alias("username"),
     )
+    small, large = split_by_size(materialize(values), ["upc"], max_gathered)
+    products = _gathered_products(small)
+    if large is not None:
+        products = products.unionByName(_tallied_products(large))
+    return products.where(F.col("n_listings") >= min_listings)
+
+
+def _gathered_products(values: DataFrame) -> DataFrame:
+    """The records of small products, with one shuffle of their listings."""
+    # A task sees few listings of each product, so partial counts would be larger than the rows.
+    together = values.repartition("upc")
+    return together.groupBy("upc").agg(
+        F.mode("title", deterministic=True).alias("title"),
+        F.mode("ean", deterministic=True).alias("ean"),
+        F.count("*").alias("n_listings"),
+        F.size(F.collect_set("username")).cast("bigint").alias("n_sellers"),
+        F.min("captured_at").alias("first_seen"),
+        F.max("captured_at").alias("last_seen"),
+    )
+
+
+def _tallied_products(values: DataFrame) -> DataFrame:
+    """The records of products of any size, from counts per value that are spread over all tasks."""
     tallies = (
         values.unpivot(["upc", "captured_at"], ["title", "ean", "username"], "facet", "value")
         .groupBy("upc", "facet", "value")
@@ -74,7 +107,7 @@ def product_catalog(listings: DataFrame, min_listings: int = MIN_LISTINGS) -> Da
     def most_frequent(facet: str) -> Column:
         return F.min(F.when(is_known(facet), F.struct(-F.col("count"), "value")))["value"]
 
-    products = tallies.groupBy("upc").agg(
+    return tallies.groupBy("upc").agg(
         most_frequent("title").alias("title"),
         most_frequent("ean").alias("ean"),
         F.sum(F.when(F.col("facet") == "title", F.col("count"))).alias("n_listings"),
@@ -82,7 +115,6 @@ def product_catalog(listings: DataFrame, min_listings: int = MIN_LISTINGS) -> Da
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    return products.where(F.col("n_listings") >= min_listings)
 
 
 def code_verdicts(master: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.jobs import JOBS
-from offerloom.operators import ordered, propagation, search, similar_titles
+from offerloom.operators import catalog, ordered, propagation, search, similar_titles
 from offerloom.operators.keyed import lookup, possibly_matching
 from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import read_listings
-from tests.builders import UPC_A, frame, listing, listings_frame, write_tables
-from tests.compare import SQL, assert_matches_sql
+from tests.builders import UPC_A, UPC_B, UPC_C, at, frame, listing, listings_frame, write_tables
+from tests.compare import SQL, assert_matches_sql, assert_same_rows
 
 N_ROWS = 120_000
 
@@ -182,6 +182,43 @@ def test_each_pass_along_a_chain_writes_only_what_it_codes(spark, monkeypatch):
     assert max(n_written[2:]) <= 2
 
 
+def test_the_listings_of_small_products_are_shuffled_once(spark, capsys):
+    products = catalog.product_catalog(listings_frame(spark, [listing(url) for url in "abc"]))
+    plan = plan_of(products, capsys, "simple")
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+@pytest.mark.parametrize("max_gathered, n_gathered", [(0, 0), (3, 8), (5, 13)])
+def test_large_products_are_not_gathered_and_get_the_same_records(
+    spark, many_partitions, monkeypatch, max_gathered, n_gathered
+):
+    gather, sizes = catalog._gathered_products, []
+
+    def count_and_gather(values: DataFrame) -> DataFrame:
+        sizes.append(values.count())
+        return gather(values)
+
+    monkeypatch.setattr(catalog, "_gathered_products", count_and_gather)
+    # Made-up listings. The first two titles tie, and UTF-16 would sort them in reverse.
+    rows = [
+        listing("a", title="\U0001f525", ean="99999999", captured_at=at(3)),
+        listing("b", title="\uffee", ean="88888888", username="", captured_at=None),
+        *(listing(url, title="", ean="7", username="unfound") for url in "cde"),
+        *[listing("f", upc=UPC_B, title=None, ean=None, username=None, captured_at=None)] * 3,
+        *(listing(url, upc=UPC_C, title=title) for url, title in zip("ghi", "zaz")),
+        *(listing(url, upc="33333333") for url in "jk"),
+        *(listing(url, upc=upc) for url in "lmn" for upc in (None, "no upc")),
+    ]
+    products = catalog.product_catalog(listings_frame(spark, rows), max_gathered=max_gathered)
+    expected = [
+        (UPC_A, "\uffee", "88888888", 5, 2, at(0), at(3)),
+        (UPC_B, None, None, 3, 0, None, None),
+        (UPC_C, "z", None, 3, 1, at(0), at(0)),
+    ]
+    assert_same_rows(products, expected)
+    assert sizes == [n_gathered]
+
+
 def test_exploded_rows_are_not_broadcast(spark, data, capsys):
     plan = plan_of(JOBS["learn_upc_from_title"](spark, data), capsys, "simple")
     (join,) = (line for line in plan.splitlines() if "Join" in line and "feature#" in line)
