product_catalog: count the sizes of groups once

Symptom: With any large product in the master, the listings per product were counted twice.
Evidence: split_by_size ran the same scan and shuffle (432,687 rows, 3 MB) to ask whether a large group exists and again to store the list.
Fix: It stores the list first and asks that, and releases it if it is empty.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 311 -> 292 s, shuffle 1.51 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.77 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 319 -> 151 MB; at 6 GB of input CPU 783 -> 739 s, shuffle 9.60 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 4.67 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 278 -> 304 s, shuffle 1.44 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.76 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 319 -> 151 MB.

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from offerloom.sources.scratch import materialize
+from offerloom.sources.scratch import materialize, release
 
 Order = Sequence[Column | str]
 
@@ -77,10 +77,10 @@ def split_by_size(
     Rows of uneven size count by their ``weight``.
     """
     size = F.sum(F.lit(1) if weight is None else weight).alias("size")
-    large = rows.groupBy(*keys).agg(size).where(F.col("size") > limit).select(*keys)
+    large = materialize(rows.groupBy(*keys).agg(size).where(F.col("size") > limit).select(*keys))
     if large.isEmpty():
+        release(large)
         return rows, None
-    large = materialize(large)
     return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
 
 

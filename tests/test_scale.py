@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from offerloom.jobs import JOBS
 from offerloom.operators import catalog, ordered, propagation, search, similar_titles
-from offerloom.operators.keyed import lookup, possibly_matching
+from offerloom.operators.keyed import lookup, possibly_matching, split_by_size
 from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import read_listings
 from tests.builders import UPC_A, UPC_B, UPC_C, at, frame, listing, listings_frame, write_tables
 from tests.compare import SQL, assert_matches_sql, assert_same_rows
+from tests.test_streams import rows_read
 
 N_ROWS = 120_000
 
@@ -56,6 +57,15 @@ def test_a_join_to_an_aggregate_splits_the_hot_key(skewed):
     assert largest_share(tasks, "task") < 0.15
 
 
+@pytest.mark.parametrize("limit, n_large", [(1, N_ROWS / 2), (N_ROWS, None)])
+def test_the_sizes_of_groups_are_counted_once(spark, skewed, limit, n_large):
+    last_stage = max(rows_read(spark))
+    small, large = split_by_size(skewed.replace("hot", None), ["key"], limit)
+    assert sum(n for stage, n in rows_read(spark).items() if stage > last_stage) <= N_ROWS + 1
+    assert (None if large is None else large.count()) == n_large
+    assert small.count() == N_ROWS - (n_large or 0)
+
+
 def test_an_ordered_group_is_cut_into_even_blocks(skewed, monkeypatch):
     written = []
 
